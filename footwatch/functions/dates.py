@@ -22,8 +22,8 @@ HOURS = range(24)
 SECONDS_PER_HOUR = 3600
 EVERY_HOUR_MASK = (1 << len(HOURS)) - 1
 
-# Folder levels of a daily table and the zero-padded part of the date that each holds.
-DAY_FOLDERS = {"y": "yyyy", "m": "MM", "d": "dd"}
+# The folder levels of a daily table, each with its place and length in yyyy-MM-dd.
+DAY_FOLDERS = {"y": (1, 4), "m": (6, 2), "d": (9, 2)}
 
 
 def day_literal(day: date) -> Column:
@@ -31,21 +31,36 @@ def day_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
-def parse_day(text: Column) -> Column:
-    """The date of a text that is exactly ``yyyy-MM-dd`` and on the calendar."""
-    return F.when(text.rlike(_DAY_TEXT), text.try_cast("date"))
+def is_real_day(text: Column) -> Column:
+    """Whether a text is exactly ``yyyy-MM-dd`` and on the calendar."""
+    return text.rlike(_DAY_TEXT) & leading_day(text).isNotNull()
 
 
-def day_of_hour(text: Column) -> Column:
-    """The date of a text that is exactly ``yyyy-MM-dd HH`` and on the calendar."""
-    return F.when(text.rlike(_HOUR_TEXT), F.substring(text, 1, 10).try_cast("date"))
+def is_real_hour(text: Column) -> Column:
+    """Whether a text is exactly ``yyyy-MM-dd HH`` and on the calendar."""
+    return text.rlike(_HOUR_TEXT) & leading_day(text).isNotNull()
+
+
+def leading_day(text: Column) -> Column:
+    """The date that a text begins with. Lenient but cheap: for rows already checked to be real."""
+    return text.try_cast("date")
 
 
 def hour_of_day(text: Column) -> Column:
-    """The hour, 0 to 23, of a text that :func:`day_of_hour` accepts."""
+    """The hour, 0 to 23, of a text already checked to be a real hour."""
     return F.substring(text, 12, 2).try_cast("int")
 
 
+def parse_day(text: Column) -> Column:
+    """The date of a real day text, and null for any other text."""
+    return F.when(text.rlike(_DAY_TEXT), leading_day(text))
+
+
+def day_of_hour(text: Column) -> Column:
+    """The date of a real hour text, and null for any other text."""
+    return F.when(text.rlike(_HOUR_TEXT), leading_day(text))
+
+
 def hour_text(day: Column, hour: Column) -> Column:
     """A date and an hour of that day as ``yyyy-MM-dd HH``."""
     return F.concat(day.cast("string"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"))
@@ -67,7 +82,8 @@ def week_start(day: Column | str) -> Column:
 
 def day_folders(day: Column) -> dict[str, Column]:
     """The ``y``, ``m`` and ``d`` folder values of a date."""
-    return {level: F.date_format(day, pattern) for level, pattern in DAY_FOLDERS.items()}
+    text = day.cast("string")
+    return {level: F.substring(text, *span) for level, span in DAY_FOLDERS.items()}
 
 
 def folder_path(day: Column) -> Column:

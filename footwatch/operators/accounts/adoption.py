@@ -9,6 +9,17 @@ from footwatch.functions.dates import week_start
 from footwatch.functions.measures import sums, total
 from footwatch.operators.attribution.feeds import FEEDS
 from footwatch.operators.dimensions import campaign_lookup
+from footwatch.operators.joins import join_lookup
+
+
+def campaign_enablement(campaigns: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
+    """The campaign lookup with the ``enabled_day`` of each row's account, where it has one."""
+    owners = campaign_lookup(campaigns, "account_id", *attributes)
+    return (
+        join_lookup(owners, accounts, "account_id", "left")
+        .groupBy("campaign_id", *attributes, "enabled_day")
+        .agg(*sums("copies"))
+    )
 
 
 def _is_enabled() -> Column:
@@ -21,8 +32,7 @@ def adoption_rate(delivery: DataFrame, campaigns: DataFrame, accounts: DataFrame
     ``delivery`` is the tracked daily delivery and ``accounts`` holds each ``enabled_day``.
     """
     enabled = (
-        campaign_lookup(campaigns, "account_id")
-        .join(accounts, "account_id")
+        campaign_enablement(campaigns, accounts)
         .groupBy("campaign_id")
         .agg(F.min("enabled_day").alias("enabled_day"))
     )
@@ -41,9 +51,7 @@ def adoption_rate(delivery: DataFrame, campaigns: DataFrame, accounts: DataFrame
 
 def adoption_by_tenant(delivery: DataFrame, campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
     """The weekly share of impressions under the new workflow, by tenant and business line."""
-    owners = campaign_lookup(campaigns, "account_id", "tenant_id", "business_line").join(
-        accounts, "account_id", "left"
-    )
+    owners = campaign_enablement(campaigns, accounts, "tenant_id", "business_line")
     impressions = F.col("impressions") * F.col("copies")
     return (
         delivery.groupBy("delivery_date", "campaign_id")
@@ -72,7 +80,7 @@ def enablement_impact(comparison: DataFrame, accounts: DataFrame, days: int = 14
         for period in periods
     }
     return (
-        comparison.join(accounts, "account_id")
+        join_lookup(comparison, accounts, "account_id")
         .where(offset.between(-days, days - 1))
         .groupBy("account_id", "enabled_day")
         .agg(*visits)

@@ -24,6 +24,7 @@ from footwatch.operators.attribution.feeds import (
     with_publisher,
 )
 from footwatch.operators.dimensions import campaign_lookup
+from footwatch.operators.joins import join_lookup
 
 _OWNER = ("tenant_id", "tenant_name", "account_id", "account_name")
 
@@ -64,15 +65,10 @@ def compared(
     The offline feed leads: keys that only the online feed has drop out, and so do unknown
     campaigns. A campaign listed several times counts once for each of its rows.
     """
-    return (
-        pairs.where("in_offline")
-        .join(campaign_lookup(campaigns, *attributes), "campaign_id")
-        .select(
-            *ADGROUP_DAY,
-            *attributes,
-            *((F.col(name) * F.col("copies")).alias(name) for name in measures),
-        )
-    )
+    owners = campaign_lookup(campaigns, *attributes)
+    multiplied = [(F.col(name) * F.col("copies")).alias(name) for name in measures]
+    known = join_lookup(pairs.where("in_offline"), owners, "campaign_id")
+    return known.select(*ADGROUP_DAY, *attributes, *multiplied)
 
 
 def visits_comparison(counted: DataFrame, publishers: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -104,7 +100,7 @@ def feed_reconciliation(counted: DataFrame, campaigns: DataFrame) -> DataFrame:
         otherwise="different",
     )
     return (
-        keys.join(campaign_lookup(campaigns), "campaign_id", "left")
+        join_lookup(keys, campaign_lookup(campaigns), "campaign_id", "left")
         .groupBy("visit_date", outcome.alias("outcome"))
         .agg(row_count("key_count"), *sums(*FEED_VISITS))
     )

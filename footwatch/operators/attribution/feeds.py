@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footwatch.functions.dates import parse_day
+from footwatch.functions.dates import is_real_day, leading_day
 from footwatch.functions.labels import PUBLISHER_CLASSES
 from footwatch.functions.measures import is_true, row_count, total
 from footwatch.operators.dimensions import publisher_lookup
@@ -31,11 +31,11 @@ def counted_rows(rows: DataFrame, feed: str) -> DataFrame:
 
     ``visit_date`` becomes a date, and the raw publisher id is renamed to ``publisher_text``.
     """
+    day = F.col("visit_date")
     return (
-        rows.where(is_counted(feed))
-        .withColumns({"feed": F.lit(feed), "visit_date": parse_day(F.col("visit_date"))})
+        rows.where(is_counted(feed) & is_real_day(day))
+        .withColumns({"feed": F.lit(feed), "visit_date": leading_day(day)})
         .withColumnRenamed("publisher_id", "publisher_text")
-        .where(F.col("visit_date").isNotNull())
     )
 
 

@@ -9,8 +9,11 @@ from footwatch.functions.measures import exact
 from footwatch.functions.series import DOUBLE_THE_WEEK, SpikeRule
 from footwatch.operators.attribution.feeds import FEEDS, campaign_day_visits
 from footwatch.operators.dimensions import campaign_lookup
+from footwatch.operators.joins import join_lookup
 from footwatch.sources.folders import materialize
 
+_TENANT_DAY = ("tenant_id", "visit_date")
+
 
 def campaign_visit_spikes(comparison: DataFrame, rule: SpikeRule = DOUBLE_THE_WEEK) -> DataFrame:
     """Every observed day of every campaign in each feed, with its baseline and spike flag."""
@@ -41,7 +44,7 @@ def tenant_spike_drivers(
 
     baseline_days = F.count(F.lit(1)).over(rule.days_before(["tenant_id"], "visit_date"))
     spikes = (
-        campaign_days.groupBy("tenant_id", "visit_date")
+        campaign_days.groupBy(*_TENANT_DAY)
         .agg(F.sum("campaign_visits").alias("tenant_visits"))
         .withColumns(rule.columns(["tenant_id"], "visit_date", "tenant_visits"))
         .withColumn("baseline_days", baseline_days)
@@ -49,15 +52,12 @@ def tenant_spike_drivers(
     )
 
     campaign_before = rule.days_before(["campaign_id", "tenant_id"], "visit_date")
+    earlier = F.coalesce(F.sum("campaign_visits").over(campaign_before), F.lit(0))
     # Scaled by the number of baseline days, so that ranking involves no division.
     scaled_excess = exact(F.col("campaign_visits")) * F.col("baseline_days") - F.col("earlier")
-    greatest_first = Window.partitionBy("tenant_id", "visit_date").orderBy(
-        scaled_excess.desc(), "campaign_id"
-    )
+    greatest_first = Window.partitionBy(*_TENANT_DAY).orderBy(scaled_excess.desc(), "campaign_id")
     return (
-        campaign_days.withColumn("earlier", F.sum("campaign_visits").over(campaign_before))
-        .fillna({"earlier": 0})
-        .join(spikes, ["tenant_id", "visit_date"])
+        join_lookup(campaign_days.withColumn("earlier", earlier), spikes, _TENANT_DAY)
         .withColumn("driver_rank", F.row_number().over(greatest_first))
         .where(F.col("driver_rank") <= top)
         .select(

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.functions.measures import sums
-from footwatch.operators.dimensions import budget_lookup, device_lookup, tracked_adgroups
+from footwatch.functions.measures import row_count
+from footwatch.operators.dimensions import (
+    budget_lookup,
+    device_lookup,
+    device_rules,
+    tracked_adgroups,
+)
+from footwatch.operators.joins import join_lookup
 
 
 def delivered(delivery: DataFrame) -> DataFrame:
@@ -14,18 +20,16 @@ def delivered(delivery: DataFrame) -> DataFrame:
     return delivery.where((F.col("ad_impression") > 0) & F.col("delivery_date").isNotNull())
 
 
-def monitored_impressions(delivery: DataFrame, adgroups: DataFrame, *by: str) -> DataFrame:
-    """``impressions`` per tracked ad group and the columns ``by``.
+def _impressions(delivery: DataFrame, *by: str) -> DataFrame:
+    """Delivery summed before any join, so that repeated rows never reach one."""
+    return delivered(delivery).groupBy(*by).agg(F.sum("ad_impression").alias("impressions"))
 
-    Delivery is summed before the join, so a hot ad group reaches it as a few rows.
-    """
-    return (
-        delivered(delivery)
-        .groupBy(*by, "adgroup_id")
-        .agg(F.sum("ad_impression").alias("impressions"))
-        .join(tracked_adgroups(adgroups), "adgroup_id", "left_semi")
-        .select(*by, "adgroup_id", "impressions")
-    )
+
+def monitored_impressions(delivery: DataFrame, adgroups: DataFrame, *by: str) -> DataFrame:
+    """``impressions`` per tracked ad group and the columns ``by``."""
+    summed = _impressions(delivery, *by, "adgroup_id")
+    tracked = join_lookup(summed, tracked_adgroups(adgroups), "adgroup_id", "left_semi")
+    return tracked.select(*summed.columns)
 
 
 def daily_delivery(delivery: DataFrame, adgroups: DataFrame) -> DataFrame:
@@ -33,10 +37,15 @@ def daily_delivery(delivery: DataFrame, adgroups: DataFrame) -> DataFrame:
     return monitored_impressions(delivery, adgroups, "delivery_date", "campaign_id")
 
 
-def _reported_impressions() -> Column:
-    """Impressions counted once per budget row and device row, and once where there is none."""
+def _setups(adgroups: DataFrame, budgets: DataFrame, devices: DataFrame) -> DataFrame:
+    """Tracked ad groups with both optional lookups, and the ``copies`` that those make of a row."""
     once = F.lit(1)
-    return F.col("impressions") * F.greatest("budget_rows", once) * F.greatest("device_rows", once)
+    return (
+        tracked_adgroups(adgroups)
+        .join(budgets, "adgroup_id", "left")
+        .join(devices, "adgroup_id", "left")
+        .withColumn("copies", F.greatest("budget_rows", once) * F.greatest("device_rows", once))
+    )
 
 
 def campaign_monitor(
@@ -47,18 +56,15 @@ def campaign_monitor(
     An ad group appears under each of its budgets and device rules, and repeated lookup rows
     multiply its impressions. :func:`adgroup_fanout_audit` shows where that happens.
     """
-    return (
-        daily_delivery(delivery, adgroups)
-        .join(budget_lookup(budgets), "adgroup_id", "left")
-        .join(device_lookup(targeting), "adgroup_id", "left")
-        .select(
-            F.col("delivery_date").alias("date"),
-            "campaign_id",
-            "adgroup_id",
-            "device_type",
-            "total_budget",
-            _reported_impressions().alias("impressions"),
-        )
+    daily = _impressions(delivery, "delivery_date", "campaign_id", "adgroup_id")
+    setups = _setups(adgroups, budget_lookup(budgets), device_lookup(targeting))
+    return join_lookup(daily, setups, "adgroup_id").select(
+        F.col("delivery_date").alias("date"),
+        "campaign_id",
+        "adgroup_id",
+        "device_type",
+        "total_budget",
+        (F.col("impressions") * F.col("copies")).alias("impressions"),
     )
 
 
@@ -66,15 +72,17 @@ def adgroup_fanout_audit(
     delivery: DataFrame, adgroups: DataFrame, budgets: DataFrame, targeting: DataFrame
 ) -> DataFrame:
     """Ad groups whose several budget or device rows inflate the monitor, and by how much."""
-    budget_rows = budget_lookup(budgets).groupBy("adgroup_id").agg(*sums("budget_rows"))
-    device_rows = device_lookup(targeting).groupBy("adgroup_id").agg(*sums("device_rows"))
+    setups = _setups(
+        adgroups,
+        budgets.groupBy("adgroup_id").agg(row_count("budget_rows")),
+        device_rules(targeting).groupBy("adgroup_id").agg(row_count("device_rows")),
+    )
+    impressions, copies = F.col("impressions"), F.col("copies")
     return (
-        monitored_impressions(delivery, adgroups)
-        .join(budget_rows, "adgroup_id", "left")
-        .join(device_rows, "adgroup_id", "left")
+        setups.where(copies > 1)
         .fillna({"budget_rows": 0, "device_rows": 0})
-        .where(F.greatest("budget_rows", "device_rows") > 1)
-        .select("adgroup_id", "budget_rows", "device_rows", "impressions")
-        .withColumn("reported_impressions", _reported_impressions())
-        .withColumn("excess_impressions", F.col("reported_impressions") - F.col("impressions"))
+        .join(_impressions(delivery, "adgroup_id"), "adgroup_id")
+        .withColumn("reported_impressions", impressions * copies)
+        .withColumn("excess_impressions", impressions * (copies - 1))
+        .drop("copies")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.labels import business_label, device_type
 from footwatch.functions.measures import row_count
-from footwatch.operators.frames import join_hint
+from footwatch.operators.joins import join_hint
 
 # What an ad group must be for its delivery to be monitored.
 TRACKED_ADGROUP = {

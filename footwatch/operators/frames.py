@@ -1,42 +1,14 @@
-"""Helpers for small frames: guarded broadcasts, constant rows and lists of days."""
+"""Stacking frames, and moving between small frames and Python lists."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footwatch.functions.measures import total
-
-MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_TEXT_BYTES = 16 * 1024 * 1024
-
-
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a frame of flat columns is small enough to send to every executor.
-
-    Reading stops at the first row beyond the limit, so the check is cheap for a large table too.
-    """
-    if not lookup.offset(MAX_BROADCAST_ROWS).isEmpty():
-        return False
-    texts = [name for name, kind in lookup.dtypes if kind == "string"]
-    if not texts:
-        return True
-    text_bytes = lookup.agg(total(F.octet_length(F.concat_ws("", *texts)))).first()[0]
-    return text_bytes <= MAX_BROADCAST_TEXT_BYTES
-
-
-def join_hint(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """How to join lookups that have a row or two for each of ``keys``.
-
-    They are broadcast if the keys pass :func:`fits_broadcast`. Otherwise they are left to a
-    shuffle join, in which adaptive execution splits the hot keys.
-    """
-    return F.broadcast if fits_broadcast(keys) else lambda lookup: lookup
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, aligned by name; a column that one lacks is null there."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count
 from footwatch.operators.fraud.components import connected_components
+from footwatch.operators.joins import join_lookup
 from footwatch.operators.visits.true_visits import identified
 from footwatch.sources.folders import materialize
 
@@ -50,7 +51,7 @@ def replayed_days(device_days: DataFrame) -> DataFrame:
         .agg(F.min("uid").alias("first_uid"), row_count("devices"))
         .where(F.col("devices") > 1)
     )
-    return trails.join(shared, list(_TRAIL)).select("uid", "visit_day", "first_uid")
+    return join_lookup(trails, shared, _TRAIL).select("uid", "visit_day", "first_uid")
 
 
 def cloned_device_clusters(sightings: DataFrame) -> DataFrame:
@@ -69,4 +70,4 @@ def cloned_device_clusters(sightings: DataFrame) -> DataFrame:
     links = replayed_days(device_days).select("uid", "first_uid")
     members = connected_components(links).toDF("uid", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(row_count("cluster_size"))
-    return members.join(sizes, "cluster_id").select("uid", "cluster_id", "cluster_size")
+    return join_lookup(members, sizes, "cluster_id").select("uid", "cluster_id", "cluster_size")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count
+from footwatch.operators.joins import join_lookup
 from footwatch.sources.folders import materialize
 
 
@@ -38,7 +39,7 @@ def _lowest_neighbour(edges: DataFrame, node: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
     return (
-        edges.join(_lowest_neighbour(edges, "low"), "low", "left")
+        join_lookup(edges, _lowest_neighbour(edges, "low"), "low", "left")
         .select("high", F.coalesce("lowest", "low").alias("low"))
         .distinct()
     )
@@ -48,7 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_lowest_neighbour(edges, "high"), "high")
+        join_lookup(edges, _lowest_neighbour(edges, "high"), "high")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

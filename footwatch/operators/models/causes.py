@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count, total
 from footwatch.functions.series import DOUBLE_THE_WEEK, SpikeRule
+from footwatch.operators.accounts.adoption import campaign_enablement
 from footwatch.operators.attribution.feeds import FEEDS, with_publisher
 from footwatch.operators.delivery.monitor import delivered
-from footwatch.operators.dimensions import campaign_lookup
 from footwatch.operators.freshness.rules import latest_logged_day
 from footwatch.operators.freshness.status import READINESS, watched_markers
+from footwatch.operators.joins import join_lookup
 from footwatch.sources.folders import materialize
 
 # The most that each coincidence can score.
@@ -52,8 +53,8 @@ def spike_root_causes(
         _with_owner(spikes, campaigns, accounts, rule)
         .join(_leading_publishers(spikes, counted, publishers, rule), _SPIKE, "left")
         .join(_delivery_growth(delivery, rule), ["campaign_id", "visit_date"], "left")
-        .join(_feed_days(days, log, rule), ["feed", "visit_date"], "left")
     )
+    findings = join_lookup(findings, _feed_days(days, log, rule), ["feed", "visit_date"], "left")
     causes = (
         F.struct(F.lit(cause).alias("cause"), _clamped(score).alias("score"), text.alias("evidence"))
         for cause, (score, text) in _causes(rule).items()
@@ -160,10 +161,9 @@ def _with_owner(
     spikes: DataFrame, campaigns: DataFrame, accounts: DataFrame, rule: SpikeRule
 ) -> DataFrame:
     """Keep known campaigns, adding their ``copies`` and the days since a recent enablement."""
-    owners = campaign_lookup(campaigns, "account_id").join(accounts, "account_id", "left")
     since = F.datediff("visit_date", "enabled_day")
     return (
-        spikes.join(owners, "campaign_id")
+        spikes.join(campaign_enablement(campaigns, accounts), "campaign_id")
         .groupBy(*spikes.columns)
         .agg(
             F.sum("copies").alias("copies"),

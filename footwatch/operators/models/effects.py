@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from footwatch.functions.measures import row_count, sums
 from footwatch.operators.attribution.feeds import FEED_VISITS, campaign_day_visits, feed_totals
 from footwatch.operators.dimensions import campaign_lookup
-from footwatch.operators.frames import join_hint, stack
+from footwatch.operators.frames import stack
+from footwatch.operators.joins import join_hint, join_lookup
 from footwatch.operators.models.medians import exact_median
 from footwatch.sources.folders import materialize
 
@@ -35,7 +36,7 @@ def visit_day_effects(counted: DataFrame, sweeps: int = 5) -> DataFrame:
         levelled = materialize(fit.select(*cells.columns, campaign_effect.alias("campaign_effect")))
         residual = log_visits - F.col("campaign_effect")
         days = exact_median(levelled, "visit_date", residual, _LOG_BIN_WIDTH, hinted)
-        fit = levelled.join(hinted(days.withColumnRenamed("median", "day_effect")), "visit_date")
+        fit = join_lookup(levelled, hinted(days.toDF("visit_date", "day_effect")), "visit_date")
 
     level, factor = F.exp("campaign_effect"), F.exp("day_effect")
     return fit.select(
@@ -63,7 +64,7 @@ def feed_gap_factors(counted: DataFrame, sweeps: int = 10) -> DataFrame:
     summary = [row_count("cells"), *sums(*FEED_VISITS), factor.alias("factor")]
 
     def scaled_by(kind: str, factors: DataFrame) -> DataFrame:
-        return cells.join(hinted[kind](factors.select(kind, "factor")), kind)
+        return join_lookup(cells, hinted[kind](factors.select(kind, "factor")), kind)
 
     scaled = cells.withColumn("factor", F.lit(1.0))
     for _ in range(sweeps):
@@ -91,8 +92,7 @@ def feed_calibration_fit(pairs: DataFrame, campaigns: DataFrame) -> DataFrame:
     """
     owners = campaign_lookup(campaigns.where(F.col("tenant_id").isNotNull()), "tenant_id")
     points = materialize(
-        pairs.dropna(subset=list(FEED_VISITS))
-        .join(owners, "campaign_id")
+        join_lookup(pairs.dropna(subset=list(FEED_VISITS)), owners, "campaign_id")
         .groupBy("tenant_id", *FEED_VISITS)
         .agg(*sums("copies"))
     )
@@ -102,7 +102,7 @@ def feed_calibration_fit(pairs: DataFrame, campaigns: DataFrame) -> DataFrame:
     slopes = points.groupBy("tenant_id").agg(slope.alias("slope"))
     error = F.sum(copies * F.abs(offline - F.col("slope") * online)) / F.sum(copies)
     return (
-        points.join(slopes, "tenant_id")
+        join_lookup(points, slopes, "tenant_id")
         .groupBy("tenant_id")
         .agg(F.sum(copies).alias("points"), F.max("slope").alias("slope"), error.alias("mean_abs_error"))
     )

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count
+from footwatch.operators.joins import JoinHint, join_lookup, no_hint
 
 
 def exact_median(
-    rows: DataFrame,
-    by: str,
-    value: Column,
-    bin_width: float,
-    hinted: Callable[[DataFrame], DataFrame] = lambda lookup: lookup,
+    rows: DataFrame, by: str, value: Column, bin_width: float, hinted: JoinHint = no_hint
 ) -> DataFrame:
     """The ``median`` of a non-null value per group; an even count gives the mean of the middle two.
 
@@ -39,7 +34,7 @@ def exact_median(
     )
     within_bin = Window.partitionBy(by, "bin").orderBy("value")
     return (
-        binned.join(hinted(middle_bins), [by, "bin"])
+        join_lookup(binned, hinted(middle_bins), [by, "bin"])
         .groupBy(by, "bin", "size", "before", "value")
         .agg(row_count())
         .repartition(by)

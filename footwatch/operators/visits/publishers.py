@@ -12,33 +12,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count, total
-from footwatch.functions.series import DOUBLE_THE_WEEK, SpikeRule
+from footwatch.functions.series import DOUBLE_THE_WEEK, SpikeRule, by_day
 from footwatch.operators.dimensions import publisher_lookup
-from footwatch.operators.visits.true_visits import VISIT
+from footwatch.operators.joins import broadcast_if_small
+from footwatch.operators.visits.true_visits import VISIT, count_true_visits
 from footwatch.sources.folders import materialize
 
 # Tasks receive this module's functions by value, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The most publishers whose sets are held as bit masks.
+MAX_MASK_BITS = 1024
 # List elements per matrix product. It bounds a task's memory whatever the number of publishers.
 _BLOCK_ELEMENTS = 2048
 
 
-def visit_publishers(sightings: DataFrame) -> DataFrame:
-    """Each true visit with its sorted ``publishers``, a set no larger than the dimension."""
-    publishers = F.sort_array(F.collect_set("publisher_id")).alias("publishers")
-    return sightings.groupBy(*VISIT).agg(publishers)
+def publisher_sets(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
+    """The true ``visits`` per country and sorted set of ``publishers`` that saw them.
+
+    While the dimension is small, a visit's set is a few bit masks, which Spark aggregates twice as
+    fast as a list. Beyond that it is a list, which is still no longer than the dimension.
+    """
+    ids = sorted(row[0] for row in publishers.select("publisher_id").take(MAX_MASK_BITS + 1))
+    if 0 < len(ids) <= MAX_MASK_BITS:
+        sightings, encoded, decoded = _as_bit_masks(sightings, ids)
+    else:
+        encoded, decoded = F.sort_array(F.collect_set("publisher_id")), F.col("encoded")
+    return (
+        sightings.groupBy(*VISIT)
+        .agg(encoded.alias("encoded"))
+        .groupBy("country", "encoded")
+        .agg(row_count("visits"))
+        .select("country", decoded.alias("publishers"), "visits")
+    )
+
+
+def _as_bit_masks(sightings: DataFrame, ids: list[int]) -> tuple[DataFrame, Column, Column]:
+    """Sightings with their publisher's ``bit``, the aggregate of those, and the way back to ids."""
+    listed = F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>")
+    bits = sightings.sparkSession.range(1).select(F.posexplode(listed).alias("bit", "publisher_id"))
+    starts = range(0, len(ids), 64)
+    masks = (f"bit_or(IF(bit - bit % 64 = {start}, shiftleft(1L, bit % 64), 0))" for start in starts)
+
+    def members(mask: Column, word: Column) -> Column:
+        candidates = F.slice(listed, word * 64 + 1, F.when(mask == 0, 0).otherwise(64))
+        return F.filter(candidates, lambda _, bit: F.bit_get(mask, bit) == 1)
+
+    decoded = F.flatten(F.transform("encoded", members))
+    return sightings.join(bits, "publisher_id"), F.array(*map(F.expr, masks)), decoded
 
 
 def publisher_contribution(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
     """The true visits that each publisher sees, sees alone, and earns when each is split evenly."""
-    visits, witnesses = F.col("visits"), F.col("witnesses")
+    visits, witnesses = F.col("visits"), F.size("publishers")
     return (
-        visit_publishers(sightings)
-        .withColumn("witnesses", F.size("publishers"))
+        publisher_sets(sightings, publishers)
         .withColumn("publisher_id", F.explode("publishers"))
-        .groupBy("country", "publisher_id", "witnesses")
-        .agg(row_count("visits"))
         .join(publisher_lookup(publishers), "publisher_id")
         .groupBy("country", "publisher_id", "is_data_partner")
         .agg(
@@ -49,16 +78,14 @@ def publisher_contribution(sightings: DataFrame, publishers: DataFrame) -> DataF
     )
 
 
-def publisher_overlap(sightings: DataFrame) -> DataFrame:
+def publisher_overlap(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
     """Publishers that report the same true visits, with the Jaccard ``overlap`` of the two.
 
     Visits are never expanded into pairs. Those with the same publishers are counted together,
     tasks turn blocks of such sets into partial co-occurrence matrices, and Spark adds those up.
     """
     cells = materialize(
-        visit_publishers(sightings)
-        .groupBy("publishers")
-        .agg(row_count("visits"))
+        publisher_sets(sightings, publishers)
         .mapInArrow(_co_occurrence, "publisher_a bigint, publisher_b bigint, visits bigint")
         .groupBy("publisher_a", "publisher_b")
         .agg(F.sum("visits").alias("shared_visits"))
@@ -97,33 +124,64 @@ def _upper_triangle(block: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def publisher_dropouts(
+    sightings: DataFrame, days: int = 7, min_baseline: int = 20, drop_factor: int = 2
+) -> DataFrame:
+    """Days on which a sizeable publisher's sightings fall below its baseline by ``drop_factor``.
+
+    Unlike for spikes, a day without rows is a zero here, as long as the country has data that day.
+    """
+    series = ["country", "publisher_id"]
+    daily = materialize(sightings.groupBy(*series, "visit_day").agg(row_count("seen")))
+    before = by_day(["country"], "visit_day").rangeBetween(-days, -1)
+    country_days = (
+        daily.select("country", "visit_day")
+        .distinct()
+        .withColumn("baseline_days", F.count("visit_day").over(before))
+    )
+    is_own_day, baseline_days = F.col("ahead") == 0, F.col("baseline_days")
+    return (
+        daily.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .groupBy(*series, F.date_add("visit_day", "ahead").alias("visit_day"))
+        .agg(
+            total(F.when(is_own_day, F.col("seen"))).alias("sightings"),
+            total(F.when(~is_own_day, F.col("seen"))).alias("earlier"),
+        )
+        .join(country_days, ["country", "visit_day"])
+        .where(F.col("earlier") >= baseline_days * min_baseline)
+        .where(F.col("sightings") * drop_factor * baseline_days < F.col("earlier"))
+        .withColumn("baseline", F.try_divide("earlier", baseline_days))
+        .select(*series, "visit_day", "sightings", "baseline")
+    )
+
+
 def place_visit_spikes(
     sightings: DataFrame, rule: SpikeRule = DOUBLE_THE_WEEK, min_visits: int = 20
 ) -> DataFrame:
-    """Days on which a place's true visits spike, with the publisher that saw most of them."""
-    place = ["poi_hash", "country"]
+    """Days on which a place's true visits spike, with the publisher that saw most of them.
+
+    Spikes are found first. Publishers are then counted for those few place-days alone.
+    """
+    place_day = ["country", "poi_hash", "visit_day"]
+    spikes = materialize(
+        count_true_visits(sightings.where(F.col("poi_hash").isNotNull()), *place_day)
+        .withColumnRenamed("true_visit_total", "visits")
+        .withColumns(rule.columns(["poi_hash", "country"], "visit_day", "visits"))
+        .where(F.col("is_spike") & (F.col("visits") >= min_visits))
+        .select(*place_day, "visits", "baseline")
+    )
     # The bitwise complement orders ids backwards, so that ties go to the lower one.
     standing = F.struct("seen", F.bitwise_not("publisher_id"))
-    return (
-        visit_publishers(sightings.where(F.col("poi_hash").isNotNull()))
-        .select(*place, "visit_day", F.posexplode("publishers").alias("position", "publisher_id"))
-        .groupBy(*place, "visit_day", "publisher_id")
-        .agg(row_count("seen"), F.count_if(F.col("position") == 0).alias("listed_first"))
-        .groupBy(*place, "visit_day")
+    leaders = (
+        sightings.join(broadcast_if_small(spikes), place_day, "left_semi")
+        .select(*VISIT, "publisher_id")
+        .distinct()
+        .groupBy(*place_day, "publisher_id")
+        .agg(row_count("seen"))
+        .groupBy(*place_day)
         .agg(
-            F.sum("listed_first").alias("visits"),
             F.max_by("publisher_id", standing).alias("top_publisher"),
             F.max("seen").alias("top_publisher_visits"),
         )
-        .withColumns(rule.columns(place, "visit_day", "visits"))
-        .where(F.col("is_spike") & (F.col("visits") >= min_visits))
-        .select(
-            "country",
-            "poi_hash",
-            "visit_day",
-            "visits",
-            "baseline",
-            "top_publisher",
-            "top_publisher_visits",
-        )
     )
+    return spikes.join(leaders, place_day)

@@ -50,7 +50,13 @@ def publisher_contribution(spark: SparkSession, location: Location) -> DataFrame
 
 def publisher_overlap(spark: SparkSession, location: Location) -> DataFrame:
     """Publishers that report the same visits, a sign of resold data."""
-    return publishers.publisher_overlap(sightings_from(Sources(spark, location)))
+    sources = Sources(spark, location)
+    return publishers.publisher_overlap(sightings_from(sources), sources["publisher_dim"])
+
+
+def publisher_dropouts(spark: SparkSession, location: Location) -> DataFrame:
+    """Days on which a publisher's sightings halve or stop, which depresses the true visits."""
+    return publishers.publisher_dropouts(sightings_from(Sources(spark, location)))
 
 
 def place_visit_spikes(spark: SparkSession, location: Location) -> DataFrame:

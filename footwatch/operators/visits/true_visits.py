@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.functions.dates import day_of_hour, hour_of_day, hour_text
+from footwatch.functions.dates import hour_of_day, hour_text, is_real_hour, leading_day
 from footwatch.functions.labels import PUBLISHER_CLASSES, first_match
 from footwatch.functions.measures import fails, row_count, total, totals
 from footwatch.operators.attribution.feeds import FEED_VISITS, FEEDS, feed_totals
@@ -42,8 +42,9 @@ def dated_rows(visits: DataFrame, countries: Sequence[str] | None = COUNTRIES) -
     if countries is not None:
         visits = visits.where(F.col("country").isin(*countries))
     text = F.col("hour_local")
-    dated = visits.withColumns({"visit_day": day_of_hour(text), "hour": hour_of_day(text)})
-    return dated.where(F.col("visit_day").isNotNull())
+    return visits.where(is_real_hour(text)).withColumns(
+        {"visit_day": leading_day(text), "hour": hour_of_day(text)}
+    )
 
 
 def shopper_rows(visits: DataFrame, countries: Sequence[str] = COUNTRIES) -> DataFrame:

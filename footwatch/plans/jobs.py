@@ -14,6 +14,7 @@ from footwatch.config import DEFAULT_RUN_DATE
 from footwatch.operators.frames import stack
 from footwatch.plans import ingest
 from footwatch.plans.accounts import AccountJob
+from footwatch.plans.dashboard import daily_overview
 from footwatch.plans.monitor import Monitor
 from footwatch.sources.readers import Location, Sources
 from footwatch.sources.tables import Destination
@@ -42,7 +43,9 @@ def monitor_refresh_run(
     **options: object,
 ) -> DataFrame:
     """Bring all five monitor tables up to date and summarise them."""
-    return Monitor(*_ends(spark, location, destination), run_date, **options).run()
+    monitor = Monitor(*_ends(spark, location, destination), run_date, **options)
+    monitor.run()
+    return monitor.summary()
 
 
 def campaign_monitor_refresh(
@@ -154,6 +157,22 @@ def enabled_account_merge(
     return AccountJob(*ends, run_date).update_registry()
 
 
+def dashboard_overview(
+    spark: SparkSession,
+    location: Location,
+    destination: Destination | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    **options: object,
+) -> DataFrame:
+    """Run the monitor and the account job, then read the headline figures per day back."""
+    sources, destination = _ends(spark, location, destination)
+    monitor = Monitor(sources, destination, run_date, **options)
+    monitor.run()
+    accounts = AccountJob(sources, destination, run_date)
+    snapshots = [accounts.publish_enrolled(), accounts.publish_new()]
+    return daily_overview(destination, snapshots, sources["campaign_dim"], monitor.countries)
+
+
 def visits_ingest_validation(
     spark: SparkSession,
     location: Location,

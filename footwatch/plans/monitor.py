@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark import inheritable_thread_target
@@ -59,8 +59,8 @@ class RefreshError(RuntimeError):
 class Monitor:
     """One run of the monitor.
 
-    ``start_date`` is where a first load begins. ``log_keys`` renames watched jobs for this
-    deployment. With ``wait_for_feeds`` the comparison also waits until both feeds have logged a day.
+    ``start_date`` is where a first load begins. With ``wait_for_feeds`` the comparison also waits
+    until both feeds have logged a day.
     """
 
     sources: Sources
@@ -68,11 +68,10 @@ class Monitor:
     run_date: date
     start_date: date = date.min
     countries: Sequence[str] = COUNTRIES
-    log_keys: Mapping[str, str] = field(default_factory=dict)
     wait_for_feeds: bool = False
 
-    def run(self) -> DataFrame:
-        """Refresh all tables side by side and return their :meth:`summary`.
+    def run(self) -> None:
+        """Refresh all tables side by side.
 
         A failing table does not stop the others, but the run then raises :class:`RefreshError`.
         """
@@ -89,7 +88,6 @@ class Monitor:
         failures = {name: step.exception() for name, step in running.items() if step.exception()}
         if failures:
             raise RefreshError(failures) from next(iter(failures.values()))
-        return self.summary()
 
     def refresh_campaign_monitor(self) -> DailyTable:
         """Load delivery through the newest day that the delivery job has logged."""
@@ -128,10 +126,8 @@ class Monitor:
 
     def refresh_component_status(self) -> DailyTable:
         """Store the status board under the run date, replacing an earlier run of that date."""
-        probes = status.with_log_keys(status.COMPONENTS, self.log_keys)
-        days = status.latest_days(
-            self.sources["status_log"], self.sources["final_visits"], probes, self.run_date
-        )
+        log, final_visits = self.sources["status_log"], self.sources["final_visits"]
+        days = status.latest_days(log, final_visits, status.COMPONENTS, self.run_date)
         table = self.destination.daily(COMPONENT_STATUS)
         table.replace_days(status.component_status(days, _STATUS_BOARD, self.run_date))
         table.register()
@@ -195,7 +191,7 @@ class Monitor:
 
     def _readiness(self, *names: str) -> DataFrame:
         known = {**status.READINESS, **status.visit_probes(self.countries)}
-        probes = status.with_log_keys({name: known[name] for name in names}, self.log_keys)
+        probes = {name: known[name] for name in names}
         return status.probe_days(self.sources["status_log"], probes, self.run_date)
 
     def _ready_days(self, *names: str) -> dict[str, date | None]:

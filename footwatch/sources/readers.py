@@ -19,11 +19,13 @@ from footwatch.sources.schemas import SCHEMAS, ddl
 class Source(ABC):
     """One place that holds rows of a source table.
 
-    ``columns`` maps declared column names to SQL expressions over the stored columns, for stores
-    that spell a column differently or lack a constant one.
+    Two mappings adapt a deployment's own names. ``columns`` gives SQL expressions for declared
+    columns that the store spells differently or lacks. ``values`` translates stored values of a
+    column, such as the keys under which the watched jobs log.
     """
 
     columns: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+    values: Mapping[str, Mapping[str, str]] = field(default_factory=dict, kw_only=True)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows in the declared schema of ``table``; raises if a column is missing."""
@@ -32,7 +34,10 @@ class Source(ABC):
     def _conform(self, rows: DataFrame, table: str) -> DataFrame:
         if self.columns:
             rows = rows.withColumns({name: F.expr(sql) for name, sql in self.columns.items()})
-        return SCHEMAS[table].conform(rows, table)
+        rows = SCHEMAS[table].conform(rows, table)
+        for name, translation in self.values.items():
+            rows = rows.replace(dict(translation), subset=[name])
+        return rows
 
     @abstractmethod
     def _load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
@@ -63,7 +68,9 @@ class FileSource(Source):
             name: kind if name in self.columns else declared.get(name.lower(), kind)
             for name, kind in stored.items()
         }
-        return found if typed == stored else spark.read.load(self.path, self.format, ddl(typed))
+        if typed == stored:
+            return found
+        return spark.read.schema(ddl(typed)).load(self.path, self.format)
 
 
 @dataclass(frozen=True)
@@ -136,7 +143,7 @@ class Sources:
     """The source tables as one run sees them.
 
     A table is opened on first use and then kept, so its files are listed once and every step of
-    the run reads the same ones. Start each run with a new instance to see newly arrived days.
+    the run reads the same ones.
     """
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
@@ -151,6 +158,10 @@ class Sources:
             self._opened.setdefault(table, reduce(DataFrame.unionByName, parts))
         return self._opened[table]
 
+    def reopened(self) -> Sources:
+        """The same sources as they are now, with whatever has arrived or changed since."""
+        return Sources(self.spark, self._location)
+
     def within(self, table: str, days: DayRange) -> DataFrame:
         """The rows of a fact table for a range of days."""
         return self[table].where(SCHEMAS[table].within(days))

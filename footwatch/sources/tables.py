@@ -17,9 +17,13 @@ from footwatch.sources import catalog
 from footwatch.sources.folders import Folder, materialize, scratch_path
 from footwatch.sources.schemas import casts, ddl, quoted
 
-# Writing many small days is bound by opening files, not by bytes, so such writes should be spread
-# over the cluster rather than coalesced into one task. The number of files stays the same.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+WRITE_SETTINGS = {
+    # Writing many small days is bound by opening files, not by bytes, so it should be spread over
+    # the cluster rather than coalesced into one task. The number of files stays the same.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # A task with many rows has only a few days, and can then write them without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 @dataclass(frozen=True)
@@ -77,13 +81,16 @@ class DailyTable:
 
         Rebalancing gives a small day one file and splits a large day over many tasks.
         """
-        levels = self.layout.folder_levels
-        placed = rows.selectExpr(*casts(self.layout.columns)).withColumns(
-            day_folders(F.col(self.layout.day_column))
+        layout = self.layout
+        writer = (
+            rows.selectExpr(*casts(layout.columns))
+            .hint("rebalance", *layout.above, layout.day_column)
+            .withColumns(day_folders(F.col(layout.day_column)))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*layout.folder_levels)
         )
-        writer = placed.hint("rebalance", *levels).write.option("partitionOverwriteMode", "dynamic")
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            writer.parquet(self.path, "overwrite", list(levels), compression="snappy")
+            writer.parquet(self.path, "overwrite", compression="snappy")
 
     def register(self) -> None:
         """Make all stored days visible under the table's catalog name, if it has one."""
@@ -129,6 +136,11 @@ class Snapshot:
         return self.spark.read.schema(finished.schema).parquet(self.path)
 
 
+def export(rows: DataFrame, path: str) -> None:
+    """Write a result as Snappy Parquet from the executors. An existing path is never replaced."""
+    rows.write.parquet(path, "errorifexists", compression="snappy")
+
+
 @dataclass(frozen=True)
 class Destination:
     """The folder that holds a job's tables, and the catalog database, if any, that lists them."""

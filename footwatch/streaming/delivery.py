@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footwatch.functions.measures import sums
 from footwatch.operators.delivery.monitor import campaign_monitor
 from footwatch.plans.recipes import CAMPAIGN_MONITOR
+from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination
 from footwatch.streaming.sinks import add_up, merge_batch, start
 
@@ -17,19 +18,21 @@ LIVE_CAMPAIGN_MONITOR = replace(CAMPAIGN_MONITOR.layout, name="live_campaign_mon
 
 
 def follow_delivery(
-    delivery: DataFrame,
-    adgroups: DataFrame,
-    budgets: DataFrame,
-    targeting: DataFrame,
-    destination: Destination,
-    every: str | None = None,
+    delivery: DataFrame, lookups: Sources, destination: Destination, every: str | None = None
 ) -> StreamingQuery:
-    """Add each batch of the ``delivery`` stream to ``LIVE_CAMPAIGN_MONITOR``."""
+    """Add each batch of the ``delivery`` stream to ``LIVE_CAMPAIGN_MONITOR``.
+
+    The ad group tables in ``lookups`` are reopened for every batch, so new ad groups are seen.
+    """
     table = destination.daily(LIVE_CAMPAIGN_MONITOR)
     keys = [name for name in table.layout.columns if name != "impressions"]
     merge = add_up(keys, *sums("impressions"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, campaign_monitor(batch, adgroups, budgets, targeting), batch_id, merge)
+        now = lookups.reopened()
+        added = campaign_monitor(
+            batch, now["adgroup_dim"], now["adgroup_budget"], now["adgroup_targeting"]
+        )
+        merge_batch(table, added, batch_id, merge)
 
     return start(delivery, table, on_batch, every)

@@ -26,6 +26,7 @@ from footwatch.operators.attribution.feeds import (
 )
 from footwatch.operators.attribution.trends import tenant_trend
 from footwatch.operators.frames import distinct_days
+from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination, Layout
 from footwatch.streaming.sinks import add_up, merge_batch, start
 
@@ -55,13 +56,14 @@ SPIKE_ALERTS = Layout(
 def follow_feed_deviation(
     offline: DataFrame,
     online: DataFrame,
-    campaigns: DataFrame,
+    lookups: Sources,
     destination: Destination,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each tenant's daily deviation in ``LIVE_FEED_DEVIATION`` as either feed streams in.
 
     Online rows that come before their offline key wait in ``LIVE_FEED_PAIRS`` until it arrives.
+    The campaigns in ``lookups`` are reopened for every batch.
     """
     pairs = destination.daily(LIVE_FEED_PAIRS)
     deviation = destination.daily(LIVE_FEED_DEVIATION)
@@ -69,6 +71,7 @@ def follow_feed_deviation(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = merge_batch(pairs, paired_feeds(batch).drop("in_online"), batch_id, merge)
+        campaigns = lookups.reopened()["campaign_dim"]
         deviation.replace_days(tenant_trend(compared(touched, campaigns, ["tenant_id"])))
         deviation.register()
 
