@@ -1,8 +1,9 @@
-"""Comparing Spark results with plain SQL run by DuckDB."""
+"""Assertions on Spark results: their rows, their agreement with plain SQL, and their plans."""
 
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -57,3 +58,15 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
         columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)]
         assert result.dtypes == columns, f"{result.dtypes} is not {columns}"
         assert_rows(result, relation.fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan of a frame; once it has been collected, as adaptive execution finished it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """Assert that a plan has no join without keys, row-wise Python or unpartitioned window."""
+    plan = physical_plan(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan), plan

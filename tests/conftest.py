@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from footwatch.session import build_session
 from footwatch.sources.tables import Destination
+from tests.awkward import AwkwardTables
 from tests.rows import Lake
 
 
@@ -38,6 +39,30 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables full of nulls, repeats and malformed values."""
+    return Lake(spark, tmp_path_factory.mktemp("awkward")).add(**AwkwardTables(seed=1).build()).path
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return Lake(spark, tmp_path_factory.mktemp("empty")).path
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_folder(request: pytest.FixtureRequest, data_dir: Path) -> str:
+    if request.param == "sample":
+        return str(data_dir / "sf0.01")
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(params=["large", "awkward"])
+def varied_folder(request: pytest.FixtureRequest, data_dir: Path, awkward_folder: str) -> str:
+    """Tables large enough for sketches to be inexact, and the awkward ones."""
+    return str(data_dir / "sf0.1") if request.param == "large" else awkward_folder
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, tmp_path / "sources")

@@ -6,31 +6,21 @@ import pytest
 
 from footwatch.cli import JOBS, REPORTS
 from footwatch.statements import statement, statement_files
-from tests.awkward import AwkwardTables
-from tests.compare import assert_matches_sql
-from tests.rows import Lake
+from tests.compare import assert_matches_sql, assert_scalable_plan
 
 ENTRY_POINTS = {**JOBS, **REPORTS}
 STATED = sorted(statement_files())
 
 
-@pytest.fixture(scope="module")
-def folders(spark, data_dir, tmp_path_factory) -> dict[str, str]:
-    awkward = Lake(spark, tmp_path_factory.mktemp("awkward")).add(**AwkwardTables(seed=1).build())
-    return {
-        "sample": str(data_dir / "sf0.01"),
-        "awkward": awkward.path,
-        "empty": Lake(spark, tmp_path_factory.mktemp("empty")).path,
-    }
-
-
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_statement(spark, folders, name, tables):
-    folder = folders[tables]
-    assert_matches_sql(ENTRY_POINTS[name](spark, folder), folder, statement(name))
+def test_result_equals_its_statement(spark, any_folder, name):
+    result = ENTRY_POINTS[name](spark, any_folder)
+    assert_matches_sql(result, any_folder, statement(name))
+    assert_scalable_plan(result)
 
 
 @pytest.mark.parametrize("name", sorted(set(ENTRY_POINTS) - set(STATED)))
-def test_estimates_and_models_of_empty_tables_are_empty(spark, folders, name):
-    assert ENTRY_POINTS[name](spark, folders["empty"]).collect() == []
+def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_folder, name):
+    result = ENTRY_POINTS[name](spark, empty_folder)
+    assert_scalable_plan(result)
+    assert result.collect() == []
