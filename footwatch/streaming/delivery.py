@@ -12,7 +12,7 @@ from footwatch.operators.delivery.monitor import campaign_monitor
 from footwatch.plans.recipes import CAMPAIGN_MONITOR
 from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination
-from footwatch.streaming.sinks import add_up, merge_batch, start
+from footwatch.streaming.sinks import merge_batch, start
 
 LIVE_CAMPAIGN_MONITOR = replace(CAMPAIGN_MONITOR.layout, name="live_campaign_monitor")
 
@@ -26,13 +26,15 @@ def follow_delivery(
     """
     table = destination.daily(LIVE_CAMPAIGN_MONITOR)
     keys = [name for name in table.layout.columns if name != "impressions"]
-    merge = add_up(keys, *sums("impressions"))
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*sums("impressions"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         now = lookups.reopened()
         added = campaign_monitor(
             batch, now["adgroup_dim"], now["adgroup_budget"], now["adgroup_targeting"]
         )
-        merge_batch(table, added, batch_id, merge)
+        merge_batch(table, added, batch_id, add_up)
 
     return start(delivery, table, on_batch, every)

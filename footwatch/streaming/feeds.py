@@ -28,7 +28,7 @@ from footwatch.operators.attribution.trends import tenant_trend
 from footwatch.operators.frames import distinct_days
 from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination, Layout
-from footwatch.streaming.sinks import add_up, merge_batch, start
+from footwatch.streaming.sinks import merge_batch, start
 
 _VISITS = dict.fromkeys(FEED_VISITS, "bigint")
 _CAMPAIGN_DAY = {"campaign_id": "bigint", "visit_date": "date"}
@@ -67,10 +67,13 @@ def follow_feed_deviation(
     """
     pairs = destination.daily(LIVE_FEED_PAIRS)
     deviation = destination.daily(LIVE_FEED_DEVIATION)
-    merge = add_up(ADGROUP_DAY, *sums(*FEED_VISITS), F.bool_or("in_offline").alias("in_offline"))
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        in_offline = F.bool_or("in_offline").alias("in_offline")
+        return rows.groupBy(*ADGROUP_DAY).agg(*sums(*FEED_VISITS), in_offline)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch(pairs, paired_feeds(batch).drop("in_online"), batch_id, merge)
+        touched = merge_batch(pairs, paired_feeds(batch).drop("in_online"), batch_id, add_up)
         campaigns = lookups.reopened()["campaign_dim"]
         deviation.replace_days(tenant_trend(compared(touched, campaigns, ["tenant_id"])))
         deviation.register()
@@ -91,10 +94,12 @@ def follow_spike_alerts(
     totals = destination.daily(LIVE_CAMPAIGN_VISITS)
     alerts = destination.daily(SPIKE_ALERTS)
     key = list(_CAMPAIGN_DAY)
-    merge = add_up(key, *sums("visits"))
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*sums("visits"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch(totals, campaign_day_visits(batch), batch_id, merge)
+        touched = merge_batch(totals, campaign_day_visits(batch), batch_id, add_up)
         affected = _shifted(distinct_days(touched, "visit_date"), range(rule.days + 1))
         raised = alerts.read_days(affected).select(*key, F.lit(True).alias("was_raised"))
         alerts.replace_days(

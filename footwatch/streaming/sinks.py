@@ -6,10 +6,10 @@ state store that could never forget a key. A batch rewrites only the days that i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footwatch.operators.frames import distinct_days
@@ -18,21 +18,12 @@ from footwatch.sources.folders import Folder
 from footwatch.sources.schemas import casts, ddl
 from footwatch.sources.tables import DailyTable
 
-# Given the stored rows of the touched days and a batch's changes, the new rows of those days.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
-# No operator here emits anything in a batch without input, so such batches are not worth running.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-
-def add_up(keys: Sequence[str], *measures: Column) -> Merge:
-    """A merge that aggregates stored and new rows by key. Null keys match each other."""
-    return lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*measures)
-
-
-def upsert(keys: Sequence[str]) -> Merge:
-    """A merge in which a new row replaces the stored row with the same non-null key."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+_STREAM_SETTINGS = {
+    # No operator here emits anything in a batch without input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Lets a small cached batch shrink to a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 @contextmanager
@@ -45,8 +36,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def merge_batch(table: DailyTable, changes: DataFrame, batch_id: int, merge: Merge) -> DataFrame:
-    """Apply one batch to a table and return the new rows of the days that it touched.
+def merge_batch(
+    table: DailyTable, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Upsert one batch's partial results and return the new rows of the days that it touched.
+
+    ``combine`` receives the changes together with the stored rows of their days, and reduces them
+    to one row per key.
 
     The merged days are staged, and marked with the batch, before the table is changed. A batch
     that is replayed after a crash publishes the staged days again instead of adding itself twice.
@@ -58,7 +54,7 @@ def merge_batch(table: DailyTable, changes: DataFrame, batch_id: int, merge: Mer
         # Read even on a replay: stateful operators only commit once their output is consumed.
         days = distinct_days(changes, table.layout.day_column)
         if not staging.find(mark):
-            merged = merge(table.read_days(days), changes)
+            merged = combine(table.read_days(days).unionByName(changes))
             merged.selectExpr(*casts(columns)).write.parquet(path, "overwrite")
             staging.mark(mark)
     staged = table.spark.read.schema(ddl(columns)).parquet(path)

@@ -14,7 +14,7 @@ from footwatch.operators.visits.true_visits import VISIT_COUNTS, by_listed_publi
 from footwatch.session import default_settings
 from footwatch.sources.schemas import SCHEMAS
 from footwatch.sources.tables import Destination, Layout
-from footwatch.streaming.sinks import add_up, cached, merge_batch, start
+from footwatch.streaming.sinks import cached, merge_batch, start
 
 _HOUR = {"country": "string", "visit_day": "date", "hour_local": "string"}
 
@@ -52,53 +52,59 @@ def follow_true_visits(
     give or take ``max_disorder_hours``.
     """
     counts, side_output = destination.daily(LIVE_TRUE_VISITS), destination.daily(LATE_VISITS)
-    merge = add_up(list(_HOUR), *sums(*VISIT_COUNTS))
-    added = [F.count_if(F.col("counts_in") == at).alias(name) for at, name in enumerate(VISIT_COUNTS)]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_HOUR).agg(*sums(*VISIT_COUNTS))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("counts_in").isNull()
         with cached(batch):
-            merge_batch(counts, batch.where(~is_late).groupBy(*_HOUR).agg(*added), batch_id, merge)
+            merge_batch(counts, add_up(batch.where(~F.col("is_late"))), batch_id, add_up)
             stamps = {"load_date": F.to_date("loaded_at"), "batch_id": F.lit(batch_id)}
-            side_output.replace_days(_valid(batch.where(is_late), publishers).withColumns(stamps))
+            side_output.replace_days(_valid(batch.where("is_late"), publishers).withColumns(stamps))
             side_output.register()
 
-    events = _first_reports_and_late_rows(visits, publishers, max_delay_hours, max_disorder_hours)
-    with default_settings(destination.spark, _STATE_SETTINGS):
-        return start(events, counts, on_batch, every)
-
-
-def _first_reports_and_late_rows(
-    visits: DataFrame, publishers: DataFrame, max_delay_hours: int, max_disorder_hours: int
-) -> DataFrame:
-    """A row for each count that a visit enters for the first time, and the late rows as they are.
-
-    ``counts_in`` is the position of that count in ``VISIT_COUNTS``, and null for a late row.
-    """
-    began = hour_number(F.col("visit_day"), F.col("hour")).cast("long") * SECONDS_PER_HOUR
+    closing_hour = hour_number(F.col("visit_day"), F.col("hour")).cast("long") + max_delay_hours
     rows = shopper_rows(visits).withColumns(
         {
             "arrived": F.timestamp_seconds(clock_seconds(F.col("loaded_at"))),
-            "closes": F.timestamp_seconds(began + max_delay_hours * SECONDS_PER_HOUR),
+            "closes": F.timestamp_seconds(closing_hour * SECONDS_PER_HOUR),
         }
     )
     is_late = F.col("arrived") > F.col("closes")
-    classes = F.lit(list(PUBLISHER_CLASSES.values()))
-    # Position 0 is the total; array_position counts the classes from 1 and gives 0 for any other.
-    positions = F.array(F.lit(0), F.array_position(classes, F.col("is_data_partner")))
 
     # Spark follows the slower of the two watermarks. An hour is thus forgotten only once the
     # arrival clock has passed its close, however far ahead some row's hour may lie.
     slack = f"{max_disorder_hours} hours"
-    first_reports = (
-        by_listed_publisher(rows.where(~is_late), publishers)
-        .select("uid", "poi_hash", *_HOUR, "closes", F.explode(positions).alias("counts_in"))
-        .where(F.col("counts_in").isNotNull())
-        .withWatermark("closes", slack)
-        .dropDuplicates(["uid", "poi_hash", "country", "closes", "counts_in"])
-    )
+    on_time = by_listed_publisher(rows.where(~is_late), publishers).withWatermark("closes", slack)
     late = rows.withWatermark("arrived", slack).where(is_late).select(*SCHEMAS["visits"].columns)
-    return stack([first_reports.drop("closes"), late])
+    events = [
+        _increments(on_time).withColumn("is_late", F.lit(False)),
+        late.withColumn("is_late", F.lit(True)),
+    ]
+    with default_settings(destination.spark, _STATE_SETTINGS):
+        return start(stack(events), counts, on_batch, every)
+
+
+def _increments(sightings: DataFrame) -> DataFrame:
+    """For each visit in a batch, a 1 under each count that it enters for the first time.
+
+    The state holds the time of the batch in which a visit entered each count; a replayed batch
+    keeps its time. An aggregate is used because, unlike streaming de-duplication, it collapses
+    copies of a visit before the shuffle.
+    """
+    now = F.current_timestamp()
+    by_class = (F.col("is_data_partner") == code for code in PUBLISHER_CLASSES.values())
+    entered = [
+        F.min(F.when(applies, F.col("batch_time"))).alias(name)
+        for name, applies in zip(VISIT_COUNTS, [F.lit(True), *by_class], strict=True)
+    ]
+    is_new = [F.col(name).eqNullSafe(now).cast("long").alias(name) for name in VISIT_COUNTS]
+    return (
+        sightings.withColumn("batch_time", now)
+        .groupBy("uid", "poi_hash", *_HOUR, "closes")
+        .agg(*entered)
+        .select(*_HOUR, *is_new)
+    )
 
 
 def _valid(rows: DataFrame, publishers: DataFrame) -> DataFrame:

@@ -57,8 +57,23 @@ def test_old_hours_leave_the_state_and_a_future_hour_harms_nothing(arrive, desti
     query = arrive(jobs.true_visits, visits=[visit(10), visit(11), visit(300, loaded_at=at(11))])
     counts = destination.daily(LIVE_TRUE_VISITS).read().select("visit_day", "true_visit_total")
     assert_rows(counts, [(aug(day), 1) for day in (1, 10, 11, 300)])
-    # Each remembered visit has one entry for the total and one for its class.
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3 * 2
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
+@pytest.mark.parametrize("failing_step", ["read_days", "register"], ids=["before", "after"])
+def test_visits_count_once_after_a_crash_around_the_write(
+    arrive, destination, monkeypatch, failing_step
+):
+    def crash(*_):
+        raise OSError("crashed")
+
+    arrive(jobs.true_visits, visits=[visit()], publisher_dim=PUBLISHERS)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(DailyTable, failing_step, crash)
+        arrive(jobs.true_visits, visits=[visit(pub_id=[7]), visit(uid="new")])
+    arrive(jobs.true_visits, visits=[visit(uid="new")])
+    counts = destination.daily(LIVE_TRUE_VISITS).read()
+    assert_rows(counts, [("us", aug(5), "2024-08-05 09", 2, 2, 1)])
 
 
 def test_delivery_adds_up_over_batches_and_sees_new_ad_groups(lake, arrive, destination):
@@ -117,7 +132,8 @@ def test_an_alert_is_raised_updated_and_withdrawn(arrive, destination):
 def test_a_retry_revokes_readiness_but_not_completion(arrive, destination):
     def after(log):
         arrive(jobs.day_completeness, status_log=log)
-        return destination.daily(DAY_COMPLETENESS).read().drop("log_source", "marker_day")
+        stored = destination.daily(DAY_COMPLETENESS).read()
+        return stored.select("log_key", "markers", "is_ready", "hours_done", "completed_at")
 
     other = ("other", 1, False, 1, None)
     begun = [*markers("job", 5, range(23)), marker("other", 5, 0)]
