@@ -26,7 +26,7 @@ from footwatch.operators.visits import reports as visits
 from footwatch.plans import jobs
 from footwatch.plans.adhoc import run_sql
 from footwatch.plans.daily import DailyJob
-from footwatch.plans.discovery import discover_final_days
+from footwatch.plans.discovery import declare_final_visits, discover_final_days
 from footwatch.plans.recipes import RECIPES
 from footwatch.plans.restatement import merge_visits
 from footwatch.session import build_session
@@ -94,6 +94,8 @@ class Commands:
 
     def discover(self) -> DataFrame:
         """Register the new day folders of the final visit table in the catalog."""
+        if self.given.path:
+            declare_final_visits(self.spark, self.given.table, self.given.path)
         return discover_final_days(self.spark, self.given.table)
 
     def follow(self) -> None:
@@ -153,7 +155,9 @@ def _parser() -> ArgumentParser:
         ranged.add_argument("--first-day", type=day, default=date.min, required=name == "reload")
         ranged.add_argument("--last-day", type=day, required=True)
     command("restate").add_argument("--loaded-since", type=day, required=True)
-    command("discover").add_argument("table", help="its name in the catalog")
+    discover = command("discover")
+    discover.add_argument("table", help="its name in the catalog")
+    discover.add_argument("--path", help="its ORC folder, if the catalog may lack the table")
     follow = command("follow", has_result=False)
     follow.add_argument("name", choices=STREAMS)
     follow.add_argument("--every", help='such as "5 minutes"; by default catch up once and stop')

@@ -79,7 +79,10 @@ feed_rows AS (
         coalesce(
             exposure_type = if(feed = 'offline', 'AD_IMPRESSION', 'IMPRESSION')
             AND lag_bucket_id NOT IN ('-1', '7', '8'), false) AS is_counted
-    FROM (SELECT 'offline' AS feed, * FROM offline_visits UNION ALL SELECT 'online', * FROM online_visits)
+    FROM (
+        SELECT 'offline' AS feed, * FROM offline_visits UNION ALL SELECT 'online', *
+        FROM online_visits
+    )
 ),
 counted AS (
     SELECT * REPLACE (visit_day AS visit_date),
@@ -192,12 +195,16 @@ probe_candidates AS (
         first(marker_day ORDER BY written_at DESC NULLS LAST, marker_day DESC NULLS LAST)
     FROM probe_markers WHERE rule = 'last' GROUP BY ALL
     UNION ALL
-    SELECT board, component, (SELECT max(visit_day) FROM final_rows) FROM probes WHERE rule = 'final'
+    SELECT board, component, (SELECT max(visit_day) FROM final_rows) FROM probes
+    WHERE rule = 'final'
 ),
 probe_days AS (
     SELECT board, component, max(marker_day) AS latest_day,
         (DATE '2024-09-01' - latest_day)::INT AS lag_days,
-        CASE WHEN lag_days IS NULL THEN 'missing' WHEN lag_days > 3 THEN 'late' ELSE 'ok' END AS state
+        CASE WHEN lag_days IS NULL THEN 'missing' WHEN lag_days > 3 THEN 'late' ELSE 'ok' END
+            AS state
     FROM probes LEFT JOIN probe_candidates USING (board, component) GROUP BY board, component
 ),
-ready_days AS (SELECT component AS source, latest_day AS ready_day FROM probe_days WHERE board = 'ready')
+ready_days AS (
+    SELECT component AS source, latest_day AS ready_day FROM probe_days WHERE board = 'ready'
+)

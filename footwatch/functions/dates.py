@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import any_of
+
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_TEXT = rf"\A{_DAY}\z"
 _HOUR_TEXT = rf"\A{_DAY} (?:[01][0-9]|2[0-3])\z"
@@ -127,11 +129,6 @@ def clock_seconds(timestamp: Column) -> Column:
     return (timestamp - F.expr(_EPOCH)).cast("decimal(18,6)")
 
 
-def is_among(day: Column, days: Iterable[date]) -> Column:
-    """Whether a date column holds one of the given days."""
-    return F.unix_date(day).isin([(each - date(1970, 1, 1)).days for each in days])
-
-
 @dataclass(frozen=True)
 class DayRange:
     """The days from ``first`` to ``last``, both included. Ends left out are open."""
@@ -152,3 +149,24 @@ class DayRange:
         The raw text is compared, so the test reaches the scan and prunes folders and row groups.
         """
         return text.between(self.first.isoformat(), f"{self.last.isoformat()} 23")
+
+
+class DaySet:
+    """Any days, tested as their unbroken runs so that a scan skips the days in between."""
+
+    def __init__(self, days: Iterable[date]) -> None:
+        self.runs: list[DayRange] = []
+        for day in sorted(set(days)):
+            continues = self.runs and (day - self.runs[-1].last).days == 1
+            self.runs.append(DayRange(self.runs.pop().first if continues else day, day))
+
+    def holds(self, day: Column) -> Column:
+        """Whether a date column holds one of the days."""
+        return any_of([run.holds(day) for run in self.runs])
+
+    def holds_text(self, text: Column) -> Column:
+        """Whether a day or hour text falls on one of the days."""
+        return any_of([run.holds_text(text) for run in self.runs])
+
+
+Days = DayRange | DaySet

@@ -39,12 +39,3 @@ def business_label(line: Column, kind: Column) -> Column:
         for label, (code, kinds) in BUSINESS_LABELS.items()
     ]
     return F.coalesce(*matches, F.lit(""))
-
-
-def first_match(cases: dict[str, Column], otherwise: str | None = None) -> Column:
-    """The name of the first case whose condition is true."""
-    (name, condition), *rest = cases.items()
-    label = F.when(condition, name)
-    for name, condition in rest:
-        label = label.when(condition, name)
-    return label.otherwise(otherwise)

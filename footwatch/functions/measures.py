@@ -6,16 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_true(condition: Column) -> Column:
-    """A condition with null read as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def fails(check: Column) -> Column:
-    """Whether a check is false or null."""
-    return ~is_true(check)
-
-
 def total(value: Column | str) -> Column:
     """Aggregate: a sum that is 0, not null, without values."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footwatch.functions.measures import exact, is_true
+from footwatch.functions.conditions import is_true
+from footwatch.functions.measures import exact
 
 
 def by_day(series: Sequence[str], day: str) -> WindowSpec:

@@ -9,5 +9,6 @@ WITH days AS (
 SELECT d.*, avg(e.visits) AS baseline,
     coalesce(d.visits * count(e.visits) > 2 * sum(e.visits), false) AS is_spike
 FROM days d LEFT JOIN days e
-    ON e.feed = d.feed AND e.campaign_id = d.campaign_id AND d.visit_date - e.visit_date BETWEEN 1 AND 7
+    ON e.feed = d.feed AND e.campaign_id = d.campaign_id AND d.visit_date - e.visit_date BETWEEN 1
+        AND 7
 GROUP BY d.feed, d.campaign_id, d.visit_date, d.visits

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import first_match
 from footwatch.functions.dates import week_start
-from footwatch.functions.labels import PUBLISHER_CLASSES, first_match
+from footwatch.functions.labels import PUBLISHER_CLASSES
 from footwatch.functions.measures import deviation, row_count, sums, totals
 from footwatch.operators.attribution.feeds import (
     ADGROUP_DAY,

@@ -5,7 +5,8 @@ WITH days AS (
 ),
 runs AS (
     SELECT *,
-        visit_date - row_number() OVER (PARTITION BY campaign_id, direction ORDER BY visit_date)::INT AS run
+        visit_date - row_number()
+            OVER (PARTITION BY campaign_id, direction ORDER BY visit_date)::INT AS run
     FROM days WHERE n > 0 AND direction IS NOT NULL
 )
 SELECT campaign_id, min(visit_date) AS first_day, max(visit_date) AS last_day, direction,

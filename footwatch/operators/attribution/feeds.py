@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import is_true
 from footwatch.functions.dates import is_real_day, leading_day
 from footwatch.functions.labels import PUBLISHER_CLASSES
-from footwatch.functions.measures import is_true, row_count, total
+from footwatch.functions.measures import row_count, total
 from footwatch.operators.dimensions import publisher_lookup
 from footwatch.operators.frames import stack
 

@@ -3,7 +3,9 @@ WITH campaign_days AS (
     FROM counted JOIN campaign_dim USING (campaign_id)
     WHERE feed = 'offline' AND tenant_id IS NOT NULL GROUP BY ALL
 ),
-tenant_days AS (SELECT tenant_id, visit_date, sum(visits)::BIGINT AS visits FROM campaign_days GROUP BY ALL),
+tenant_days AS (
+    SELECT tenant_id, visit_date, sum(visits)::BIGINT AS visits FROM campaign_days GROUP BY ALL
+),
 spikes AS (
     SELECT d.*, avg(e.visits) AS baseline, count(*) AS days
     FROM tenant_days d JOIN tenant_days e
@@ -20,7 +22,8 @@ candidates AS (
     FROM spikes s JOIN campaign_days c USING (tenant_id, visit_date)
 )
 SELECT tenant_id, visit_date,
-    row_number() OVER (PARTITION BY tenant_id, visit_date ORDER BY scaled_excess DESC, campaign_id)::INT
+    row_number() OVER (PARTITION BY tenant_id, visit_date ORDER BY scaled_excess DESC,
+        campaign_id)::INT
         AS driver_rank,
     campaign_id, visits AS tenant_visits, baseline AS tenant_baseline, campaign_visits,
     scaled_excess / days AS excess

@@ -1,6 +1,7 @@
 SELECT week_start, tenant_id,
     row_number() OVER (
-        PARTITION BY week_start, tenant_id ORDER BY abs(offline_visits - online_visits) DESC, campaign_id
+        PARTITION BY week_start, tenant_id ORDER BY abs(offline_visits - online_visits) DESC,
+        campaign_id
     )::INT AS gap_rank,
     campaign_id, offline_visits, online_visits, offline_visits - online_visits AS difference
 FROM (

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import first_match
 from footwatch.functions.dates import week_start
-from footwatch.functions.labels import first_match
 from footwatch.functions.measures import exact, row_count, sums, totals
 from footwatch.functions.series import run_id
 from footwatch.operators.attribution.comparison import feed_deviation

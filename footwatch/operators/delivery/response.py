@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footwatch.functions.dates import is_among, week_start
+from footwatch.functions.dates import DaySet, week_start
 from footwatch.functions.measures import row_count, sums, totals
 from footwatch.functions.series import by_day, run_id
 from footwatch.operators.attribution.feeds import FEED_VISITS, FEEDS, feed_totals
@@ -22,7 +22,9 @@ def monitored_days(delivery: DataFrame, adgroups: DataFrame) -> DataFrame:
     return impressions.withColumnRenamed("delivery_date", "visit_date")
 
 
-def visit_rate_by_device(monitored: DataFrame, counted: DataFrame, targeting: DataFrame) -> DataFrame:
+def visit_rate_by_device(
+    monitored: DataFrame, counted: DataFrame, targeting: DataFrame
+) -> DataFrame:
     """Visits per thousand impressions by week and device class, over :func:`monitored_days`."""
     visits = counted.groupBy(*_ADGROUP_DAY).agg(*feed_totals())
     rates = {
@@ -64,14 +66,16 @@ def visits_without_delivery(
     )
 
 
-def delivery_without_visits(monitored: DataFrame, counted: DataFrame, min_days: int = 3) -> DataFrame:
+def delivery_without_visits(
+    monitored: DataFrame, counted: DataFrame, min_days: int = 3
+) -> DataFrame:
     """Runs of :func:`monitored_days` on which neither feed reported on the ad group.
 
     A day on which the feeds report nothing at all says nothing about one ad group and ends a run.
     """
-    covered = is_among(F.col("visit_date"), distinct_days(counted, "visit_date"))
+    covered = DaySet(distinct_days(counted, "visit_date"))
     return (
-        monitored.where(covered)
+        monitored.where(covered.holds(F.col("visit_date")))
         .join(counted.select(*_ADGROUP_DAY).distinct(), _ADGROUP_DAY, "left_anti")
         .withColumn("run", run_id(["adgroup_id"], F.unix_date("visit_date")))
         .groupBy("adgroup_id", "run")

@@ -65,7 +65,8 @@ def device_rules(targeting: DataFrame) -> DataFrame:
 
 def device_lookup(targeting: DataFrame) -> DataFrame:
     """The distinct device classes of each ad group, with the ``device_rows`` that give each."""
-    return device_rules(targeting).groupBy("adgroup_id", "device_type").agg(row_count("device_rows"))
+    rules = device_rules(targeting)
+    return rules.groupBy("adgroup_id", "device_type").agg(row_count("device_rows"))
 
 
 def sole_device(targeting: DataFrame) -> DataFrame:

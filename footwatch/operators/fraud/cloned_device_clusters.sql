@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT a.uid, b.uid AS other FROM trails a JOIN trails b USING (steps) WHERE a.uid <> b.uid
+    SELECT DISTINCT a.uid, b.uid AS other FROM trails a JOIN trails b USING (steps)
+    WHERE a.uid <> b.uid
 ),
 reachable AS (
     SELECT uid, other FROM links

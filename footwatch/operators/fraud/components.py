@@ -28,7 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    members = edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("root"))
+    members = edges.select(
+        F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("root")
+    )
     return members.distinct()
 
 

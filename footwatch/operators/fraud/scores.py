@@ -7,20 +7,20 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.functions.labels import first_match
+from footwatch.functions.conditions import first_match
 from footwatch.functions.measures import sums, total
 from footwatch.operators.fraud.clones import merged_summary, replayed_days, step_summary
 from footwatch.operators.fraud.devices import MAX_PLACES_PER_HOUR
 from footwatch.operators.visits.true_visits import identified
 from footwatch.sources.folders import materialize
 
-# The signs of fraud, each with the assumed chance that a visit which shows it is fake.
+# The signs of fraud, each with the assumed percent chance that a visit which shows it is fake.
 SIGNAL_WEIGHTS = {
-    "replayed": 0.9,
-    "roaming": 0.8,
-    "sleepless": 0.6,
-    "cross_border": 0.4,
-    "stuffed": 0.3,
+    "replayed": 90,
+    "roaming": 80,
+    "sleepless": 60,
+    "cross_border": 40,
+    "stuffed": 30,
 }
 MAX_WAKING_HOURS = 18
 MAX_PUBLISHERS_PER_ROW = 20
@@ -39,7 +39,7 @@ def device_fraud_scores(sightings: DataFrame) -> DataFrame:
     visits = F.col("steps")
     signals = [f"{name}_visits" for name in SIGNAL_WEIGHTS]
     weighted = {name: F.col(f"{name}_visits") * weight for name, weight in SIGNAL_WEIGHTS.items()}
-    chance_genuine = math.prod(1 - suspect / visits for suspect in weighted.values())
+    chance_genuine = math.prod(1 - suspect / (100 * visits) for suspect in weighted.values())
     strongest = F.greatest(*weighted.values())
     top_signal = first_match({name: value == strongest for name, value in weighted.items()})
     return (

@@ -1,5 +1,6 @@
 SELECT online_day, offline_day,
-    CASE WHEN online_day < offline_day THEN online_day WHEN online_day >= offline_day THEN offline_day END
+    CASE WHEN online_day < offline_day THEN online_day WHEN online_day >= offline_day
+        THEN offline_day END
         AS common_day,
     final_day,
     CASE WHEN common_day < final_day THEN common_day WHEN common_day >= final_day THEN final_day END

@@ -1,4 +1,5 @@
-SELECT log_source, log_key, hour + INTERVAL 1 HOUR AS first_hour, next - INTERVAL 1 HOUR AS last_hour,
+SELECT log_source, log_key, hour + INTERVAL 1 HOUR AS first_hour,
+    next - INTERVAL 1 HOUR AS last_hour,
     date_diff('hour', hour, next) - 1 AS missing_hours
 FROM (
     SELECT log_source, log_key, marker_day + to_hours(log_hour) AS hour,

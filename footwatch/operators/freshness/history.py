@@ -27,15 +27,13 @@ def component_status_history(log: DataFrame, probes: Probes = COMPONENTS) -> Dat
         markers = watched_markers(written, probes, rule)
         return markers.withColumn("written_on", F.to_date("written_at"))
 
+    board = run_dates.withColumn("component", F.explode(F.lit(list(probes))))
+    last_run_date = run_dates.agg(F.max("run_date")).scalar()
     findings = [
-        run_dates.select("run_date", F.explode(F.lit(list(probes))).alias("component")).withColumn(
-            "is_run_date", F.lit(True)
-        ),
+        board.withColumn("is_run_date", F.lit(True)),
         _complete_days(markers_for(rules.latest_complete_day)),
-        _quorum_days(markers_for(rules.latest_quorum_day), run_dates.agg(F.max("run_date")).scalar()),
-        markers_for(rules.last_written_day)
-        .groupBy("component", F.col("written_on").alias("run_date"))
-        .agg(rules.last_marker().alias("last_marker")),
+        _quorum_days(markers_for(rules.latest_quorum_day), last_run_date),
+        _last_markers(markers_for(rules.last_written_day)),
     ]
     last_so_far = F.max("last_marker").over(Window.partitionBy("component").orderBy("run_date"))
     return (
@@ -54,13 +52,20 @@ def _last_recent_date(day: str) -> Column:
     return F.date_add(day, rules.LOOKBACK_DAYS - 1)
 
 
+def _last_markers(markers: DataFrame) -> DataFrame:
+    """The marker written last on each run date that has one."""
+    by_run_date = markers.groupBy("component", F.col("written_on").alias("run_date"))
+    return by_run_date.agg(rules.last_marker().alias("last_marker"))
+
+
 def _complete_days(markers: DataFrame) -> DataFrame:
     """The run dates on which a day has exactly 24 recently written markers."""
+    while_recent = F.sequence("written_on", _last_recent_date("written_on"))
     return (
         rules.hourly(markers)
         .groupBy(*_COMPONENT_DAY, "written_on")
         .agg(row_count("markers"))
-        .withColumn("run_date", F.explode(F.sequence("written_on", _last_recent_date("written_on"))))
+        .withColumn("run_date", F.explode(while_recent))
         .groupBy(*_COMPONENT_DAY, "run_date")
         .agg(*sums("markers"))
         .where(F.col("markers") == len(HOURS))
@@ -80,6 +85,7 @@ def _quorum_days(markers: DataFrame, last_run_date: Column) -> DataFrame:
     def first_date(condition: Column) -> Column:
         return F.min(F.when(condition, F.col("written_on")))
 
+    finished_on = first_date(F.col("hours") == len(HOURS))
     # A quorum on a 25th, out-of-range hour disqualifies the day again.
     spoiled_on = first_date(F.col("hours") > len(HOURS))
     until = F.least(F.date_sub("spoiled_on", 1), _last_recent_date("marker_day"), last_run_date)
@@ -91,7 +97,7 @@ def _quorum_days(markers: DataFrame, last_run_date: Column) -> DataFrame:
         .where("reaches_quorum")
         .withColumn("hours", F.count(F.lit(1)).over(by_write_date))
         .groupBy(*_COMPONENT_DAY)
-        .agg(first_date(F.col("hours") == len(HOURS)).alias("since"), spoiled_on.alias("spoiled_on"))
+        .agg(finished_on.alias("since"), spoiled_on.alias("spoiled_on"))
         .withColumn("until", until)
         .where(F.col("since") <= F.col("until"))
         .select(*_COMPONENT_DAY, F.explode(F.sequence("since", "until")).alias("run_date"))

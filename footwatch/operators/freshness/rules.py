@@ -12,8 +12,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import is_true
 from footwatch.functions.dates import HOURS, day_from_parts, day_literal
-from footwatch.functions.measures import is_true, row_count
+from footwatch.functions.measures import row_count
 
 # How many days back a marker is recent, and how many markers an hour needs for a quorum.
 LOOKBACK_DAYS = 31

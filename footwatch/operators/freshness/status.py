@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import first_match
 from footwatch.functions.dates import day_literal, parse_day
-from footwatch.functions.labels import first_match
 from footwatch.operators.frames import constant_rows, stack
 from footwatch.operators.freshness.rules import (
     dated_markers,
@@ -99,7 +99,9 @@ def final_day(final_visits: DataFrame) -> DataFrame:
     return dates.agg(F.lit(FINAL).alias("component"), newest.alias("latest_day"))
 
 
-def latest_days(log: DataFrame, final_visits: DataFrame, probes: Probes, run_date: date) -> DataFrame:
+def latest_days(
+    log: DataFrame, final_visits: DataFrame, probes: Probes, run_date: date
+) -> DataFrame:
     """:func:`probe_days` together with :func:`final_day`."""
     return stack([probe_days(log, probes, run_date), final_day(final_visits)])
 

@@ -56,7 +56,9 @@ def spike_root_causes(
     )
     findings = join_lookup(findings, _feed_days(days, log, rule), ["feed", "visit_date"], "left")
     causes = (
-        F.struct(F.lit(cause).alias("cause"), _clamped(score).alias("score"), text.alias("evidence"))
+        F.struct(
+            F.lit(cause).alias("cause"), _clamped(score).alias("score"), text.alias("evidence")
+        )
         for cause, (score, text) in _causes(rule).items()
     )
     is_fallback = F.col("cause") == "unexplained"
@@ -191,7 +193,9 @@ def _leading_publishers(
         .groupBy(*_SPIKE, "baseline", "baseline_days", "excess", "publisher_text")
         .agg(surplus.alias("publisher_surplus"), on_the_day.alias("publisher_visits"))
         .groupBy(*_SPIKE)
-        .agg(F.max(F.struct("publisher_surplus", "publisher_text", "publisher_visits")).alias("top"))
+        .agg(
+            F.max(F.struct("publisher_surplus", "publisher_text", "publisher_visits")).alias("top")
+        )
         .select(*_SPIKE, "top.*")
     )
     listing = F.when(F.col("publisher_id").isNull(), "unlisted").otherwise("listed")

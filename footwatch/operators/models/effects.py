@@ -104,5 +104,9 @@ def feed_calibration_fit(pairs: DataFrame, campaigns: DataFrame) -> DataFrame:
     return (
         join_lookup(points, slopes, "tenant_id")
         .groupBy("tenant_id")
-        .agg(F.sum(copies).alias("points"), F.max("slope").alias("slope"), error.alias("mean_abs_error"))
+        .agg(
+            F.sum(copies).alias("points"),
+            F.max("slope").alias("slope"),
+            error.alias("mean_abs_error"),
+        )
     )

@@ -9,8 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import is_true
 from footwatch.functions.dates import day_literal, hour_mask
-from footwatch.functions.measures import is_true, row_count, sums
+from footwatch.functions.measures import row_count, sums
 from footwatch.operators.fraud.devices import SHIFT_HOURS
 from footwatch.operators.visits.true_visits import dated_rows, identified
 from footwatch.sources.folders import materialize
@@ -67,5 +68,7 @@ def _fitted_score(training: DataFrame) -> Column:
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)
     model = regression.fit(assembler.transform(weighted.withColumns(logged)))
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, logged.values()))
+    terms = (
+        float(weight) * feature for weight, feature in zip(model.coefficients, logged.values())
+    )
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

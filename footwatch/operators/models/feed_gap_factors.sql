@@ -12,7 +12,8 @@ WITH RECURSIVE fit AS (
     )
     WHERE sweep < 10
 )
-SELECT kind, member, count(*) AS cells, sum(f)::BIGINT AS offline_visits, sum(n)::BIGINT AS online_visits,
+SELECT kind, member, count(*) AS cells,
+    sum(f)::BIGINT AS offline_visits, sum(n)::BIGINT AS online_visits,
     any_value(factor) AS factor
 FROM (
     SELECT 'campaign' AS kind, campaign_id::VARCHAR AS member, by_campaign AS factor, * FROM fit

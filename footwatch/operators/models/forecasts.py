@@ -108,7 +108,9 @@ def expected_visits(
     return (
         examples.where(~is_training)
         .join(recent_levels(history, "adgroup_id", factor), "adgroup_id", "left")
-        .select(*key, "impressions", "actual", (F.col("impressions") * rate * factor).alias("expected"))
+        .select(
+            *key, "impressions", "actual", (F.col("impressions") * rate * factor).alias("expected")
+        )
     )
 
 

@@ -39,7 +39,9 @@ def feed_gap_factors(spark: SparkSession, location: Location) -> DataFrame:
 def feed_calibration_fit(spark: SparkSession, location: Location) -> DataFrame:
     """Each tenant's factor for restating online visits as offline visits, and its error."""
     sources = Sources(spark, location)
-    return effects.feed_calibration_fit(paired_feeds(counted_from(sources)), sources["campaign_dim"])
+    return effects.feed_calibration_fit(
+        paired_feeds(counted_from(sources)), sources["campaign_dim"]
+    )
 
 
 def campaign_level_shifts(spark: SparkSession, location: Location) -> DataFrame:
@@ -48,7 +50,10 @@ def campaign_level_shifts(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def campaign_visit_forecast(
-    spark: SparkSession, location: Location, run_date: date = DEFAULT_RUN_DATE, checked_days: int = 7
+    spark: SparkSession,
+    location: Location,
+    run_date: date = DEFAULT_RUN_DATE,
+    checked_days: int = 7,
 ) -> DataFrame:
     """The past week's online visits per running campaign, beside their forecast from before it."""
     counted = _feed(Sources(spark, location), "online")
@@ -57,7 +62,10 @@ def campaign_visit_forecast(
 
 
 def expected_visits_model(
-    spark: SparkSession, location: Location, run_date: date = DEFAULT_RUN_DATE, checked_days: int = 16
+    spark: SparkSession,
+    location: Location,
+    run_date: date = DEFAULT_RUN_DATE,
+    checked_days: int = 16,
 ) -> DataFrame:
     """Recent online visits per ad group and day, beside what its delivery should have brought."""
     sources = Sources(spark, location)

@@ -20,7 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SEGMENTS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "mean": pa.float64()}))
 
 
-def campaign_level_shifts(counted: DataFrame, min_days: int = 7, min_ratio: float = 1.5) -> DataFrame:
+def campaign_level_shifts(
+    counted: DataFrame, min_days: int = 7, min_ratio: float = 1.5
+) -> DataFrame:
     """Cut each campaign's days into segments of steady level.
 
     Spark reduces the feed to one value per campaign and day, so the calendar bounds each series.

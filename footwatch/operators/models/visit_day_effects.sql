@@ -5,7 +5,9 @@ WITH RECURSIVE fit AS (
     UNION ALL
     SELECT sweep + 1, campaign_id, visit_date, visits, level,
         median(ln(visits) - level) OVER (PARTITION BY visit_date)
-    FROM (SELECT *, median(ln(visits) - day_effect) OVER (PARTITION BY campaign_id) AS level FROM fit)
+    FROM (
+        SELECT *, median(ln(visits) - day_effect) OVER (PARTITION BY campaign_id) AS level FROM fit
+    )
     WHERE sweep < 5
 )
 SELECT campaign_id, visit_date, visits, exp(campaign_effect) AS campaign_level,

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.functions.labels import first_match
+from footwatch.functions.conditions import first_match
 from footwatch.functions.measures import row_count, total
 from footwatch.operators.frames import constant_rows, stack
 
@@ -40,12 +40,18 @@ def orphan_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each of the ``FOREIGN_KEYS``, how many values are null or unknown to the dimension."""
     used = stack(
         _key_counts(tables[table], column).withColumns(
-            {"table_name": F.lit(table), "column_name": F.lit(column), "dimension": F.lit(dimension)}
+            {
+                "table_name": F.lit(table),
+                "column_name": F.lit(column),
+                "dimension": F.lit(dimension),
+            }
         )
         for (table, column), (dimension, _) in FOREIGN_KEYS.items()
     )
     known = stack(
-        tables[dimension].select(F.lit(dimension), F.col(key).cast("string")).toDF("dimension", "key")
+        tables[dimension]
+        .select(F.col(key).cast("string").alias("key"))
+        .withColumn("dimension", F.lit(dimension))
         for dimension, key in dict.fromkeys(FOREIGN_KEYS.values())
     ).distinct()
     checked = used.join(known.withColumn("known", F.lit(True)), ["dimension", "key"], "left")

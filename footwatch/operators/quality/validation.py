@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import fails, first_match
 from footwatch.functions.dates import day_of_hour, parse_day
-from footwatch.functions.labels import first_match
-from footwatch.functions.measures import fails
 
 ACCEPTED = "accepted"
 

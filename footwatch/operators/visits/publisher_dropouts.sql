@@ -1,4 +1,6 @@
-WITH daily AS (SELECT country, publisher_id, visit_day, count(*) AS seen FROM sightings GROUP BY ALL)
+WITH daily AS (
+    SELECT country, publisher_id, visit_day, count(*) AS seen FROM sightings GROUP BY ALL
+)
 SELECT country, publisher_id, visit_day, coalesce(seen, 0) AS sightings,
     avg(coalesce(seen, 0)) OVER (
         PARTITION BY country, publisher_id ORDER BY visit_day

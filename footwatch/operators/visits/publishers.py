@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count, total
@@ -52,7 +52,9 @@ def _as_bit_masks(sightings: DataFrame, ids: list[int]) -> tuple[DataFrame, Colu
     listed = F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>")
     bits = sightings.sparkSession.range(1).select(F.posexplode(listed).alias("bit", "publisher_id"))
     starts = range(0, len(ids), 64)
-    masks = (f"bit_or(IF(bit - bit % 64 = {start}, shiftleft(1L, bit % 64), 0))" for start in starts)
+    masks = (
+        f"bit_or(IF(bit - bit % 64 = {start}, shiftleft(1L, bit % 64), 0))" for start in starts
+    )
 
     def members(mask: Column, word: Column) -> Column:
         candidates = F.slice(listed, word * 64 + 1, F.when(mask == 0, 0).otherwise(64))

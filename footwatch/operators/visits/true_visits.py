@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import fails, first_match
 from footwatch.functions.dates import hour_of_day, hour_text, is_real_hour, leading_day
-from footwatch.functions.labels import PUBLISHER_CLASSES, first_match
-from footwatch.functions.measures import fails, row_count, total, totals
+from footwatch.functions.labels import PUBLISHER_CLASSES
+from footwatch.functions.measures import row_count, total, totals
 from footwatch.operators.attribution.feeds import FEED_VISITS, FEEDS, feed_totals
 from footwatch.operators.dimensions import publisher_lookup
 from footwatch.operators.frames import stack

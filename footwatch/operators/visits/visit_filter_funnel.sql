@@ -13,6 +13,7 @@ SELECT country, visit_day, count(*) AS raw_rows,
     count(*) FILTER (verdict = 'proximity') AS proximity_rows,
     count(*) FILTER (verdict = 'publisher') AS publisher_rows,
     count(*) FILTER (verdict = 'passing')
-        - count(DISTINCT (hour_local, uid, poi_hash)) FILTER (verdict = 'passing') AS duplicate_rows,
+        - count(DISTINCT (hour_local, uid, poi_hash)) FILTER (verdict = 'passing')
+        AS duplicate_rows,
     count(DISTINCT (hour_local, uid, poi_hash)) FILTER (verdict = 'passing') AS true_visits
 FROM judged GROUP BY ALL

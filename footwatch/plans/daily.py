@@ -9,8 +9,8 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.functions.dates import DayRange, folder_path, is_among
-from footwatch.functions.labels import first_match
+from footwatch.functions.conditions import first_match
+from footwatch.functions.dates import DayRange, Days, DaySet, folder_path
 from footwatch.functions.measures import row_count, sums
 from footwatch.operators.frames import distinct_days, stack
 from footwatch.operators.quality.coverage import rows_per_day
@@ -65,8 +65,8 @@ class DailyJob:
             self.store(self.recipe.build(self.sources, days), days)
         self.table.register()
 
-    def reload(self, days: DayRange) -> None:
-        """Recompute a range of days. A day that now has no rows keeps what is stored."""
+    def reload(self, days: Days) -> None:
+        """Recompute some days. A day that now has no rows keeps what is stored."""
         self.table.replace_days(self.recipe.build(self.sources, days))
         self.table.register()
 
@@ -83,7 +83,8 @@ class DailyJob:
         pending = sorted(set(due) - set(self._ledger.finished(due)), reverse=True)
         for _, members in groupby(pending, chunk_of):
             chunk = list(members)
-            self.store(self._build_only(chunk), DayRange(min(chunk), max(chunk)))
+            rows = self.recipe.build(self.sources, DaySet(chunk))
+            self.store(rows, DayRange(min(chunk), max(chunk)))
         self.table.register()
 
     def check(self, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -108,21 +109,16 @@ class DailyJob:
         )
 
     def repair(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        """Rewrite the days that :meth:`check` finds damaged, wherever they lie, and report on all."""
+        """Rewrite the days that :meth:`check` finds damaged, and report on all due days."""
         findings = materialize(self.check(days))
         damaged = distinct_days(findings.where(F.col("state") != "current"), self._day)
         if damaged:
-            self.table.replace_days(self._build_only(damaged))
-            self.table.register()
+            self.reload(DaySet(damaged))
         measure = self.recipe.measure
         after = self.table.read_days(distinct_days(findings, self._day)).groupBy(self._day)
         totals = after.agg(row_count("rows_after"), F.sum(measure).alias(f"{measure}_after"))
         return findings.join(totals, self._day)
 
-    def _build_only(self, days: list[date]) -> DataFrame:
-        rows = self.recipe.build(self.sources, DayRange(min(days), max(days)))
-        return rows.where(is_among(F.col(self._day), days))
-
 
 def pending_loads(marks: DataFrame) -> DataFrame:
     """The days after each table's ``stored_day`` through its ``ready_day``, newest first."""

@@ -33,7 +33,9 @@ def daily_overview(
         .groupBy("account_id")
         .agg(F.min("enabled_date").alias("enabled_day"))
     )
-    adoption = adoption_rate(delivery.withColumnRenamed("date", "delivery_date"), campaigns, accounts)
+    adoption = adoption_rate(
+        delivery.withColumnRenamed("date", "delivery_date"), campaigns, accounts
+    )
     figures = stack(
         [
             delivery.groupBy("date").agg(*sums("impressions")),

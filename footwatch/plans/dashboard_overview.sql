@@ -16,8 +16,10 @@ observed AS (
     GROUP BY date
 ),
 attributed AS (
-    SELECT visit_date AS date, sum(offline)::BIGINT AS offline_visits, sum(online)::BIGINT AS online_visits,
-        offline_visits - online_visits AS difference, difference / nullif(online_visits, 0) AS deviation
+    SELECT visit_date AS date, sum(offline)::BIGINT AS offline_visits,
+        sum(online)::BIGINT AS online_visits,
+        offline_visits - online_visits AS difference,
+        difference / nullif(online_visits, 0) AS deviation
     FROM compared JOIN ready_days ON source = 'final' AND visit_date <= ready_day
     GROUP BY visit_date
 )

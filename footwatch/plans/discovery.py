@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.dates import parse_day
 from footwatch.functions.measures import row_count
-from footwatch.sources.catalog import discover_partitions
-from footwatch.sources.folders import materialize
+from footwatch.sources.catalog import create_table, discover_partitions
+from footwatch.sources.folders import Folder, materialize
 from footwatch.sources.readers import CatalogSource
+from footwatch.sources.schemas import SCHEMAS
+
+
+def declare_final_visits(spark: SparkSession, table: str, path: str) -> None:
+    """Put the upstream ORC output, one folder per day, in the catalog unless it is there."""
+    columns = SCHEMAS["final_visits"].columns
+    create_table(spark, table, Folder(spark, path).uri(), columns, ["visit_date"], "orc")
 
 
 def discover_final_days(spark: SparkSession, table: str) -> DataFrame:

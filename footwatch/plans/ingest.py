@@ -55,7 +55,9 @@ def ingest_feeds(
 ) -> None:
     """Store sound attribution rows by feed and day, and the rest with all their faults."""
     feeds = {"offline": offline, "online": online}
-    checked = check_feed(stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()))
+    checked = check_feed(
+        stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+    )
     is_sound = F.col("faults") == ""
     _store(checked.where(is_sound), destination.daily(ACCEPTED_FEEDS), arrival)
     _store(checked.where(~is_sound), destination.daily(FEED_QUARANTINE), arrival)

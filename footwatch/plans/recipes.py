@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.functions.dates import DayRange
+from footwatch.functions.conditions import any_of
+from footwatch.functions.dates import Days
 from footwatch.functions.measures import total
 from footwatch.operators.attribution import comparison, feeds
 from footwatch.operators.delivery import monitor
@@ -30,16 +29,16 @@ class Recipe:
     layout: Layout
     fact: str
     measure: str
-    build: Callable[[Sources, DayRange], DataFrame]
+    build: Callable[[Sources, Days], DataFrame]
 
 
-def _counted(sources: Sources, days: DayRange) -> DataFrame:
+def _counted(sources: Sources, days: Days) -> DataFrame:
     return feeds.counted_feeds(
         sources.within("offline_visits", days), sources.within("online_visits", days)
     )
 
 
-def _campaign_monitor(sources: Sources, days: DayRange) -> DataFrame:
+def _campaign_monitor(sources: Sources, days: Days) -> DataFrame:
     return monitor.campaign_monitor(
         sources.within("ad_delivery", days),
         sources["adgroup_dim"],
@@ -48,35 +47,34 @@ def _campaign_monitor(sources: Sources, days: DayRange) -> DataFrame:
     )
 
 
-def _daily_delivery(sources: Sources, days: DayRange) -> DataFrame:
+def _daily_delivery(sources: Sources, days: Days) -> DataFrame:
     return monitor.daily_delivery(sources.within("ad_delivery", days), sources["adgroup_dim"])
 
 
-def _visits_comparison(sources: Sources, days: DayRange) -> DataFrame:
+def _visits_comparison(sources: Sources, days: Days) -> DataFrame:
     return comparison.visits_comparison(
         _counted(sources, days), sources["publisher_dim"], sources["campaign_dim"]
     )
 
 
-def _comparison_totals(sources: Sources, days: DayRange) -> DataFrame:
+def _comparison_totals(sources: Sources, days: Days) -> DataFrame:
     pairs = comparison.paired_feeds(_counted(sources, days))
     return comparison.compared(pairs, sources["campaign_dim"])
 
 
-def _offline_totals(sources: Sources, days: DayRange) -> DataFrame:
+def _offline_totals(sources: Sources, days: Days) -> DataFrame:
     counted = feeds.counted_rows(sources.within("offline_visits", days), "offline")
     return counted.groupBy(*feeds.ADGROUP_DAY).agg(total("visit").alias("visits"))
 
 
-def true_visits_within(sources: Sources, days_by_country: Mapping[str, DayRange]) -> DataFrame:
+def true_visits_within(sources: Sources, days_by_country: Mapping[str, Days]) -> DataFrame:
     """Daily true visits for several countries, each over its own days, from one scan."""
-    wanted = (
+    wanted = [
         (F.col("country") == country) & SCHEMAS["visits"].within(days)
         for country, days in days_by_country.items()
-    )
-    sightings = true_visits.valid_sightings(
-        sources["visits"].where(reduce(or_, wanted)), sources["publisher_dim"], list(days_by_country)
-    )
+    ]
+    visits = sources["visits"].where(any_of(wanted))
+    sightings = true_visits.valid_sightings(visits, sources["publisher_dim"], list(days_by_country))
     return true_visits.true_visits_daily(sightings)
 
 

@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from footwatch.functions.dates import DayRange
+from footwatch.functions.dates import Days
 from footwatch.sources.catalog import discover_partitions
 from footwatch.sources.schemas import SCHEMAS, ddl
 
@@ -52,12 +53,16 @@ class FileSource(Source):
     format: str = "parquet"
 
     def stream(self, spark: SparkSession, table: str, files_per_batch: int = 1000) -> DataFrame:
-        """The folder's files as a stream, oldest first. One file must already be there."""
-        schema = self._load(spark, SCHEMAS[table].columns).schema
-        files = spark.readStream.load(
-            self.path, self.format, schema, maxFilesPerTrigger=files_per_batch
-        )
-        return self._conform(files, table)
+        """The folder's files as a stream, oldest first. The folder may still be empty."""
+        declared = SCHEMAS[table].columns
+        try:
+            schema = self._load(spark, declared).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            schema = ddl(declared)
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return self._conform(reader.load(self.path, self.format), table)
 
     def _load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
         # Given only a declared schema, Spark would fill an absent column with nulls. So the files
@@ -162,8 +167,8 @@ class Sources:
         """The same sources as they are now, with whatever has arrived or changed since."""
         return Sources(self.spark, self._location)
 
-    def within(self, table: str, days: DayRange) -> DataFrame:
-        """The rows of a fact table for a range of days."""
+    def within(self, table: str, days: Days) -> DataFrame:
+        """The rows of a fact table for some days."""
         return self[table].where(SCHEMAS[table].within(days))
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.functions.dates import DayRange, day_of_hour, parse_day
+from footwatch.functions.dates import Days, day_of_hour, parse_day
 
 
 class MissingColumnsError(ValueError):
@@ -32,8 +32,8 @@ class SourceSchema:
         value = F.col(self.day_column)
         return self.parse_day(value) if self.parse_day else value
 
-    def within(self, days: DayRange) -> Column:
-        """A test for a range of days that Spark can push into the scan."""
+    def within(self, days: Days) -> Column:
+        """A test for some days that Spark can push into the scan."""
         value = F.col(self.day_column)
         return days.holds_text(value) if self.parse_day else days.holds(value)
 
@@ -96,7 +96,14 @@ SCHEMAS = {
     "online_visits": _FEED,
     "offline_visits": _FEED,
     "final_visits": SourceSchema(
-        {"visit_date": "string"}, day_column="visit_date", parse_day=parse_day, keeps_extra=True
+        {
+            "visit_date": "string",
+            "campaign_id": "bigint",
+            "adgroup_id": "bigint",
+            "visit": "bigint",
+        },
+        day_column="visit_date",
+        parse_day=parse_day,
     ),
     "ad_delivery": SourceSchema(
         {

@@ -158,7 +158,9 @@ class Destination:
         return f"{self.root.rstrip('/')}/{name}"
 
     def daily(self, layout: Layout) -> DailyTable:
-        return DailyTable(self.spark, self.path(layout.name), layout, self.catalog_name(layout.name))
+        return DailyTable(
+            self.spark, self.path(layout.name), layout, self.catalog_name(layout.name)
+        )
 
     def snapshot(self, name: str) -> Snapshot:
         return Snapshot(self.spark, self.path(name))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footwatch.functions.dates import is_among
+from footwatch.functions.dates import DaySet
 from footwatch.functions.measures import sums
 from footwatch.functions.series import DOUBLE_THE_WEEK, SpikeRule
 from footwatch.operators.attribution.comparison import compared, paired_feeds
@@ -105,7 +105,7 @@ def follow_spike_alerts(
         alerts.replace_days(
             totals.read_days(_shifted(affected, range(-rule.days, 1)))
             .withColumns(rule.columns(["campaign_id"], "visit_date", "visits"))
-            .where(is_among(F.col("visit_date"), affected))
+            .where(DaySet(affected).holds(F.col("visit_date")))
             .join(raised, key, "left")
             .where(F.col("is_spike") | F.col("was_raised"))
             .withColumnRenamed("is_spike", "is_open")

@@ -16,7 +16,9 @@ def true_visits(sources: Sources, destination: Destination, every: str | None) -
     )
 
 
-def campaign_monitor(sources: Sources, destination: Destination, every: str | None) -> StreamingQuery:
+def campaign_monitor(
+    sources: Sources, destination: Destination, every: str | None
+) -> StreamingQuery:
     """Keep the daily impressions of tracked ad groups current."""
     return delivery.follow_delivery(sources.stream("ad_delivery"), sources, destination, every)
 
@@ -32,7 +34,9 @@ def spike_alerts(sources: Sources, destination: Destination, every: str | None)
     return feeds.follow_spike_alerts(sources.stream("online_visits"), destination, every)
 
 
-def day_completeness(sources: Sources, destination: Destination, every: str | None) -> StreamingQuery:
+def day_completeness(
+    sources: Sources, destination: Destination, every: str | None
+) -> StreamingQuery:
     """Record when each hourly job finishes a day."""
     return markers.follow_day_completeness(sources.stream("status_log"), destination, every)
 

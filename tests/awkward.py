@@ -44,12 +44,17 @@ class AwkwardTables:
         self._random = random.Random(seed)
 
     def build(self) -> dict[str, list[dict]]:
-        extreme_publishers = [{"publisher_id": each, "is_data_partner": 2} for each in (-3, _LARGEST_ID)]
+        extreme_publishers = [
+            {"publisher_id": each, "is_data_partner": 2} for each in (-3, _LARGEST_ID)
+        ]
         return {
             "visits": self._repeated(self._visits()),
             "offline_visits": self._repeated([self._feed(rows.offline) for _ in range(900)]),
             "online_visits": self._repeated([self._feed(rows.online) for _ in range(900)]),
-            "final_visits": [*map(rows.final, (3, 3, 16)), *({"visit_date": day} for day in _BAD_DAYS)],
+            "final_visits": [
+                *map(rows.final, (3, 3, 16)),
+                *({"visit_date": day} for day in _BAD_DAYS),
+            ],
             "ad_delivery": self._repeated([self._delivery() for _ in range(400)]),
             "status_log": self._log(),
             "publisher_dim": rows.PUBLISHERS + extreme_publishers,
@@ -86,14 +91,22 @@ class AwkwardTables:
             who["country"] = self._any("us", "us", "ca")
             seen += [self._visit(day, hour + later, who) for later in range(self._any(1, 1, 2, 6))]
         seen += [rows.visit(2, hour, uid="camper") for hour in range(20, 80)]
-        seen += [rows.visit(4, hour, uid="roamer", poi_hash=place) for hour in (3, 8) for place in "abcdefg"]
+        seen += [
+            rows.visit(4, hour, uid="roamer", poi_hash=place)
+            for hour in (3, 8)
+            for place in "abcdefg"
+        ]
         for day, pair in enumerate(zip(devices, devices[1:])):
             steps = list(enumerate("pqp"))
-            seen += [rows.visit(-day, hour, uid=uid, poi_hash=at) for uid in pair for hour, at in steps]
+            seen += [
+                rows.visit(-day, hour, uid=uid, poi_hash=at) for uid in pair for hour, at in steps
+            ]
         return seen
 
     def _visit(self, day: int, hour: int, who: dict) -> dict:
-        publishers = self._random.choices([1, 1, 2, 7, 9, -3, _LARGEST_ID, 404, None], k=self._any(1, 2, 3))
+        publishers = self._random.choices(
+            [1, 1, 2, 7, 9, -3, _LARGEST_ID, 404, None], k=self._any(1, 2, 3)
+        )
         return self._dirty(
             rows.visit(day, hour, pub_id=publishers, **who),
             uid=[None, ""],
@@ -141,7 +154,9 @@ class AwkwardTables:
             # Day -143 is 10 March, when clocks in the session's zone skip an hour.
             for day in (-143, 1, 2, 9, 10, 14, self._any(15, 40)):
                 full = list(range(24))
-                hours = self._any(full, full, full, full[1:], [*full, 3], [*full[1:], 24], [*full, 24, 24])
+                hours = self._any(
+                    full, full, full, full[1:], [*full, 3], [*full[1:], 24], [*full, 24, 24]
+                )
                 for hour in [None] if key in ("offline", "online", "delivery") else hours:
                     log.append(self._marker(rows.marker(key, day, hour, log_source=source)))
         return log
@@ -178,7 +193,9 @@ class AwkwardTables:
     def _rollout(self) -> list[dict]:
         days = (None, rows.aug(-20), rows.aug(1), rows.aug(10), rows.aug(60))
         accounts = (1, 1, 2, 3, 404, None)
-        return [rows.rollout(each, self._any(*days), self._any(None, "a\n'b'")) for each in accounts]
+        return [
+            rows.rollout(each, self._any(*days), self._any(None, "a\n'b'")) for each in accounts
+        ]
 
     def _budget(self) -> dict:
         budget = self._any(None, Decimal("10.50"), Decimal("10.50"), Decimal("999999999.99"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from footwatch.sources.schemas import SCHEMAS
 from footwatch.statements import with_definitions
@@ -20,7 +22,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(folder, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
@@ -55,7 +58,9 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     with connect(folder) as connection:
         relation = connection.sql(statement)
         kinds = [str(kind).lower() for kind in relation.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)]
+        columns = [
+            (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)
+        ]
         assert result.dtypes == columns, f"{result.dtypes} is not {columns}"
         assert_rows(result, relation.fetchall())
 
@@ -70,3 +75,20 @@ def assert_scalable_plan(result: DataFrame) -> None:
     plan = physical_plan(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
     assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan), plan
+
+
+def assert_entry_point(
+    spark: SparkSession, entry_point: Callable, folders: list[str], statement: str
+) -> None:
+    """Check a report's or job's result and plan on several folders, side by side to save time."""
+
+    def check(folder: str) -> None:
+        result = entry_point(spark, folder)
+        try:
+            assert_matches_sql(result, folder, statement)
+            assert_scalable_plan(result)
+        except AssertionError as error:
+            raise AssertionError(f"on {folder}: {error}") from error
+
+    with ThreadPoolExecutor(len(folders)) as pool:
+        list(pool.map(check, folders))

@@ -50,11 +50,9 @@ def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return Lake(spark, tmp_path_factory.mktemp("empty")).path
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def any_folder(request: pytest.FixtureRequest, data_dir: Path) -> str:
-    if request.param == "sample":
-        return str(data_dir / "sf0.01")
-    return request.getfixturevalue(f"{request.param}_folder")
+@pytest.fixture(scope="session")
+def all_folders(data_dir: Path, awkward_folder: str, empty_folder: str) -> list[str]:
+    return [str(data_dir / "sf0.01"), awkward_folder, empty_folder]
 
 
 @pytest.fixture(params=["large", "awkward"])

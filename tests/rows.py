@@ -24,10 +24,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,2)": pa.decimal128(18, 2),
 }
-_UNDECLARED_COLUMNS = {
-    "account_rollout": {"rollout_note": "string"},
-    "final_visits": {"campaign_id": "bigint", "adgroup_id": "bigint", "visit": "bigint"},
-}
+_UNDECLARED_COLUMNS = {"account_rollout": {"rollout_note": "string"}}
 
 # Publishers 1 and 2 are of class ap, 7 is a data partner and 9 has no class.
 PUBLISHERS = [

@@ -31,7 +31,9 @@ def accounts(lake):
             campaign(42, account_id=4, start_date=RUN_DATE),
             campaign(5, account_id=5, start_date=date(2024, 6, 30)),
         ],
-        ad_delivery=[delivery(campaign_id=1), delivery(campaign_id=2, delivery_date=date(2023, 12, 31))],
+        ad_delivery=[
+            delivery(campaign_id=1), delivery(campaign_id=2, delivery_date=date(2023, 12, 31))
+        ],
     )
 
 
@@ -39,7 +41,11 @@ def test_an_enrolled_account_has_a_row_per_label_and_one_spend_flag(accounts):
     enrolled = accounts.run(jobs.enrolled_accounts_snapshot)
     assert_rows(
         enrolled.select("account_id", "rollout_note", "business_line", "flag_spent_2024_onward"),
-        [(1, "pilot", "Managed", True), (1, "pilot", "Reseller", True), (2, None, "Managed", False)],
+        [
+            (1, "pilot", "Managed", True),
+            (1, "pilot", "Reseller", True),
+            (2, None, "Managed", False),
+        ],
     )
 
 

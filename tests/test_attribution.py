@@ -17,7 +17,9 @@ def test_unknown_publishers_count_in_the_total_only(lake):
 def test_excluded_lags_and_the_other_feeds_label_do_not_count(lake):
     rows = [online(lag_bucket_id=lag) for lag in ("-1", "7", "8", None, "07")]
     lake.add(online_visits=[*rows, offline()], offline_visits=[online()])
-    assert_rows(lake.run(reports.attributed_visits_by_feed).select("feed", "visits"), [("online", 1)])
+    assert_rows(
+        lake.run(reports.attributed_visits_by_feed).select("feed", "visits"), [("online", 1)]
+    )
 
 
 def test_the_offline_feed_leads_the_comparison_and_reconciliation_loses_nothing(lake):
@@ -55,7 +57,9 @@ def test_a_null_tenant_is_not_mistaken_for_the_total(lake):
         campaign_dim=[campaign(1), campaign(2, tenant_id=None)],
     )
     levels = lake.run(reports.visit_breakdown).where("tenant_id IS NULL")
-    assert_rows(levels.select("level", "offline_visits"), [("campaign", 5), ("tenant", 5), ("total", 8)])
+    assert_rows(
+        levels.select("level", "offline_visits"), [("campaign", 5), ("tenant", 5), ("total", 8)]
+    )
 
 
 def test_a_streak_ends_at_the_threshold_and_at_an_absent_day(lake):

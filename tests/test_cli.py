@@ -45,7 +45,10 @@ def test_sources_are_told_apart_by_their_keys():
     assert config.sources["ad_delivery"] == [FileSource("/lake/ad_delivery.parquet")]
     assert config.sources["visits"] == [CatalogSource("lake.visits", discover=True)]
     assert config.sources["final_visits"] == [FileSource("/final", "orc")]
-    assert config.sources["status_log"] == [JdbcSource("jdbc:a", "log"), JdbcSource("jdbc:b", query="q")]
+    assert config.sources["status_log"] == [
+        JdbcSource("jdbc:a", "log"),
+        JdbcSource("jdbc:b", query="q"),
+    ]
     assert config.run_date == date.today()
 
 
@@ -66,7 +69,9 @@ def test_a_table_is_refreshed_maintained_and_queried(spark, lake, destination, f
         table = spark.table(destination.catalog_name("visits_comparison"))
         return {row.visit_date.day: row.offline_visits for row in table.collect()}
 
-    lake.add(offline_visits=map(offline, [1, 2, 3]), final_visits=[final(3)], campaign_dim=[campaign()])
+    lake.add(
+        offline_visits=map(offline, [1, 2, 3]), final_visits=[final(3)], campaign_dim=[campaign()]
+    )
     footwatch("run visits_comparison_refresh")
     assert stored() == {2: 1, 3: 1}
     lake.add(offline_visits=map(offline, [2, 3]))
@@ -87,7 +92,9 @@ def test_a_table_is_refreshed_maintained_and_queried(spark, lake, destination, f
     assert_rows(spark.read.parquet(str(output)), [(date(2024, 7, 1), 4)])
 
 
-def test_a_report_uses_the_run_date_and_never_overwrites_its_output(spark, lake, footwatch, tmp_path):
+def test_a_report_uses_the_run_date_and_never_overwrites_its_output(
+    spark, lake, footwatch, tmp_path
+):
     lake.add(status_log=[marker("online", 5)])
     command = f"report component_delays --run-date 2024-08-07 --output {tmp_path}/delays"
     footwatch(command)
@@ -96,8 +103,12 @@ def test_a_report_uses_the_run_date_and_never_overwrites_its_output(spark, lake,
         footwatch(command)
 
 
-def test_restate_prints_its_report_and_follow_catches_up(spark, lake, destination, footwatch, capsys):
-    lake.add(visits=[visit(1), visit(5)], publisher_dim=PUBLISHERS, status_log=[marker("job", 5, 0)])
+def test_restate_prints_its_report_and_follow_catches_up(
+    spark, lake, destination, footwatch, capsys
+):
+    lake.add(
+        visits=[visit(1), visit(5)], publisher_dim=PUBLISHERS, status_log=[marker("job", 5, 0)]
+    )
     footwatch("restate --loaded-since 2024-08-05")
     assert capsys.readouterr().out.count("inserted") == 1
     footwatch("follow day_completeness")

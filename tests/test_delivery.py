@@ -9,7 +9,9 @@ from tests.rows import adgroup, aug, delivery, offline, online, targeting
 
 def test_lookups_are_optional_but_the_ad_group_is_not(lake):
     lake.add(
-        ad_delivery=[delivery(5, 10), delivery(5, -3), delivery(adgroup_id=2), delivery(adgroup_id=404)],
+        ad_delivery=[
+            delivery(5, 10), delivery(5, -3), delivery(adgroup_id=2), delivery(adgroup_id=404)
+        ],
         adgroup_dim=[adgroup(1), adgroup(2, adgroup_status="ACTIVE ")],
     )
     assert_rows(lake.run(reports.campaign_monitor), [(aug(5), 1, 1, None, None, 10)])
@@ -28,7 +30,9 @@ def test_two_device_rules_double_the_monitor_but_not_the_visit_rate(lake):
 
 
 def test_visits_are_unexplained_from_the_fifteenth_idle_day(lake):
-    lake.add(ad_delivery=[delivery(2), delivery(10, 0)], offline_visits=map(offline, [1, 2, 16, 17]))
+    lake.add(
+        ad_delivery=[delivery(2), delivery(10, 0)], offline_visits=map(offline, [1, 2, 16, 17])
+    )
     idle = lake.run(reports.visits_without_delivery).select("visit_date", "idle_days")
     assert_rows(idle, [(aug(1), None), (aug(17), 15)])
 

@@ -40,7 +40,9 @@ def test_clusters_chain_across_days_and_need_the_same_telling_trail(lake):
 
 def test_roaming_starts_at_six_places_and_peaks_at_the_earliest_hour(lake):
     hours = {(2, 3): 6, (1, 20): 6, (1, 4): 5}
-    rows = [visit(*hour, poi_hash=str(each)) for hour, places in hours.items() for each in range(places)]
+    rows = [
+        visit(*hour, poi_hash=str(each)) for hour, places in hours.items() for each in range(places)
+    ]
     lake.add(visits=rows, publisher_dim=PUBLISHERS)
     assert_rows(lake.run(reports.roaming_devices), [("u", 2, 12, 17, 6, "2024-08-01 20")])
 

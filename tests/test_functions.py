@@ -83,7 +83,11 @@ def test_clock_arithmetic_ignores_daylight_saving(spark):
 
 def test_folders_weeks_and_hour_texts(spark):
     sunday = dates.day_literal(aug(4))
-    values = [dates.folder_path(sunday), dates.week_start(sunday), dates.hour_text(sunday, F.lit(3))]
+    values = [
+        dates.folder_path(sunday),
+        dates.week_start(sunday),
+        dates.hour_text(sunday, F.lit(3)),
+    ]
     assert_rows(spark.range(1).select(*values), [("y=2024/m=08/d=04/", aug(-2), "2024-08-04 03")])
 
 
@@ -94,6 +98,14 @@ def test_a_day_range_holds_all_hours_of_its_last_day(spark):
     assert_rows(kept, [(text,) for text in inside])
 
 
+@pytest.mark.parametrize("days", [[], [2], [1, 2, 3, 7, 9, 10], range(0, 600, 2)])
+def test_a_day_set_holds_exactly_its_days(spark, days):
+    chosen = dates.DaySet(map(aug, days))
+    day = F.date_add(dates.day_literal(aug(0)), F.col("id").cast("int"))
+    for holds in (chosen.holds(day), chosen.holds_text(dates.hour_text(day, F.lit(23)))):
+        assert_rows(spark.range(-5, 700).where(holds), [(each,) for each in days])
+
+
 def test_device_types_match_whole_texts(spark):
     expected = {
         "app": "mobile",
@@ -125,7 +137,9 @@ def test_business_labels(spark):
 
 
 def test_a_spike_is_strictly_above_the_mean_of_observed_days(spark):
-    days = constant_rows(spark, key=[1] * 4, day=[aug(1), aug(3), aug(4), aug(8)], value=[10, 15, 19, 99])
+    days = constant_rows(
+        spark, key=[1] * 4, day=[aug(1), aug(3), aug(4), aug(8)], value=[10, 15, 19, 99]
+    )
     judged = days.withColumns(SpikeRule(days=3, factor=1.5).columns(["key"], "day", "value"))
     assert_rows(
         judged.select("value", "baseline", "is_spike"),

@@ -32,10 +32,14 @@ def test_a_later_arrival_does_not_replace_the_days_earlier_rows(lake, destinatio
 
 def test_a_quarantined_feed_row_lists_all_its_faults(lake, destination):
     faulty = online(5, -1, visit_date="2024-8-5", publisher_id="007")
-    lake.add(offline_visits=[offline(5, 0, publisher_id="0")], online_visits=[online(), faulty, faulty])
+    lake.add(
+        offline_visits=[offline(5, 0, publisher_id="0")], online_visits=[online(), faulty, faulty]
+    )
     for _ in range(2):
         quarantine = lake.run(jobs.attribution_feed_validation, destination)
-    assert_rows(quarantine.select("feed", "faults"), [("online", "bad_date,bad_publisher,bad_visit")] * 2)
+    assert_rows(
+        quarantine.select("feed", "faults"), [("online", "bad_date,bad_publisher,bad_visit")] * 2
+    )
     accepted = destination.daily(ingest.ACCEPTED_FEEDS).read()
     assert_rows(accepted.select("feed", "visit_day"), [("offline", aug(5)), ("online", aug(5))])
 

@@ -133,7 +133,9 @@ def test_expected_visits_beat_one_overall_rate(spark, varied_folder):
 def test_later_visits_never_affect_a_prediction(lake):
     def predictions():
         forecast = lake.run(reports.campaign_visit_forecast).select("visit_date", "predicted")
-        return forecast.union(lake.run(reports.expected_visits_model).select("visit_date", "expected"))
+        return forecast.union(
+            lake.run(reports.expected_visits_model).select("visit_date", "expected")
+        )
 
     days = range(1, 32)
     lake.add(online_visits=[online(day, day) for day in days], ad_delivery=map(delivery, days))
@@ -153,7 +155,8 @@ def test_the_employee_classifier_is_as_good_as_counting_hours(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     query = """
         SELECT uid, poi_hash, max(if(is_employee = 1, 1, 0)), count(DISTINCT hour_local)
-        FROM hour_texts WHERE visit_day >= '2024-08-01' AND uid <> '' AND poi_hash <> '' GROUP BY ALL"""
+        FROM hour_texts WHERE visit_day >= '2024-08-01' AND uid <> '' AND poi_hash <> ''
+        GROUP BY ALL"""
     exact = pd.DataFrame(sql_rows(folder, query), columns=["uid", "poi_hash", "label", "hours"])
     scored = reports.employee_classifier(spark, folder).toPandas()
     both = scored.merge(exact)
@@ -180,7 +183,9 @@ def test_daypart_clusters_are_settled_and_tight(spark, varied_folder):
         WHERE poi_hash IS NOT NULL GROUP BY ALL HAVING count(*) >= 20"""
     hours = dict(sql_rows(varied_folder, query))
     places = reports.place_daypart_clusters(spark, varied_folder).toPandas()
-    assert dict(zip(places.poi_hash, places.visits)) == {key: len(each) for key, each in hours.items()}
+    assert dict(zip(places.poi_hash, places.visits)) == {
+        key: len(each) for key, each in hours.items()
+    }
     assert places.cluster.between(0, 4).all()
 
     counts = np.array([np.bincount(hours[place], minlength=24) for place in places.poi_hash])
@@ -199,12 +204,22 @@ def test_daypart_clusters_are_settled_and_tight(spark, varied_folder):
 
 def test_each_planted_cause_ranks_first(lake):
     """Every campaign is steady for a week and then spikes, each for its own reason."""
-    causes = ["rerun", "late_load", "publisher", "delivery", "repeated_lookup", "rollout", "unexplained"]
+    causes = [
+        "rerun",
+        "late_load",
+        "publisher",
+        "delivery",
+        "repeated_lookup",
+        "rollout",
+        "unexplained",
+    ]
     ids = {cause: number for number, cause in enumerate(causes)}
 
     def day_of(cause: str, day: int, visits: int, **changes) -> list[dict]:
         return [
-            online(day, visits, campaign_id=ids[cause], publisher_id=each, **changes) for each in "1279"
+            online(
+                day, visits, campaign_id=ids[cause], publisher_id=each, **changes
+            ) for each in "1279"
         ]
 
     special = {
@@ -218,7 +233,9 @@ def test_each_planted_cause_ranks_first(lake):
     lake.add(
         online_visits=steady + spikes + background,
         ad_delivery=[delivery(*each, campaign_id=ids["delivery"]) for each in [(7, 10), (8, 30)]],
-        campaign_dim=[campaign(each, account_id=each) for each in (*ids.values(), ids["repeated_lookup"])],
+        campaign_dim=[
+            campaign(each, account_id=each) for each in (*ids.values(), ids["repeated_lookup"])
+        ],
         account_rollout=[rollout(ids["rollout"], aug(8))],
         status_log=[marker("online", day) for day in range(1, 9)],
         publisher_dim=PUBLISHERS,
@@ -228,7 +245,9 @@ def test_each_planted_cause_ranks_first(lake):
 
 
 def test_a_recovery_from_an_outage_is_blamed_on_the_feed(lake):
-    rows = [online(day, visits, campaign_id=each) for each in (1, 2) for day, visits in [(7, 1), (8, 9)]]
+    rows = [
+        online(day, visits, campaign_id=each) for each in (1, 2) for day, visits in [(7, 1), (8, 9)]
+    ]
     lake.add(online_visits=rows, campaign_dim=[campaign()], status_log=[marker("online", 8)])
     causes = lake.run(reports.spike_root_causes).select("cause_rank", "cause")
     assert_rows(causes, [(1, "feed_wide"), (2, "outage")])

@@ -38,7 +38,9 @@ def test_each_table_goes_as_far_as_its_own_source(spark, three_days, destination
         summary = three_days.run(jobs.monitor_refresh_run, destination)
         return dict(summary.select("table_name", "stored_days").collect())
 
-    three_days.add(status_log=[delivery_marker(2), *markers("visits_us", 2)], final_visits=[final(3)])
+    three_days.add(
+        status_log=[delivery_marker(2), *markers("visits_us", 2)], final_visits=[final(3)]
+    )
     expected = {
         "campaign_monitor": 2,
         "true_visits_us": 2,
@@ -48,7 +50,9 @@ def test_each_table_goes_as_far_as_its_own_source(spark, three_days, destination
     }
     assert run() == expected
 
-    three_days.add(status_log=[delivery_marker(3), *markers("visits_us", 3), *markers("visits_ca", 2)])
+    three_days.add(
+        status_log=[delivery_marker(3), *markers("visits_us", 3), *markers("visits_ca", 2)]
+    )
     expected.update(campaign_monitor=3, true_visits_us=3, true_visits_ca=2)
     assert run() == expected
     for table, days in expected.items():
@@ -60,7 +64,9 @@ def test_each_table_goes_as_far_as_its_own_source(spark, three_days, destination
     assert rewritten.startswith("component_status/y=2024/m=09/d=01/")
 
 
-def test_a_failed_table_is_reported_and_does_not_hold_back_the_others(spark, three_days, destination):
+def test_a_failed_table_is_reported_and_does_not_hold_back_the_others(
+    spark, three_days, destination
+):
     three_days.add(status_log=[delivery_marker(3)], final_visits=[final(3)])
     location = {table: file_in_folder(three_days.path, table) for table in SCHEMAS}
     location["adgroup_budget"] = location["adgroup_dim"]
@@ -78,7 +84,10 @@ def test_the_status_table_keeps_one_row_per_run_date(lake, destination):
     lake.add(status_log=[marker("online", 19)])
     stored = lake.run(jobs.component_status_refresh, destination, aug(21))
     assert_rows(
-        stored.select("date_latest_refresh", "date_latest_online"), [(aug(20), None), (aug(21), aug(19))]
+        stored.select("date_latest_refresh", "date_latest_online"), [
+            (aug(20), None),
+            (aug(21), aug(19)),
+        ]
     )
 
 

@@ -56,7 +56,9 @@ def test_rankings_are_cut_before_their_shuffle(spark, folder):
 def test_a_lookup_is_broadcast_only_while_it_fits(spark):
     assert joins.fits_broadcast(spark.range(joins.MAX_BROADCAST_ROWS))
     assert not joins.fits_broadcast(spark.range(joins.MAX_BROADCAST_ROWS + 1))
-    assert not joins.fits_broadcast(spark.range(20_000).select(F.repeat(F.lit("x"), 1000).alias("text")))
+    assert not joins.fits_broadcast(
+        spark.range(20_000).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    )
 
 
 def test_publishers_too_many_to_broadcast_give_the_same_visits(spark, folder, monkeypatch):

@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from footwatch.operators.frames import constant_rows
-from footwatch.plans.discovery import discover_final_days
+from footwatch.plans.discovery import declare_final_visits, discover_final_days
 from footwatch.session import default_settings
 from footwatch.sources import catalog
 from footwatch.sources.folders import shared_folder
@@ -34,6 +34,11 @@ def test_a_missing_column_fails_at_once(spark, lake, tmp_path):
         FileSource(path).stream(spark, "visits")
 
 
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    stream = FileSource(str(tmp_path)).stream(spark, "visits")
+    assert stream.isStreaming and dict(stream.dtypes) == SCHEMAS["visits"].columns
+
+
 def test_folder_values_are_read_in_their_declared_type(spark, lake, tmp_path):
     path = str(tmp_path / "by_key")
     lake.add(status_log=[marker("007", 5)])["status_log"].write.partitionBy("log_key").orc(path)
@@ -56,7 +61,12 @@ def test_two_logs_with_their_own_names_become_one_table(spark, lake, tmp_path):
     ]
     assert_rows(
         Sources(spark, {"status_log": places})["status_log"].select("log_source", "log_key"),
-        [("primary", "/jobs/ads"), ("primary", "other"), ("secondary", "delivery"), ("secondary", "other")],
+        [
+            ("primary", "/jobs/ads"),
+            ("primary", "other"),
+            ("secondary", "delivery"),
+            ("secondary", "other"),
+        ],
     )
 
 
@@ -91,7 +101,8 @@ def test_database_rows_survive_any_split(spark, lake, database, split_column):
 
 def test_an_empty_database_table_can_be_split_and_a_narrow_one_fails(spark, lake, database):
     lake["ad_delivery"].write.jdbc(database, "ads")
-    assert JdbcSource(database, "ads", split_column='"campaign_id"').read(spark, "ad_delivery").isEmpty()
+    source = JdbcSource(database, "ads", split_column='"campaign_id"')
+    assert source.read(spark, "ad_delivery").isEmpty()
     with pytest.raises(MissingColumnsError):
         JdbcSource(database, query='SELECT "campaign_id" FROM ads').read(spark, "ad_delivery")
 
@@ -107,16 +118,20 @@ def test_folders_added_from_outside_are_discovered_once(spark, lake, destination
     table, path = destination.catalog_name("final"), destination.path("final")
 
     def add_folder(day: int) -> None:
-        rows.where(F.col("visit_date") == aug(day).isoformat()).write.orc(path, "append", "visit_date")
+        of_day = rows.where(F.col("visit_date") == aug(day).isoformat())
+        of_day.write.orc(path, "append", "visit_date")
 
     add_folder(1)
-    catalog.create_table(spark, table, path, dict(rows.dtypes), ["visit_date"], "orc")
+    declare_final_visits(spark, table, path)
     assert catalog.discover_partitions(spark, table) == ["visit_date=2024-08-01"]
 
     add_folder(2)
     assert CatalogSource(table).read(spark, "final_visits").count() == 1
     assert_rows(
-        discover_final_days(spark, table), [(aug(1), 1, 1, False, False), (aug(2), 2, 2, True, True)]
+        discover_final_days(spark, table), [
+            (aug(1), 1, 1, False, False),
+            (aug(2), 2, 2, True, True),
+        ]
     )
     assert discover_final_days(spark, table).where("newly_found").isEmpty()
 
@@ -154,7 +169,9 @@ def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, d
     table = destination.daily(NUMBERS)
     day = F.when(F.col("id") % 10000 == 0, aug(1)).otherwise(aug(2)).alias("day")
     with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        table.replace_days(spark.range(0, 100_000, 1, 8).select(day, F.xxhash64("id").alias("number")))
+        table.replace_days(
+            spark.range(0, 100_000, 1, 8).select(day, F.xxhash64("id").alias("number"))
+        )
     folders = [Path(path).parent.name for path in data_files(table.path)]
     assert folders.count("d=01") == 1 and folders.count("d=02") > 1
 

@@ -6,17 +6,15 @@ import pytest
 
 from footwatch.cli import JOBS, REPORTS
 from footwatch.statements import statement, statement_files
-from tests.compare import assert_matches_sql, assert_scalable_plan
+from tests.compare import assert_entry_point, assert_scalable_plan
 
 ENTRY_POINTS = {**JOBS, **REPORTS}
 STATED = sorted(statement_files())
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_statement(spark, any_folder, name):
-    result = ENTRY_POINTS[name](spark, any_folder)
-    assert_matches_sql(result, any_folder, statement(name))
-    assert_scalable_plan(result)
+def test_result_equals_its_statement(spark, all_folders, name):
+    assert_entry_point(spark, ENTRY_POINTS[name], all_folders, statement(name))
 
 
 @pytest.mark.parametrize("name", sorted(set(ENTRY_POINTS) - set(STATED)))

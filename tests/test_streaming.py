@@ -47,7 +47,9 @@ def test_a_visit_reported_again_counts_once_but_gains_a_class(arrive, destinatio
     late = visit(uid="late", pub_id=[1, 2], loaded_at=at(5, 9 + 72.0001))
     arrive(jobs.true_visits, visits=[just_in_time, late, late, {**late, "pub_id": [404]}])
     assert_rows(counts.read(), [("us", aug(5), "2024-08-05 09", 2, 1, 1)])
-    assert_rows(destination.daily(LATE_VISITS).read().select("uid", "pub_id"), [("late", [1, 2])] * 2)
+    assert_rows(
+        destination.daily(LATE_VISITS).read().select("uid", "pub_id"), [("late", [1, 2])] * 2
+    )
 
 
 def test_old_hours_leave_the_state_and_a_future_hour_harms_nothing(arrive, destination):

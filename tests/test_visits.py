@@ -21,7 +21,10 @@ from tests.rows import PUBLISHERS, aug, visit
         ([visit(pub_id=[9, None, 404])], [(1, 0, 0)]),
         ([visit(5, 9), visit(5, 9), visit(5, 10)], [(2, 2, 0)]),
         ([visit(uid=None), visit(uid=None), visit(uid=""), visit(poi_hash=None)], [(3, 3, 0)]),
-        ([visit(pub_id=None), visit(pub_id=[]), visit(pub_id=[404]), visit(proximity_mode=None)], []),
+        (
+            [visit(pub_id=None), visit(pub_id=[]), visit(pub_id=[404]), visit(proximity_mode=None)],
+            [],
+        ),
     ],
     ids=["both classes", "class of an invalid row", "no class", "two hours", "null ids", "invalid"],
 )
