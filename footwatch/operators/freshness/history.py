@@ -14,6 +14,7 @@ from footwatch.functions.measures import row_count, sums
 from footwatch.operators.frames import stack
 from footwatch.operators.freshness import rules
 from footwatch.operators.freshness.status import COMPONENTS, Probes, Rule, watched_markers
+from footwatch.sources.folders import materialize
 
 _COMPONENT_DAY = ("component", "marker_day")
 
@@ -21,7 +22,7 @@ _COMPONENT_DAY = ("component", "marker_day")
 def component_status_history(log: DataFrame, probes: Probes = COMPONENTS) -> DataFrame:
     """Each component's latest day and lag for every date on which any marker was written."""
     written = log.where(F.col("written_at").isNotNull())
-    run_dates = written.select(F.to_date("written_at").alias("run_date")).distinct()
+    run_dates = materialize(written.select(F.to_date("written_at").alias("run_date")).distinct())
 
     def markers_for(rule: Rule) -> DataFrame:
         markers = watched_markers(written, probes, rule)

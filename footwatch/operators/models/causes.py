@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footwatch.functions.measures import row_count, total
+from footwatch.functions.measures import row_count, sums, total
 from footwatch.functions.series import DOUBLE_THE_WEEK, SpikeRule
 from footwatch.operators.accounts.adoption import campaign_enablement
 from footwatch.operators.attribution.feeds import FEEDS, with_publisher
@@ -24,6 +24,7 @@ _LOGGED_RERUN_WEIGHT = 0.4
 _OUTAGE_WEIGHT = 0.8
 _REPEATED_LOOKUP_WEIGHT = 0.4
 _ROLLOUT_WEIGHT = 0.6
+_SCALING_WEIGHT = 0.15
 
 # Rows normally arrive the next morning.
 _ON_TIME_DAYS = 1
@@ -49,18 +50,14 @@ def spike_root_causes(
     """
     days = materialize(_campaign_days(counted, rule))
     spikes = days.where(F.col("is_spike") & (F.col("excess") > 0))
-    findings = (
-        _with_owner(spikes, campaigns, accounts, rule)
-        .join(_leading_publishers(spikes, counted, publishers, rule), _SPIKE, "left")
-        .join(_delivery_growth(delivery, rule), ["campaign_id", "visit_date"], "left")
-    )
-    findings = join_lookup(findings, _feed_days(days, log, rule), ["feed", "visit_date"], "left")
-    causes = (
-        F.struct(
-            F.lit(cause).alias("cause"), _clamped(score).alias("score"), text.alias("evidence")
-        )
-        for cause, (score, text) in _causes(rule).items()
+    owned = _with_owner(with_publisher(spikes, publishers), campaigns, accounts, rule)
+    findings = join_lookup(
+        owned.join(_delivery_growth(delivery, rule), ["campaign_id", "visit_date"], "left"),
+        _feed_days(days, log, rule),
+        ["feed", "visit_date"],
+        "left",
     )
+    causes = (_finding(cause, *found) for cause, found in _causes(rule).items())
     is_fallback = F.col("cause") == "unexplained"
     likeliest_first = Window.partitionBy(*_SPIKE).orderBy(F.col("score").desc(), "cause")
     reported = [(F.col(name) * F.col("copies")).alias(name) for name in ("visits", "baseline")]
@@ -90,6 +87,11 @@ def _causes(rule: SpikeRule) -> dict[str, tuple[Column, Column]]:
         F.col("feed_visits") - F.col("visits"), F.col("feed_baseline") - baseline
     )
     logged_rerun = F.when(F.col("markers") > 1, _LOGGED_RERUN_WEIGHT)
+    listing = F.when(F.col("publisher_id").isNull(), "unlisted").otherwise("listed")
+
+    def explained_by(growth: Column) -> Column:
+        return _clamped(baseline * (growth - 1) / excess)
+
     return {
         "rerun": (
             F.greatest(F.col("extra_repeated") / excess, logged_rerun),
@@ -100,17 +102,17 @@ def _causes(rule: SpikeRule) -> dict[str, tuple[Column, Column]]:
             F.format_string("%d visits arrived late", "late"),
         ),
         "publisher": (
-            F.col("publisher_surplus"),
+            F.col("extra_leading") / excess,
             F.format_string(
-                "%s publisher %s brought %d visits", "listing", "publisher_text", "publisher_visits"
+                "%s publisher %s brought %d visits", listing, "publisher_text", "leading"
             ),
         ),
         "delivery": (
-            baseline * (F.col("delivery_growth") - 1) / excess,
+            explained_by(F.col("delivery_growth")),
             F.format_string("impressions were %.1f times their baseline", "delivery_growth"),
         ),
         "feed_wide": (
-            baseline * (others_growth - 1) / excess,
+            explained_by(others_growth),
             F.format_string("other campaigns were at %.1f times their baseline", others_growth),
         ),
         "outage": (
@@ -125,6 +127,12 @@ def _causes(rule: SpikeRule) -> dict[str, tuple[Column, Column]]:
             _ROLLOUT_WEIGHT * (1 - F.col("days_enabled") / rule.days),
             F.format_string("the account was enabled %d days before", "days_enabled"),
         ),
+        "scaling": (
+            _SCALING_WEIGHT * explained_by(F.col("credit_growth")),
+            F.format_string(
+                "a typical row was credited %.1f times its usual visits", "credit_growth"
+            ),
+        ),
         "unexplained": (F.lit(0.0), F.lit("no check accounts for the spike")),
     }
 
@@ -133,29 +141,52 @@ def _clamped(score: Column) -> Column:
     return F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
 
 
+def _finding(cause: str, score: Column, evidence: Column) -> Column:
+    fields = {"cause": F.lit(cause), "score": _clamped(score), "evidence": evidence}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _campaign_days(counted: DataFrame, rule: SpikeRule) -> DataFrame:
-    """Each campaign day's visits, and how many more than usual are repeated or late."""
+    """Each campaign day's visits, and how their make-up differs from that of the days before.
+
+    Some publisher leads on any day, and in a small campaign by far. Only the visits beyond the
+    share that the campaign's leader usually has are held against the day's leading publisher.
+    """
     is_late = F.datediff(F.to_date("loaded_at"), "visit_date") > _ON_TIME_DAYS
-    visit, before = F.col("visit"), rule.days_before(_SERIES, "visit_date")
+    visit, visits = F.col("visit"), F.col("visits")
+    log_credit = F.try_divide("log_credits", "credits")
+
+    def usual(value: Column | str) -> Column:
+        return F.avg(value).over(rule.days_before(_SERIES, "visit_date"))
+
     return (
         counted.where(F.col("campaign_id").isNotNull())
-        .groupBy(*_SPIKE, "adgroup_id", "publisher_text", "lag_bucket_id", "visit")
+        .groupBy(*_SPIKE, "publisher_text", "adgroup_id", "lag_bucket_id", "visit")
         .agg(row_count("rows"), F.count_if(is_late).alias("late_rows"))
-        .groupBy(*_SPIKE)
+        .groupBy(*_SPIKE, "publisher_text")
         .agg(
             total(visit * F.col("rows")).alias("visits"),
             total(visit * (F.col("rows") - 1)).alias("repeated"),
             total(visit * F.col("late_rows")).alias("late"),
+            F.sum(F.log(visit)).alias("log_credits"),
+            F.count_if(visit > 0).alias("credits"),
+        )
+        .groupBy(*_SPIKE)
+        .agg(
+            *sums("visits", "repeated", "late", "log_credits", "credits"),
+            F.max(visits).alias("leading"),
+            F.max(F.struct(visits, "publisher_text"))["publisher_text"].alias("publisher_text"),
         )
         .withColumns(
             {
                 **rule.columns(_SERIES, "visit_date", "visits"),
-                "baseline_days": F.count("visits").over(before),
-                "extra_repeated": F.col("repeated") - F.avg("repeated").over(before),
-                "extra_late": F.col("late") - F.avg("late").over(before),
+                "extra_repeated": F.col("repeated") - usual("repeated"),
+                "extra_late": F.col("late") - usual("late"),
+                "extra_leading": F.col("leading") - visits * usual(F.try_divide("leading", visits)),
+                "credit_growth": F.exp(log_credit - usual(log_credit)),
             }
         )
-        .withColumn("excess", F.col("visits") - F.col("baseline"))
+        .withColumn("excess", visits - F.col("baseline"))
     )
 
 
@@ -174,34 +205,6 @@ def _with_owner(
     )
 
 
-def _leading_publishers(
-    spikes: DataFrame, counted: DataFrame, publishers: DataFrame, rule: SpikeRule
-) -> DataFrame:
-    """For each spike, the publisher whose share of the excess most exceeds its usual share."""
-    daily = counted.groupBy(*_SERIES, F.col("visit_date").alias("day"), "publisher_text").agg(
-        total("visit").alias("seen")
-    )
-    looked_at = F.explode(F.sequence(F.date_sub("visit_date", rule.days), "visit_date"))
-    is_spike_day = F.col("day") == F.col("visit_date")
-    on_the_day = total(F.when(is_spike_day, F.col("seen")))
-    usual = total(F.when(~is_spike_day, F.col("seen"))) / F.col("baseline_days")
-    usual_share = F.coalesce(F.try_divide(usual, "baseline"), F.lit(0.0))
-    surplus = (on_the_day - usual) / F.col("excess") - usual_share
-    leaders = (
-        spikes.withColumn("day", looked_at)
-        .join(daily, [*_SERIES, "day"])
-        .groupBy(*_SPIKE, "baseline", "baseline_days", "excess", "publisher_text")
-        .agg(surplus.alias("publisher_surplus"), on_the_day.alias("publisher_visits"))
-        .groupBy(*_SPIKE)
-        .agg(
-            F.max(F.struct("publisher_surplus", "publisher_text", "publisher_visits")).alias("top")
-        )
-        .select(*_SPIKE, "top.*")
-    )
-    listing = F.when(F.col("publisher_id").isNull(), "unlisted").otherwise("listed")
-    return with_publisher(leaders, publishers).withColumn("listing", listing)
-
-
 def _delivery_growth(delivery: DataFrame, rule: SpikeRule) -> DataFrame:
     """Each campaign day's impressions as a multiple of their baseline."""
     usual = F.avg("impressions").over(rule.days_before(["campaign_id"], "visit_date"))

@@ -61,7 +61,8 @@ def _as_bit_masks(sightings: DataFrame, ids: list[int]) -> tuple[DataFrame, Colu
         return F.filter(candidates, lambda _, bit: F.bit_get(mask, bit) == 1)
 
     decoded = F.flatten(F.transform("encoded", members))
-    return sightings.join(bits, "publisher_id"), F.array(*map(F.expr, masks)), decoded
+    with_bits = sightings.join(F.broadcast(bits), "publisher_id")
+    return with_bits, F.array(*map(F.expr, masks)), decoded
 
 
 def publisher_contribution(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def publisher_contribution(sightings: DataFrame, publishers: DataFrame) -> DataF
     visits, witnesses = F.col("visits"), F.size("publishers")
     return (
         publisher_sets(sightings, publishers)
-        .withColumn("publisher_id", F.explode("publishers"))
+        # No set is empty; a plain explode would decode each one again just to check that.
+        .withColumn("publisher_id", F.explode_outer("publishers"))
         .join(publisher_lookup(publishers), "publisher_id")
         .groupBy("country", "publisher_id", "is_data_partner")
         .agg(

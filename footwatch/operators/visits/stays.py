@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footwatch.functions.dates import HOURS, each_hour, has_hour, hour_mask, hour_number
-from footwatch.functions.measures import row_count
+from footwatch.functions.measures import row_count, sums
 from footwatch.operators.frames import stack
 from footwatch.operators.visits.true_visits import identified
+from footwatch.sources.folders import materialize
 
 _PRESENCE = ("uid", "poi_hash", "country")
 
@@ -17,15 +18,22 @@ def visit_stays(sightings: DataFrame) -> DataFrame:
     """Stays per country, first day and length, with the surplus that hourly counting adds.
 
     Runs are first found inside each day. Only the few that touch midnight can continue, so only
-    those are shuffled again to be joined up.
+    those keep their device and place to be joined up. All others are counted at once.
     """
-    runs = _runs_within_days(identified(sightings))
     end = F.col("first_hour") + F.col("stay_hours")
     touches_midnight = (F.col("first_hour") == 0) | (end == len(HOURS))
-    stays = stack([runs.where(~touches_midnight), _join_up(runs.where(touches_midnight))])
-    return (
-        stays.groupBy("country", F.col("visit_day").alias("start_day"), "stay_hours")
+    runs = materialize(
+        _runs_within_days(identified(sightings))
+        .withColumns({name: F.when(touches_midnight, F.col(name)) for name in ("uid", "poi_hash")})
+        .groupBy(*_PRESENCE, "visit_day", "first_hour", "stay_hours")
         .agg(row_count("stays"))
+    )
+    may_continue = F.col("uid").isNotNull()
+    joined = _join_up(runs.where(may_continue)).withColumn("stays", F.lit(1))
+    return (
+        stack([runs.where(~may_continue), joined])
+        .groupBy("country", F.col("visit_day").alias("start_day"), "stay_hours")
+        .agg(*sums("stays"))
         .withColumn("extra_visits", F.col("stays") * (F.col("stay_hours") - 1))
     )
 

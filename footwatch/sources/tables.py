@@ -17,13 +17,9 @@ from footwatch.sources import catalog
 from footwatch.sources.folders import Folder, materialize, scratch_path
 from footwatch.sources.schemas import casts, ddl, quoted
 
-WRITE_SETTINGS = {
-    # Writing many small days is bound by opening files, not by bytes, so it should be spread over
-    # the cluster rather than coalesced into one task. The number of files stays the same.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-    # A task with many rows has only a few days, and can then write them without sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-}
+# Writing many small days is bound by opening files, not by bytes, so it should be spread over the
+# cluster rather than coalesced into one task. The number of files stays the same.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 @dataclass(frozen=True)

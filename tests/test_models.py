@@ -211,6 +211,7 @@ def test_each_planted_cause_ranks_first(lake):
         "delivery",
         "repeated_lookup",
         "rollout",
+        "scaling",
         "unexplained",
     ]
     ids = {cause: number for number, cause in enumerate(causes)}
@@ -226,6 +227,9 @@ def test_each_planted_cause_ranks_first(lake):
         "rerun": day_of("rerun", 8, 10) * 3,
         "late_load": day_of("late_load", 8, 10) + day_of("late_load", 8, 20, loaded_at=at(15)),
         "publisher": [*day_of("publisher", 8, 10), online(8, 80, campaign_id=ids["publisher"])],
+        "unexplained": [
+            row for lag in "012" for row in day_of("unexplained", 8, 10, lag_bucket_id=lag)
+        ],
     }
     steady = [row for cause in causes for day in range(1, 8) for row in day_of(cause, day, 10)]
     spikes = [row for cause in causes for row in special.get(cause, day_of(cause, 8, 30))]
@@ -244,10 +248,17 @@ def test_each_planted_cause_ranks_first(lake):
     assert_rows(likeliest.select("cause", "campaign_id"), list(ids.items()))
 
 
+def test_a_publisher_is_not_blamed_where_one_always_leads(lake):
+    days = [online(day, 10, publisher_id=str(day)) for day in range(1, 8)]
+    lake.add(online_visits=[*days, online(8, 50, publisher_id="8")], campaign_dim=[campaign()])
+    causes = lake.run(reports.spike_root_causes)
+    assert not causes.isEmpty() and causes.where("cause = 'publisher'").isEmpty()
+
+
 def test_a_recovery_from_an_outage_is_blamed_on_the_feed(lake):
     rows = [
         online(day, visits, campaign_id=each) for each in (1, 2) for day, visits in [(7, 1), (8, 9)]
     ]
     lake.add(online_visits=rows, campaign_dim=[campaign()], status_log=[marker("online", 8)])
     causes = lake.run(reports.spike_root_causes).select("cause_rank", "cause")
-    assert_rows(causes, [(1, "feed_wide"), (2, "outage")])
+    assert_rows(causes, [(1, "feed_wide"), (2, "outage"), (3, "scaling")])
