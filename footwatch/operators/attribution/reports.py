@@ -10,13 +10,14 @@ from footwatch.sources.readers import Location, Sources
 
 def counted_from(sources: Sources) -> DataFrame:
     """The counted rows of both feeds."""
-    return feeds.counted_feeds(sources["offline_visits"], sources["online_visits"])
+    return feeds.counted_feeds(*sources.tables("offline_visits", "online_visits"))
 
 
 def compared_from(sources: Sources, *attributes: str) -> DataFrame:
     """The comparison's two totals with only the campaign ``attributes`` that a report needs."""
-    pairs = comparison.paired_feeds(counted_from(sources))
-    return comparison.compared(pairs, sources["campaign_dim"], attributes)
+    offline, online, campaigns = sources.tables("offline_visits", "online_visits", "campaign_dim")
+    pairs = comparison.paired_feeds(feeds.counted_feeds(offline, online))
+    return comparison.compared(pairs, campaigns, attributes)
 
 
 def attributed_visits_by_feed(spark: SparkSession, location: Location) -> DataFrame:
@@ -29,7 +30,7 @@ def visits_comparison(spark: SparkSession, location: Location) -> DataFrame:
     """Offline and online visits side by side for all days, whether they are ready or not."""
     sources = Sources(spark, location)
     return comparison.visits_comparison(
-        counted_from(sources), sources["publisher_dim"], sources["campaign_dim"]
+        counted_from(sources), *sources.tables("publisher_dim", "campaign_dim")
     )
 
 
@@ -74,7 +75,7 @@ def feed_reconciliation(spark: SparkSession, location: Location) -> DataFrame:
 def exposure_lag_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Each feed's visits by exposure type and lag bucket, and whether they count."""
     sources = Sources(spark, location)
-    return feeds.exposure_lag_profile(sources["offline_visits"], sources["online_visits"])
+    return feeds.exposure_lag_profile(*sources.tables("offline_visits", "online_visits"))
 
 
 def publisher_feed_gap(spark: SparkSession, location: Location) -> DataFrame:

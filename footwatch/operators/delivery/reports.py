@@ -13,19 +13,17 @@ _MONITOR_TABLES = ("ad_delivery", "adgroup_dim", "adgroup_budget", "adgroup_targ
 
 def monitored_from(sources: Sources) -> DataFrame:
     """Impressions per tracked ad group and day."""
-    return response.monitored_days(sources["ad_delivery"], sources["adgroup_dim"])
+    return response.monitored_days(*sources.tables("ad_delivery", "adgroup_dim"))
 
 
 def campaign_monitor(spark: SparkSession, location: Location) -> DataFrame:
     """Daily impressions per tracked ad group for all days, whether they are ready or not."""
-    sources = Sources(spark, location)
-    return monitor.campaign_monitor(*(sources[table] for table in _MONITOR_TABLES))
+    return monitor.campaign_monitor(*Sources(spark, location).tables(*_MONITOR_TABLES))
 
 
 def adgroup_fanout_audit(spark: SparkSession, location: Location) -> DataFrame:
     """Ad groups whose repeated budget or device rows inflate their reported impressions."""
-    sources = Sources(spark, location)
-    return monitor.adgroup_fanout_audit(*(sources[table] for table in _MONITOR_TABLES))
+    return monitor.adgroup_fanout_audit(*Sources(spark, location).tables(*_MONITOR_TABLES))
 
 
 def visit_rate_by_device(spark: SparkSession, location: Location) -> DataFrame:

@@ -95,9 +95,7 @@ def spike_root_causes(spark: SparkSession, location: Location) -> DataFrame:
     sources = Sources(spark, location)
     return causes.spike_root_causes(
         counted_from(sources),
-        sources["ad_delivery"],
-        sources["status_log"],
-        sources["campaign_dim"],
+        *sources.tables("ad_delivery", "status_log", "campaign_dim"),
         accounts_from(sources),
         sources["publisher_dim"],
     )

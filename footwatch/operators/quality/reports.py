@@ -12,8 +12,7 @@ _ARRIVING_FACTS = ("visits", "online_visits", "offline_visits", "ad_delivery")
 
 
 def _tables(spark: SparkSession, location: Location, *names: str) -> dict[str, DataFrame]:
-    sources = Sources(spark, location)
-    return {name: sources[name] for name in names}
+    return dict(zip(names, Sources(spark, location).tables(*names)))
 
 
 def source_high_water_marks(spark: SparkSession, location: Location) -> DataFrame:

@@ -12,7 +12,7 @@ from footwatch.sources.tables import Destination
 
 def sightings_from(sources: Sources) -> DataFrame:
     """The valid sightings of the monitored countries."""
-    return true_visits.valid_sightings(sources["visits"], sources["publisher_dim"])
+    return true_visits.valid_sightings(*sources.tables("visits", "publisher_dim"))
 
 
 def true_visits_hourly(spark: SparkSession, location: Location) -> DataFrame:
@@ -28,7 +28,7 @@ def true_visits_daily(spark: SparkSession, location: Location) -> DataFrame:
 def visit_filter_funnel(spark: SparkSession, location: Location) -> DataFrame:
     """How raw visit rows shrink to true visits, rule by rule."""
     sources = Sources(spark, location)
-    return true_visits.visit_filter_funnel(sources["visits"], sources["publisher_dim"])
+    return true_visits.visit_filter_funnel(*sources.tables("visits", "publisher_dim"))
 
 
 def attributed_to_true_ratio(spark: SparkSession, location: Location) -> DataFrame:

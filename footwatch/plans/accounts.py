@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.dates import day_literal
 from footwatch.operators.accounts import enablement
+from footwatch.session import side_by_side
 from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination, Layout
 
@@ -38,16 +39,15 @@ class AccountJob:
 
     def run(self) -> DataFrame:
         """Replace both snapshots and count the accounts in them."""
-        enrolled, new = self.publish_enrolled(), self.publish_new()
+        steps = [self.publish_enrolled, self.publish_new]
+        enrolled, new = side_by_side(self.sources.spark, lambda publish: publish(), steps)
         rollout = self.sources["account_rollout"]
         return enablement.enablement_counts(rollout, enrolled, new, self.run_date)
 
     def publish_enrolled(self) -> DataFrame:
         """Replace the snapshot of explicitly enrolled accounts."""
         accounts = enablement.enrolled_accounts(
-            self.sources["account_rollout"],
-            self.sources["campaign_dim"],
-            self.sources["ad_delivery"],
+            *self.sources.tables("account_rollout", "campaign_dim", "ad_delivery"),
             self.run_date,
         )
         return self.destination.snapshot("enrolled_accounts").replace(accounts)
@@ -55,7 +55,7 @@ class AccountJob:
     def publish_new(self) -> DataFrame:
         """Replace the snapshot of accounts that are enabled by default."""
         accounts = enablement.new_accounts(
-            self.sources["account_rollout"], self.sources["campaign_dim"], self.run_date
+            *self.sources.tables("account_rollout", "campaign_dim"), self.run_date
         )
         return self.destination.snapshot("new_accounts").replace(accounts)
 

@@ -78,8 +78,8 @@ class DailyJob:
         After a failure, calling it again carries on with the chunk that was being written.
         """
         self._ledger.open(trust_stored=False)
-        fact = {self.recipe.fact: self.sources.within(self.recipe.fact, days)}
-        due = distinct_days(rows_per_day(fact), "day")
+        fact = self.recipe.facts[0]
+        due = distinct_days(rows_per_day({fact: self.sources.within(fact, days)}), "day")
         pending = sorted(set(due) - set(self._ledger.finished(due)), reverse=True)
         for _, members in groupby(pending, chunk_of):
             chunk = list(members)

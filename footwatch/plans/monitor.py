@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from footwatch.plans.recipes import (
     true_visits_recipe,
     true_visits_within,
 )
-from footwatch.session import default_settings
+from footwatch.session import default_settings, side_by_side
 from footwatch.sources.folders import materialize
 from footwatch.sources.readers import Sources
 from footwatch.sources.tables import WRITE_SETTINGS, DailyTable, Destination, Layout
@@ -81,11 +79,17 @@ class Monitor:
             "visits_comparison": self.refresh_visits_comparison,
             "true_visits": self.refresh_true_visits,
         }
-        spark = self.sources.spark
-        in_this_job_group = inheritable_thread_target(spark)
-        with default_settings(spark, WRITE_SETTINGS), ThreadPoolExecutor(len(steps)) as pool:
-            running = {name: pool.submit(in_this_job_group(step)) for name, step in steps.items()}
-        failures = {name: step.exception() for name, step in running.items() if step.exception()}
+        failures: dict[str, Exception] = {}
+
+        def attempt(name: str) -> None:
+            try:
+                steps[name]()
+            except Exception as error:
+                failures[name] = error
+
+        # Held here so that one table's write does not reset the setting under another's.
+        with default_settings(self.sources.spark, WRITE_SETTINGS):
+            side_by_side(self.sources.spark, attempt, steps)
         if failures:
             raise RefreshError(failures) from next(iter(failures.values()))
 
@@ -126,7 +130,7 @@ class Monitor:
 
     def refresh_component_status(self) -> DailyTable:
         """Store the status board under the run date, replacing an earlier run of that date."""
-        log, final_visits = self.sources["status_log"], self.sources["final_visits"]
+        log, final_visits = self.sources.tables("status_log", "final_visits")
         days = status.latest_days(log, final_visits, status.COMPONENTS, self.run_date)
         table = self.destination.daily(COMPONENT_STATUS)
         table.replace_days(status.component_status(days, _STATUS_BOARD, self.run_date))

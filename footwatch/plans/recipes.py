@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,61 +22,52 @@ from footwatch.sources.tables import Layout
 
 @dataclass(frozen=True)
 class Recipe:
-    """A daily table and how to ``build`` a range of its days.
+    """A daily table and how to build any of its days.
 
-    ``fact`` is the source whose days it follows, and ``measure`` the column that summaries total.
+    ``compute`` takes the ``facts``, cut to those days, and then the ``lookups``. The table follows
+    the days of the first fact, and ``measure`` is the column that summaries total.
     """
 
     layout: Layout
-    fact: str
+    facts: tuple[str, ...]
+    lookups: tuple[str, ...]
+    compute: Callable[..., DataFrame]
     measure: str
-    build: Callable[[Sources, Days], DataFrame]
 
+    def build(self, sources: Sources, days: Days) -> DataFrame:
+        """The table's rows for some days."""
+        lookups = sources.tables(*self.facts, *self.lookups)[len(self.facts) :]
+        return self.compute(*(sources.within(fact, days) for fact in self.facts), *lookups)
 
-def _counted(sources: Sources, days: Days) -> DataFrame:
-    return feeds.counted_feeds(
-        sources.within("offline_visits", days), sources.within("online_visits", days)
-    )
-
-
-def _campaign_monitor(sources: Sources, days: Days) -> DataFrame:
-    return monitor.campaign_monitor(
-        sources.within("ad_delivery", days),
-        sources["adgroup_dim"],
-        sources["adgroup_budget"],
-        sources["adgroup_targeting"],
-    )
 
+def _visits_comparison(
+    offline: DataFrame, online: DataFrame, publishers: DataFrame, campaigns: DataFrame
+) -> DataFrame:
+    return comparison.visits_comparison(feeds.counted_feeds(offline, online), publishers, campaigns)
 
-def _daily_delivery(sources: Sources, days: Days) -> DataFrame:
-    return monitor.daily_delivery(sources.within("ad_delivery", days), sources["adgroup_dim"])
 
-
-def _visits_comparison(sources: Sources, days: Days) -> DataFrame:
-    return comparison.visits_comparison(
-        _counted(sources, days), sources["publisher_dim"], sources["campaign_dim"]
-    )
+def _comparison_totals(offline: DataFrame, online: DataFrame, campaigns: DataFrame) -> DataFrame:
+    pairs = comparison.paired_feeds(feeds.counted_feeds(offline, online))
+    return comparison.compared(pairs, campaigns)
 
 
-def _comparison_totals(sources: Sources, days: Days) -> DataFrame:
-    pairs = comparison.paired_feeds(_counted(sources, days))
-    return comparison.compared(pairs, sources["campaign_dim"])
+def _offline_totals(offline: DataFrame) -> DataFrame:
+    counted = feeds.counted_rows(offline, "offline")
+    return counted.groupBy(*feeds.ADGROUP_DAY).agg(total("visit").alias("visits"))
 
 
-def _offline_totals(sources: Sources, days: Days) -> DataFrame:
-    counted = feeds.counted_rows(sources.within("offline_visits", days), "offline")
-    return counted.groupBy(*feeds.ADGROUP_DAY).agg(total("visit").alias("visits"))
+def _true_visits(countries: Sequence[str], visits: DataFrame, publishers: DataFrame) -> DataFrame:
+    return true_visits.true_visits_daily(true_visits.valid_sightings(visits, publishers, countries))
 
 
 def true_visits_within(sources: Sources, days_by_country: Mapping[str, Days]) -> DataFrame:
     """Daily true visits for several countries, each over its own days, from one scan."""
+    visits, publishers = sources.tables("visits", "publisher_dim")
     wanted = [
         (F.col("country") == country) & SCHEMAS["visits"].within(days)
         for country, days in days_by_country.items()
     ]
-    visits = sources["visits"].where(any_of(wanted))
-    sightings = true_visits.valid_sightings(visits, sources["publisher_dim"], list(days_by_country))
-    return true_visits.true_visits_daily(sightings)
+    return _true_visits(list(days_by_country), visits.where(any_of(wanted)), publishers)
 
 
 def true_visits_recipe(country: str) -> Recipe:
@@ -84,9 +76,10 @@ def true_visits_recipe(country: str) -> Recipe:
     columns = {"country": "string", "date": "date", **counts}
     return Recipe(
         Layout(f"true_visits_{country}", columns, day_column="date"),
-        fact="visits",
+        facts=("visits",),
+        lookups=("publisher_dim",),
+        compute=partial(_true_visits, [country]),
         measure="true_visit_total",
-        build=lambda sources, days: true_visits_within(sources, {country: days}),
     )
 
 
@@ -104,9 +97,10 @@ CAMPAIGN_MONITOR = Recipe(
         },
         day_column="date",
     ),
-    fact="ad_delivery",
+    facts=("ad_delivery",),
+    lookups=("adgroup_dim", "adgroup_budget", "adgroup_targeting"),
+    compute=monitor.campaign_monitor,
     measure="impressions",
-    build=_campaign_monitor,
 )
 
 VISITS_COMPARISON = Recipe(
@@ -129,9 +123,10 @@ VISITS_COMPARISON = Recipe(
         },
         day_column="visit_date",
     ),
-    fact="offline_visits",
+    facts=("offline_visits", "online_visits"),
+    lookups=("publisher_dim", "campaign_dim"),
+    compute=_visits_comparison,
     measure="offline_visits",
-    build=_visits_comparison,
 )
 
 DAILY_DELIVERY = Recipe(
@@ -140,9 +135,10 @@ DAILY_DELIVERY = Recipe(
         {"delivery_date": "date", **_ADGROUP, "impressions": "bigint"},
         day_column="delivery_date",
     ),
-    fact="ad_delivery",
+    facts=("ad_delivery",),
+    lookups=("adgroup_dim",),
+    compute=monitor.daily_delivery,
     measure="impressions",
-    build=_daily_delivery,
 )
 
 COMPARISON_TOTALS = Recipe(
@@ -151,9 +147,10 @@ COMPARISON_TOTALS = Recipe(
         {"visit_date": "date", **_ADGROUP, "offline_visits": "bigint", "online_visits": "bigint"},
         day_column="visit_date",
     ),
-    fact="offline_visits",
+    facts=("offline_visits", "online_visits"),
+    lookups=("campaign_dim",),
+    compute=_comparison_totals,
     measure="offline_visits",
-    build=_comparison_totals,
 )
 
 OFFLINE_TOTALS = Recipe(
@@ -162,9 +159,10 @@ OFFLINE_TOTALS = Recipe(
         {"visit_date": "date", **_ADGROUP, "visits": "bigint"},
         day_column="visit_date",
     ),
-    fact="offline_visits",
+    facts=("offline_visits",),
+    lookups=(),
+    compute=_offline_totals,
     measure="visits",
-    build=_offline_totals,
 )
 
 RECIPES = {

@@ -1,12 +1,18 @@
-"""Spark sessions and settings."""
+"""Spark sessions, their settings, and running several jobs in one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 SETTINGS = {
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -44,3 +50,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     """Like :func:`overridden_settings`, but whatever the session sets itself is left alone."""
     unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     return overridden_settings(spark, unset)
+
+
+def side_by_side(spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run an independent step for each item at once, so that their Spark jobs share the cluster.
+
+    All steps run to their end, in the caller's job group. Then the first failure, if any, raises.
+    """
+    with ThreadPoolExecutor() as pool:
+        # Wrapped once per item: threads must not share one set of job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [each.result() for each in running]

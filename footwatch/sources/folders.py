@@ -63,4 +63,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    # A checkpoint keeps the column ids of its origin, which can make a join of the two fail.
+    return rows.checkpoint().toDF(*rows.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from footwatch.functions.dates import Days
+from footwatch.session import side_by_side
 from footwatch.sources.catalog import discover_partitions
 from footwatch.sources.schemas import SCHEMAS, ddl
 
@@ -163,6 +164,11 @@ class Sources:
             self._opened.setdefault(table, reduce(DataFrame.unionByName, parts))
         return self._opened[table]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, whose files are listed and checked at the same time."""
+        side_by_side(self.spark, self.__getitem__, sorted(set(names) - set(self._opened)))
+        return [self[name] for name in names]
+
     def reopened(self) -> Sources:
         """The same sources as they are now, with whatever has arrived or changed since."""
         return Sources(self.spark, self._location)

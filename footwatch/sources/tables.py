@@ -92,16 +92,11 @@ class DailyTable:
         """Make all stored days visible under the table's catalog name, if it has one."""
         if self.catalog_name is None:
             return
+        name, levels = self.catalog_name, self.layout.folder_levels
         folder = Folder(self.spark, self.path)
         folder.create()
-        catalog.create_table(
-            self.spark,
-            self.catalog_name,
-            folder.uri(),
-            self.layout.stored_columns,
-            self.layout.folder_levels,
-        )
-        self.spark.catalog.recoverPartitions(self.catalog_name)
+        catalog.create_table(self.spark, name, folder.uri(), self.layout.stored_columns, levels)
+        self.spark.catalog.recoverPartitions(name)
 
     @property
     def _above(self) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footwatch.functions.measures import sums
-from footwatch.operators.delivery.monitor import campaign_monitor
 from footwatch.plans.recipes import CAMPAIGN_MONITOR
 from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination
@@ -31,9 +30,8 @@ def follow_delivery(
         return rows.groupBy(*keys).agg(*sums("impressions"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        now = lookups.reopened()
-        added = campaign_monitor(
-            batch, now["adgroup_dim"], now["adgroup_budget"], now["adgroup_targeting"]
+        added = CAMPAIGN_MONITOR.compute(
+            batch, *lookups.reopened().tables(*CAMPAIGN_MONITOR.lookups)
         )
         merge_batch(table, added, batch_id, add_up)
 

@@ -13,7 +13,7 @@ from footwatch.operators import joins
 from footwatch.operators.attribution import reports as attribution
 from footwatch.operators.visits import reports as visits
 from footwatch.plans.recipes import RECIPES
-from footwatch.session import default_settings
+from footwatch.session import default_settings, overridden_settings
 from footwatch.sources.readers import Sources
 from footwatch.sources.schemas import SCHEMAS
 from footwatch.statements import statement
@@ -35,11 +35,13 @@ def scans(rows: DataFrame, table: str) -> list[str]:
 
 @pytest.mark.parametrize("recipe", RECIPES.values(), ids=RECIPES)
 def test_a_range_of_days_reaches_the_only_scan_of_the_fact(spark, folder, recipe):
-    (scan,) = scans(recipe.build(Sources(spark, folder), DayRange(aug(2), aug(3))), recipe.fact)
-    day = SCHEMAS[recipe.fact].day_column
-    assert f"GreaterThanOrEqual({day},2024-08-02)" in scan
-    assert f"LessThanOrEqual({day},2024-08-03" in scan
-    assert "loaded_at" not in scan
+    rows = recipe.build(Sources(spark, folder), DayRange(aug(2), aug(3)))
+    for fact in recipe.facts:
+        (scan,) = scans(rows, fact)
+        day = SCHEMAS[fact].day_column
+        assert f"GreaterThanOrEqual({day},2024-08-02)" in scan
+        assert f"LessThanOrEqual({day},2024-08-03" in scan
+        assert "loaded_at" not in scan
 
 
 def test_the_comparison_shuffles_both_feeds_together_once(spark, folder):
@@ -70,7 +72,6 @@ def test_publishers_too_many_to_broadcast_give_the_same_visits(spark, folder, mo
 
 
 def test_a_hot_key_is_split_between_two_aggregates_on_that_key(spark):
-    session = spark.newSession()
     settings = {
         **NO_AUTOMATIC_BROADCAST,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -79,10 +80,9 @@ def test_a_hot_key_is_split_between_two_aggregates_on_that_key(spark):
         "spark.sql.shuffle.partitions": "32",
     }
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
-    rows = session.range(0, 90_000, 1, 8).select(key, F.xxhash64("id").alias("value"))
+    rows = spark.range(0, 90_000, 1, 8).select(key, F.xxhash64("id").alias("value"))
     with_sizes = joins.join_lookup(rows, rows.groupBy("key").count(), "key")
     result = with_sizes.groupBy("key").agg(F.max("value"), F.max("count").alias("size"))
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    assert sum(row.size for row in result.collect()) == 90_000
+    with overridden_settings(spark, settings):
+        assert sum(row.size for row in result.collect()) == 90_000
     assert "skew=true" in physical_plan(result)

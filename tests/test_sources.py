@@ -158,6 +158,15 @@ def test_a_written_day_is_replaced_whole_and_others_stay(spark, destination):
     )
 
 
+def test_the_catalog_lists_exactly_the_stored_days(spark, destination):
+    table, days = destination.daily(NUMBERS), [aug(day) for day in range(-20, 20)]
+    table.replace_days(constant_rows(spark, day=days, number=range(len(days))))
+    table.register()
+    assert table.stored_days() == days
+    folders = {f"{day:y=%Y/m=%m/d=%d}" for day in days}
+    assert catalog.known_partitions(spark, table.catalog_name) == folders
+
+
 def test_days_at_both_ends_of_the_calendar_can_be_stored(spark, destination):
     table = destination.daily(NUMBERS)
     table.replace_days(constant_rows(spark, day=["0001-01-01", "9999-12-31"], number=[1, 2]))

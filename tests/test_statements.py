@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from footwatch.cli import JOBS, REPORTS
+from footwatch.session import overridden_settings
 from footwatch.statements import statement, statement_files
 from tests.compare import assert_entry_point, assert_scalable_plan
 
@@ -22,3 +23,10 @@ def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_folder, nam
     result = ENTRY_POINTS[name](spark, empty_folder)
     assert_scalable_plan(result)
     assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", ["place_visit_spikes", "visits_comparison_refresh"])
+def test_results_need_neither_ansi_mode_nor_adaptive_execution(spark, awkward_folder, name):
+    plain = {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}
+    with overridden_settings(spark, plain):
+        assert_entry_point(spark, ENTRY_POINTS[name], [awkward_folder], statement(name))
