@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count
 from footwatch.operators.fraud.components import connected_components
-from footwatch.operators.joins import join_lookup
+from footwatch.operators.joins import broadcast_if_small, join_lookup
 from footwatch.operators.visits.true_visits import identified
 from footwatch.sources.folders import materialize
 
@@ -68,6 +68,7 @@ def cloned_device_clusters(sightings: DataFrame) -> DataFrame:
         .agg(*merged_summary())
     )
     links = replayed_days(device_days).select("uid", "first_uid")
-    members = connected_components(links).toDF("uid", "cluster_id")
-    sizes = members.groupBy("cluster_id").agg(row_count("cluster_size"))
-    return join_lookup(members, sizes, "cluster_id").select("uid", "cluster_id", "cluster_size")
+    members = materialize(connected_components(links).toDF("uid", "cluster_id"))
+    sizes = materialize(members.groupBy("cluster_id").agg(row_count("cluster_size")))
+    sized = join_lookup(members, broadcast_if_small(sizes), "cluster_id")
+    return sized.select("uid", "cluster_id", "cluster_size")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count
 from footwatch.operators.joins import join_lookup
-from footwatch.sources.folders import materialize
+from footwatch.sources.folders import PassStore, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,12 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    members = edges.select(
-        F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("root")
-    )
-    return members.distinct()
+    # A leaf just follows its one smaller neighbour, so leaves sit the passes out.
+    passes = PassStore(links.sparkSession)
+    core = passes.save(join_lookup(edges, _inner_nodes(edges), "high", "left_semi"))
+    while not _inner_nodes(core).isEmpty():
+        core = passes.save(_small_star(_large_star(core)))
+
+    node = F.explode(F.array("high", "low")).alias("node")
+    rooted = join_lookup(edges, core.toDF("low", "root"), "low", "left")
+    return rooted.select(node, F.coalesce("root", "low").alias("root")).distinct()
 
 
 def _lowest_neighbour(edges: DataFrame, node: str) -> DataFrame:
@@ -57,12 +60,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with a smaller neighbour and at least one more. Without any, all are stars."""
     return (
         edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
         .groupBy("node")
         .agg(row_count("degree"), F.max("is_high").alias("is_high"))
         .where((F.col("is_high") == 1) & (F.col("degree") > 1))
-        .isEmpty()
+        .select(F.col("node").alias("high"))
     )

@@ -11,7 +11,7 @@ from footwatch.operators.dimensions import campaign_lookup
 from footwatch.operators.frames import stack
 from footwatch.operators.joins import join_hint, join_lookup
 from footwatch.operators.models.medians import exact_median
-from footwatch.sources.folders import materialize
+from footwatch.sources.folders import PassStore, materialize
 
 # Histogram bins over log visits. The middle bin holds about a thousandth of a day's campaigns.
 _LOG_BIN_WIDTH = 2**-10
@@ -31,9 +31,10 @@ def visit_day_effects(counted: DataFrame, sweeps: int = 5) -> DataFrame:
         Window.partitionBy("campaign_id")
     )
 
+    passes = PassStore(counted.sparkSession)
     fit = cells.withColumn("day_effect", F.lit(0.0))
     for _ in range(sweeps):
-        levelled = materialize(fit.select(*cells.columns, campaign_effect.alias("campaign_effect")))
+        levelled = passes.save(fit.select(*cells.columns, campaign_effect.alias("campaign_effect")))
         residual = log_visits - F.col("campaign_effect")
         days = exact_median(levelled, "visit_date", residual, _LOG_BIN_WIDTH, hinted)
         fit = join_lookup(levelled, hinted(days.toDF("visit_date", "day_effect")), "visit_date")

@@ -54,9 +54,14 @@ class DailyJob:
         return DayRange(newest + timedelta(1) if newest else start_date, ready_day)
 
     def store(self, rows: DataFrame, days: DayRange) -> None:
-        """Write the rows of a range of days and note that the range is finished."""
+        """Write the rows of a range of days and note that they are finished.
+
+        Empty days at the end of the range are not noted, since the next refresh tries them again.
+        """
         self.table.replace_days(rows)
-        self._ledger.record(days)
+        stored = [day for day in self.table.stored_days() if day in days]
+        if stored:
+            self._ledger.record(DayRange(stored[0], stored[-1]))
 
     def refresh(self, ready_day: date | None, start_date: date = date.min) -> None:
         """Load all :meth:`missing_days` with one plan, however many they are."""

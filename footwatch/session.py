@@ -16,7 +16,7 @@ R = TypeVar("R")
 SETTINGS = {
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterative jobs checkpoint every pass; let Spark drop the passes that nothing reads any more.
+    # Let Spark drop the checkpoints that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

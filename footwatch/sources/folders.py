@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,22 @@ def materialize(rows: DataFrame) -> DataFrame:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     # A checkpoint keeps the column ids of its origin, which can make a join of the two fail.
     return rows.checkpoint().toDF(*rows.columns)
+
+
+class PassStore:
+    """Holds the latest pass of an iteration that joins its result with itself.
+
+    A checkpoint inherits the size estimate of its plan, and self-joins square that on every pass
+    until planning stalls. A written table has its true size. Two folders are used in turn, so a
+    pass stays readable while the next one is computed, and no longer.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths = cycle([scratch_path(spark, "pass"), scratch_path(spark, "pass")])
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Store a pass in place of the one before the last, and return the stored copy."""
+        path = next(self._paths)
+        rows.write.parquet(path, "overwrite")
+        return self._spark.read.schema(rows.schema).parquet(path)

@@ -83,6 +83,17 @@ def test_a_half_published_refresh_does_not_hide_older_days(lake, new_job, monkey
     assert_stored(new_job(), {1: 1, 2: 1, 3: 1})
 
 
+def test_days_that_an_earlier_load_found_empty_do_not_pass_as_finished(lake, new_job, monkeypatch):
+    lake.add(offline_visits=[offline(1)])
+    new_job().refresh(aug(3))
+    lake.add(offline_visits=map(offline, [2, 3]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crashed"):
+        crash_while_writing(patch, day=3)
+        new_job().refresh(aug(3))
+    new_job().refresh(aug(3))
+    assert_stored(new_job(), {1: 1, 2: 1, 3: 1})
+
+
 @pytest.mark.parametrize("stop", [20, 15, 3, -1])
 def test_a_restarted_backfill_skips_only_what_was_finished(lake, new_job, monkeypatch, stop):
     days = [-1, 3, 15, 16, 20]

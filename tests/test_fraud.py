@@ -27,6 +27,11 @@ def test_components_equal_those_found_by_merging_sets(spark):
     assert_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id", "id + 1 AS next")
+    assert_rows(connected_components(chain).groupBy("root").count(), [(0, 100_001)])
+
+
 def test_clusters_chain_across_days_and_need_the_same_telling_trail(lake):
     days = [
         *[("c", 1, "pqp"), ("b", 1, "pqp"), ("c", 2, "pqr"), ("a", 2, "pqr")],
