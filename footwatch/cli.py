@@ -61,17 +61,11 @@ class Commands:
 
     def run(self) -> DataFrame:
         """Run a batch job."""
-        job, config = JOBS[self.given.name], self.config
-        options = config.monitor if "options" in inspect.signature(job).parameters else {}
-        return job(self.spark, config.sources, self._destination, self._run_date, **options)
+        return self._call(JOBS[self.given.name])
 
     def report(self) -> DataFrame:
         """Compute a report from the sources."""
-        report = REPORTS[self.given.name]
-        takes = inspect.signature(report).parameters
-        dated = {"run_date": self._run_date} if "run_date" in takes else {}
-        stored = {"destination": self._destination} if "destination" in takes else {}
-        return report(self.spark, self.config.sources, **dated, **stored)
+        return self._call(REPORTS[self.given.name])
 
     def reload(self) -> None:
         """Recompute a range of days of a daily table."""
@@ -109,6 +103,16 @@ class Commands:
         parameters = dict(each.split("=", 1) for each in self.given.parameter)
         return run_sql(query, parameters, self._sources, self._destination)
 
+    def _call(self, entry_point: Callable[..., DataFrame]) -> DataFrame:
+        """Call an entry point with those parts of the configuration that it takes."""
+        takes = inspect.signature(entry_point).parameters
+        arguments = dict(self.config.monitor) if "options" in takes else {}
+        if "run_date" in takes:
+            arguments["run_date"] = self.given.run_date or self.config.run_date
+        if "destination" in takes:
+            arguments["destination"] = self._destination
+        return entry_point(self.spark, self.config.sources, **arguments)
+
     @property
     def _sources(self) -> Sources:
         return Sources(self.spark, self.config.sources)
@@ -119,10 +123,6 @@ class Commands:
             raise ValueError("this command needs a destination in the configuration")
         return Destination(self.spark, self.config.destination, self.config.database)
 
-    @property
-    def _run_date(self) -> date:
-        return self.given.run_date or self.config.run_date
-
     @property
     def _days(self) -> DayRange:
         return DayRange(self.given.first_day, self.given.last_day)

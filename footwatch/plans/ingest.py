@@ -1,12 +1,13 @@
 """Validation on arrival: sound rows are stored by day, the others go to a quarantine.
 
-Rows for one day arrive over many runs. Each run therefore has an ``arrival`` name, which becomes a
-folder inside the day. Repeating a run replaces its own rows and never those of another arrival.
+Rows for one day arrive over many runs, so each arrival gets a folder of its own inside the day,
+named for its earliest load time. Giving the same rows again, on any date and with or without newer
+ones, replaces that folder. Giving only newer rows adds another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count
@@ -29,18 +30,22 @@ ACCEPTED_FEEDS = _layout("accepted_feeds", _FEED, "visit_day", "feed")
 FEED_QUARANTINE = _layout("feed_quarantine", {**_FEED, "faults": "string"}, "load_date")
 
 
-def _store(rows: DataFrame, table: DailyTable, arrival: str) -> None:
-    stamps = {"arrival": F.lit(arrival), "load_date": F.to_date("loaded_at")}
-    table.replace_days(rows.withColumns(stamps))
-    table.register()
+def _sort_into(
+    checked: DataFrame, is_sound: Column, accepted: DailyTable, quarantine: DailyTable
+) -> None:
+    """Store one arrival's sound rows in one table and all its other rows in the other."""
+    first_loaded = F.regexp_replace(F.min("loaded_at").cast("string"), "[ :.]", "-")
+    arrival = checked.agg(first_loaded).first()[0]
+    rows = checked.withColumns({"arrival": F.lit(arrival), "load_date": F.to_date("loaded_at")})
+    for table, belongs in ((accepted, is_sound), (quarantine, ~is_sound)):
+        table.replace_days(rows.where(belongs))
+        table.register()
 
 
-def ingest_visits(visits: DataFrame, destination: Destination, arrival: str) -> None:
+def ingest_visits(visits: DataFrame, destination: Destination) -> None:
     """Store sound visit rows by country and local day, and the rest with their reason."""
-    checked = check_visits(visits)
-    is_sound = F.col("outcome") == ACCEPTED
-    _store(checked.where(is_sound), destination.daily(ACCEPTED_VISITS), arrival)
-    _store(checked.where(~is_sound), destination.daily(VISIT_QUARANTINE), arrival)
+    stores = destination.daily(ACCEPTED_VISITS), destination.daily(VISIT_QUARANTINE)
+    _sort_into(check_visits(visits), F.col("outcome") == ACCEPTED, *stores)
 
 
 def visit_outcomes(destination: Destination) -> DataFrame:
@@ -50,17 +55,12 @@ def visit_outcomes(destination: Destination) -> DataFrame:
     return stored.groupBy(F.to_date("loaded_at").alias("load_date"), "outcome").agg(row_count())
 
 
-def ingest_feeds(
-    offline: DataFrame, online: DataFrame, destination: Destination, arrival: str
-) -> None:
+def ingest_feeds(offline: DataFrame, online: DataFrame, destination: Destination) -> None:
     """Store sound attribution rows by feed and day, and the rest with all their faults."""
     feeds = {"offline": offline, "online": online}
-    checked = check_feed(
-        stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
-    )
-    is_sound = F.col("faults") == ""
-    _store(checked.where(is_sound), destination.daily(ACCEPTED_FEEDS), arrival)
-    _store(checked.where(~is_sound), destination.daily(FEED_QUARANTINE), arrival)
+    both = stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+    stores = destination.daily(ACCEPTED_FEEDS), destination.daily(FEED_QUARANTINE)
+    _sort_into(check_feed(both), F.col("faults") == "", *stores)
 
 
 def feed_quarantine(destination: Destination) -> DataFrame:

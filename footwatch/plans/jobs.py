@@ -1,6 +1,7 @@
 """Entry points of the batch jobs. Each stores its tables and returns what it stored.
 
 Without a ``destination`` a job makes a trial run into a new folder in the cluster's shared space.
+The monitor's jobs pass their further ``options`` on to :class:`~footwatch.plans.monitor.Monitor`.
 """
 
 from __future__ import annotations
@@ -174,26 +175,18 @@ def dashboard_overview(
 
 
 def visits_ingest_validation(
-    spark: SparkSession,
-    location: Location,
-    destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    spark: SparkSession, location: Location, destination: Destination | None = None
 ) -> DataFrame:
-    """Validate the run's newly arrived visits, and count all stored rows by day and outcome."""
+    """Validate arrived visits, and count all stored rows by load date and outcome."""
     sources, destination = _ends(spark, location, destination)
-    ingest.ingest_visits(sources["visits"], destination, arrival=run_date.isoformat())
+    ingest.ingest_visits(sources["visits"], destination)
     return ingest.visit_outcomes(destination)
 
 
 def attribution_feed_validation(
-    spark: SparkSession,
-    location: Location,
-    destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    spark: SparkSession, location: Location, destination: Destination | None = None
 ) -> DataFrame:
-    """Validate the run's newly arrived attribution rows and return the quarantine."""
+    """Validate arrived attribution rows and return the quarantine."""
     sources, destination = _ends(spark, location, destination)
-    ingest.ingest_feeds(
-        sources["offline_visits"], sources["online_visits"], destination, run_date.isoformat()
-    )
+    ingest.ingest_feeds(*sources.tables("offline_visits", "online_visits"), destination)
     return ingest.feed_quarantine(destination)

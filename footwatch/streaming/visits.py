@@ -21,6 +21,7 @@ _HOUR = {"country": "string", "visit_day": "date", "hour_local": "string"}
 LIVE_TRUE_VISITS = Layout(
     "live_true_visits", {**_HOUR, **dict.fromkeys(VISIT_COUNTS, "bigint")}, day_column="visit_day"
 )
+# One folder per batch makes a replay harmless, but is too many partitions for the catalog.
 LATE_VISITS = Layout(
     "late_visits",
     {**SCHEMAS["visits"].columns, "load_date": "date", "batch_id": "bigint"},
@@ -61,7 +62,6 @@ def follow_true_visits(
             merge_batch(counts, add_up(batch.where(~F.col("is_late"))), batch_id, add_up)
             stamps = {"load_date": F.to_date("loaded_at"), "batch_id": F.lit(batch_id)}
             side_output.replace_days(_valid(batch.where("is_late"), publishers).withColumns(stamps))
-            side_output.register()
 
     closing_hour = hour_number(F.col("visit_day"), F.col("hour")).cast("long") + max_delay_hours
     rows = shopper_rows(visits).withColumns(

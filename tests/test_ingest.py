@@ -22,14 +22,23 @@ def test_every_visit_row_is_stored_once_and_unchanged(lake, destination):
 
 
 def test_a_later_arrival_does_not_replace_the_days_earlier_rows(lake, destination):
-    visits = lake.add(visits=[visit(5)])["visits"]
-    for arrival in ("first", "second", "second"):
-        ingest.ingest_visits(visits, destination, arrival)
+    visits = lake.add(visits=[visit(5, 9), visit(5, 10)])["visits"]
+    for hour in ("09", "10", "10"):
+        ingest.ingest_visits(visits.where(visits.hour_local.endswith(hour)), destination)
     assert_rows(ingest.visit_outcomes(destination), [(aug(5), "accepted", 2)])
     folder = "accepted_visits/country=us/y=2024/m=08/d=05/"
     assert all(path.startswith(folder) for path in data_files(destination.root))
 
 
+def test_a_source_that_has_grown_can_be_validated_again(lake, destination):
+    lake.add(visits=[visit(5), visit(5, country="US")]).run(
+        jobs.visits_ingest_validation, destination
+    )
+    outcomes = lake.add(visits=[visit(6)]).run(jobs.visits_ingest_validation, destination)
+    expected = [(aug(5), "accepted", 1), (aug(5), "bad_country", 1), (aug(6), "accepted", 1)]
+    assert_rows(outcomes, expected)
+
+
 def test_a_quarantined_feed_row_lists_all_its_faults(lake, destination):
     faulty = online(5, -1, visit_date="2024-8-5", publisher_id="007")
     lake.add(
