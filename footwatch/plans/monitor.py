@@ -100,7 +100,10 @@ class Monitor:
         return job.table
 
     def refresh_visits_comparison(self) -> DailyTable:
-        """Load the comparison through the newest day of the final visit output."""
+        """Load the comparison through the newest day of the final visit output.
+
+        That day is taken after the run has listed the output's files or discovered its partitions.
+        """
         ready = status.final_day(self.sources["final_visits"])
         if self.wait_for_feeds:
             reached = stack([ready, self._readiness("online", "offline")])

@@ -140,7 +140,7 @@ SCHEMAS = {
         }
     ),
     "account_rollout": SourceSchema(
-        {"account_id": "bigint", "enabled_date": "date"}, keeps_extra=True
+        {"account_id": "bigint", "enabled_date": "date", "rollout_note": "string"}, keeps_extra=True
     ),
     "adgroup_dim": SourceSchema(
         {

@@ -24,7 +24,6 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,2)": pa.decimal128(18, 2),
 }
-_UNDECLARED_COLUMNS = {"account_rollout": {"rollout_note": "string"}}
 
 # Publishers 1 and 2 are of class ap, 7 is a data partner and 9 has no class.
 PUBLISHERS = [
@@ -44,7 +43,7 @@ class Lake:
     def add(self, **tables: Iterable[dict]) -> Lake:
         """Add one file of rows to each of the named tables."""
         for table, rows in tables.items():
-            columns = {**SCHEMAS[table].columns, **_UNDECLARED_COLUMNS.get(table, {})}
+            columns = SCHEMAS[table].columns
             schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
             folder = Path(self.path, f"{table}.parquet")
             folder.mkdir(parents=True, exist_ok=True)

@@ -9,6 +9,8 @@ import pytest
 from footwatch.operators.accounts import reports
 from footwatch.plans import jobs
 from footwatch.plans.accounts import AccountJob
+from footwatch.sources.readers import FileSource, file_in_folder
+from footwatch.sources.schemas import SCHEMAS
 from tests.compare import assert_rows
 from tests.rows import RUN_DATE, aug, campaign, delivery, rollout
 
@@ -49,6 +51,15 @@ def test_an_enrolled_account_has_a_row_per_label_and_one_spend_flag(accounts):
     )
 
 
+def test_undeclared_rollout_columns_pass_through(spark, accounts, tmp_path):
+    wider = str(tmp_path / "wider")
+    accounts["account_rollout"].selectExpr("*", "account_id * 10 AS wave").write.parquet(wider)
+    location = {table: file_in_folder(accounts.path, table) for table in SCHEMAS}
+    location["account_rollout"] = FileSource(wider)
+    enrolled = jobs.enrolled_accounts_snapshot(spark, location)
+    assert_rows(enrolled.select("account_id", "wave").distinct(), [(1, 10), (2, 20)])
+
+
 def test_a_new_account_is_dated_by_its_first_campaign_after_the_cutoff(accounts):
     new = accounts.run(jobs.new_accounts_snapshot)
     assert_rows(new.select("account_id", "enabled_date"), [(4, date(2024, 7, 1))])
