@@ -49,6 +49,7 @@ def publisher_sets(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
 
 def _as_bit_masks(sightings: DataFrame, ids: list[int]) -> tuple[DataFrame, Column, Column]:
     """Sightings with their publisher's ``bit``, the aggregate of those, and the way back to ids."""
+    # One text constant instead of hundreds of numbers, each of which is a call into the JVM.
     listed = F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>")
     bits = sightings.sparkSession.range(1).select(F.posexplode(listed).alias("bit", "publisher_id"))
     starts = range(0, len(ids), 64)
@@ -61,6 +62,7 @@ def _as_bit_masks(sightings: DataFrame, ids: list[int]) -> tuple[DataFrame, Colu
         return F.filter(candidates, lambda _, bit: F.bit_get(mask, bit) == 1)
 
     decoded = F.flatten(F.transform("encoded", members))
+    # At most MAX_MASK_BITS rows.
     with_bits = sightings.join(F.broadcast(bits), "publisher_id")
     return with_bits, F.array(*map(F.expr, masks)), decoded
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -87,9 +87,7 @@ class Monitor:
             except Exception as error:
                 failures[name] = error
 
-        # Held here so that one table's write does not reset the setting under another's.
-        with default_settings(self.sources.spark, WRITE_SETTINGS):
-            side_by_side(self.sources.spark, attempt, steps)
+        self._for_each(steps, attempt)
         if failures:
             raise RefreshError(failures) from next(iter(failures.values()))
 
@@ -123,12 +121,14 @@ class Monitor:
             for country, job in jobs.items()
             if (days := job.missing_days(ready[f"visits_{country}"], self.start_date))
         }
-        if missing:
-            counts = materialize(true_visits_within(self.sources, missing))
-            for country, days in missing.items():
-                jobs[country].store(counts.where(F.col("country") == country), days)
-        for job in jobs.values():
-            job.table.register()
+        counts = materialize(true_visits_within(self.sources, missing)) if missing else None
+
+        def publish(country: str) -> None:
+            if country in missing:
+                jobs[country].store(counts.where(F.col("country") == country), missing[country])
+            jobs[country].table.register()
+
+        self._for_each(jobs, publish)
         return [job.table for job in jobs.values()]
 
     def refresh_component_status(self) -> DailyTable:
@@ -184,6 +184,11 @@ class Monitor:
             )
         )
 
+    def _for_each(self, names: Iterable[str], step: Callable[[str], None]) -> None:
+        # The write settings are held here, so that no step resets them under another.
+        with default_settings(self.sources.spark, WRITE_SETTINGS):
+            side_by_side(self.sources.spark, step, names)
+
     def _recipes(self) -> dict[str, Recipe]:
         """The loaded tables, by the name of the probe that says how far each may go."""
         visits = {f"visits_{country}": true_visits_recipe(country) for country in self.countries}

@@ -202,6 +202,17 @@ def test_daypart_clusters_are_settled_and_tight(spark, varied_folder):
     assert (own**2).sum() <= (distances(counts.argmax(axis=1) // 5) ** 2).sum() + 1e-12
 
 
+def test_identical_places_settle_in_one_cluster(lake):
+    rows = [
+        visit(day, hour, poi_hash=at)
+        for at in "pqrstuv"
+        for day in range(7)
+        for hour in (9, 10, 11)
+    ]
+    clusters = lake.add(visits=rows, publisher_dim=PUBLISHERS).run(reports.place_daypart_clusters)
+    assert_rows(clusters.select(F.count_distinct("cluster"), F.max("distance")), [(1, 0.0)])
+
+
 def test_each_planted_cause_ranks_first(lake):
     """Every campaign is steady for a week and then spikes, each for its own reason."""
     causes = [

@@ -9,6 +9,7 @@ from footwatch.plans import jobs
 from footwatch.plans.monitor import Monitor, RefreshError
 from footwatch.sources.readers import Sources, file_in_folder
 from footwatch.sources.schemas import SCHEMAS, MissingColumnsError
+from footwatch.sources.tables import DailyTable
 from tests import rows
 from tests.compare import assert_rows
 from tests.rows import RUN_DATE, aug, data_files, final, marker, markers
@@ -78,6 +79,26 @@ def test_a_failed_table_is_reported_and_does_not_hold_back_the_others(
     assert_rows(stored, [("visits_comparison",), ("component_status",)])
 
 
+def test_one_countrys_failed_write_does_not_hold_back_the_other(
+    three_days, destination, monkeypatch
+):
+    write = DailyTable.replace_days
+
+    def fail_for_the_us(table, counts):
+        if table.layout.name == "true_visits_us":
+            raise OSError("disk full")
+        write(table, counts)
+
+    monkeypatch.setattr(DailyTable, "replace_days", fail_for_the_us)
+    three_days.add(status_log=[*markers("visits_us", 3), *markers("visits_ca", 3)])
+    monitor = Monitor(three_days.sources, destination, RUN_DATE)
+    with pytest.raises(OSError, match="disk full"):
+        monitor.refresh_true_visits()
+    assert_rows(
+        monitor.summary().where("stored_rows > 0").select("table_name"), [("true_visits_ca",)]
+    )
+
+
 def test_the_status_table_keeps_one_row_per_run_date(lake, destination):
     lake.run(jobs.component_status_refresh, destination, aug(20))
     lake.run(jobs.component_status_refresh, destination, aug(21))
