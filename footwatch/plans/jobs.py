@@ -1,6 +1,7 @@
 """Entry points of the batch jobs. Each stores its tables and returns what it stored.
 
 Without a ``destination`` a job makes a trial run into a new folder in the cluster's shared space.
+The ``run_date`` defaults to today, and for a trial run to ``DEFAULT_RUN_DATE``.
 The monitor's jobs pass their further ``options`` on to :class:`~footwatch.plans.monitor.Monitor`.
 """
 
@@ -36,15 +37,22 @@ def _ends(
     return Sources(spark, location), destination or Destination.scratch(spark)
 
 
+def _dated_ends(
+    spark: SparkSession, location: Location, destination: Destination | None, run_date: date | None
+) -> tuple[Sources, Destination, date]:
+    usual_date = DEFAULT_RUN_DATE if destination is None else date.today()
+    return *_ends(spark, location, destination), run_date or usual_date
+
+
 def monitor_refresh_run(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     **options: object,
 ) -> DataFrame:
     """Bring all five monitor tables up to date and summarise them."""
-    monitor = Monitor(*_ends(spark, location, destination), run_date, **options)
+    monitor = Monitor(*_dated_ends(spark, location, destination, run_date), **options)
     monitor.run()
     return monitor.summary()
 
@@ -53,11 +61,11 @@ def campaign_monitor_refresh(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     **options: object,
 ) -> DataFrame:
     """Bring the daily impressions of tracked ad groups up to the day delivery is ready for."""
-    monitor = Monitor(*_ends(spark, location, destination), run_date, **options)
+    monitor = Monitor(*_dated_ends(spark, location, destination, run_date), **options)
     return monitor.refresh_campaign_monitor().read()
 
 
@@ -65,11 +73,11 @@ def true_visits_refresh(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     **options: object,
 ) -> DataFrame:
     """Bring each country's daily true visits up to its last complete day."""
-    monitor = Monitor(*_ends(spark, location, destination), run_date, **options)
+    monitor = Monitor(*_dated_ends(spark, location, destination, run_date), **options)
     return stack(table.read() for table in monitor.refresh_true_visits())
 
 
@@ -77,11 +85,11 @@ def visits_comparison_refresh(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     **options: object,
 ) -> DataFrame:
     """Bring the daily comparison of offline and online visits up to date."""
-    monitor = Monitor(*_ends(spark, location, destination), run_date, **options)
+    monitor = Monitor(*_dated_ends(spark, location, destination, run_date), **options)
     return monitor.refresh_visits_comparison().read()
 
 
@@ -89,11 +97,11 @@ def component_status_refresh(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     **options: object,
 ) -> DataFrame:
     """Store the latest finished day of each upstream component under the run date."""
-    monitor = Monitor(*_ends(spark, location, destination), run_date, **options)
+    monitor = Monitor(*_dated_ends(spark, location, destination, run_date), **options)
     return monitor.refresh_component_status().read()
 
 
@@ -101,14 +109,14 @@ def backfill_plan(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     stored_days: Mapping[str, date] | None = None,
     **options: object,
 ) -> DataFrame:
     """List the days and folders that each monitor table still needs, without loading them."""
     if stored_days is None and destination is None:
         stored_days = TRIAL_STORED_DAYS
-    monitor = Monitor(*_ends(spark, location, destination), run_date, **options)
+    monitor = Monitor(*_dated_ends(spark, location, destination, run_date), **options)
     return monitor.pending_loads(stored_days)
 
 
@@ -116,43 +124,43 @@ def account_enablement_run(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Replace both account snapshots and count the enrolled and default-enabled accounts."""
-    return AccountJob(*_ends(spark, location, destination), run_date).run()
+    return AccountJob(*_dated_ends(spark, location, destination, run_date)).run()
 
 
 def enrolled_accounts_snapshot(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Publish the accounts that were explicitly enrolled in the new workflow."""
-    return AccountJob(*_ends(spark, location, destination), run_date).publish_enrolled()
+    return AccountJob(*_dated_ends(spark, location, destination, run_date)).publish_enrolled()
 
 
 def new_accounts_snapshot(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Publish the accounts that are enabled by default."""
-    return AccountJob(*_ends(spark, location, destination), run_date).publish_new()
+    return AccountJob(*_dated_ends(spark, location, destination, run_date)).publish_new()
 
 
 def enabled_account_merge(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     earlier_runs: Sequence[date] | None = None,
 ) -> DataFrame:
     """Upsert the enabled accounts into the registry, first catching up on any earlier runs."""
     if earlier_runs is None:
         earlier_runs = TRIAL_EARLIER_RUNS if destination is None else ()
-    ends = _ends(spark, location, destination)
+    *ends, run_date = _dated_ends(spark, location, destination, run_date)
     for day in sorted(day for day in earlier_runs if day < run_date):
         AccountJob(*ends, day).update_registry()
     return AccountJob(*ends, run_date).update_registry()
@@ -162,11 +170,11 @@ def dashboard_overview(
     spark: SparkSession,
     location: Location,
     destination: Destination | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     **options: object,
 ) -> DataFrame:
     """Run the monitor and the account job, then read the headline figures per day back."""
-    sources, destination = _ends(spark, location, destination)
+    sources, destination, run_date = _dated_ends(spark, location, destination, run_date)
     monitor = Monitor(sources, destination, run_date, **options)
     monitor.run()
     accounts = AccountJob(sources, destination, run_date)

@@ -73,10 +73,20 @@ def test_every_account_has_one_state(accounts):
 
 def test_each_run_replaces_both_snapshots(lake, destination):
     lake.add(campaign_dim=[campaign()])
-    assert_rows(lake.run(jobs.account_enablement_run, destination), [(RUN_DATE, 0, 1, 0, 1)])
+    assert_rows(
+        lake.run(jobs.account_enablement_run, destination, RUN_DATE), [(RUN_DATE, 0, 1, 0, 1)]
+    )
     lake.add(account_rollout=[rollout(1, aug(1))])
     for _ in range(2):
-        assert_rows(lake.run(jobs.account_enablement_run, destination), [(RUN_DATE, 1, 0, 1, 0)])
+        assert_rows(
+            lake.run(jobs.account_enablement_run, destination, RUN_DATE), [(RUN_DATE, 1, 0, 1, 0)]
+        )
+
+
+def test_a_run_into_a_real_destination_is_dated_today(lake, destination):
+    before = date.today()
+    counts = lake.run(jobs.account_enablement_run, destination).first()
+    assert before <= counts.date_latest_refresh <= date.today()
 
 
 def test_the_registry_inserts_updates_and_keeps(lake, destination):

@@ -36,7 +36,7 @@ def delivery_marker(day: int) -> dict:
 
 def test_each_table_goes_as_far_as_its_own_source(spark, three_days, destination):
     def run() -> dict:
-        summary = three_days.run(jobs.monitor_refresh_run, destination)
+        summary = three_days.run(jobs.monitor_refresh_run, destination, RUN_DATE)
         return dict(summary.select("table_name", "stored_days").collect())
 
     three_days.add(
@@ -114,7 +114,9 @@ def test_the_status_table_keeps_one_row_per_run_date(lake, destination):
 
 def test_the_comparison_can_wait_for_both_feeds(three_days, destination):
     three_days.add(status_log=[marker("online", 3), marker("offline", 2)], final_visits=[final(3)])
-    stored = three_days.run(jobs.visits_comparison_refresh, destination, wait_for_feeds=True)
+    stored = three_days.run(
+        jobs.visits_comparison_refresh, destination, RUN_DATE, wait_for_feeds=True
+    )
     assert_rows(stored.select("visit_date"), [(aug(1),), (aug(2),)])
 
 
@@ -128,7 +130,7 @@ def test_the_plan_asks_the_destination_and_loads_nothing(three_days, destination
     three_days.add(final_visits=[final(3)], status_log=[delivery_marker(2)])
     before = data_files(destination.root)
     assert_rows(
-        three_days.run(jobs.backfill_plan, destination, start_date=aug(2)),
+        three_days.run(jobs.backfill_plan, destination, RUN_DATE, start_date=aug(2)),
         [
             ("visits_comparison", aug(3), 1, "y=2024/m=08/d=03/"),
             ("visits_comparison", aug(2), 2, "y=2024/m=08/d=02/"),
