@@ -31,6 +31,17 @@ def expand(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owners, np.arange(len(owners)) + (starts - np.cumsum(sizes) + sizes)[owners]
 
 
+def look_up(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among a few sorted ones, and their places there."""
+    low_bits = (1 << 18) - 1
+    possible = np.zeros(low_bits + 1, bool)
+    possible[known.view(np.int64) & low_bits] = True
+    rows = np.flatnonzero(possible[hashes.view(np.int64) & low_bits])
+    places = np.searchsorted(known, hashes[rows]).clip(max=len(known) - 1)
+    found = known[places] == hashes[rows]
+    return rows[found], places[found]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers after which every bit depends on all others."""
     mixed = values.astype(np.uint64) + np.uint64(GOLDEN)

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footwatch.llm.decontamination import find_leaks
+from footwatch.llm.embedding_dedup import embedding_components
 from footwatch.llm.extraction import extract_main_text
+from footwatch.llm.jaccard import jaccard_components
 from footwatch.llm.language import fit_languages
 from footwatch.llm.mixing import count_copies, document_sizes, plan_mix
+from footwatch.llm.pii.detector import fit_on_corpus
+from footwatch.llm.pii.rules import BASE_KINDS
 from footwatch.llm.sampling import in_fold
+from footwatch.llm.substring_dedup import remove_repeated_passages
+from footwatch.llm.suffix_dedup import remove_repeated_bytes
 from footwatch.llm.toxicity import fit_toxicity
 
 TOXIC_FROM = 0.3
@@ -44,6 +51,11 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", "n_chars")
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of every document, linking those that share 90% of their 3-word shingles."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"), width=3, threshold=0.9)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the standard mix takes from every document, beside its source's target."""
     sizes = document_sizes(read_table(spark, sf_dir, "documents"))
@@ -53,6 +65,69 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the base spans, and all spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = docs.select("doc_id", fit_on_corpus(docs).spans("text").alias("found"))
+    base = F.filter("found", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses to repeats of 100 bytes, and a digest of what it keeps."""
+    return remove_repeated_bytes(read_table(spark, sf_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses to 50-word passages of earlier ones, and a digest of the rest."""
+    cut = remove_repeated_passages(read_table(spark, sf_dir, "documents"), min_words=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether every document holds a benchmark item, how many, and the one that it holds most of."""
+    docs = read_table(spark, sf_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    worst = F.max(F.struct("coverage", "verbatim", "item_id")).alias("worst")
+    per_document = leaks.groupBy("doc_id").agg(F.count("*").alias("items"), worst)
+    return (
+        docs.select("doc_id")
+        .join(per_document, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("items").isNotNull().alias("contaminated"),
+            F.zeroifnull("items").alias("n_items"),
+            F.zeroifnull("worst.coverage").alias("coverage"),
+            "worst.item_id",
+            "worst.verbatim",
+        )
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The links and group of every embedding, at a cosine of 0.98 within its label."""
+    return embedding_components(read_table(spark, sf_dir, "embeddings"), min_cosine=0.98)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, the decision on it and the sentences that offend."""
     docs = read_table(spark, sf_dir, "documents")

@@ -30,6 +30,8 @@ def balanced_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     ranked = join_lookup(labels, sizes, "label").withColumn(
         "priority", uniform("doc_id", F.lit("sample")) * F.col("label_rows")
     )
+    # A priority is about the row's rank in its label, so few rows need to reach the final sort.
+    ranked = ranked.where(F.col("priority") < 2 * max_rows + 100)
     sample = settle(ranked.orderBy("priority", "doc_id", "label").limit(max_rows))
     taken = sample.groupBy("label").agg(F.count("*").alias("taken"))
     weight = F.col("label_rows") / F.col("taken")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.llm.arrays import GOLDEN, run_starts, scramble
+from footwatch.llm.arrays import GOLDEN, look_up, run_starts, scramble
 from footwatch.llm.batches import map_texts, nest, numbers, text_column, unnest
 from footwatch.llm.sampling import balanced_sample, with_texts
 from footwatch.llm.tokens import Characters, Tokens, folded_letter_or_digit, strings
@@ -66,13 +66,8 @@ class _Sentences:
 
     def hits(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and a place in the sorted vocabulary, by sentence."""
-        low_bits = (1 << 18) - 1
-        possible = np.zeros(low_bits + 1, bool)
-        possible[vocabulary & low_bits] = True
-        rows = np.flatnonzero(possible[self.terms & low_bits])
-        places = np.searchsorted(vocabulary, self.terms[rows]).clip(max=len(vocabulary) - 1)
-        known = vocabulary[places] == self.terms[rows]
-        pairs = np.unique(self.term_sentences[rows[known]] << 32 | places[known])
+        rows, places = look_up(self.terms, vocabulary)
+        pairs = np.unique(self.term_sentences[rows] << 32 | places)
         return pairs >> 32, pairs & 0xFFFFFFFF
 
 
