@@ -1,14 +1,16 @@
 WITH hours AS (
-    SELECT uid, visit_day, hour_local, count(DISTINCT poi_hash) AS places,
-        count(DISTINCT poi_hash) FILTER (len(pub_id) > 20) AS stuffed,
+    SELECT uid, visit_day, hour_local, count(DISTINCT (country, poi_hash)) AS counted,
+        count(DISTINCT (country, poi_hash)) FILTER (poi_hash <> '') AS placed,
+        count(DISTINCT poi_hash) FILTER (poi_hash <> '') AS places,
+        count(DISTINCT (country, poi_hash)) FILTER (len(pub_id) > 20) AS stuffed,
         count(DISTINCT country) AS countries
-    FROM identified_sightings GROUP BY ALL
+    FROM sightings WHERE uid <> '' GROUP BY ALL
 ),
 replays AS (SELECT uid, visit_day, count(*) OVER (PARTITION BY steps) > 1 AS is_shared FROM trails),
 days AS (
-    SELECT uid, sum(places) AS seen, if(bool_or(is_shared), seen, 0) AS replayed,
-        sum(if(places > 5, places, 0)) AS roaming, if(count(*) > 18, seen, 0) AS sleepless,
-        sum(if(countries > 1, places, 0)) AS cross_border, sum(stuffed) AS stuffed
+    SELECT uid, sum(counted) AS seen, if(bool_or(is_shared), sum(placed), 0) AS replayed,
+        sum(if(places > 5, placed, 0)) AS roaming, if(count(*) > 18, seen, 0) AS sleepless,
+        sum(if(countries > 1, counted, 0)) AS cross_border, sum(stuffed) AS stuffed
     FROM hours LEFT JOIN replays USING (uid, visit_day) GROUP BY uid, visit_day
 ),
 devices AS (
@@ -29,3 +31,6 @@ SELECT * EXCLUDE (weighted), visits_at_risk / (visits + 1) AS fraud_score,
         ],
         NULL) AS top_signal
 FROM devices
+UNION ALL
+SELECT DISTINCT uid, 0, 0, 0, 0, 0, 0, 0, 0, NULL
+FROM visits ANTI JOIN devices USING (uid) WHERE uid <> ''

@@ -26,4 +26,5 @@ def cloned_device_clusters(spark: SparkSession, location: Location) -> DataFrame
 
 def device_fraud_scores(spark: SparkSession, location: Location) -> DataFrame:
     """Every device's fraud score, its strongest sign and its visits at risk."""
-    return scores.device_fraud_scores(sightings_from(Sources(spark, location)))
+    sources = Sources(spark, location)
+    return scores.device_fraud_scores(sources["visits"], sightings_from(sources))

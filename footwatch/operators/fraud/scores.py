@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from footwatch.functions.conditions import first_match
 from footwatch.functions.measures import sums, total
 from footwatch.operators.fraud.clones import merged_summary, replayed_days, step_summary
 from footwatch.operators.fraud.devices import MAX_PLACES_PER_HOUR
-from footwatch.operators.visits.true_visits import identified
+from footwatch.operators.visits.true_visits import COUNTRIES
 from footwatch.sources.folders import materialize
 
 # The signs of fraud, each with the assumed percent chance that a visit which shows it is fake.
@@ -26,62 +27,75 @@ MAX_WAKING_HOURS = 18
 MAX_PUBLISHERS_PER_ROW = 20
 
 
-def device_fraud_scores(sightings: DataFrame) -> DataFrame:
-    """Score every device from 0 to 1 and estimate how many of its visits are fake.
+def device_fraud_scores(
+    visits: DataFrame, sightings: DataFrame, countries: Sequence[str] = COUNTRIES
+) -> DataFrame:
+    """Score every device in ``visits`` from 0 to 1 and estimate how many true visits it faked.
 
     A visit is one place in one hour. It is *replayed* if another device has the same trail that
     day, *roaming* if the hour has too many places, *sleepless* if the day has too many hours,
     *cross_border* if the hour has two countries, and *stuffed* if a row names implausibly many
     publishers. The signs of a day combine as independent chances into ``visits_at_risk``. The
     score is that share of the visits, with one clean visit added so that thin evidence counts less.
+    A visit without a place counts, but is on no trail. A device without true visits scores 0.
     """
-    days = materialize(_device_days(identified(sightings)))
-    visits = F.col("steps")
+    has_device = F.col("uid") != ""
+    days = materialize(_device_days(sightings.where(has_device), countries))
+    seen, on_trail = F.col("visits"), F.col("placed_visits")
     signals = [f"{name}_visits" for name in SIGNAL_WEIGHTS]
     weighted = {name: F.col(f"{name}_visits") * weight for name, weight in SIGNAL_WEIGHTS.items()}
-    chance_genuine = math.prod(1 - suspect / (100 * visits) for suspect in weighted.values())
+    chance_genuine = math.prod(1 - suspect / (100 * seen) for suspect in weighted.values())
     strongest = F.greatest(*weighted.values())
     top_signal = first_match({name: value == strongest for name, value in weighted.items()})
-    return (
+    totals = (
         days.join(replayed_days(days), ["uid", "visit_day"], "left")
-        .withColumn("replayed_visits", F.when(F.col("first_uid").isNotNull(), visits).otherwise(0))
+        .withColumn("replayed_visits", F.when(F.isnotnull("first_uid"), on_trail).otherwise(0))
         .groupBy("uid")
-        .agg(
-            F.sum(visits).alias("visits"),
-            *sums(*signals),
-            F.sum(visits * (1 - chance_genuine)).alias("visits_at_risk"),
-        )
+        .agg(*sums("visits", *signals), F.sum(seen * (1 - chance_genuine)).alias("visits_at_risk"))
+    )
+    return (
+        visits.where(has_device)
+        .select("uid")
+        .distinct()
+        .join(totals, "uid", "left")
+        .fillna(0)
         .withColumn("fraud_score", F.col("visits_at_risk") / (F.col("visits") + 1))
         .withColumn("top_signal", F.when(strongest > 0, top_signal))
     )
 
 
-def _device_days(sightings: DataFrame) -> DataFrame:
+def _device_days(sightings: DataFrame, countries: Sequence[str]) -> DataFrame:
     """Per device and day: the trail summary, and the visits that show each sign but replay."""
 
-    def visits_where(condition: Column, name: str) -> Column:
-        return total(F.when(condition, F.col("steps"))).alias(name)
+    def visits_where(condition: Column, name: str, visits: str = "visits") -> Column:
+        return total(F.when(condition, F.col(visits))).alias(name)
 
-    country = F.xxhash64("country")
-    is_stuffed = F.max(F.size("pub_id")) > MAX_PUBLISHERS_PER_ROW
-    crosses_border = F.min("lowest_country") != F.max("highest_country")
+    # Sets of countries are bit masks. One place and hour is a true visit in each of its countries.
+    country = first_match({1 << at: F.col("country") == name for at, name in enumerate(countries)})
+    stuffed_in = F.when(F.size("pub_id") > MAX_PUBLISHERS_PER_ROW, country).otherwise(0)
+    has_place = F.col("poi_hash") != ""
     is_sleepless = F.count("hour") > MAX_WAKING_HOURS
     return (
         sightings.groupBy("uid", "poi_hash", "visit_day", "hour")
         .agg(
-            is_stuffed.cast("long").alias("stuffed_visits"),
-            F.min(country).alias("lowest_country"),
-            F.max(country).alias("highest_country"),
+            F.bit_or(country).alias("countries"),
+            F.bit_count(F.bit_or(country)).alias("visits"),
+            F.bit_count(F.bit_or(stuffed_in)).alias("stuffed_visits"),
         )
-        .withColumns(step_summary())
+        .withColumns({name: F.when(has_place, part) for name, part in step_summary().items()})
         .groupBy("uid", "visit_day", "hour")
-        .agg(*merged_summary(), *sums("stuffed_visits"), crosses_border.alias("crosses_border"))
+        .agg(
+            *merged_summary(),
+            *sums("visits", "stuffed_visits"),
+            visits_where(has_place, "placed_visits"),
+            (F.bit_count(F.bit_or("countries")) > 1).alias("crosses_border"),
+        )
         .groupBy("uid", "visit_day")
         .agg(
             *merged_summary(),
-            *sums("stuffed_visits"),
-            visits_where(F.col("steps") > MAX_PLACES_PER_HOUR, "roaming_visits"),
+            *sums("visits", "stuffed_visits", "placed_visits"),
+            visits_where(F.col("steps") > MAX_PLACES_PER_HOUR, "roaming_visits", "placed_visits"),
             visits_where(F.col("crosses_border"), "cross_border_visits"),
-            F.when(is_sleepless, F.sum("steps")).otherwise(0).alias("sleepless_visits"),
+            F.when(is_sleepless, F.sum("visits")).otherwise(0).alias("sleepless_visits"),
         )
     )

@@ -2,6 +2,8 @@
 
 A cause that can be measured in visits scores the share of the spike's excess that it accounts for.
 One that merely coincides with the spike scores a fixed weight, scaled by how strongly it applies.
+A campaign that is listed several times has every day multiplied alike. That inflates a spike but
+cannot make one, so it is reported last, with the score 0.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from footwatch.functions.measures import row_count, sums, total
 from footwatch.functions.series import DOUBLE_THE_WEEK, SpikeRule
 from footwatch.operators.accounts.adoption import campaign_enablement
-from footwatch.operators.attribution.feeds import FEEDS, with_publisher
+from footwatch.operators.attribution.comparison import compared, paired_feeds
+from footwatch.operators.attribution.feeds import ADGROUP_DAY, FEEDS, with_publisher
+from footwatch.operators.attribution.spikes import campaign_visit_spikes
 from footwatch.operators.delivery.monitor import delivered
 from footwatch.operators.freshness.rules import latest_logged_day
 from footwatch.operators.freshness.status import READINESS, watched_markers
@@ -22,7 +26,6 @@ from footwatch.sources.folders import materialize
 # The most that each coincidence can score.
 _LOGGED_RERUN_WEIGHT = 0.4
 _OUTAGE_WEIGHT = 0.8
-_REPEATED_LOOKUP_WEIGHT = 0.4
 _ROLLOUT_WEIGHT = 0.6
 _SCALING_WEIGHT = 0.15
 
@@ -45,27 +48,34 @@ def spike_root_causes(
 ) -> DataFrame:
     """One row per spike and cause that scores ``min_score`` or more, ranked, with its evidence.
 
-    Visits are those of known campaigns, once per campaign row as the reports count them. A spike
-    that nothing explains gets the single cause ``unexplained``.
+    The spikes, with their visits and baselines, are the days that :func:`campaign_visit_spikes`
+    flags, and the evidence comes from the rows behind those. A spike that nothing explains gets the
+    cause ``unexplained``.
     """
-    days = materialize(_campaign_days(counted, rule))
-    spikes = days.where(F.col("is_spike") & (F.col("excess") > 0))
+    pairs = materialize(paired_feeds(counted).where("in_offline"))
+    flagged = campaign_visit_spikes(compared(pairs, campaigns), rule).where("is_spike")
+    reported = flagged.select(*_SPIKE, F.struct("visits", "baseline").alias("reported"))
+
+    is_offline = F.col("feed") == "offline"
+    matched = join_lookup(counted.where(~is_offline), pairs, ADGROUP_DAY, "left_semi")
+    days = _campaign_days(counted.where(is_offline).unionByName(matched), rule)
+    spikes = reported.join(days, _SPIKE)
     owned = _with_owner(with_publisher(spikes, publishers), campaigns, accounts, rule)
     findings = join_lookup(
         owned.join(_delivery_growth(delivery, rule), ["campaign_id", "visit_date"], "left"),
-        _feed_days(days, log, rule),
+        _feed_days(counted, log, rule),
         ["feed", "visit_date"],
         "left",
     )
     causes = (_finding(cause, *found) for cause, found in _causes(rule).items())
-    is_fallback = F.col("cause") == "unexplained"
-    likeliest_first = Window.partitionBy(*_SPIKE).orderBy(F.col("score").desc(), "cause")
-    reported = [(F.col(name) * F.col("copies")).alias(name) for name in ("visits", "baseline")]
+    is_likely, is_fallback = F.col("score") >= min_score, F.col("cause") == "unexplained"
+    inflates = (F.col("cause") == "repeated_lookup") & (F.col("copies") > 1)
+    likeliest_first = Window.partitionBy(*_SPIKE).orderBy(inflates, F.col("score").desc(), "cause")
     return (
-        findings.select(*_SPIKE, *reported, F.inline(F.array(*causes)))
-        .where((F.col("score") >= min_score) | is_fallback)
+        findings.select(*_SPIKE, "reported.*", "copies", F.inline(F.array(*causes)))
+        .withColumn("best", F.max("score").over(Window.partitionBy(*_SPIKE)))
+        .where(is_likely | (is_fallback & (F.col("best") < min_score)) | inflates)
         .withColumn("cause_rank", F.row_number().over(likeliest_first))
-        .where(~is_fallback | (F.col("cause_rank") == 1))
         .select(
             "feed",
             "campaign_id",
@@ -120,8 +130,8 @@ def _causes(rule: SpikeRule) -> dict[str, tuple[Column, Column]]:
             F.format_string("%d baseline days were never marked finished", "unmarked_days"),
         ),
         "repeated_lookup": (
-            _REPEATED_LOOKUP_WEIGHT * (copies - 1) / copies,
-            F.format_string("the campaign is listed %d times", copies),
+            F.lit(0.0),
+            F.format_string("the campaign is listed %d times, which inflates every day", copies),
         ),
         "rollout": (
             _ROLLOUT_WEIGHT * (1 - F.col("days_enabled") / rule.days),
@@ -160,7 +170,7 @@ def _campaign_days(counted: DataFrame, rule: SpikeRule) -> DataFrame:
         return F.avg(value).over(rule.days_before(_SERIES, "visit_date"))
 
     return (
-        counted.where(F.col("campaign_id").isNotNull())
+        counted.where(F.col("visit").isNotNull())
         .groupBy(*_SPIKE, "publisher_text", "adgroup_id", "lag_bucket_id", "visit")
         .agg(row_count("rows"), F.count_if(is_late).alias("late_rows"))
         .groupBy(*_SPIKE, "publisher_text")
@@ -186,7 +196,7 @@ def _campaign_days(counted: DataFrame, rule: SpikeRule) -> DataFrame:
                 "credit_growth": F.exp(log_credit - usual(log_credit)),
             }
         )
-        .withColumn("excess", visits - F.col("baseline"))
+        .withColumn("excess", F.when(visits > F.col("baseline"), visits - F.col("baseline")))
     )
 
 
@@ -216,7 +226,7 @@ def _delivery_growth(delivery: DataFrame, rule: SpikeRule) -> DataFrame:
     )
 
 
-def _feed_days(campaign_days: DataFrame, log: DataFrame, rule: SpikeRule) -> DataFrame:
+def _feed_days(counted: DataFrame, log: DataFrame, rule: SpikeRule) -> DataFrame:
     """Each feed day's total and baseline, its markers, and the unmarked days before it."""
     markers = (
         watched_markers(log, {feed: READINESS[feed] for feed in FEEDS}, latest_logged_day)
@@ -225,8 +235,8 @@ def _feed_days(campaign_days: DataFrame, log: DataFrame, rule: SpikeRule) -> Dat
     )
     before = rule.days_before(["feed"], "visit_date")
     return (
-        campaign_days.groupBy("feed", "visit_date")
-        .agg(F.sum("visits").alias("feed_visits"))
+        counted.groupBy("feed", "visit_date")
+        .agg(total("visit").alias("feed_visits"))
         .join(markers, ["feed", "visit_date"], "left")
         .fillna({"markers": 0})
         .withColumns(

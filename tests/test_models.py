@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from footwatch.operators.attribution.reports import campaign_visit_spikes
 from footwatch.operators.models import reports
 from footwatch.operators.models.medians import exact_median
 from footwatch.operators.models.shifts import steady_segments
@@ -213,6 +214,20 @@ def test_identical_places_settle_in_one_cluster(lake):
     assert_rows(clusters.select(F.count_distinct("cluster"), F.max("distance")), [(1, 0.0)])
 
 
+def with_offline_keys(rows: list[dict]) -> dict[str, list[dict]]:
+    """Online rows, and offline ones without visits that make the comparison show them."""
+    keys = [{**row, "exposure_type": "AD_IMPRESSION", "visit": None} for row in rows]
+    return {"online_visits": rows, "offline_visits": keys}
+
+
+def test_the_explained_spikes_are_exactly_the_flagged_ones(spark, varied_folder):
+    spike = ["feed", "campaign_id", "visit_date", "visits", "baseline"]
+    flagged = campaign_visit_spikes(spark, varied_folder).where("is_spike")
+    explained = reports.spike_root_causes(spark, varied_folder).where("cause_rank = 1")
+    explained = explained.where("cause <> 'repeated_lookup'")
+    assert_rows(explained.select(spike), flagged.select(spike).collect())
+
+
 def test_each_planted_cause_ranks_first(lake):
     """Every campaign is steady for a week and then spikes, each for its own reason."""
     causes = [
@@ -220,7 +235,6 @@ def test_each_planted_cause_ranks_first(lake):
         "late_load",
         "publisher",
         "delivery",
-        "repeated_lookup",
         "rollout",
         "scaling",
         "unexplained",
@@ -246,22 +260,22 @@ def test_each_planted_cause_ranks_first(lake):
     spikes = [row for cause in causes for row in special.get(cause, day_of(cause, 8, 30))]
     background = [online(day, 100_000, campaign_id=99) for day in range(1, 9)]
     lake.add(
-        online_visits=steady + spikes + background,
+        **with_offline_keys(steady + spikes + background),
         ad_delivery=[delivery(*each, campaign_id=ids["delivery"]) for each in [(7, 10), (8, 30)]],
-        campaign_dim=[
-            campaign(each, account_id=each) for each in (*ids.values(), ids["repeated_lookup"])
-        ],
+        campaign_dim=[campaign(each, account_id=each) for each in (*ids.values(), ids["scaling"])],
         account_rollout=[rollout(ids["rollout"], aug(8))],
         status_log=[marker("online", day) for day in range(1, 9)],
         publisher_dim=PUBLISHERS,
     )
-    likeliest = lake.run(reports.spike_root_causes).where("cause_rank = 1")
-    assert_rows(likeliest.select("cause", "campaign_id"), list(ids.items()))
+    found = lake.run(reports.spike_root_causes).where("cause_rank = 1 OR cause = 'repeated_lookup'")
+    expected = [*((*each, 1) for each in ids.items()), ("repeated_lookup", ids["scaling"], 2)]
+    assert_rows(found.select("cause", "campaign_id", "cause_rank"), expected)
 
 
 def test_a_publisher_is_not_blamed_where_one_always_leads(lake):
     days = [online(day, 10, publisher_id=str(day)) for day in range(1, 8)]
-    lake.add(online_visits=[*days, online(8, 50, publisher_id="8")], campaign_dim=[campaign()])
+    days.append(online(8, 50, publisher_id="8"))
+    lake.add(**with_offline_keys(days), campaign_dim=[campaign()])
     causes = lake.run(reports.spike_root_causes)
     assert not causes.isEmpty() and causes.where("cause = 'publisher'").isEmpty()
 
@@ -270,6 +284,6 @@ def test_a_recovery_from_an_outage_is_blamed_on_the_feed(lake):
     rows = [
         online(day, visits, campaign_id=each) for each in (1, 2) for day, visits in [(7, 1), (8, 9)]
     ]
-    lake.add(online_visits=rows, campaign_dim=[campaign()], status_log=[marker("online", 8)])
+    lake.add(**with_offline_keys(rows), campaign_dim=[campaign()], status_log=[marker("online", 8)])
     causes = lake.run(reports.spike_root_causes).select("cause_rank", "cause")
     assert_rows(causes, [(1, "feed_wide"), (2, "outage"), (3, "scaling")])
