@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +17,7 @@ from footwatch.operators.fraud.devices import SHIFT_HOURS
 from footwatch.operators.visits.true_visits import dated_rows, identified
 from footwatch.sources.folders import materialize
 
+_LOG = logging.getLogger(__name__)
 _FEATURES = ("hours", "days", "long_days", "longest_day", "closed_hours")
 
 
@@ -62,6 +64,7 @@ def _fitted_score(training: DataFrame) -> Column:
     """
     weighted = materialize(training.groupBy("label", *_FEATURES).agg(row_count("weight")))
     if weighted.select("label").distinct().count() < 2:
+        _LOG.warning("The training days lack staff or shoppers; ranking by hours without a model.")
         return F.col("hours") / (F.col("hours") + SHIFT_HOURS)
 
     logged = {name: F.log1p(name) for name in _FEATURES}

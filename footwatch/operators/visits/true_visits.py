@@ -110,39 +110,34 @@ def visit_filter_funnel(
     day = ["country", "visit_day"]
     rules = shopper_rules()
     failed = first_match({name: fails(rule) for name, rule in rules.items()})
-
-    # Whether a row has a listed publisher depends only on its list, so rows are counted per list
-    # and each list is looked up once.
-    lists = (
+    passes, is_listed = F.col("failed").isNull(), F.col("publisher_text").isNotNull()
+    each_element = F.posexplode_outer(F.when(passes, F.col("pub_id")))
+    elements = (
         dated_rows(visits, countries)
         .withColumn("failed", failed)
-        .groupBy(*day, "failed", F.when(F.col("failed").isNull(), F.col("pub_id")).alias("pub_id"))
-        .agg(row_count("rows"))
-        .withColumn("publisher_id", F.explode_outer("pub_id"))
+        .select(*VISIT, "failed", "pub_id", F.when(passes, F.xxhash64("pub_id")).alias("list"))
+        .select(*VISIT, "failed", "list", each_element.alias("place", "publisher_id"))
         .join(publisher_lookup(publishers), "publisher_id", "left")
-        .groupBy(*day, "failed", "pub_id", "rows")
-        .agg(F.count("publisher_text").alias("listed"))
-        .select(*day, "rows", F.coalesce("failed", F.when(F.col("listed") == 0, "publisher")))
-        .toDF(*day, "rows", "failed")
     )
-    distinct = true_visit_totals(valid_sightings(visits, publishers, countries))
+
+    # One scan and one shuffle group the rows in two ways: by visit, to count the true ones, and by
+    # publisher list, on which alone it depends whether a row has a listed publisher.
+    groups = elements.groupingSets([VISIT, [*day, "failed", "list"]], *VISIT, "failed", "list").agg(
+        (F.grouping("list") == 1).alias("is_visit"),
+        F.count_if(F.zeroifnull("place") == 0).alias("rows"),
+        F.bool_or(is_listed).alias("listed"),
+    )
+    outcome = F.coalesce("failed", F.when(~F.col("listed"), "publisher"))
+    true_visits = F.count_if(F.col("is_visit") & F.col("listed"))
 
     def rows_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("rows")))
+        return total(F.when(~F.col("is_visit") & condition, F.col("rows")))
 
-    passing = rows_where(F.col("failed").isNull())
-    return (
-        stack([lists, distinct])
-        .groupBy(*day)
-        .agg(
-            total("rows").alias("raw_rows"),
-            *(
-                rows_where(F.col("failed") == name).alias(f"{name}_rows")
-                for name in (*rules, "publisher")
-            ),
-            (passing - total("true_visit_total")).alias("duplicate_rows"),
-            total("true_visit_total").alias("true_visits"),
-        )
+    return groups.groupBy(*day).agg(
+        rows_where(F.lit(True)).alias("raw_rows"),
+        *(rows_where(outcome == name).alias(f"{name}_rows") for name in (*rules, "publisher")),
+        (rows_where(outcome.isNull()) - true_visits).alias("duplicate_rows"),
+        true_visits.alias("true_visits"),
     )
 
 
