@@ -3,6 +3,9 @@
 A document is a bag of sentences and is toxic if any of them is. A logistic model scores each
 sentence, noisy-or combines the scores (1 - prod(1 - p)), and training maximises the likelihood of
 the documents' labels. The sentence scores then show where the offence is.
+
+A sentence without any telling term scores exactly 0, so length alone never makes a text toxic.
+Labels that no sentence explains are put down to a small leak instead.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from footwatch.llm.tokens import Characters, Tokens, folded_letter_or_digit, str
 SENTENCE_ENDS = ".!?\n。！？"
 # A word also counts by its first letters, so that one form of an insult teaches the others.
 STEM_LENGTHS = (4, 5, 6, 7)
+# The log-odds that a sentence's terms have to overcome.
+BIAS = -4.0
 
 _SENTENCE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 _VERDICT = pa.struct([("score", pa.float64()), ("sentences", pa.list_(_SENTENCE))])
@@ -32,7 +37,6 @@ _BAG = pa.schema(
         ("priority", pa.float64()),
         ("label", pa.int32()),
         ("weight", pa.float64()),
-        ("sentences", pa.int64()),
         ("hits", pa.list_(_HIT)),
     ]
 )
@@ -73,11 +77,10 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the ``weights`` of the ``vocabulary`` terms in it."""
+    """A sentence's log-odds are ``BIAS`` plus the ``weights`` of the ``vocabulary`` terms in it."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def judge(self, text: Column | str, min_sentence_score: float = 0.3) -> Column:
         """A struct of a whole text's ``score`` from 0 to 1 and its offending ``sentences``.
@@ -91,8 +94,7 @@ class ToxicityModel:
     def _judge(self, texts: pa.Array, min_sentence_score: float) -> pa.Array:
         found = _Sentences(texts)
         sentences, terms = found.hits(self.vocabulary)
-        log_odds = self.bias + np.bincount(sentences, self.weights[terms], len(found.owners))
-        hazards = np.logaddexp(0, log_odds)
+        hazards = _hazards(np.bincount(sentences, self.weights[terms], len(found.owners)))
         scores = -np.expm1(-hazards)
         rows = scores >= min_sentence_score
         offending = pa.StructArray.from_arrays(
@@ -108,17 +110,18 @@ def fit_toxicity(
     labels: DataFrame,
     max_training_rows: int = 20_000,
     max_terms: int = 2_000,
-    sparsity: float = 0.3,
-    steps: int = 400,
+    sparsity: float = 1.5,
+    leak: float = 0.02,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_training_rows`` documents with a ``toxic`` label.
 
     The sample is balanced, chosen by a hash of ``doc_id`` and weighted back to the true shares.
     Spark counts its terms and keeps the ``max_terms`` that lean most to the toxic side; only their
-    occurrences are gathered for the descent. ``sparsity`` is the L1 penalty on their weights.
+    occurrences are gathered for the descent. ``sparsity`` weighs the penalty log(1 + weight), and
+    ``leak`` is the assumed share of documents that are labelled toxic for no visible reason.
 
     A null label, or one without a document, teaches nothing. A document with several labels is
-    toxic if one says so. Without toxic examples every score is near 0.
+    toxic if one says so. Without toxic examples every score is 0.
     """
     marked = labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("label"))
     sample = with_texts(balanced_sample(marked, max_training_rows), docs)
@@ -127,17 +130,21 @@ def fit_toxicity(
     def bags(piece: pa.RecordBatch) -> tuple:
         found = _Sentences(piece["text"])
         sentences, terms = found.hits(vocabulary)
-        sizes, owners = np.bincount(found.owners, minlength=len(piece)), found.owners[sentences]
-        within = sentences - (np.cumsum(sizes) - sizes)[owners]
+        owners = found.owners[sentences]
+        within = sentences - np.searchsorted(found.owners, owners)
         hits = pa.StructArray.from_arrays(
             [within.astype(np.int32), terms.astype(np.int32)], fields=list(_HIT)
         )
-        known = piece["priority"], piece["label"], piece["weight"]
-        return *known, sizes, nest(hits, owners, len(piece))
+        return piece["priority"], piece["label"], piece["weight"], nest(hits, owners, len(piece))
+
+    gathered = map_texts(sample, bags, _BAG).toArrow().sort_by("priority")
+    weights = _descend(gathered, len(vocabulary), sparsity, leak)
+    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0])
+
 
-    gathered = map_texts(sample, bags, _BAG).where(F.col("sentences") > 0).toArrow()
-    weights, bias = _descend(gathered.sort_by("priority"), len(vocabulary), sparsity, steps)
-    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias)
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """-log(1 - score) for sentences with these sums of weights. Noisy-or adds such terms up."""
+    return np.logaddexp(0, BIAS + evidence) - np.logaddexp(0, BIAS)
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
@@ -170,32 +177,27 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     return np.sort(np.array([row.term for row in chosen], np.int64))
 
 
-def _descend(bags: pa.Table, n_terms: int, sparsity: float, steps: int) -> tuple[np.ndarray, float]:
-    """Fit non-negative term weights and a bias to the bags' labels under noisy-or.
+def _descend(
+    bags: pa.Table, n_terms: int, sparsity: float, leak: float, steps: int = 300
+) -> np.ndarray:
+    """Fit non-negative term weights to the bags' labels under noisy-or.
 
-    All weights share one step size, so terms that explain many documents grow first and leave
+    Small gradients take small steps, so terms that explain many documents grow first and leave
     nothing for the chance words of single documents to explain.
     """
-    toxic, bag_weights, sizes = (bags[name].to_numpy() for name in ("label", "weight", "sentences"))
+    toxic, bag_weights = bags["label"].to_numpy(), bags["weight"].to_numpy()
     hit_bags, hits = unnest(bags["hits"].combine_chunks())
     within, terms = numbers(hits, "sentence", "term")
     opens = run_starts(hit_bags, within)
     sentences, owners = np.cumsum(opens) - 1, hit_bags[opens]
-    # Sentences without a known term all score alike, and only their number matters.
-    plain = sizes - np.bincount(owners, minlength=len(sizes))
 
-    weights, bias = np.zeros(n_terms), -7.0
-    travelled, bias_travelled = np.full(n_terms, 25.0), 25.0
+    weights, mean_square = np.zeros(n_terms), np.zeros(n_terms)
     for _ in range(steps):
-        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[terms], len(owners)))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(owners, hazards, len(sizes)) + plain * plain_hazard
-        pull = bag_weights * np.where(toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1.0)
-        by_sentence = pull[owners] * -np.expm1(-hazards)
-        gradient = np.bincount(terms, by_sentence[sentences], n_terms) + sparsity
-        bias_gradient = by_sentence.sum() - pull @ plain * np.expm1(-plain_hazard)
-        travelled = 0.95 * travelled + 0.05 * (25 + gradient**2)
-        bias_travelled = 0.95 * bias_travelled + 0.05 * (25 + bias_gradient**2)
-        weights = np.maximum(weights - 0.3 * gradient / np.sqrt(travelled), 0)
-        bias -= 0.1 * bias_gradient / np.sqrt(bias_travelled)
-    return weights, float(bias)
+        evidence = np.bincount(sentences, weights[terms], len(owners))
+        totals = leak + np.bincount(owners, _hazards(evidence), len(bags))
+        pull = bag_weights * np.where(toxic, -1 / np.expm1(totals.clip(max=50)), 1.0)
+        by_sentence = pull[owners] / (1 + np.exp(-BIAS - evidence))
+        gradient = np.bincount(terms, by_sentence[sentences], n_terms) + sparsity / (1 + weights)
+        mean_square = 0.95 * mean_square + 0.05 * gradient**2
+        weights = np.maximum(weights - 0.3 * gradient / np.sqrt(25 + mean_square), 0)
+    return weights

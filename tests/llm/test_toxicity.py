@@ -49,7 +49,7 @@ def test_sentences_combine_by_noisy_or_and_odd_texts_score_zero(spark, model):
 
 def test_without_labels_nothing_is_toxic(spark):
     untrained = fit_toxicity(documents(spark, []), labels(spark, []))
-    assert judge(spark, untrained, ["zorg"])[0].score < 0.01
+    assert judge(spark, untrained, ["zorg"])[0].score == 0
     assert judge(spark, untrained, []) == []
 
 
