@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footwatch.llm.arrays import GOLDEN
 from footwatch.llm.batches import (
     Batches,
     map_batches,
@@ -57,8 +58,8 @@ class Spectrum:
             grams[letters == 0] = 0
             grams = np.roll(grams, 1)
             grams ^= grams >> np.uint32(15)
-            grams += letters + np.uint32(order << 24)
-            grams *= np.uint32(0x9E3779B1)
+            grams += letters
+            grams *= np.uint32(pow(GOLDEN, order, 1 << 32))
             present.ravel()[row_cells + (grams >> np.uint32(32 - self.bits))] = True
         present[~np.logical_or.reduceat(characters.translate(str.isalpha, bool), starts)] = False
         return present
