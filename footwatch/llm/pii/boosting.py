@@ -23,14 +23,19 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.4,
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss, with splits chosen on histograms."""
         edges = np.stack([_bin_edges(column) for column in rows.T])
         bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, rows.T)])
         cells = bins + np.arange(rows.shape[1]) * _BINS
         width, everyone = 1 << depth, np.arange(len(rows))
-        model = cls(np.zeros((trees, width), int), np.zeros((trees, width)), np.zeros((trees, width)))
+        model = cls(*(np.zeros((trees, width), kind) for kind in (int, float, float)))
         log_odds = np.zeros(len(rows))
         for tree in range(trees):
             predicted = sigmoid(log_odds)

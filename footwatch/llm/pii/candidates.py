@@ -43,7 +43,8 @@ _PATTERNS = {
 }
 _GENERATORS = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
 _SSN = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}")
-_DATE = re.compile(r"(?:19|20)\d\d[./-](?:\d\d?[./-]\d\d?|(?:19|20)\d\d)\b|\d\d?[./-]\d\d?[./-]\d{4}")
+_YEAR = r"(?:19|20)\d\d"
+_DATE = re.compile(rf"{_YEAR}[./-](?:\d\d?[./-]\d\d?|{_YEAR})\b|\d\d?[./-]\d\d?[./-]\d{{4}}")
 _NORTH_AMERICAN = re.compile(r"(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}")
 _KEY_PREFIX = re.compile(r"AKIA|AIza|gh[pousr]_|[ps]k[_-]|xox[abp]-")
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}

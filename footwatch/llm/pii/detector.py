@@ -125,7 +125,8 @@ def _select(base: list[Span], likely: Mapping[Span, float]) -> list[Finding]:
     for span in sorted(likely, key=lambda span: (-likely[span], span.start, -span.end, span.kind)):
         _, start, end = span
         at = bisect(added, (start, end))
-        overlaps = any(start < right and left < end for left, right in added[max(at - 1, 0) : at + 1])
+        neighbours = added[max(at - 1, 0) : at + 1]
+        overlaps = any(start < right and left < end for left, right in neighbours)
         if not (overlaps or (start, end) in known or start in interior or end in interior):
             added.insert(at, (start, end))
             findings.append((*span, False, likely[span]))

@@ -32,7 +32,10 @@ EVIDENT = {
         *("~{6}@~{7}.com", "~{3}é~{2}.~{6}@~{5}.org", "~{5}ñ@~{6}.~{2}", "~{4} @ ~{6}.net"),
         *("~{5} [at] ~{7} [dot] com", "~{4}.~{5}(at)~{6}.~{2}", "~{6}## at ~{5} dot org"),
     ),
-    "ip": ("1##.!#.1##.!#", "!#.1##.!.1##", "2001:%{4}::%{3}", "2%{3}:%{4}:%{3}:%:%{4}:%{4}:%:%{4}"),
+    "ip": (
+        *("1##.!#.1##.!#", "!#.1##.!.1##"),
+        *("2001:%{4}::%{3}", "2%{3}:%{4}:%{3}:%:%{4}:%{4}:%:%{4}"),
+    ),
     "card": (
         *("4#{15}", "5#{15}", "6#{15}", "4### #### #### ####", "5###-####-####-####"),
         *("37#{13}", "34## ###### #####"),
@@ -42,7 +45,10 @@ EVIDENT = {
         *("+!# !# #### ####", "+!#{10}", "+!# ! ## ## ## ##", "0! ## ## ## ##", "0!# #### ####"),
     ),
     "ssn": ("1##-!#-!###", "4##-!#-!###", "5##-#!-###!"),
-    "iban": ("DE00#{18}", "DE00 #### #### #### #### ##", "GB00 ^{4} #### #### #### ##", "FR00#{23}"),
+    "iban": (
+        *("DE00#{18}", "DE00 #### #### #### #### ##"),
+        *("GB00 ^{4} #### #### #### ##", "FR00#{23}"),
+    ),
     "secret": ("AKIA^{8}!^{7}", "ghp_*{20}#*{15}", "sk-*{9}#*{22}", "xoxb-#{11}-*{24}"),
 }
 # Layouts that are personal data only after a word that says so.
@@ -54,7 +60,8 @@ AMBIGUOUS = {
 HARMLESS = (
     *("20##-0!-1#", "1#/0!/19##", "2#.0!.20##", "20##-1#-0! 1#:3#:0#", "19##-20##", "20## 20##"),
     *("!#{6}", "!#{7}", "!#{11}", "1#{9}", "1#{12}", "9#{15}", "!#{13}", "! ### ###", "!# ### ###"),
-    *("!.#{8}", "!#.#{6}", "!#{5}.##", "$!#{7}", "978-#-###-#####-#", "#-###-#####-#", "#####-####"),
+    *("!.#{8}", "!#.#{6}", "!#{5}.##", "$!#{7}"),
+    *("978-#-###-#####-#", "#-###-#####-#", "#####-####"),
     *("!# !# !# !# !#", "! ! ! ! ! ! ! !", "!## !## !## !##", "!.#.## !.##", "1.!.#.!#.#.!"),
     *("%{8}-%{4}-4%{3}-a%{3}-%{12}", "^^##^^^^#{8}", "~{7}-~{6}-~{5}-20##", "~{9}_~{8}_v#_~{4}"),
     *("%%:%%:%%:%%:%%:%%", "~{4} at ~{7}.com", "~{6} at ~{4}.~{5}"),
@@ -70,7 +77,8 @@ def planted_examples(docs: DataFrame, count: int = 3000, max_docs: int = 300) ->
     sample = balanced_sample(docs.select("doc_id", F.lit(0).alias("label")), max_docs)
     sentence = F.explode(F.split("text", r"(?<=[.!?])\s|\n")).alias("sentence")
     sentences = with_texts(sample, docs).select(sentence)
-    usable = sentences.where(F.length("sentence").between(1, 200) & ~F.rlike("sentence", F.lit(TRIGGER)))
+    usable = sentences.where(F.length("sentence").between(1, 200))
+    usable = usable.where(~F.col("sentence").rlike(TRIGGER))
     carriers = usable.orderBy(F.xxhash64("sentence")).limit(count).collect() or [("",)]
     planter = Planter()
     return [planter.plant(carriers[number % len(carriers)][0]) for number in range(count)]

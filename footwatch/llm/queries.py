@@ -104,7 +104,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether every document holds a benchmark item, how many, and the one that it holds most of."""
+    """Whether each document holds benchmark items, how many, and the one it holds most of."""
     docs = read_table(spark, sf_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     worst = F.max(F.struct("coverage", "verbatim", "item_id")).alias("worst")

@@ -44,7 +44,7 @@ SAMPLES_PER_BUCKET = 48
 _SHIPMENT_BYTES = 1 << 23
 _CROWDED_AT_ONCE = 1 << 12
 _BLOCK = pa.schema(
-    [("bucket", pa.int64()), ("lane", pa.int64()), ("suffixes", pa.binary()), ("spans", pa.binary())]
+    {"bucket": pa.int64(), "lane": pa.int64(), "suffixes": pa.binary(), "spans": pa.binary()}
 )
 _SAMPLE = pa.schema([("suffixes", pa.binary()), ("leads", pa.list_(pa.binary()))])
 _KEY = pa.schema([("key", pa.binary())])
@@ -128,7 +128,8 @@ class _Ranges:
                 places = np.searchsorted(self.splitters, keys) * self.lanes
                 if self.lanes > 1:
                     at = suffixes.begin + suffixes.anchor
-                    places += fingerprints(suffixes.data, at, at + width).view(np.int64) % self.lanes
+                    hashes = fingerprints(suffixes.data, at, at + width)
+                    places += hashes.view(np.int64) % self.lanes
                 order = np.argsort(places, kind="stable")
                 firsts = np.flatnonzero(run_starts(places[order]))
                 blocks = [suffixes.take(rows).pack() for rows in np.split(order, firsts)[1:]]

@@ -87,7 +87,9 @@ class Windows:
         # The leading bytes of a suffix: enough to be rare by chance, few enough to leave a choice.
         self.lead = KEY_BYTES * min(max(length // 32, 1), 4)
 
-    def anchored(self, docs: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[Suffixes]:
+    def anchored(
+        self, docs: np.ndarray, data: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[Suffixes]:
         """The anchored suffixes of texts that lie in a row, a bounded number at a time."""
         for base in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
             part = data[base : base + _WINDOWS_AT_ONCE + self.length - 1]
@@ -148,7 +150,7 @@ class Windows:
 
 
 def without_copies(suffixes: Suffixes) -> tuple[Suffixes, Spans]:
-    """The earliest of each set of equal contexts, and the spans of the others, which are repeats."""
+    """The earliest of each set of equal contexts, and the spans of the others: the repeats."""
     hashes = fingerprints(suffixes.data, suffixes.begin, suffixes.begin + suffixes.size)
     age = _dense_rank(suffixes.doc, suffixes.start)
     order = np.lexsort((age, hashes))

@@ -72,7 +72,8 @@ class Templates:
             template = np.where(types == FIXED, self.words.hashes, types)
             keys = fingerprints(template, starts, starts + width)
             vague = np.flatnonzero(_count(types == FIXED, starts, width) < MIN_FIXED_WORDS)
-            keys[vague] ^= fingerprints(self.words.hashes >> 1, starts[vague], starts[vague] + width)
+            wording = fingerprints(self.words.hashes, starts[vague], starts[vague] + width)
+            keys[vague] += wording
             yield Windows(width, types, owners[rows], starts, keys.view(np.int64))
 
     def slots(self, windows: Windows) -> pa.ListArray:
@@ -80,7 +81,8 @@ class Templates:
         rows, places = expand(windows.firsts, np.full(len(windows.firsts), windows.width))
         types = windows.types[places]
         values = self.words.hashes[places] & ~np.uint64(TYPE_BITS) | types
-        return nest(values[types != FIXED].view(np.int64), rows[types != FIXED], len(windows.firsts))
+        is_slot = types != FIXED
+        return nest(values[is_slot].view(np.int64), rows[is_slot], len(windows.firsts))
 
 
 def _count(flags: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
@@ -93,7 +95,8 @@ def _read(texts: Sequence[str]) -> tuple[Tokens, np.ndarray, np.ndarray]:
     characters = Characters([unicodedata.normalize("NFKC", t).replace("ß", "ss") for t in texts])
     letters = characters.translate(folded_letter_or_digit, np.uint32)
     digit, upper = (characters.translate(test, bool) for test in (str.isdecimal, str.isupper))
-    in_number = characters.translate(".,".__contains__, bool) & np.roll(digit, 1) & np.roll(digit, -1)
+    in_number = characters.translate(".,".__contains__, bool)
+    in_number &= np.roll(digit, 1) & np.roll(digit, -1)
     words = Tokens.of_runs(letters, (letters > 0) | in_number, characters.offsets)
     return words, digit[words.starts], upper[words.starts] & ~upper[words.starts + 1]
 

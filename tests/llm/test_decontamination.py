@@ -15,7 +15,8 @@ SHORT = "name the deepest lake on earth"
 
 
 def benchmark(spark, *texts):
-    return with_clashing_columns(spark.createDataFrame(enumerate(texts), "item_id long, text string"))
+    items = spark.createDataFrame(enumerate(texts), "item_id long, text string")
+    return with_clashing_columns(items)
 
 
 def leaks(spark, texts, items):
@@ -58,15 +59,18 @@ def test_short_null_and_repeated_rows_behind_a_full_filter(spark, monkeypatch):
 def test_only_contaminated_rows_are_dropped_and_empty_tables_drop_nothing(spark):
     docs = with_clashing_columns(documents(spark, [(1, ITEM), (2, None), (3, "x"), (3, "x")]))
     clean = drop_contaminated(docs, benchmark(spark, ITEM))
-    assert (clean.columns, sorted(row.doc_id for row in clean.collect())) == (docs.columns, [2, 3, 3])
+    assert clean.columns == docs.columns
+    assert sorted(row.doc_id for row in clean.collect()) == [2, 3, 3]
     assert drop_contaminated(docs, benchmark(spark)).count() == 4
     assert leaks(spark, [], benchmark(spark, ITEM)) == []
 
 
 def test_the_query_flags_exactly_the_documents_that_contain_an_item(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    docs, items = (queries.read_table(spark, folder, t).collect() for t in ("documents", "benchmark"))
+    docs = queries.read_table(spark, folder, "documents").collect()
+    items = queries.read_table(spark, folder, "benchmark").collect()
     found = queries.benchmark_leaks(spark, folder).select("doc_id", "contaminated").collect()
     assert dict(found) == {
-        doc.doc_id: any(item.text.casefold() in doc.text.casefold() for item in items) for doc in docs
+        doc.doc_id: any(item.text.casefold() in doc.text.casefold() for item in items)
+        for doc in docs
     }

@@ -67,7 +67,8 @@ def test_any_tag_soup_gives_trimmed_text(parts):
 def test_null_empty_long_and_repeated_pages(spark):
     rows = [(1, None), (2, ""), (3, f"<nav>{A}</nav>"), (None, "😀"), (None, "😀")]
     rows.append((4, f"<p>{A}" * 5000))
-    pages = spark.createDataFrame([(*row, "old") for row in rows], "page_id long, html string, text string")
+    schema = "page_id long, html string, text string"
+    pages = spark.createDataFrame([(*row, "old") for row in rows], schema)
     found = extract_main_text(with_clashing_columns(pages)).select("text", "n_chars").collect()
     assert found == [(text, len(text)) for text in ["", "", "", "😀", "😀", " ".join([A] * 5000)]]
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -36,7 +36,8 @@ def test_targets_equal_plain_resharing(spark, budget):
     sizes = dict(zip(names, random.Random(budget).sample([0, 1, 5, 20, 40, 90, 300, 9000], 8)))
     docs = corpus(spark, [(1, "w " * size, source) for source, size in sizes.items()])
     plan = plan_mix(document_sizes(docs), (3, 1, 2), budget, max_rate=2)
-    assert dict(plan.select("source", "target").collect()) == pytest.approx(reshared(sizes, budget, 2))
+    targets = dict(plan.select("source", "target").collect())
+    assert targets == pytest.approx(reshared(sizes, budget, 2))
 
 
 def test_documents_are_emitted_by_the_whole_and_the_fraction_of_the_rate(spark):

@@ -52,7 +52,7 @@ def redact(spark, detector, texts):
     return [text for _, text in sorted(docs.select("doc_id", detector.redacted("text")).collect())]
 
 
-PIECES = ["a", "@", ".", "_", "-", " ", "+", "(", "1", "0255", "256", "1.2", "b.c", "4111" + "1" * 12]
+PIECES = [*"a@._- +(1", "0255", "256", "1.2", "b.c", "4111" + "1" * 12]
 
 
 @settings(deadline=None, max_examples=500)

@@ -36,7 +36,8 @@ def test_each_stage_acts_on_its_case_and_on_nothing_else(spark, tmp_path):
     rows = [(number, writer.prose(5), "aa", f"s{number % 3}", None) for number in range(60)]
     rows += [(number, text, None, None, None) for number, text in planted.items()]
     rows += [rows[0], (None, writer.text(30), "aa", "s0", 1)]
-    docs, folder = with_clashing_columns(documents(spark, rows, COLUMNS)), write_benchmark(spark, tmp_path)
+    docs = with_clashing_columns(documents(spark, rows, COLUMNS))
+    folder = write_benchmark(spark, tmp_path)
 
     ids = Counter(row[0] for row in rows)
     lost = [{100, 101, 102}, {111, 112}, {120}, set()]
