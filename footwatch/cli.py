@@ -26,6 +26,7 @@ from footwatch.operators.visits import reports as visits
 from footwatch.plans import jobs
 from footwatch.plans.adhoc import run_sql
 from footwatch.plans.daily import DailyJob
+from footwatch.plans.dashboard import VIEWS, Dashboard
 from footwatch.plans.discovery import declare_final_visits, discover_final_days
 from footwatch.plans.recipes import RECIPES
 from footwatch.plans.restatement import merge_visits
@@ -67,6 +68,11 @@ class Commands:
         """Compute a report from the sources."""
         return self._call(REPORTS[self.given.name])
 
+    def view(self) -> DataFrame:
+        """Serve a dashboard view from the stored tables."""
+        dashboard = Dashboard(self._sources, self._destination, self._days, self.given.campaign)
+        return VIEWS[self.given.name](dashboard)
+
     def reload(self) -> None:
         """Recompute a range of days of a daily table."""
         self._daily_job.reload(self._days)
@@ -109,6 +115,8 @@ class Commands:
         arguments = dict(self.config.monitor) if "options" in takes else {}
         if "run_date" in takes:
             arguments["run_date"] = self.given.run_date or self.config.run_date
+        if "watched" in takes and self.config.watched:
+            arguments["watched"] = self.config.watched
         if "destination" in takes:
             arguments["destination"] = self._destination
         return entry_point(self.spark, self.config.sources, **arguments)
@@ -135,7 +143,7 @@ class Commands:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("footwatch", description="Monitor store-visit attribution.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Name all jobs, reports and streams.")
+    commands.add_parser("list", help="Name all jobs, reports, views and streams.")
     day = date.fromisoformat
 
     def command(name: str, has_result: bool = True) -> ArgumentParser:
@@ -149,6 +157,11 @@ def _parser() -> ArgumentParser:
         named = command(name)
         named.add_argument("name", choices=choices, metavar="name", help="see the list command")
         named.add_argument("--run-date", type=day, help="overrides the configured date")
+    view = command("view")
+    view.add_argument("name", choices=VIEWS)
+    view.add_argument("--first-day", type=day, default=date.min)
+    view.add_argument("--last-day", type=day, default=date.max)
+    view.add_argument("--campaign", type=int, help="the id of the only campaign to show")
     for name in ("reload", "backfill", "repair"):
         ranged = command(name, has_result=name == "repair")
         ranged.add_argument("table", choices=RECIPES)
@@ -171,7 +184,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and carry out their command."""
     given = _parser().parse_args(arguments)
     if given.command == "list":
-        for command, entries in {"run": JOBS, "report": REPORTS, "follow": STREAMS}.items():
+        listed = {"run": JOBS, "report": REPORTS, "view": VIEWS, "follow": STREAMS}
+        for command, entries in listed.items():
             for name, function in entries.items():
                 print(f"{command} {name}: {function.__doc__.splitlines()[0]}")
         return

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import os
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
@@ -12,11 +13,24 @@ from typing import Any
 from footwatch.sources.readers import CatalogSource, FileSource, JdbcSource, Source, file_in_folder
 from footwatch.sources.schemas import SCHEMAS
 
-# The run date of reports and trial runs that are given none. It is fixed so that they can be
-# repeated. A configured run uses the configured date, or else today.
-DEFAULT_RUN_DATE = date(2024, 9, 1)
+RUN_DATE_VARIABLE = "FOOTWATCH_RUN_DATE"
 
-_KEYS = {"source_folder", "sources", "destination", "database", "run_date", "monitor", "spark"}
+_KEYS = {
+    "source_folder",
+    "sources",
+    "destination",
+    "database",
+    "run_date",
+    "monitor",
+    "watched",
+    "spark",
+}
+
+
+def default_run_date() -> date:
+    """Today, unless a scheduler that replays another day names it in ``FOOTWATCH_RUN_DATE``."""
+    named = os.environ.get(RUN_DATE_VARIABLE)
+    return date.fromisoformat(named) if named else date.today()
 
 
 @dataclass(frozen=True)
@@ -28,6 +42,7 @@ class Config:
     database: str | None
     run_date: date
     monitor: Mapping[str, Any]
+    watched: Mapping[str, Sequence[str]] | None
     spark: Mapping[str, str]
 
     @classmethod
@@ -55,8 +70,9 @@ class Config:
             sources=sources,
             destination=settings.get("destination"),
             database=settings.get("database"),
-            run_date=date.fromisoformat(run_date) if run_date else date.today(),
+            run_date=date.fromisoformat(run_date) if run_date else default_run_date(),
             monitor=monitor,
+            watched=settings.get("watched"),
             spark=settings.get("spark", {}),
         )
 

@@ -6,6 +6,7 @@ zone. Malformed input gives null and never raises, whether or not ANSI mode is o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -38,6 +39,14 @@ def is_real_day(text: Column) -> Column:
     return text.rlike(_DAY_TEXT) & leading_day(text).isNotNull()
 
 
+def is_day_text(text: str) -> bool:
+    """:func:`is_real_day` for one text, such as the name of a folder."""
+    try:
+        return bool(re.fullmatch(_DAY, text) and date.fromisoformat(text))
+    except ValueError:
+        return False
+
+
 def is_real_hour(text: Column) -> Column:
     """Whether a text is exactly ``yyyy-MM-dd HH`` and on the calendar."""
     return text.rlike(_HOUR_TEXT) & leading_day(text).isNotNull()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footwatch.functions.dates import DayRange
 from footwatch.operators.attribution import comparison, feeds, spikes, trends
 from footwatch.sources.readers import Location, Sources
 
@@ -26,11 +27,22 @@ def attributed_visits_by_feed(spark: SparkSession, location: Location) -> DataFr
     return feeds.attributed_visits(counted_from(sources), sources["publisher_dim"])
 
 
-def visits_comparison(spark: SparkSession, location: Location) -> DataFrame:
-    """Offline and online visits side by side for all days, whether they are ready or not."""
+def visits_comparison(
+    spark: SparkSession,
+    location: Location,
+    days: DayRange = DayRange(),
+    campaign_id: int | None = None,
+) -> DataFrame:
+    """Offline and online visits side by side, whether their days are ready or not.
+
+    A range of ``days`` and a ``campaign_id`` are applied in the scans of the feeds.
+    """
     sources = Sources(spark, location)
+    rows = [sources.within(table, days) for table in ("offline_visits", "online_visits")]
+    if campaign_id is not None:
+        rows = [feed.where(feed["campaign_id"] == campaign_id) for feed in rows]
     return comparison.visits_comparison(
-        counted_from(sources), *sources.tables("publisher_dim", "campaign_dim")
+        feeds.counted_feeds(*rows), *sources.tables("publisher_dim", "campaign_dim")
     )
 
 

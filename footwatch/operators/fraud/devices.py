@@ -38,6 +38,12 @@ def unflagged_employees(
     )
 
 
+def places_per_hour(sightings: DataFrame) -> DataFrame:
+    """The number of distinct ``places`` at which each device was seen in each of its hours."""
+    steps = identified(sightings).select("uid", "poi_hash", "visit_day", "hour").distinct()
+    return steps.groupBy("uid", "visit_day", "hour").agg(row_count("places"))
+
+
 def roaming_devices(sightings: DataFrame, max_places: int = MAX_PLACES_PER_HOUR) -> DataFrame:
     """Devices seen at more than ``max_places`` places within an hour, and the visits they add."""
     places = F.col("places")
@@ -46,11 +52,7 @@ def roaming_devices(sightings: DataFrame, max_places: int = MAX_PLACES_PER_HOUR)
     standing = F.shiftleft(places, 28) - hour_number(F.col("visit_day"), F.col("hour"))
     peak_hour = hour_text(F.max_by("visit_day", standing), F.max_by("hour", standing))
     return (
-        identified(sightings)
-        .select("uid", "poi_hash", "visit_day", "hour")
-        .distinct()
-        .groupBy("uid", "visit_day", "hour")
-        .agg(row_count("places"))
+        places_per_hour(sightings)
         .groupBy("uid")
         .agg(
             F.count_if(is_suspect).alias("suspect_hours"),

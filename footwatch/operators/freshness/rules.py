@@ -40,6 +40,23 @@ def is_recent(day: Column, run_date: date) -> Column:
     return day > day_literal(run_date - timedelta(LOOKBACK_DAYS))
 
 
+def first_recent_day(run_date: date) -> date:
+    return run_date - timedelta(LOOKBACK_DAYS - 1)
+
+
+def recently_written(run_date: date) -> Column:
+    """Whether a raw marker was written on a recent day, in a form that reaches the scan."""
+    return F.col("written_at") >= day_literal(first_recent_day(run_date)).cast("timestamp_ntz")
+
+
+def recently_dated(run_date: date) -> Column:
+    """Whether a raw marker's date parts are recent, in a form that reaches the scan."""
+    first = first_recent_day(run_date)
+    year, month, day = F.col("log_year"), F.col("log_month"), F.col("log_day")
+    later_that_year = (month > first.month) | ((month == first.month) & (day >= first.day))
+    return (year > first.year) | ((year == first.year) & later_that_year)
+
+
 def _newest_day(condition: Column) -> Column:
     return F.max(F.when(condition, F.col("marker_day")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.functions.conditions import first_match
-from footwatch.functions.dates import day_literal, parse_day
+from footwatch.functions.dates import day_literal, is_day_text, parse_day
 from footwatch.operators.frames import constant_rows, stack
 from footwatch.operators.freshness.rules import (
     dated_markers,
@@ -18,6 +19,8 @@ from footwatch.operators.freshness.rules import (
     latest_complete_day,
     latest_logged_day,
     latest_quorum_day,
+    recently_dated,
+    recently_written,
 )
 from footwatch.operators.visits.true_visits import COUNTRIES
 
@@ -68,6 +71,13 @@ READINESS = {
 # The one component that logs nothing: its progress is the newest day in its output table.
 FINAL = "final"
 
+# For the rules that look back only so far, the part of the log that they need.
+_LOOKBACKS = {
+    latest_complete_day: recently_written,
+    latest_logged_day: recently_dated,
+    latest_quorum_day: recently_dated,
+}
+
 
 def watched_markers(log: DataFrame, probes: Probes, rule: Rule) -> DataFrame:
     """The dated markers of those probes that use ``rule``, each named in ``component``."""
@@ -83,8 +93,10 @@ def watched_markers(log: DataFrame, probes: Probes, rule: Rule) -> DataFrame:
 
 def probe_days(log: DataFrame, probes: Probes, run_date: date) -> DataFrame:
     """One row per probe: its name in ``component``, and its ``latest_day`` or null."""
-    rules = dict.fromkeys(probe.rule for probe in probes.values())
-    answers = [rule(watched_markers(log, probes, rule), ["component"], run_date) for rule in rules]
+    answers = []
+    for rule in dict.fromkeys(probe.rule for probe in probes.values()):
+        needed = log.where(_LOOKBACKS[rule](run_date)) if rule in _LOOKBACKS else log
+        answers.append(rule(watched_markers(needed, probes, rule), ["component"], run_date))
     return (
         stack([constant_rows(log.sparkSession, component=list(probes)), *answers])
         .groupBy("component")
@@ -92,18 +104,27 @@ def probe_days(log: DataFrame, probes: Probes, run_date: date) -> DataFrame:
     )
 
 
-def final_day(final_visits: DataFrame) -> DataFrame:
-    """The one row of the ``FINAL`` component. Malformed dates never win, however they sort."""
-    newest = F.max(parse_day(F.col("visit_date")))
-    dates = final_visits.select("visit_date").distinct()
-    return dates.agg(F.lit(FINAL).alias("component"), newest.alias("latest_day"))
+def final_day(final_visits: DataFrame) -> date | None:
+    """The newest day of the final output. Malformed dates never win, however they sort.
+
+    Where days are folders, only the newest is read, unless that turns out to hold no rows.
+    """
+
+    def newest(rows: DataFrame) -> date | None:
+        dates = rows.select("visit_date").distinct()
+        return dates.agg(F.max(parse_day(F.col("visit_date")))).first()[0]
+
+    folders = set(re.findall("/visit_date=([^/]*)/", "\n".join(final_visits.inputFiles())))
+    last = max(filter(is_day_text, folders), default=None)
+    in_last_folder = last and newest(final_visits.where(F.col("visit_date") >= last))
+    return in_last_folder or newest(final_visits)
 
 
-def latest_days(
-    log: DataFrame, final_visits: DataFrame, probes: Probes, run_date: date
-) -> DataFrame:
-    """:func:`probe_days` together with :func:`final_day`."""
-    return stack([probe_days(log, probes, run_date), final_day(final_visits)])
+def latest_days(log: DataFrame, final: date | None, probes: Probes, run_date: date) -> DataFrame:
+    """:func:`probe_days` together with the :func:`final_day`."""
+    own = constant_rows(log.sparkSession, component=[FINAL])
+    day = day_literal(final) if final else F.lit(None).cast("date")
+    return stack([probe_days(log, probes, run_date), own.withColumn("latest_day", day)])
 
 
 def _day_of(component: str) -> Column:

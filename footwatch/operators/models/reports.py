@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footwatch.config import DEFAULT_RUN_DATE
+from footwatch.config import default_run_date
 from footwatch.operators.accounts.reports import accounts_from
 from footwatch.operators.attribution.comparison import paired_feeds
 from footwatch.operators.attribution.feeds import counted_rows
@@ -52,10 +52,11 @@ def campaign_level_shifts(spark: SparkSession, location: Location) -> DataFrame:
 def campaign_visit_forecast(
     spark: SparkSession,
     location: Location,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     checked_days: int = 7,
 ) -> DataFrame:
     """The past week's online visits per running campaign, beside their forecast from before it."""
+    run_date = run_date or default_run_date()
     counted = _feed(Sources(spark, location), "online")
     last_day = _last_training_day(run_date, checked_days)
     return forecasts.campaign_visit_forecast(counted, last_day, checked_days)
@@ -64,10 +65,11 @@ def campaign_visit_forecast(
 def expected_visits_model(
     spark: SparkSession,
     location: Location,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     checked_days: int = 16,
 ) -> DataFrame:
     """Recent online visits per ad group and day, beside what its delivery should have brought."""
+    run_date = run_date or default_run_date()
     sources = Sources(spark, location)
     return forecasts.expected_visits(
         monitored_from(sources),
@@ -78,9 +80,10 @@ def expected_visits_model(
 
 
 def employee_classifier(
-    spark: SparkSession, location: Location, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, location: Location, run_date: date | None = None
 ) -> DataFrame:
     """How much each device-place pair of the latest month looks like the earlier flagged staff."""
+    run_date = run_date or default_run_date()
     latest_month = (run_date - timedelta(1)).replace(day=1)
     return employees.employee_scores(Sources(spark, location)["visits"], latest_month)
 

@@ -2,13 +2,7 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count, total
@@ -18,62 +12,26 @@ from footwatch.operators.joins import broadcast_if_small
 from footwatch.operators.visits.true_visits import VISIT, count_true_visits
 from footwatch.sources.folders import materialize
 
-# Tasks receive this module's functions by value, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The most publishers whose sets are held as bit masks.
-MAX_MASK_BITS = 1024
-# List elements per matrix product. It bounds a task's memory whatever the number of publishers.
-_BLOCK_ELEMENTS = 2048
-
 
-def publisher_sets(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
+def publisher_sets(sightings: DataFrame) -> DataFrame:
     """The true ``visits`` per country and sorted set of ``publishers`` that saw them.
 
-    While the dimension is small, a visit's set is a few bit masks, which Spark aggregates twice as
-    fast as a list. Beyond that it is a list, which is still no longer than the dimension.
+    A set is never longer than the publisher dimension.
     """
-    ids = sorted(row[0] for row in publishers.select("publisher_id").take(MAX_MASK_BITS + 1))
-    if 0 < len(ids) <= MAX_MASK_BITS:
-        sightings, encoded, decoded = _as_bit_masks(sightings, ids)
-    else:
-        encoded, decoded = F.sort_array(F.collect_set("publisher_id")), F.col("encoded")
     return (
         sightings.groupBy(*VISIT)
-        .agg(encoded.alias("encoded"))
-        .groupBy("country", "encoded")
+        .agg(F.sort_array(F.collect_set("publisher_id")).alias("publishers"))
+        .groupBy("country", "publishers")
         .agg(row_count("visits"))
-        .select("country", decoded.alias("publishers"), "visits")
-    )
-
-
-def _as_bit_masks(sightings: DataFrame, ids: list[int]) -> tuple[DataFrame, Column, Column]:
-    """Sightings with their publisher's ``bit``, the aggregate of those, and the way back to ids."""
-    # One text constant instead of hundreds of numbers, each of which is a call into the JVM.
-    listed = F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>")
-    bits = sightings.sparkSession.range(1).select(F.posexplode(listed).alias("bit", "publisher_id"))
-    starts = range(0, len(ids), 64)
-    masks = (
-        f"bit_or(IF(bit - bit % 64 = {start}, shiftleft(1L, bit % 64), 0))" for start in starts
     )
 
-    def members(mask: Column, word: Column) -> Column:
-        candidates = F.slice(listed, word * 64 + 1, F.when(mask == 0, 0).otherwise(64))
-        return F.filter(candidates, lambda _, bit: F.bit_get(mask, bit) == 1)
-
-    decoded = F.flatten(F.transform("encoded", members))
-    # At most MAX_MASK_BITS rows.
-    with_bits = sightings.join(F.broadcast(bits), "publisher_id")
-    return with_bits, F.array(*map(F.expr, masks)), decoded
-
 
 def publisher_contribution(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
     """The true visits that each publisher sees, sees alone, and earns when each is split evenly."""
     visits, witnesses = F.col("visits"), F.size("publishers")
     return (
-        publisher_sets(sightings, publishers)
-        # No set is empty; a plain explode would decode each one again just to check that.
-        .withColumn("publisher_id", F.explode_outer("publishers"))
+        publisher_sets(sightings)
+        .withColumn("publisher_id", F.explode("publishers"))
         .join(publisher_lookup(publishers), "publisher_id")
         .groupBy("country", "publisher_id", "is_data_partner")
         .agg(
@@ -84,15 +42,17 @@ def publisher_contribution(sightings: DataFrame, publishers: DataFrame) -> DataF
     )
 
 
-def publisher_overlap(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
+def publisher_overlap(sightings: DataFrame) -> DataFrame:
     """Publishers that report the same true visits, with the Jaccard ``overlap`` of the two.
 
-    Visits are never expanded into pairs. Those with the same publishers are counted together,
-    tasks turn blocks of such sets into partial co-occurrence matrices, and Spark adds those up.
+    Visits are never expanded into pairs. Those with the same publishers are counted together first.
+    A task then sums up the pairs of its distinct sets as it goes, and emits each pair once.
     """
+    from_here = F.slice("publishers", F.col("place") + 1, F.size("publishers"))
     cells = materialize(
-        publisher_sets(sightings, publishers)
-        .mapInArrow(_co_occurrence, "publisher_a bigint, publisher_b bigint, visits bigint")
+        publisher_sets(sightings)
+        .select("*", F.posexplode("publishers").alias("place", "publisher_a"))
+        .withColumn("publisher_b", F.explode(from_here))
         .groupBy("publisher_a", "publisher_b")
         .agg(F.sum("visits").alias("shared_visits"))
     )
@@ -108,28 +68,6 @@ def publisher_overlap(sightings: DataFrame, publishers: DataFrame) -> DataFrame:
     )
 
 
-def _co_occurrence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial co-occurrence matrices for the publisher sets of one task."""
-    for batch in batches:
-        block_of = np.cumsum(batch["publishers"].value_lengths().to_numpy()) // _BLOCK_ELEMENTS
-        _, starts, lengths = np.unique(block_of, return_index=True, return_counts=True)
-        for start, length in zip(starts, lengths):
-            yield _upper_triangle(batch.slice(start, length))
-
-
-def _upper_triangle(block: pa.RecordBatch) -> pa.RecordBatch:
-    """The filled cells of M'WM, for the sets' membership matrix M and their visit counts W."""
-    sets = block["publishers"]
-    ids, column = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    member = np.zeros((len(block), len(ids)))
-    member[np.repeat(np.arange(len(block)), sets.value_lengths().to_numpy()), column] = 1
-    shared = np.triu((member.T * block["visits"].to_numpy()) @ member)
-    a, b = np.nonzero(shared)
-    return pa.record_batch(
-        {"publisher_a": ids[a], "publisher_b": ids[b], "visits": shared[a, b].astype(np.int64)}
-    )
-
-
 def publisher_dropouts(
     sightings: DataFrame, days: int = 7, min_baseline: int = 20, drop_factor: int = 2
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from footwatch.session import side_by_side
 from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination, Layout
 
+SNAPSHOTS = {"enrolled": "enrolled_accounts", "new": "new_accounts"}
+
 # Each run stores the whole registry under its own date, so no run can damage an earlier one.
 ACCOUNT_REGISTRY = Layout(
     "account_registry",
@@ -39,25 +41,29 @@ class AccountJob:
 
     def run(self) -> DataFrame:
         """Replace both snapshots and count the accounts in them."""
-        steps = [self.publish_enrolled, self.publish_new]
-        enrolled, new = side_by_side(self.sources.spark, lambda publish: publish(), steps)
+        enrolled, new = self.publish()
         rollout = self.sources["account_rollout"]
         return enablement.enablement_counts(rollout, enrolled, new, self.run_date)
 
+    def publish(self) -> list[DataFrame]:
+        """Replace both snapshots side by side. One that fails stays as it was, and this raises."""
+        steps = [self.publish_enrolled, self.publish_new]
+        return side_by_side(self.sources.spark, lambda publish: publish(), steps)
+
     def publish_enrolled(self) -> DataFrame:
         """Replace the snapshot of explicitly enrolled accounts."""
         accounts = enablement.enrolled_accounts(
             *self.sources.tables("account_rollout", "campaign_dim", "ad_delivery"),
             self.run_date,
         )
-        return self.destination.snapshot("enrolled_accounts").replace(accounts)
+        return self.destination.snapshot(SNAPSHOTS["enrolled"]).replace(accounts)
 
     def publish_new(self) -> DataFrame:
         """Replace the snapshot of accounts that are enabled by default."""
         accounts = enablement.new_accounts(
             *self.sources.tables("account_rollout", "campaign_dim"), self.run_date
         )
-        return self.destination.snapshot("new_accounts").replace(accounts)
+        return self.destination.snapshot(SNAPSHOTS["new"]).replace(accounts)
 
     def update_registry(self) -> DataFrame:
         """Upsert the accounts enabled by the run date into the registry. Runs must go in order."""
@@ -67,7 +73,6 @@ class AccountJob:
             raise ValueError(f"the registry already holds the later run of {latest[0]}")
         merged = upsert_accounts(table.read_days(latest), self._enabled_accounts(), self.run_date)
         table.replace_days(merged.withColumn("run_date", day_literal(self.run_date)))
-        table.register()
         return table.read_days([self.run_date]).drop("run_date")
 
     def _enabled_accounts(self) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Mapping
 from datetime import date, timedelta
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footwatch.functions.conditions import first_match
 from footwatch.functions.dates import DayRange, Days, DaySet, folder_path
 from footwatch.functions.measures import row_count, sums
-from footwatch.operators.frames import distinct_days, stack
+from footwatch.operators.frames import constant_rows, distinct_days, stack
 from footwatch.operators.quality.coverage import rows_per_day
 from footwatch.plans.recipes import Recipe
 from footwatch.sources.folders import materialize
@@ -40,40 +40,33 @@ class DailyJob:
 
     def newest_day(self) -> date | None:
         """The table's newest day, not counting days left behind by a load that failed."""
-        return self._ledger.newest_day()
+        return max(self._ledger.finished_days(), default=None)
 
     def missing_days(self, ready_day: date | None, start_date: date = date.min) -> DayRange | None:
-        """The days after the newest stored one, through ``ready_day``; None if there are none.
+        """The :func:`days_to_load` after the newest stored day."""
+        return days_to_load(self.newest_day(), ready_day, start_date)
 
-        A first load begins at ``start_date``.
-        """
-        self._ledger.open(trust_stored=True)
-        newest = self.newest_day()
-        if ready_day is None or ready_day < start_date or (newest and ready_day <= newest):
-            return None
-        return DayRange(newest + timedelta(1) if newest else start_date, ready_day)
-
-    def store(self, rows: DataFrame, days: DayRange) -> None:
-        """Write the rows of a range of days and note that they are finished.
+    def source_days(self, days: DayRange) -> list[date]:
+        """The days of a range for which the leading fact has rows, oldest first."""
+        fact = self.recipe.facts[0]
+        return distinct_days(rows_per_day({fact: self.sources.within(fact, days)}), "day")
 
-        Empty days at the end of the range are not noted, since the next refresh tries them again.
-        """
-        self.table.replace_days(rows)
-        stored = [day for day in self.table.stored_days() if day in days]
-        if stored:
-            self._ledger.record(DayRange(stored[0], stored[-1]))
+    def store(self, rows: DataFrame) -> None:
+        """Write rows and note their days as finished. A day without rows is not noted."""
+        self._ledger.open()
+        self._ledger.record(self.table.replace_days(rows))
 
     def refresh(self, ready_day: date | None, start_date: date = date.min) -> None:
         """Load all :meth:`missing_days` with one plan, however many they are."""
         days = self.missing_days(ready_day, start_date)
-        if days is not None:
-            self.store(self.recipe.build(self.sources, days), days)
-        self.table.register()
+        if days is None:
+            self.table.register()
+        else:
+            self.reload(days)
 
     def reload(self, days: Days) -> None:
         """Recompute some days. A day that now has no rows keeps what is stored."""
-        self.table.replace_days(self.recipe.build(self.sources, days))
-        self.table.register()
+        self.store(self.recipe.build(self.sources, days))
 
     def backfill(
         self, days: DayRange = ALL_DAYS, chunk_of: Callable[[date], Hashable] = half_month
@@ -82,14 +75,9 @@ class DailyJob:
 
         After a failure, calling it again carries on with the chunk that was being written.
         """
-        self._ledger.open(trust_stored=False)
-        fact = self.recipe.facts[0]
-        due = distinct_days(rows_per_day({fact: self.sources.within(fact, days)}), "day")
-        pending = sorted(set(due) - set(self._ledger.finished(due)), reverse=True)
-        for _, members in groupby(pending, chunk_of):
-            chunk = list(members)
-            rows = self.recipe.build(self.sources, DaySet(chunk))
-            self.store(rows, DayRange(min(chunk), max(chunk)))
+        pending = set(self.source_days(days)) - set(self._ledger.finished_days())
+        for _, chunk in groupby(sorted(pending, reverse=True), chunk_of):
+            self.reload(DaySet(chunk))
         self.table.register()
 
     def check(self, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -125,16 +113,31 @@ class DailyJob:
         return findings.join(totals, self._day)
 
 
-def pending_loads(marks: DataFrame) -> DataFrame:
-    """The days after each table's ``stored_day`` through its ``ready_day``, newest first."""
-    days = F.sequence("ready_day", F.date_add("stored_day", 1))
-    return (
-        marks.where(F.col("ready_day") > F.col("stored_day"))
-        .select("table_name", F.posexplode(days).alias("position", "load_day"))
-        .select(
-            "table_name",
-            "load_day",
-            (F.col("position") + 1).alias("load_order"),
-            folder_path(F.col("load_day")).alias("folder"),
-        )
+def days_to_load(
+    stored_day: date | None, ready_day: date | None, start_date: date
+) -> DayRange | None:
+    """The days after the newest stored one, through the ready day; None if there are none.
+
+    A first load begins at ``start_date``.
+    """
+    if ready_day is None or ready_day < start_date or (stored_day and ready_day <= stored_day):
+        return None
+    return DayRange(stored_day + timedelta(1) if stored_day else start_date, ready_day)
+
+
+def list_loads(spark: SparkSession, ranges: Mapping[str, DayRange]) -> DataFrame:
+    """Every day of each table's range with its folder, numbered from the newest."""
+    tables = constant_rows(
+        spark,
+        table_name=list(ranges),
+        first=[days.first.isoformat() for days in ranges.values()],
+        last=[days.last.isoformat() for days in ranges.values()],
+    )
+    newest_first = F.sequence(F.col("last").cast("date"), F.col("first").cast("date"))
+    days = tables.select("table_name", F.posexplode(newest_first).alias("position", "load_day"))
+    return days.select(
+        F.col("table_name").cast("string"),
+        "load_day",
+        (F.col("position") + 1).alias("load_order"),
+        folder_path(F.col("load_day")).alias("folder"),
     )

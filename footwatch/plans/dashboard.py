@@ -1,47 +1,141 @@
-"""The dashboard's front page, read from the stored tables rather than from the large sources."""
+"""The dashboard's views, served from the stored tables rather than from the large sources."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footwatch.functions.conditions import is_true
+from footwatch.functions.dates import DayRange, week_start
 from footwatch.functions.measures import sums
-from footwatch.operators.accounts.adoption import adoption_rate
-from footwatch.operators.attribution.trends import visit_trend
+from footwatch.functions.series import DOUBLE_THE_WEEK, SpikeRule
+from footwatch.operators.accounts import adoption
+from footwatch.operators.attribution import spikes, trends
+from footwatch.operators.attribution.comparison import feed_deviation
+from footwatch.operators.attribution.feeds import FEED_VISITS, FEEDS
 from footwatch.operators.frames import stack
-from footwatch.plans.recipes import CAMPAIGN_MONITOR, VISITS_COMPARISON, true_visits_recipe
+from footwatch.operators.visits.true_visits import COUNTRIES
+from footwatch.plans.accounts import SNAPSHOTS
+from footwatch.plans.recipes import CAMPAIGN_MONITOR, VISITS_COMPARISON, Recipe, true_visits_recipe
+from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination
 
 
-def daily_overview(
-    destination: Destination,
-    account_snapshots: Sequence[DataFrame],
-    campaigns: DataFrame,
-    countries: Sequence[str],
-) -> DataFrame:
-    """Per day: delivery, adoption, true visits, and both feeds with their deviation.
+@dataclass(frozen=True)
+class Dashboard:
+    """One request: all stored days or a range of them, and all campaigns or one.
 
-    The tables are ready at different times, so a figure is null where its table lacks the day.
+    A view reads only the folders of those days, opens no source but ``campaign_dim``, and changes
+    nothing.
     """
-    delivery = destination.daily(CAMPAIGN_MONITOR.layout).read()
-    comparison = destination.daily(VISITS_COMPARISON.layout).read()
-    visits = stack(destination.daily(true_visits_recipe(each).layout).read() for each in countries)
-    accounts = (
-        stack(account_snapshots)
-        .groupBy("account_id")
-        .agg(F.min("enabled_date").alias("enabled_day"))
-    )
-    adoption = adoption_rate(
-        delivery.withColumnRenamed("date", "delivery_date"), campaigns, accounts
-    )
-    figures = stack(
-        [
-            delivery.groupBy("date").agg(*sums("impressions")),
-            adoption.withColumnRenamed("delivery_date", "date"),
-            visits.groupBy("date").agg(F.sum("true_visit_total").alias("true_visits")),
-            visit_trend(comparison).withColumnRenamed("visit_date", "date"),
+
+    sources: Sources
+    destination: Destination
+    days: DayRange = DayRange()
+    campaign_id: int | None = None
+    rule: SpikeRule = DOUBLE_THE_WEEK
+
+    def visit_trend(self) -> DataFrame:
+        """Daily visits under both feeds and how far they deviate."""
+        return trends.visit_trend(self._stored(VISITS_COMPARISON))
+
+    def visit_breakdown(self) -> DataFrame:
+        """Both feeds' visits by tenant and campaign, with subtotals and a grand total."""
+        return trends.visit_breakdown(self._stored(VISITS_COMPARISON))
+
+    def campaign_visit_spikes(self) -> DataFrame:
+        """Campaign days with their spike flags. Baselines see the days before the range too."""
+        comparison = self._stored(VISITS_COMPARISON, days_before=self.rule.days)
+        flagged = spikes.campaign_visit_spikes(comparison, self.rule)
+        return flagged.where(self.days.holds(F.col("visit_date")))
+
+    def adoption_rate(self) -> DataFrame:
+        """The daily share of delivering campaigns whose account is on the new workflow."""
+        delivery = self._stored(CAMPAIGN_MONITOR).withColumnRenamed("date", "delivery_date")
+        return adoption.adoption_rate(delivery, self._campaigns(), self._accounts())
+
+    def overview(self, countries: Sequence[str] = COUNTRIES) -> DataFrame:
+        """Per day: delivery, adoption, true visits, and both feeds with their deviation.
+
+        The tables are ready at different times, so a figure is null where its table lacks the day.
+        True visits belong to no campaign and are always shown whole.
+        """
+        visits = stack(self._stored(true_visits_recipe(country)) for country in countries)
+        figures = stack(
+            [
+                self._stored(CAMPAIGN_MONITOR).groupBy("date").agg(*sums("impressions")),
+                self.adoption_rate().withColumnRenamed("delivery_date", "date"),
+                visits.groupBy("date").agg(F.sum("true_visit_total").alias("true_visits")),
+                self.visit_trend().withColumnRenamed("visit_date", "date"),
+            ]
+        )
+        merged = (F.max(name).alias(name) for name in figures.columns[1:])
+        return figures.groupBy("date").agg(*merged)
+
+    def campaign_scorecard(self) -> DataFrame:
+        """Per week and campaign: delivery, both feeds, their spikes, and adoption by its Sunday."""
+
+        def spike_days(feed: str) -> Column:
+            return F.count_if(F.col("is_spike") & (F.col("feed") == feed)).alias(f"{feed}_spikes")
+
+        days = [
+            self._stored(CAMPAIGN_MONITOR).withColumnRenamed("date", "visit_date"),
+            self._stored(VISITS_COMPARISON),
+            self.campaign_visit_spikes().where("is_spike"),
         ]
-    )
-    return figures.groupBy("date").agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
+        enabled = (
+            adoption.campaign_enablement(self._campaigns(), self._accounts())
+            .groupBy("campaign_id")
+            .agg(F.min("enabled_day").alias("enabled_day"))
+        )
+        return (
+            stack(days)
+            .where(F.col("campaign_id").isNotNull())
+            .groupBy("campaign_id", week_start("visit_date").alias("week_start"))
+            .agg(*sums("impressions", *FEED_VISITS), *map(spike_days, FEEDS))
+            .join(enabled, "campaign_id", "left")
+            .select(
+                "week_start",
+                "campaign_id",
+                "impressions",
+                *FEED_VISITS,
+                feed_deviation(),
+                *(f"{feed}_spikes" for feed in FEEDS),
+                is_true(F.col("enabled_day") <= F.date_add("week_start", 6)).alias("adopted"),
+            )
+        )
+
+    @property
+    def _store(self) -> Destination:
+        """The destination without its catalog, which a reader has no business creating."""
+        return replace(self.destination, database=None)
+
+    def _stored(self, recipe: Recipe, days_before: int = 0) -> DataFrame:
+        table, first, last = self._store.daily(recipe.layout), self.days.first, self.days.last
+        days = [d for d in table.stored_days() if (first - d).days <= days_before and d <= last]
+        return self._of_campaign(table.read_days(days))
+
+    def _campaigns(self) -> DataFrame:
+        return self._of_campaign(self.sources["campaign_dim"])
+
+    def _of_campaign(self, rows: DataFrame) -> DataFrame:
+        if self.campaign_id is None or "campaign_id" not in rows.columns:
+            return rows
+        return rows.where(F.col("campaign_id") == self.campaign_id)
+
+    def _accounts(self) -> DataFrame:
+        snapshots = stack(self._store.snapshot(name).read() for name in SNAPSHOTS.values())
+        return snapshots.groupBy("account_id").agg(F.min("enabled_date").alias("enabled_day"))
+
+
+VIEWS = {
+    "overview": Dashboard.overview,
+    "visit_trend": Dashboard.visit_trend,
+    "visit_breakdown": Dashboard.visit_breakdown,
+    "campaign_visit_spikes": Dashboard.campaign_visit_spikes,
+    "adoption_rate": Dashboard.adoption_rate,
+    "campaign_scorecard": Dashboard.campaign_scorecard,
+}

@@ -1,8 +1,8 @@
 """Validation on arrival: sound rows are stored by day, the others go to a quarantine.
 
-Rows for one day arrive over many runs, so each arrival gets a folder of its own inside the day,
-named for its earliest load time. Giving the same rows again, on any date and with or without newer
-ones, replaces that folder. Giving only newer rows adds another.
+Source files are followed as a checkpointed stream, so each is read once, however old its rows are
+and whatever else comes or goes. Rows for one day arrive over many batches, and each batch gets a
+folder of its own inside the day. A batch that is replayed after a crash replaces its own folders.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from footwatch.operators.frames import stack
 from footwatch.operators.quality.validation import ACCEPTED, check_feed, check_visits
 from footwatch.sources.schemas import SCHEMAS
 from footwatch.sources.tables import DailyTable, Destination, Layout
+from footwatch.streaming.sinks import cached, start
 
 
 def _layout(name: str, columns: dict[str, str], day: str, *above: str) -> Layout:
@@ -33,17 +34,19 @@ FEED_QUARANTINE = _layout("feed_quarantine", {**_FEED, "faults": "string"}, "loa
 def _sort_into(
     checked: DataFrame, is_sound: Column, accepted: DailyTable, quarantine: DailyTable
 ) -> None:
-    """Store one arrival's sound rows in one table and all its other rows in the other."""
-    first_loaded = F.regexp_replace(F.min("loaded_at").cast("string"), "[ :.]", "-")
-    arrival = checked.agg(first_loaded).first()[0]
-    rows = checked.withColumns({"arrival": F.lit(arrival), "load_date": F.to_date("loaded_at")})
-    for table, belongs in ((accepted, is_sound), (quarantine, ~is_sound)):
-        table.replace_days(rows.where(belongs))
-        table.register()
+    """Store the sound rows of all new files in one table and their other rows in the other."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stamps = {"arrival": F.lit(batch_id), "load_date": F.to_date("loaded_at")}
+        with cached(batch):
+            for table, belongs in ((accepted, is_sound), (quarantine, ~is_sound)):
+                table.replace_days(batch.where(belongs).withColumns(stamps))
+
+    start(checked, accepted, on_batch, every=None).awaitTermination()
 
 
 def ingest_visits(visits: DataFrame, destination: Destination) -> None:
-    """Store sound visit rows by country and local day, and the rest with their reason."""
+    """Store a stream's sound rows by country and local day, and the rest with their reason."""
     stores = destination.daily(ACCEPTED_VISITS), destination.daily(VISIT_QUARANTINE)
     _sort_into(check_visits(visits), F.col("outcome") == ACCEPTED, *stores)
 
@@ -56,7 +59,7 @@ def visit_outcomes(destination: Destination) -> DataFrame:
 
 
 def ingest_feeds(offline: DataFrame, online: DataFrame, destination: Destination) -> None:
-    """Store sound attribution rows by feed and day, and the rest with all their faults."""
+    """Store the sound rows of both streams by feed and day, and the rest with all their faults."""
     feeds = {"offline": offline, "online": online}
     both = stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
     stores = destination.daily(ACCEPTED_FEEDS), destination.daily(FEED_QUARANTINE)

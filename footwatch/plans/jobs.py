@@ -1,7 +1,7 @@
 """Entry points of the batch jobs. Each stores its tables and returns what it stored.
 
 Without a ``destination`` a job makes a trial run into a new folder in the cluster's shared space.
-The ``run_date`` defaults to today, and for a trial run to ``DEFAULT_RUN_DATE``.
+The ``run_date`` defaults to :func:`~footwatch.config.default_run_date`.
 The monitor's jobs pass their further ``options`` on to :class:`~footwatch.plans.monitor.Monitor`.
 """
 
@@ -12,23 +12,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footwatch.config import DEFAULT_RUN_DATE
+from footwatch.config import default_run_date
 from footwatch.operators.frames import stack
-from footwatch.plans import ingest
+from footwatch.operators.visits.audience import DEVICE_SKETCHES, rolling_reach
+from footwatch.plans import ingest, screening
 from footwatch.plans.accounts import AccountJob
-from footwatch.plans.dashboard import daily_overview
+from footwatch.plans.dashboard import Dashboard
 from footwatch.plans.monitor import Monitor
 from footwatch.sources.readers import Location, Sources
 from footwatch.sources.tables import Destination
-
-# What trial runs assume about the past: each table's newest stored day, and earlier account runs.
-TRIAL_STORED_DAYS = {
-    "campaign_monitor": date(2024, 8, 15),
-    "visits_comparison": date(2024, 8, 20),
-    "true_visits_us": date(2024, 7, 29),
-    "true_visits_ca": date(2024, 8, 31),
-}
-TRIAL_EARLIER_RUNS = (date(2024, 7, 15), date(2024, 8, 1))
+from footwatch.streaming.visits import follow_device_sketches
 
 
 def _ends(
@@ -40,8 +33,7 @@ def _ends(
 def _dated_ends(
     spark: SparkSession, location: Location, destination: Destination | None, run_date: date | None
 ) -> tuple[Sources, Destination, date]:
-    usual_date = DEFAULT_RUN_DATE if destination is None else date.today()
-    return *_ends(spark, location, destination), run_date or usual_date
+    return *_ends(spark, location, destination), run_date or default_run_date()
 
 
 def monitor_refresh_run(
@@ -114,8 +106,6 @@ def backfill_plan(
     **options: object,
 ) -> DataFrame:
     """List the days and folders that each monitor table still needs, without loading them."""
-    if stored_days is None and destination is None:
-        stored_days = TRIAL_STORED_DAYS
     monitor = Monitor(*_dated_ends(spark, location, destination, run_date), **options)
     return monitor.pending_loads(stored_days)
 
@@ -155,11 +145,9 @@ def enabled_account_merge(
     location: Location,
     destination: Destination | None = None,
     run_date: date | None = None,
-    earlier_runs: Sequence[date] | None = None,
+    earlier_runs: Sequence[date] = (),
 ) -> DataFrame:
     """Upsert the enabled accounts into the registry, first catching up on any earlier runs."""
-    if earlier_runs is None:
-        earlier_runs = TRIAL_EARLIER_RUNS if destination is None else ()
     *ends, run_date = _dated_ends(spark, location, destination, run_date)
     for day in sorted(day for day in earlier_runs if day < run_date):
         AccountJob(*ends, day).update_registry()
@@ -177,24 +165,54 @@ def dashboard_overview(
     sources, destination, run_date = _dated_ends(spark, location, destination, run_date)
     monitor = Monitor(sources, destination, run_date, **options)
     monitor.run()
-    accounts = AccountJob(sources, destination, run_date)
-    snapshots = [accounts.publish_enrolled(), accounts.publish_new()]
-    return daily_overview(destination, snapshots, sources["campaign_dim"], monitor.countries)
+    AccountJob(sources, destination, run_date).publish()
+    return Dashboard(sources, destination).overview(monitor.countries)
+
+
+def stored_campaign_scorecard(
+    spark: SparkSession,
+    location: Location,
+    destination: Destination | None = None,
+    run_date: date | None = None,
+    **options: object,
+) -> DataFrame:
+    """Store delivery, the comparison and the accounts, then serve the weekly campaign scorecard."""
+    sources, destination, run_date = _dated_ends(spark, location, destination, run_date)
+    Monitor(sources, destination, run_date, **options).run("campaign_monitor", "visits_comparison")
+    AccountJob(sources, destination, run_date).publish()
+    return Dashboard(sources, destination).campaign_scorecard()
 
 
 def visits_ingest_validation(
     spark: SparkSession, location: Location, destination: Destination | None = None
 ) -> DataFrame:
-    """Validate arrived visits, and count all stored rows by load date and outcome."""
+    """Validate newly arrived visit files, and count all stored rows by load date and outcome."""
     sources, destination = _ends(spark, location, destination)
-    ingest.ingest_visits(sources["visits"], destination)
+    ingest.ingest_visits(sources.stream("visits"), destination)
     return ingest.visit_outcomes(destination)
 
 
 def attribution_feed_validation(
     spark: SparkSession, location: Location, destination: Destination | None = None
 ) -> DataFrame:
-    """Validate arrived attribution rows and return the quarantine."""
+    """Validate newly arrived attribution files and return the quarantine."""
     sources, destination = _ends(spark, location, destination)
-    ingest.ingest_feeds(*sources.tables("offline_visits", "online_visits"), destination)
+    streams = sources.stream("offline_visits"), sources.stream("online_visits")
+    ingest.ingest_feeds(*streams, destination)
     return ingest.feed_quarantine(destination)
+
+
+def visit_fraud_screening(
+    spark: SparkSession, location: Location, destination: Destination | None = None
+) -> DataFrame:
+    """Store every true visit as cleared or quarantined, and count each day's verdicts."""
+    return screening.verdict_counts(screening.screen_visits(*_ends(spark, location, destination)))
+
+
+def approx_rolling_reach(
+    spark: SparkSession, location: Location, destination: Destination | None = None
+) -> DataFrame:
+    """Add new visit files to the daily device sketches, and estimate 1, 7 and 31-day reach."""
+    sources, destination = _ends(spark, location, destination)
+    follow_device_sketches(sources.stream("visits"), sources, destination).awaitTermination()
+    return rolling_reach(destination.daily(DEVICE_SKETCHES).read())

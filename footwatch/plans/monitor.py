@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+from dataclasses import dataclass, field
+from datetime import date
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footwatch.functions.dates import DayRange
 from footwatch.functions.measures import total
 from footwatch.operators.frames import constant_rows, stack
 from footwatch.operators.freshness import status
 from footwatch.operators.visits.true_visits import COUNTRIES
-from footwatch.plans.daily import DailyJob, pending_loads
+from footwatch.plans.daily import DailyJob, days_to_load, list_loads
 from footwatch.plans.recipes import (
     CAMPAIGN_MONITOR,
     VISITS_COMPARISON,
@@ -67,9 +70,10 @@ class Monitor:
     start_date: date = date.min
     countries: Sequence[str] = COUNTRIES
     wait_for_feeds: bool = False
+    _probing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
-    def run(self) -> None:
-        """Refresh all tables side by side.
+    def run(self, *only: str) -> None:
+        """Refresh all tables, or ``only`` some, side by side.
 
         A failing table does not stop the others, but the run then raises :class:`RefreshError`.
         """
@@ -87,7 +91,7 @@ class Monitor:
             except Exception as error:
                 failures[name] = error
 
-        self._for_each(steps, attempt)
+        self._for_each(only or steps, attempt)
         if failures:
             raise RefreshError(failures) from next(iter(failures.values()))
 
@@ -102,14 +106,8 @@ class Monitor:
 
         That day is taken after the run has listed the output's files or discovered its partitions.
         """
-        ready = status.final_day(self.sources["final_visits"])
-        if self.wait_for_feeds:
-            reached = stack([ready, self._readiness("online", "offline")])
-            ready_day = status.common_ready_day(reached).first().load_through
-        else:
-            ready_day = ready.first().latest_day
         job = self._job(VISITS_COMPARISON)
-        job.refresh(ready_day, self.start_date)
+        job.refresh(self._ready_days(status.FINAL)[status.FINAL], self.start_date)
         return job.table
 
     def refresh_true_visits(self) -> list[DailyTable]:
@@ -125,40 +123,37 @@ class Monitor:
 
         def publish(country: str) -> None:
             if country in missing:
-                jobs[country].store(counts.where(F.col("country") == country), missing[country])
-            jobs[country].table.register()
+                jobs[country].store(counts.where(F.col("country") == country))
+            else:
+                jobs[country].table.register()
 
         self._for_each(jobs, publish)
         return [job.table for job in jobs.values()]
 
     def refresh_component_status(self) -> DailyTable:
         """Store the status board under the run date, replacing an earlier run of that date."""
-        log, final_visits = self.sources.tables("status_log", "final_visits")
-        days = status.latest_days(log, final_visits, status.COMPONENTS, self.run_date)
+        log = self.sources["status_log"]
+        days = status.latest_days(log, self._final_day(), status.COMPONENTS, self.run_date)
         table = self.destination.daily(COMPONENT_STATUS)
         table.replace_days(status.component_status(days, _STATUS_BOARD, self.run_date))
-        table.register()
         return table
 
     def pending_loads(self, stored_days: Mapping[str, date] | None = None) -> DataFrame:
         """The days and folders that a run would load, newest first. Nothing is loaded.
 
-        ``stored_days`` gives each table's newest day; by default the destination is asked. A table
-        that is still empty is planned only if the run has a ``start_date``.
+        ``stored_days`` gives each table's newest day; by default the destination is asked. Without
+        a ``start_date``, an empty table is planned from the first day of its source.
         """
-        recipes = self._recipes()
-        if stored_days is None:
-            stored_days = {each.layout.name: self._stored_day(each) for each in recipes.values()}
-        names = [recipe.layout.name for recipe in recipes.values()]
-        tables = constant_rows(
-            self.sources.spark,
-            component=list(recipes),
-            table_name=names,
-            stored_day=[stored_days.get(name) for name in names],
-        ).withColumn("stored_day", F.col("stored_day").cast("date"))
-        logged = self._readiness(*(name for name in recipes if name != status.FINAL))
-        ready = stack([logged, status.final_day(self.sources["final_visits"])])
-        return pending_loads(ready.toDF("component", "ready_day").join(tables, "component"))
+        recipes, ranges = self._recipes(), {}
+        for probe, ready_day in self._ready_days(*recipes).items():
+            job, name = self._job(recipes[probe]), recipes[probe].layout.name
+            stored_day = job.newest_day() if stored_days is None else stored_days.get(name)
+            days = days_to_load(stored_day, ready_day, self.start_date)
+            if days and days.first == date.min:
+                days = next((DayRange(first, days.last) for first in job.source_days(days)), None)
+            if days:
+                ranges[name] = days
+        return list_loads(self.sources.spark, ranges)
 
     def summary(self) -> DataFrame:
         """One row per table with its stored rows and days and the total of its main measure."""
@@ -197,14 +192,25 @@ class Monitor:
     def _job(self, recipe: Recipe) -> DailyJob:
         return DailyJob(recipe, self.sources, self.destination)
 
-    def _stored_day(self, recipe: Recipe) -> date | None:
-        eve_of_start = self.start_date - timedelta(1) if self.start_date > date.min else None
-        return self._job(recipe).newest_day() or eve_of_start
-
-    def _readiness(self, *names: str) -> DataFrame:
-        known = {**status.READINESS, **status.visit_probes(self.countries)}
-        probes = {name: known[name] for name in names}
-        return status.probe_days(self.sources["status_log"], probes, self.run_date)
-
     def _ready_days(self, *names: str) -> dict[str, date | None]:
-        return dict(self._readiness(*names).collect())
+        """The day through which each named table may be loaded, for the plan and the run alike."""
+        feeds = ["online", "offline"] if self.wait_for_feeds and status.FINAL in names else []
+        known = {**status.READINESS, **status.visit_probes(self.countries)}
+        probes = {name: known[name] for name in (*names, *feeds) if name != status.FINAL}
+        days = {}
+        if probes:
+            log = self.sources["status_log"]
+            days = dict(status.probe_days(log, probes, self.run_date).collect())
+        if status.FINAL in names:
+            reached = [self._final_day(), *map(days.pop, feeds)]
+            days[status.FINAL] = None if None in reached else min(reached)
+        return days
+
+    def _final_day(self) -> date | None:
+        """Found once per run, though steps ask for it side by side."""
+        with self._probing:
+            return self._newest_final_day
+
+    @cached_property
+    def _newest_final_day(self) -> date | None:
+        return status.final_day(self.sources["final_visits"])

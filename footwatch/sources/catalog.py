@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +33,27 @@ def create_table(
     )
 
 
+def add_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str]]) -> None:
+    """Register some folders of a table, given by their values, without listing any other."""
+    values: dict[str, str] = {}
+
+    def marker(value: str) -> str:
+        return ":" + values.setdefault(value, f"value{len(values)}")
+
+    clauses = " ".join(
+        f"PARTITION ({', '.join(f'{quoted(level)} = {marker(each[level])}' for level in each)})"
+        for each in partitions
+    )
+    arguments = {"name": name, **{key: value for value, key in values.items()}}
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}", arguments)
+
+
+def point_view(spark: SparkSession, name: str, path: str) -> None:
+    """Create or replace a view of the Parquet files in a folder."""
+    query = f"SELECT * FROM parquet.{quoted(path)}"
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS {query}", {"name": name})
+
+
 def known_partitions(spark: SparkSession, name: str) -> set[str]:
     """The partitions that the catalog lists for a table, as in ``y=2024/m=08/d=05``."""
     listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": name})

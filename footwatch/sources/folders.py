@@ -27,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._root)
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 

@@ -8,42 +8,34 @@ from __future__ import annotations
 
 from datetime import date
 
-from footwatch.functions.dates import DayRange
+from footwatch.functions.dates import DayRange, DaySet
 from footwatch.sources.folders import Folder
 from footwatch.sources.tables import DailyTable
 
 
 class LoadLedger:
-    """One empty file per finished load, named for its days, in the table's ``_loads`` folder."""
+    """One empty file per unbroken run of written days, in the table's ``_loads`` folder."""
 
     def __init__(self, table: DailyTable) -> None:
         self._table = table
         self._folder = Folder(table.spark, f"{table.path}/_loads")
 
-    def open(self, trust_stored: bool) -> None:
-        """Start the ledger unless the table has one.
-
-        With ``trust_stored``, days that another tool wrote before count as finished.
-        """
-        if self._folder.exists():
-            return
-        stored = self._table.stored_days() if trust_stored else []
-        if stored:
-            self.record(DayRange(stored[0], stored[-1]))
-        else:
+    def open(self) -> None:
+        """Start the ledger before a first write. Days that another tool wrote count as finished."""
+        if not self._folder.exists():
+            self.record(self._table.stored_days())
             self._folder.create()
 
-    def record(self, days: DayRange) -> None:
-        """Note that a load of these days has finished."""
-        self._folder.mark(f"{days.first.isoformat()}_{days.last.isoformat()}")
+    def record(self, days: list[date]) -> None:
+        """Note that exactly these days were written to the end."""
+        for run in DaySet(days).runs:
+            self._folder.mark(f"{run.first.isoformat()}_{run.last.isoformat()}")
 
-    def finished(self, days: list[date]) -> list[date]:
-        """Those of the given days that a finished load covers."""
+    def finished_days(self) -> list[date]:
+        """The stored days that a finished load wrote, oldest first; without a ledger, all."""
+        stored = self._table.stored_days()
+        if not self._folder.exists():
+            return stored
         names = (path.rsplit("/", 1)[-1] for path in self._folder.find("????-??-??_????-??-??"))
         loads = [DayRange(*map(date.fromisoformat, name.split("_"))) for name in names]
-        return [day for day in days if any(day in load for load in loads)]
-
-    def newest_day(self) -> date | None:
-        """The newest stored day that a finished load wrote; without a ledger, the newest of all."""
-        stored = self._table.stored_days()
-        return max(self.finished(stored) if self._folder.exists() else stored, default=None)
+        return [day for day in stored if any(day in load for load in loads)]

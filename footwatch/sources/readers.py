@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from footwatch.functions.dates import Days
 from footwatch.session import side_by_side
 from footwatch.sources.catalog import discover_partitions
+from footwatch.sources.folders import Folder
 from footwatch.sources.schemas import SCHEMAS, ddl
 
 
@@ -62,8 +63,12 @@ class FileSource(Source):
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             schema = ddl(declared)
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        return self._conform(reader.load(self.path, self.format), table)
+        # By default Spark would skip a new file that was last modified a week before the others.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        # A stream takes a folder or a pattern, so a single file is named by a pattern.
+        is_file = Folder(spark, self.path).is_file()
+        path = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
+        return self._conform(spark.readStream.load(path, self.format, schema, **options), table)
 
     def _load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
         # Given only a declared schema, Spark would fill an absent column with nulls. So the files
@@ -113,24 +118,38 @@ class JdbcSource(Source):
         if (self.table is None) == (self.query is None):
             raise ValueError("a database source needs either a table or a query")
 
+    @property
+    def relation(self) -> str:
+        """The source as it stands in a FROM clause."""
+        return self.table or f"({self.query}) source_query"
+
+    def ask(self, spark: SparkSession, query: str) -> DataFrame:
+        """The result of a query that the database runs itself."""
+        return self._reader(spark).load(query=query)
+
+    def identifiers(self, spark: SparkSession) -> dict[str, str]:
+        """The stored columns, by their names in lower case, as the database wants them quoted."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        stored = self._reader(spark).load(dbtable=self.relation).columns
+        return {name.lower(): dialect.quoteIdentifier(name) for name in stored}
+
     def _load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
-        relation = self.table or f"({self.query}) source_query"
         types = {name: kind for name, kind in declared.items() if name not in self.columns}
         return self._reader(spark).load(
-            dbtable=relation, customSchema=ddl(types), **self._ranges(spark, relation)
+            dbtable=self.relation, customSchema=ddl(types), **self._ranges(spark)
         )
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         return spark.read.format("jdbc").options(url=self.url, **options)
 
-    def _ranges(self, spark: SparkSession, relation: str) -> dict[str, str]:
+    def _ranges(self, spark: SparkSession) -> dict[str, str]:
         """Reader options for a parallel read, with bounds that the database works out itself."""
         column = self.split_column
         if column is None:
             return {}
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation}"
-        lowest, highest = self._reader(spark).load(query=bounds).first()
+        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.relation}"
+        lowest, highest = self.ask(spark, bounds).first()
         if lowest is None:
             return {}
         return {
@@ -160,7 +179,7 @@ class Sources:
     def __getitem__(self, table: str) -> DataFrame:
         """All rows of a table, from all the places that hold it."""
         if table not in self._opened:
-            parts = [source.read(self.spark, table) for source in self._sources_of(table)]
+            parts = [source.read(self.spark, table) for source in self.places(table)]
             self._opened.setdefault(table, reduce(DataFrame.unionByName, parts))
         return self._opened[table]
 
@@ -179,13 +198,14 @@ class Sources:
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """A table kept in folders of files, as a stream of the files that arrive there."""
-        sources = self._sources_of(table)
+        sources = self.places(table)
         if not all(isinstance(source, FileSource) for source in sources):
             raise ValueError(f"{table} can only be followed as a stream if it is kept in files")
         parts = [source.stream(self.spark, table, files_per_batch) for source in sources]
         return reduce(DataFrame.unionByName, parts)
 
-    def _sources_of(self, table: str) -> Sequence[Source]:
+    def places(self, table: str) -> Sequence[Source]:
+        """The places that hold rows of a table."""
         if isinstance(self._location, str):
             return [file_in_folder(self._location, table)]
         if table not in self._location:

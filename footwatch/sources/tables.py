@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footwatch.functions.dates import DAY_FOLDERS, day_folders
 from footwatch.session import default_settings
 from footwatch.sources import catalog
-from footwatch.sources.folders import Folder, materialize, scratch_path
+from footwatch.sources.folders import Folder, scratch_path
 from footwatch.sources.schemas import casts, ddl, quoted
 
 # Writing many small days is bound by opening files, not by bytes, so it should be spread over the
@@ -27,6 +28,7 @@ class Layout:
     """The name, columns and folder levels of a daily table.
 
     ``above`` and ``below`` name columns that become folders outside and inside ``y=/m=/d=``.
+    A table that is not ``cataloged`` is read by its path only.
     """
 
     name: str
@@ -34,6 +36,7 @@ class Layout:
     day_column: str
     above: tuple[str, ...] = ()
     below: tuple[str, ...] = ()
+    cataloged: bool = True
 
     @property
     def folder_levels(self) -> tuple[str, ...]:
@@ -72,31 +75,43 @@ class DailyTable:
         parts = (re.search(r"y=(\d+)/m=(\d+)/d=(\d+)$", path) for path in paths)
         return sorted({date(*map(int, part.groups())) for part in parts if part})
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace each folder that ``rows`` has rows for, and leave all others as they are.
+    def replace_days(self, rows: DataFrame) -> list[date]:
+        """Replace and register each folder that ``rows`` has rows for, and return their days.
 
         Rebalancing gives a small day one file and splits a large day over many tasks.
         """
-        layout = self.layout
+        layout, written = self.layout, Observation()
+        folder = F.array(*(F.col(level).cast("string") for level in layout.folder_levels))
         writer = (
             rows.selectExpr(*casts(layout.columns))
             .hint("rebalance", *layout.above, layout.day_column)
             .withColumns(day_folders(F.col(layout.day_column)))
+            .observe(written, F.to_json(F.collect_set(folder)).alias("folders"))
             .write.option("partitionOverwriteMode", "dynamic")
             .partitionBy(*layout.folder_levels)
         )
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
             writer.parquet(self.path, "overwrite", compression="snappy")
+        folders = json.loads(written.get["folders"])
+        partitions = [dict(zip(layout.folder_levels, values)) for values in folders]
+        self.register(partitions)
+        return sorted({date(*(int(each[level]) for level in DAY_FOLDERS)) for each in partitions})
 
-    def register(self) -> None:
-        """Make all stored days visible under the table's catalog name, if it has one."""
-        if self.catalog_name is None:
-            return
+    def register(self, partitions: Sequence[Mapping[str, str]] = ()) -> None:
+        """Make the table and some new folders visible under its catalog name, if it has one.
+
+        All folders are listed only once, when the catalog does not know the table yet.
+        """
         name, levels = self.catalog_name, self.layout.folder_levels
-        folder = Folder(self.spark, self.path)
-        folder.create()
-        catalog.create_table(self.spark, name, folder.uri(), self.layout.stored_columns, levels)
-        self.spark.catalog.recoverPartitions(name)
+        if name is None:
+            return
+        if not self.spark.catalog.tableExists(name):
+            folder = Folder(self.spark, self.path)
+            folder.create()
+            catalog.create_table(self.spark, name, folder.uri(), self.layout.stored_columns, levels)
+            self.spark.catalog.recoverPartitions(name)
+        elif partitions:
+            catalog.add_partitions(self.spark, name, partitions)
 
     @property
     def _above(self) -> str:
@@ -112,19 +127,44 @@ class DailyTable:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Gzip Parquet that holds only the result of the latest run."""
+    """Gzip Parquet that holds the result of the latest run, and is never seen half-written.
+
+    Runs write the folders ``even`` and ``odd`` in turn. A run takes effect in one step, when it
+    leaves an empty file with its number in ``_published``. Until then readers get the other folder,
+    and one who has opened a snapshot can go on reading it throughout the next run.
+    """
 
     spark: SparkSession
     path: str
+    catalog_name: str | None = None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of the previous snapshot and return the stored copy.
-
-        The rows are computed first, so a failing source leaves the previous snapshot readable.
-        """
-        finished = materialize(rows)
-        finished.write.parquet(self.path, "overwrite", compression="gzip")
-        return self.spark.read.schema(finished.schema).parquet(self.path)
+    def read(self) -> DataFrame:
+        """The rows of the latest run that finished; raises before the first."""
+        run = self._latest_run()
+        if not run:
+            raise FileNotFoundError(f"no snapshot has been published at {self.path}")
+        return self.spark.read.parquet(self._folder(run))
+
+    def replace(self, rows: DataFrame, folder_levels: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` in place of the previous snapshot and return the stored copy."""
+        run = self._latest_run() + 1
+        writer = (rows.hint("rebalance", *folder_levels) if folder_levels else rows).write
+        writer.parquet(self._folder(run), "overwrite", list(folder_levels), compression="gzip")
+        if not Folder(self.spark, self._folder(run)).find("[^_]*"):
+            # Without rows there are no folders, and a reader would not even find the columns.
+            rows.limit(0).write.parquet(self._folder(run), "append", compression="gzip")
+        Folder(self.spark, self.path).mark(f"_published/{run}")
+        if self.catalog_name is not None:
+            uri = Folder(self.spark, self._folder(run)).uri()
+            catalog.point_view(self.spark, self.catalog_name, uri)
+        return self.spark.read.schema(rows.schema).parquet(self._folder(run))
+
+    def _latest_run(self) -> int:
+        marks = Folder(self.spark, self.path).find("_published/[0-9]*")
+        return max((int(mark.rsplit("/", 1)[-1]) for mark in marks), default=0)
+
+    def _folder(self, run: int) -> str:
+        return f"{self.path}/{'odd' if run % 2 else 'even'}"
 
 
 def export(rows: DataFrame, path: str) -> None:
@@ -149,12 +189,11 @@ class Destination:
         return f"{self.root.rstrip('/')}/{name}"
 
     def daily(self, layout: Layout) -> DailyTable:
-        return DailyTable(
-            self.spark, self.path(layout.name), layout, self.catalog_name(layout.name)
-        )
+        name = self.catalog_name(layout.name) if layout.cataloged else None
+        return DailyTable(self.spark, self.path(layout.name), layout, name)
 
     def snapshot(self, name: str) -> Snapshot:
-        return Snapshot(self.spark, self.path(name))
+        return Snapshot(self.spark, self.path(name), self.catalog_name(name))
 
     def catalog_name(self, table: str) -> str | None:
         """The full name of a table in the destination's database, which is created if need be."""

@@ -76,7 +76,6 @@ def follow_feed_deviation(
         touched = merge_batch(pairs, paired_feeds(batch).drop("in_online"), batch_id, add_up)
         campaigns = lookups.reopened()["campaign_dim"]
         deviation.replace_days(tenant_trend(compared(touched, campaigns, ["tenant_id"])))
-        deviation.register()
 
     return start(counted_feeds(offline, online), pairs, on_batch, every)
 
@@ -110,7 +109,6 @@ def follow_spike_alerts(
             .where(F.col("is_spike") | F.col("was_raised"))
             .withColumnRenamed("is_spike", "is_open")
         )
-        alerts.register()
 
     return start(counted_rows(online, "online"), totals, on_batch, every)
 

@@ -11,9 +11,7 @@ from footwatch.streaming import delivery, feeds, markers, visits
 
 def true_visits(sources: Sources, destination: Destination, every: str | None) -> StreamingQuery:
     """Keep hourly true visits current, and set very late rows aside."""
-    return visits.follow_true_visits(
-        sources.stream("visits"), sources["publisher_dim"], destination, every
-    )
+    return visits.follow_true_visits(sources.stream("visits"), sources, destination, every)
 
 
 def campaign_monitor(

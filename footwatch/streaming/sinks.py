@@ -59,7 +59,6 @@ def merge_batch(
             staging.mark(mark)
     staged = table.spark.read.schema(ddl(columns)).parquet(path)
     table.replace_days(staged)
-    table.register()
     return staged
 
 

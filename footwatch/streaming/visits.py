@@ -1,4 +1,4 @@
-"""Hourly true visits, kept current as visit files arrive."""
+"""Hourly true visits and daily device sketches, kept current as visit files arrive."""
 
 from __future__ import annotations
 
@@ -6,108 +6,115 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footwatch.functions.dates import SECONDS_PER_HOUR, clock_seconds, hour_number
+from footwatch.functions.dates import hour_number, hour_start
 from footwatch.functions.labels import PUBLISHER_CLASSES
 from footwatch.functions.measures import sums
-from footwatch.operators.frames import stack
-from footwatch.operators.visits.true_visits import VISIT_COUNTS, by_listed_publisher, shopper_rows
-from footwatch.session import default_settings
+from footwatch.operators.frames import distinct_days, stack
+from footwatch.operators.joins import broadcast_if_small, join_lookup
+from footwatch.operators.visits.audience import DEVICE_SKETCHES, daily_device_sketches
+from footwatch.operators.visits.true_visits import (
+    VISIT_COUNTS,
+    by_listed_publisher,
+    shopper_rows,
+    valid_sightings,
+)
+from footwatch.sources.folders import materialize
+from footwatch.sources.readers import Sources
 from footwatch.sources.schemas import SCHEMAS
-from footwatch.sources.tables import Destination, Layout
+from footwatch.sources.tables import DailyTable, Destination, Layout
 from footwatch.streaming.sinks import cached, merge_batch, start
 
 _HOUR = {"country": "string", "visit_day": "date", "hour_local": "string"}
+_VISIT = {**_HOUR, "uid": "string", "poi_hash": "string"}
+_COUNTS = dict.fromkeys(VISIT_COUNTS, "bigint")
+
+
+def _by_batch(name: str, columns: dict[str, str], day_column: str) -> Layout:
+    """One folder per batch makes a replay harmless, but is too many partitions for the catalog."""
+    columns = {**columns, "batch_id": "bigint"}
+    return Layout(name, columns, day_column, below=("batch_id",), cataloged=False)
 
-LIVE_TRUE_VISITS = Layout(
-    "live_true_visits", {**_HOUR, **dict.fromkeys(VISIT_COUNTS, "bigint")}, day_column="visit_day"
-)
-# One folder per batch makes a replay harmless, but is too many partitions for the catalog.
-LATE_VISITS = Layout(
-    "late_visits",
-    {**SCHEMAS["visits"].columns, "load_date": "date", "batch_id": "bigint"},
-    day_column="load_date",
-    below=("batch_id",),
-)
 
-# Several days of distinct visits do not belong on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+LIVE_TRUE_VISITS = Layout("live_true_visits", {**_HOUR, **_COUNTS}, day_column="visit_day")
+# Each visit, with a 1 under the counts that a batch entered it in.
+COUNTED_VISITS = _by_batch("counted_visits", {**_VISIT, **_COUNTS}, "visit_day")
+LATE_VISITS = _by_batch(
+    "late_visits", {**SCHEMAS["visits"].columns, "load_date": "date"}, "load_date"
+)
 
 
 def follow_true_visits(
     visits: DataFrame,
-    publishers: DataFrame,
+    sources: Sources,
     destination: Destination,
     every: str | None = None,
     max_delay_hours: int = 72,
-    max_disorder_hours: int = 24,
 ) -> StreamingQuery:
     """Count each visit of a stream once into ``LIVE_TRUE_VISITS``, and set very late rows aside.
 
     Valid rows loaded more than ``max_delay_hours`` after their hour began go to ``LATE_VISITS``.
-    That lets the state forget older hours, provided that files come in the order of ``loaded_at``,
-    give or take ``max_disorder_hours``.
+    That depends on the row alone, and the visits counted so far are a table and not state behind a
+    watermark, so files may come in any order. Each batch sees the publishers as they are then.
     """
-    counts, side_output = destination.daily(LIVE_TRUE_VISITS), destination.daily(LATE_VISITS)
+    counts, counted, side_output = map(
+        destination.daily, (LIVE_TRUE_VISITS, COUNTED_VISITS, LATE_VISITS)
+    )
+    closes = hour_start(hour_number(F.col("visit_day"), F.col("hour")) + max_delay_hours)
+    is_late = F.col("loaded_at") > closes
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_HOUR).agg(*sums(*VISIT_COUNTS))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        publishers = sources.reopened()["publisher_dim"]
+        stamps = {"load_date": F.to_date("loaded_at"), "batch_id": F.lit(batch_id)}
         with cached(batch):
-            merge_batch(counts, add_up(batch.where(~F.col("is_late"))), batch_id, add_up)
-            stamps = {"load_date": F.to_date("loaded_at"), "batch_id": F.lit(batch_id)}
-            side_output.replace_days(_valid(batch.where("is_late"), publishers).withColumns(stamps))
-
-    closing_hour = hour_number(F.col("visit_day"), F.col("hour")).cast("long") + max_delay_hours
-    rows = shopper_rows(visits).withColumns(
-        {
-            "arrived": F.timestamp_seconds(clock_seconds(F.col("loaded_at"))),
-            "closes": F.timestamp_seconds(closing_hour * SECONDS_PER_HOUR),
-        }
-    )
-    is_late = F.col("arrived") > F.col("closes")
-
-    # Spark follows the slower of the two watermarks. An hour is thus forgotten only once the
-    # arrival clock has passed its close, however far ahead some row's hour may lie.
-    slack = f"{max_disorder_hours} hours"
-    on_time = by_listed_publisher(rows.where(~is_late), publishers).withWatermark("closes", slack)
-    late = rows.withWatermark("arrived", slack).where(is_late).select(*SCHEMAS["visits"].columns)
-    events = [
-        _increments(on_time).withColumn("is_late", F.lit(False)),
-        late.withColumn("is_late", F.lit(True)),
-    ]
-    with default_settings(destination.spark, _STATE_SETTINGS):
-        return start(stack(events), counts, on_batch, every)
+            side_output.replace_days(_valid(batch.where(is_late), publishers).withColumns(stamps))
+            on_time = batch.where(~is_late)
+            earlier = _in_hours_of(counted, on_time).where(F.col("batch_id") < batch_id)
+            new = materialize(_increments(by_listed_publisher(on_time, publishers), earlier))
+        counted.replace_days(new.withColumn("batch_id", F.lit(batch_id)))
+        merge_batch(counts, add_up(new), batch_id, add_up)
 
+    return start(shopper_rows(visits), counts, on_batch, every)
 
-def _increments(sightings: DataFrame) -> DataFrame:
-    """For each visit in a batch, a 1 under each count that it enters for the first time.
 
-    The state holds the time of the batch in which a visit entered each count; a replayed batch
-    keeps its time. An aggregate is used because, unlike streaming de-duplication, it collapses
-    copies of a visit before the shuffle.
-    """
-    now = F.current_timestamp()
+def follow_device_sketches(
+    visits: DataFrame, sources: Sources, destination: Destination, every: str | None = None
+) -> StreamingQuery:
+    """Sketch the devices of arriving rows, however late, into their days of ``DEVICE_SKETCHES``."""
+    table = destination.daily(DEVICE_SKETCHES)
+
+    def unite(sketches: DataFrame) -> DataFrame:
+        united = F.hll_union_agg("devices").alias("devices")
+        return sketches.groupBy("country", "visit_day").agg(united)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sightings = valid_sightings(batch, sources.reopened()["publisher_dim"])
+        merge_batch(table, daily_device_sketches(sightings), batch_id, unite)
+
+    return start(visits, table, on_batch, every)
+
+
+def _in_hours_of(table: DailyTable, rows: DataFrame) -> DataFrame:
+    """The stored rows of the hours that ``rows`` touch. Only those days are read."""
+    hours = materialize(rows.select(*_HOUR).distinct())
+    stored = table.read_days(distinct_days(hours, "visit_day"))
+    return stored.join(broadcast_if_small(hours), list(_HOUR), "left_semi")
+
+
+def _increments(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The visits of a batch that enter a count for the first time, with a 1 under each such."""
     by_class = (F.col("is_data_partner") == code for code in PUBLISHER_CLASSES.values())
-    entered = [
-        F.min(F.when(applies, F.col("batch_time"))).alias(name)
-        for name, applies in zip(VISIT_COUNTS, [F.lit(True), *by_class], strict=True)
+    is_new = [
+        ((F.count_if(applies) > 0) & (F.count_if(F.col(name) == 1) == 0)).cast("long").alias(name)
+        for name, applies in zip(VISIT_COUNTS, [F.isnotnull("publisher_id"), *by_class])
     ]
-    is_new = [F.col(name).eqNullSafe(now).cast("long").alias(name) for name in VISIT_COUNTS]
-    return (
-        sightings.withColumn("batch_time", now)
-        .groupBy("uid", "poi_hash", *_HOUR, "closes")
-        .agg(*entered)
-        .select(*_HOUR, *is_new)
-    )
+    visits = stack([sightings, earlier]).groupBy(*_VISIT).agg(*is_new)
+    return visits.where(F.greatest(*VISIT_COUNTS) == 1)
 
 
 def _valid(rows: DataFrame, publishers: DataFrame) -> DataFrame:
     """The rows that name a listed publisher. Each distinct list is looked up once."""
     lists = by_listed_publisher(rows.select("pub_id").distinct(), publishers)
-    return rows.join(lists.select("pub_id").distinct(), "pub_id", "left_semi")
+    return join_lookup(rows, lists.select("pub_id").distinct(), "pub_id", "left_semi")

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from footwatch.config import RUN_DATE_VARIABLE
 from footwatch.session import build_session
 from footwatch.sources.tables import Destination
 from tests.awkward import AwkwardTables
-from tests.rows import Lake
+from tests.rows import RUN_DATE, Lake
+
+
+@pytest.fixture(scope="session", autouse=True)
+def run_as_of_the_sample_tables() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, RUN_DATE.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +45,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -48,7 +48,9 @@ class Lake:
             folder = Path(self.path, f"{table}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             path = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
-            pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+            # Hidden until it is complete, as a running stream may list the folder at any time.
+            pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_writing")
+            (folder / "_writing").rename(path)
         return self
 
     @property

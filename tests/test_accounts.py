@@ -83,7 +83,8 @@ def test_each_run_replaces_both_snapshots(lake, destination):
         )
 
 
-def test_a_run_into_a_real_destination_is_dated_today(lake, destination):
+def test_a_run_into_a_real_destination_is_dated_today(lake, destination, monkeypatch):
+    monkeypatch.delenv("FOOTWATCH_RUN_DATE")
     before = date.today()
     counts = lake.run(jobs.account_enablement_run, destination).first()
     assert before <= counts.date_latest_refresh <= date.today()

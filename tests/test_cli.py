@@ -31,7 +31,8 @@ def footwatch(spark, lake, destination, tmp_path, monkeypatch):
     return lambda line: cli.main([*line.split(), "--config", str(config)])
 
 
-def test_sources_are_told_apart_by_their_keys():
+def test_sources_are_told_apart_by_their_keys(monkeypatch):
+    monkeypatch.delenv("FOOTWATCH_RUN_DATE")
     config = Config.parse(
         {
             "source_folder": "/lake/",

@@ -148,3 +148,17 @@ def test_a_repair_rewrites_exactly_the_damaged_days(lake, new_job):
     ((untouched, _),) = before.items() & data_files(job.table.path).items()
     assert "d=01" in untouched
     assert_rows(new_job().check().select("state").distinct(), [("current",)])
+
+
+def test_a_backfill_fills_a_day_that_appears_between_finished_ones(lake, new_job):
+    for days in ([1, 3], [2]):
+        lake.add(offline_visits=map(offline, days))
+        new_job().backfill()
+    assert_stored(new_job(), {1: 1, 2: 1, 3: 1})
+
+
+def test_reloaded_days_stay_finished_after_an_older_backfill(lake, new_job):
+    lake.add(offline_visits=map(offline, [1, 10, 11, 12]))
+    new_job().reload(DayRange(aug(10), aug(12)))
+    new_job().backfill(DayRange(aug(1), aug(1)))
+    assert new_job().missing_days(aug(13)) == DayRange(aug(13), aug(13))

@@ -7,6 +7,7 @@ import math
 from footwatch.operators.attribution.reports import approx_deviation_quantiles
 from footwatch.operators.freshness.reports import approx_marker_latency
 from footwatch.operators.visits import reports
+from footwatch.plans.jobs import approx_rolling_reach
 from tests.compare import sql_rows
 
 
@@ -54,7 +55,7 @@ def test_rolling_reach(spark, varied_folder):
         FROM (SELECT DISTINCT country, visit_day FROM seen) d
         JOIN seen s ON s.country = d.country AND d.visit_day - s.visit_day BETWEEN 0 AND 30
         GROUP BY ALL"""
-    result = reports.approx_rolling_reach(spark, varied_folder)
+    result = approx_rolling_reach(spark, varied_folder)
     for estimates, truths in side_by_side(result, varied_folder, exact, 2):
         assert all(is_near(*pair, 0.05) for pair in zip(estimates, truths, strict=True))
 

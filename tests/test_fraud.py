@@ -6,6 +6,7 @@ import random
 
 from footwatch.operators.fraud import reports
 from footwatch.operators.fraud.components import connected_components
+from footwatch.plans.jobs import visit_fraud_screening
 from tests.compare import assert_rows
 from tests.rows import PUBLISHERS, aug, visit
 
@@ -80,3 +81,18 @@ def test_each_planted_fraud_is_named_and_a_shopper_scores_zero(lake):
     for uid, row in scores.items():
         assert row.top_signal == uid.split()[0]
         assert 0 < row.fraud_score < 1 and 0 < row.visits_at_risk < row.visits
+
+
+def test_every_device_is_scored_on_all_its_true_visits(lake):
+    rows = [visit(poi_hash=None), visit(poi_hash=""), visit(6), visit(6, country="ca")]
+    rows += [visit(uid="abroad", country="fr"), visit(uid=""), visit(uid=None)]
+    scores = lake.add(visits=rows, publisher_dim=PUBLISHERS).run(reports.device_fraud_scores)
+    assert_rows(scores.select("uid", "visits", "fraud_score"), [("u", 4, 0.16), ("abroad", 0, 0.0)])
+
+
+def test_a_visit_whose_verdict_changes_moves_to_the_quarantine(lake, destination):
+    lake.add(visits=trail("a", 1, "pqr"), publisher_dim=PUBLISHERS)
+    assert_rows(lake.run(visit_fraud_screening, destination), [("us", aug(1), 3, 0, 0, 0, 3)])
+    lake.add(visits=trail("b", 1, "pqr")).run(visit_fraud_screening, destination)
+    stored = destination.snapshot("screened_visits").read()
+    assert_rows(stored.groupBy("store", "verdict").count(), [("quarantine", "cloned", 6)])

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from footwatch.plans import ingest, jobs
 from footwatch.plans.restatement import merge_visits
 from footwatch.sources.schemas import SCHEMAS
+from footwatch.sources.tables import DailyTable
 from tests.awkward import AwkwardTables
 from tests.compare import assert_rows
 from tests.rows import PUBLISHERS, at, aug, data_files, offline, online, visit
@@ -22,9 +29,8 @@ def test_every_visit_row_is_stored_once_and_unchanged(lake, destination):
 
 
 def test_a_later_arrival_does_not_replace_the_days_earlier_rows(lake, destination):
-    visits = lake.add(visits=[visit(5, 9), visit(5, 10)])["visits"]
-    for hour in ("09", "10", "10"):
-        ingest.ingest_visits(visits.where(visits.hour_local.endswith(hour)), destination)
+    for arrival in ([visit(5, 9)], [visit(5, 10)], []):
+        lake.add(visits=arrival).run(jobs.visits_ingest_validation, destination)
     assert_rows(ingest.visit_outcomes(destination), [(aug(5), "accepted", 2)])
     folder = "accepted_visits/country=us/y=2024/m=08/d=05/"
     assert all(path.startswith(folder) for path in data_files(destination.root))
@@ -39,6 +45,35 @@ def test_a_source_that_has_grown_can_be_validated_again(lake, destination):
     assert_rows(outcomes, expected)
 
 
+def test_older_equal_and_expired_files_neither_double_nor_lose_rows(lake, destination):
+    def validate(*accepted: int) -> dict[str, int]:
+        outcomes = lake.run(jobs.visits_ingest_validation, destination).orderBy("load_date")
+        assert tuple(row.row_count for row in outcomes.collect()) == accepted
+        return data_files(destination.root)
+
+    folder = Path(lake.add(visits=[visit(5), visit(5)]).path, "visits.parquet")
+    first = validate(2)
+    lake.add(visits=[visit(1)])
+    os.utime(folder / "part-002.parquet", (1e9, 1e9))
+    validate(1, 2)
+    (folder / "part-001.parquet").rename(folder / "_expired")
+    lake.add(visits=[visit(5), visit(5)])
+    last = validate(1, 4)
+    assert first.items() <= last.items() and validate(1, 4) == last
+
+
+def test_a_crash_between_the_two_stores_is_made_good(lake, destination, monkeypatch):
+    def crash(*_):
+        raise OSError("crashed")
+
+    lake.add(visits=[visit(), visit(country="US")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(DailyTable, "register", crash)
+        lake.run(jobs.visits_ingest_validation, destination)
+    outcomes = lake.add(visits=[visit()]).run(jobs.visits_ingest_validation, destination)
+    assert_rows(outcomes, [(aug(5), "accepted", 2), (aug(5), "bad_country", 1)])
+
+
 def test_a_quarantined_feed_row_lists_all_its_faults(lake, destination):
     faulty = online(5, -1, visit_date="2024-8-5", publisher_id="007")
     lake.add(

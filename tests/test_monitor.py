@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from footwatch.operators.attribution import reports, trends
@@ -87,7 +89,7 @@ def test_one_countrys_failed_write_does_not_hold_back_the_other(
     def fail_for_the_us(table, counts):
         if table.layout.name == "true_visits_us":
             raise OSError("disk full")
-        write(table, counts)
+        return write(table, counts)
 
     monkeypatch.setattr(DailyTable, "replace_days", fail_for_the_us)
     three_days.add(status_log=[*markers("visits_us", 3), *markers("visits_ca", 3)])
@@ -138,3 +140,20 @@ def test_the_plan_asks_the_destination_and_loads_nothing(three_days, destination
         ],
     )
     assert data_files(destination.root) == before
+
+
+@pytest.mark.parametrize(("wait_for_feeds", "days"), [(False, [1, 2, 3]), (True, [1, 2])])
+def test_a_first_load_is_planned_as_it_is_run(three_days, destination, wait_for_feeds, days):
+    three_days.add(status_log=[marker("online", 3), marker("offline", 2)], final_visits=[final(3)])
+    monitor = Monitor(three_days.sources, destination, RUN_DATE, wait_for_feeds=wait_for_feeds)
+    expected = [(aug(day),) for day in days]
+    assert_rows(monitor.pending_loads().select("load_day"), expected)
+    assert_rows(monitor.refresh_visits_comparison().read().select("visit_date"), expected)
+    assert monitor.pending_loads().isEmpty()
+
+
+def test_a_run_finds_the_final_day_once(three_days, destination, monkeypatch):
+    probe = Mock(return_value=None)
+    monkeypatch.setattr("footwatch.operators.freshness.status.final_day", probe)
+    Monitor(three_days.sources, destination, RUN_DATE).run()
+    probe.assert_called_once()

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from footwatch.functions.dates import DayRange
 from footwatch.operators import joins
 from footwatch.operators.attribution import reports as attribution
+from footwatch.operators.freshness import reports as freshness
+from footwatch.operators.freshness import status
 from footwatch.operators.visits import reports as visits
 from footwatch.plans.recipes import RECIPES
 from footwatch.session import default_settings, overridden_settings
@@ -18,7 +20,7 @@ from footwatch.sources.readers import Sources
 from footwatch.sources.schemas import SCHEMAS
 from footwatch.statements import statement
 from tests.compare import assert_matches_sql, physical_plan
-from tests.rows import aug
+from tests.rows import RUN_DATE, aug
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -44,6 +46,45 @@ def test_a_range_of_days_reaches_the_only_scan_of_the_fact(spark, folder, recipe
         assert "loaded_at" not in scan
 
 
+def test_a_question_about_one_campaign_and_week_reaches_the_feed_scans(spark, folder):
+    rows = attribution.visits_comparison(spark, folder, DayRange(aug(5), aug(11)), campaign_id=7)
+    for (scan,) in (scans(rows, "offline_visits"), scans(rows, "online_visits")):
+        assert "EqualTo(campaign_id,7)" in scan and "OrEqual(visit_date,2024-08-05)" in scan
+
+
+def test_the_lookback_reaches_the_log_scans(spark, folder):
+    days = status.probe_days(Sources(spark, folder)["status_log"], status.READINESS, RUN_DATE)
+    by_day, by_write_time = scans(days, "status_log")
+    assert "GreaterThan(log_year,2024)" in by_day
+    assert "GreaterThanOrEqual(written_at,2024-08-02" in by_write_time
+
+
+def test_the_final_day_reads_only_the_newest_real_folder(spark, tmp_path):
+    days = F.explode(F.lit(["2024-08-01", "2024-08-02", "2024-08-32", "2024-8-9"]))
+    spark.range(1).withColumn("visit_date", days).write.orc(str(tmp_path), "append", "visit_date")
+    # Damaged on purpose: reading the older day would fail.
+    for path in tmp_path.glob("visit_date=2024-08-01/*.orc"):
+        path.write_bytes(b"not a table")
+    rows = spark.read.schema("id long, visit_date string").orc(str(tmp_path))
+    assert status.final_day(rows) == aug(2)
+
+
+def test_the_funnel_scans_the_visits_once(spark, folder):
+    assert len(scans(visits.visit_filter_funnel(spark, folder), "visits")) == 1
+
+
+def test_publisher_pairs_are_summed_within_their_task(spark, folder, monkeypatch):
+    monkeypatch.setattr("footwatch.operators.visits.publishers.materialize", lambda rows: rows)
+    plan = physical_plan(visits.publisher_overlap(spark, folder))
+    assert re.search(r"keys=\[publisher_a#\d+L, publisher_b#\d+L\], functions=\[partial_sum", plan)
+    assert "Arrow" not in plan
+
+
+def test_hour_slots_are_built_after_the_days_are_dealt_out(spark, folder):
+    plan = physical_plan(freshness.hourly_coverage_audit(spark, folder))
+    assert re.search(r"Generate.*\n.*hashpartitioning\(visit_day.*REPARTITION_BY_NUM", plan)
+
+
 def test_the_comparison_shuffles_both_feeds_together_once(spark, folder):
     plan = physical_plan(attribution.visits_comparison(spark, folder))
     assert len(re.findall(r"Exchange hashpartitioning\(visit_date", plan)) == 1

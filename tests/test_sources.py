@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from footwatch.operators.frames import constant_rows
+from footwatch.operators.freshness.reports import recent_log_counts
 from footwatch.plans.discovery import declare_final_visits, discover_final_days
 from footwatch.session import default_settings
 from footwatch.sources import catalog
@@ -19,8 +22,8 @@ from footwatch.sources.folders import shared_folder
 from footwatch.sources.readers import CatalogSource, FileSource, JdbcSource, Sources
 from footwatch.sources.schemas import SCHEMAS, MissingColumnsError
 from footwatch.sources.tables import Layout
-from tests.compare import assert_rows
-from tests.rows import aug, data_files, delivery, final, marker
+from tests.compare import assert_rows, physical_plan
+from tests.rows import at, aug, data_files, delivery, final, marker, markers
 
 NUMBERS = Layout("numbers", {"day": "date", "number": "bigint"}, day_column="day")
 
@@ -99,6 +102,22 @@ def test_database_rows_survive_any_split(spark, lake, database, split_column):
         assert_rows(read, stored.collect())
 
 
+def test_a_log_database_counts_recent_markers_under_its_own_names(spark, lake, database):
+    log = [*markers("us_job", 2), *markers("other", 2), marker("us_job", 2, 1, log_day=32)]
+    log += [marker("us_job", 1, 0), marker("us_job", 1, 0, written_at=at(2))]
+    stored = lake.add(status_log=log)["status_log"].drop("log_source")
+    writer = stored.withColumnRenamed("log_key", "job").write
+    writer.option("createTableColumnTypes", "job VARCHAR(20)").jdbc(database, "done")
+    names = {
+        "columns": {"log_key": "job", "log_source": "'primary'"},
+        "values": {"log_key": {"us_job": "visits_us"}},
+    }
+    counts = recent_log_counts(spark, {"status_log": JdbcSource(database, "done", **names)})
+    job = "primary", "visits_us"
+    assert_rows(counts, [(*job, aug(2), 24, 24, True), (*job, aug(1), 0, 1, False)])
+    assert "GROUP BY" in physical_plan(counts)
+
+
 def test_an_empty_database_table_can_be_split_and_a_narrow_one_fails(spark, lake, database):
     lake["ad_delivery"].write.jdbc(database, "ads")
     source = JdbcSource(database, "ads", split_column='"campaign_id"')
@@ -192,7 +211,31 @@ def test_a_snapshot_is_replaced_whole_but_not_by_a_failed_run(spark, destination
     assert all(path.endswith(".gz.parquet") for path in data_files(snapshot.path))
     with pytest.raises(SparkRuntimeException, match="broken source"):
         snapshot.replace(spark.range(1).select(F.raise_error("broken source").cast("long")))
-    assert_rows(spark.read.parquet(snapshot.path), [(0,)])
+    assert_rows(snapshot.read(), [(0,)])
+    assert_rows(spark.table(snapshot.catalog_name), [(0,)])
+
+
+def test_a_snapshot_that_was_written_but_not_published_reaches_no_reader(
+    spark, destination, monkeypatch
+):
+    snapshot = destination.snapshot("latest")
+    with pytest.raises(FileNotFoundError):
+        snapshot.read()
+    opened = snapshot.replace(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crashed"):
+        patch.setattr("footwatch.sources.folders.Folder.mark", Mock(side_effect=OSError("crashed")))
+        snapshot.replace(spark.range(7, 9))
+    assert_rows(snapshot.read(), [(0,)])
+    snapshot.replace(spark.range(5, 6))
+    assert_rows(snapshot.read(), [(5,)])
+    assert_rows(opened, [(0,)])
+
+
+def test_a_write_registers_only_its_own_folders(spark, destination):
+    table = destination.daily(NUMBERS)
+    for writer, day in ((table, 1), (replace(table, catalog_name=None), 2), (table, 3)):
+        assert writer.replace_days(constant_rows(spark, day=[aug(day)], number=[day])) == [aug(day)]
+    assert_rows(spark.table(table.catalog_name).select("number"), [(1,), (3,)])
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():

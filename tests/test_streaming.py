@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footwatch.plans.jobs import approx_rolling_reach
 from footwatch.sources.tables import DailyTable
 from footwatch.streaming import jobs
 from footwatch.streaming.delivery import LIVE_CAMPAIGN_MONITOR, follow_delivery
 from footwatch.streaming.feeds import LIVE_FEED_DEVIATION, SPIKE_ALERTS, open_alerts
 from footwatch.streaming.markers import DAY_COMPLETENESS, RELEASED_TRUE_VISITS
-from footwatch.streaming.visits import LATE_VISITS, LIVE_TRUE_VISITS
+from footwatch.streaming.visits import LATE_VISITS, LIVE_TRUE_VISITS, follow_true_visits
 from tests.compare import assert_rows
 from tests.rows import (
     PUBLISHERS,
@@ -52,14 +53,44 @@ def test_a_visit_reported_again_counts_once_but_gains_a_class(arrive, destinatio
     )
 
 
-def test_old_hours_leave_the_state_and_a_future_hour_harms_nothing(arrive, destination):
-    from_the_future = visit(300, loaded_at=at(1))
-    arrive(jobs.true_visits, visits=[visit(1), from_the_future], publisher_dim=PUBLISHERS)
-    arrive(jobs.true_visits, visits=[visit(10)])
-    query = arrive(jobs.true_visits, visits=[visit(10), visit(11), visit(300, loaded_at=at(11))])
+def test_files_may_come_in_any_order_one_per_batch(lake, destination):
+    files = [
+        [visit(28), visit(300, loaded_at=at(1))],
+        [visit(1), visit(10)],
+        [visit(300, loaded_at=at(11)), visit(2, loaded_at=at(30))],
+        [visit(1), visit(1, uid="other"), visit(10)],
+    ]
+    for rows in files:
+        lake.add(visits=rows)
+    sources = lake.add(publisher_dim=PUBLISHERS).sources
+    stream = sources.stream("visits", files_per_batch=1)
+    follow_true_visits(stream, sources, destination).awaitTermination()
     counts = destination.daily(LIVE_TRUE_VISITS).read().select("visit_day", "true_visit_total")
-    assert_rows(counts, [(aug(day), 1) for day in (1, 10, 11, 300)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert_rows(counts, [(aug(1), 2), (aug(10), 1), (aug(28), 1), (aug(300), 1)])
+
+
+def test_a_publisher_added_while_the_stream_runs_counts(lake, destination):
+    lake.add(visits=[visit()], publisher_dim=PUBLISHERS)
+    query = jobs.true_visits(lake.sources, destination, "200 milliseconds")
+    try:
+        query.processAllAvailable()
+        lake.add(publisher_dim=[{"publisher_id": 50, "is_data_partner": 1}])
+        lake.add(visits=[visit(uid="new", pub_id=[50])])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = destination.daily(LIVE_TRUE_VISITS).read()
+    assert_rows(counts, [("us", aug(5), "2024-08-05 09", 2, 1, 1)])
+
+
+def test_reach_counts_late_rows_and_leaves_other_days_alone(lake, destination):
+    lake.add(visits=[visit(1), visit(2)], publisher_dim=PUBLISHERS)
+    lake.run(approx_rolling_reach, destination)
+    (untouched,) = [item for item in data_files(destination.root).items() if "d=02" in item[0]]
+    lake.add(visits=[visit(1), visit(1, uid="late", loaded_at=at(20))])
+    reach = lake.run(approx_rolling_reach, destination)
+    assert_rows(reach, [("us", aug(1), 2, 2, 2), ("us", aug(2), 1, 2, 2)])
+    assert untouched in data_files(destination.root).items()
 
 
 @pytest.mark.parametrize("failing_step", ["read_days", "register"], ids=["before", "after"])

@@ -7,7 +7,6 @@ import random
 import pytest
 
 from footwatch.operators.visits import reports
-from footwatch.operators.visits.publishers import MAX_MASK_BITS
 from footwatch.statements import statement
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import PUBLISHERS, aug, visit
@@ -54,7 +53,7 @@ def test_stays_run_across_several_midnights(lake):
     )
 
 
-@pytest.mark.parametrize("listed", [130, MAX_MASK_BITS + 1], ids=["as masks", "as lists"])
+@pytest.mark.parametrize("listed", [130, 1025])
 def test_publisher_sets_of_any_size(lake, listed):
     chance = random.Random(3)
     lists = [chance.sample(range(listed), chance.choice([1, 2, 3, 70])) for _ in range(150)]
