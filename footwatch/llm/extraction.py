@@ -48,13 +48,15 @@ class LineBlocks:
         return " ".join(line.text for stretch in kept for line in stretch)
 
     def _content(self, lines: list[Line]) -> list[Line]:
-        """The lines that can belong to the article. A page that marks its article is believed."""
+        """The lines that can belong to the article. A page that marks just one is believed."""
         prose = [line for line in lines if not self._is_menu_entry(line)]
         prose = [line for line in prose if not line.place.buried] or prose
-        return [line for line in prose if line.place.in_article] or prose
+        prose = [line for line in prose if line.place.in_main] or prose
+        marked = [line for line in prose if line.place.article]
+        return marked if len({line.place.article for line in marked}) == 1 else prose
 
     def _is_menu_entry(self, line: Line) -> bool:
-        is_title = line.place.in_article and line.place.in_heading
+        is_title = line.place.in_content and line.place.in_heading
         return line.link_chars > self.max_link_share * _visible_chars(line) and not is_title
 
     def _lay_out(self, lines: list[Line]) -> list[Line]:
@@ -107,6 +109,6 @@ def _visible_chars(line: Line) -> int:
 
 def _adjoin(above: Place, below: Place) -> bool:
     """Whether two lines in a row are in one article, or in equal or directly nested containers."""
-    if above.in_article and below.in_article:
-        return True
+    if above.article or below.article:
+        return above.article == below.article
     return above.box in (below.box, below.outer_box) or above.outer_box == below.box

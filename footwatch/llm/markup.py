@@ -64,23 +64,26 @@ class Place(NamedTuple):
     """What the elements that are open at some point say about the text there.
 
     ``box`` identifies the chain of containers by their tags and classes, and ``outer_box`` the same
-    chain without the innermost one. ``buried`` text is in an article inside page furniture.
+    chain without the innermost one. ``article`` numbers the enclosing article, or is 0. An article
+    is ``buried`` inside page furniture or another article, where it is mostly a teaser or comment.
     """
 
     tag: str = ""
     box: int = 0
     outer_box: int = 0
-    in_article: bool = False
+    article: int = 0
+    in_main: bool = False
     in_link: bool = False
     in_heading: bool = False
     furniture: bool = False
     buried: bool = False
 
-    def enter(self, tag: str, markup: str) -> Place:
-        """The place inside an element that starts here."""
+    def enter(self, tag: str, markup: str, number: int) -> Place:
+        """The place inside an element that starts here, and is the page's ``number``-th tag."""
         attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(markup.lower())}
         is_main = tag == "main" or attributes.get("role") == "main"
-        is_article = is_main or tag == "article" or attributes.get("itemprop") == "articlebody"
+        is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
+        is_nested = tag == "article" and self.article > 0
         box, outer_box = self.box, self.outer_box
         if tag in CONTAINERS:
             name = attributes.get("class") or attributes.get("id", "").rstrip("0123456789")
@@ -89,15 +92,20 @@ class Place(NamedTuple):
             tag,
             box,
             outer_box,
-            self.in_article or is_article,
+            self.article or (number if is_article else 0),
+            self.in_main or is_main,
             self.in_link or (tag == "a" and "href" in attributes),
             self.in_heading or tag in HEADINGS,
-            (self.furniture and not is_article) or self._is_furniture(tag, attributes),
-            not is_main and (self.buried or (self.furniture and is_article)),
+            (self.furniture and not is_article and not is_main) or self._surrounds(tag, attributes),
+            not is_main and (self.buried or (self.furniture and is_article) or is_nested),
         )
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in FURNITURE or (tag == "header" and not self.in_article):
+    @property
+    def in_content(self) -> bool:
+        return self.article > 0 or self.in_main
+
+    def _surrounds(self, tag: str, attributes: dict[str, str]) -> bool:
+        if tag in FURNITURE or (tag == "header" and not self.in_content):
             return True
         if not attributes or tag in ("html", "body", "main"):
             return False
@@ -107,7 +115,7 @@ class Place(NamedTuple):
         keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
         names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(key, "") for key in keys))
         words = set(re.findall("[a-z]+", names))
-        return bool(words & FURNITURE_NAMES) or ("header" in words and not self.in_article)
+        return bool(words & FURNITURE_NAMES) or ("header" in words and not self.in_content)
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -127,7 +135,7 @@ def strip_markup(page: str) -> list[Line]:
         while open_tags[tag] > still_open >= 0:
             open_tags[places.pop().tag] -= 1
 
-    for text, closing, tag, markup in _scan(page):
+    for number, (text, closing, tag, markup) in enumerate(_scan(page), 1):
         if text and not places[-1].furniture:
             parts.append((_decode(text), places[-1]))
         if parts and (tag in PARAGRAPHS or tag in CONTAINERS):
@@ -139,7 +147,7 @@ def strip_markup(page: str) -> list[Line]:
                 close("p")
             if tag in SELF_ENDING and places[-1].tag == tag:
                 close(tag)
-            places.append(places[-1].enter(tag, markup))
+            places.append(places[-1].enter(tag, markup, number))
             open_tags[tag] += 1
     end_line()
     return lines

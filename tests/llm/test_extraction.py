@@ -32,6 +32,8 @@ PAGES = {
     "hidden": f'<title>{C}</title><script>if (a<b) x="</p>{C}"</script><style>{C}</style>'
     f'<!-- <p>{C}</p> --><H1 title="a>b">Ti<i>tle</i></H1><p hidden>{C}<p>{A}'
     f'<p style="display: none">{C}</p><svg/><p>{B}<script>{C}',
+    "teasers and replies": f'<main><div class="x1">{BLURB}</div><article><h1>Title</h1><p>{A}<p>{B}'
+    f'<article>{C}</article></article><article class="x2">{BLURB}</article></main>',
     "wrapped in a form": f"<form>{BLURB}<article><h1>Title</h1><p>{A}<p>{B}</article></form>",
 }
 
