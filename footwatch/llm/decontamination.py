@@ -27,7 +27,7 @@ from footwatch.llm.batches import (
     text_pieces,
 )
 from footwatch.llm.templates import NAME, PRONOUN, TYPE_BITS, Templates, Windows
-from footwatch.operators.joins import broadcast_if_small
+from footwatch.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 MAX_FILTER_WORDS = 1 << 22
 
@@ -73,8 +73,9 @@ def find_leaks(
         identified_texts(docs).dropna(), list(counts), lambda _, found: _may_hold(bloom, found.keys)
     )
 
-    hits = seen.alias("doc").join(wanted.alias("item"), "key")
-    words = _aligned_words(hits)
+    # Spark would guess the windows' size from that of the far smaller texts.
+    strategy = "broadcast" if sum(counts.values()) <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    words = _aligned_words(seen.alias("doc").join(wanted.hint(strategy).alias("item"), "key"))
     matched = words.groupBy("doc_id", "item", "n_words").agg(
         F.count("*").alias("matched_words"), F.bool_and("verbatim").alias("verbatim")
     )

@@ -49,8 +49,9 @@ def test_inconsistent_slots_and_short_overlaps_are_clean(spark):
     assert leaks(spark, enumerate(texts), items) == []
 
 
-def test_short_null_and_repeated_rows_behind_a_full_filter(spark, monkeypatch):
+def test_short_null_and_repeated_rows_of_a_benchmark_too_large_to_send(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 1)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 1)
     items = benchmark(spark, None, "", "the deepest lake", SHORT, SHORT, Writer(2).text(300))
     texts = [(1, None), (2, ""), (3, f"Quiz: {SHORT}!"), (3, SHORT), (None, SHORT), (4, SHORT[5:])]
     assert leaks(spark, texts, items.union(items)) == [(3, 3, True), (3, 4, True)]
