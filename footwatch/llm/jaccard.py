@@ -21,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.llm.arrays import expand, scramble
@@ -122,8 +122,9 @@ class _Join:
         """Each linked ``node`` with its ``root``.
 
         First each slice of a block meets only itself and the next. That completes small blocks and
-        connects the bulk of a large group of copies at linear cost. Then the documents outside a
-        large block's main component meet all of that block, so no link is lost.
+        connects the bulk of a large group of copies at linear cost. Any link still missing has an
+        end outside its block's main component, and an end that came to the block early. Whichever
+        of those two kinds is rarer then meets all of the block, so no link is lost.
         """
         load = F.col("n_shingles") + DOCUMENT_LOAD
         members = self._blocks(points).withColumns({"node": F.col("doc_id"), "host": F.lit(True)})
@@ -137,23 +138,37 @@ class _Join:
             return roots
         rooted = join_lookup(unfinished, roots, "node", "left")
         rooted = rooted.withColumn("node", F.coalesce("root", "node")).drop("root")
-        largest = F.max(F.struct("count", "node"))["node"].alias("main")
-        mains = rooted.groupBy("block", "node").count().groupBy("block").agg(largest)
-        outside = F.col("node") != F.col("main")
-        marked = settle(join_lookup(rooted, mains, "block").withColumn("host", outside))
-        tiles = covering_tiles(slice_blocks(marked.drop("main"), "doc_id", load, slice_load))
+        early = self._is_early(F.col("rest"))
+        parts = rooted.groupBy("block", "node").agg(
+            F.count("*").alias("docs"), F.count_if(early).alias("early_docs")
+        )
+        mains = parts.groupBy("block").agg(
+            F.max(F.struct("docs", "node"))["node"].alias("main"),
+            (F.sum("early_docs") < F.sum("docs") - F.max("docs")).alias("few_early"),
+        )
+        host = F.when(F.col("few_early"), early).otherwise(F.col("node") != F.col("main"))
+        marked = join_lookup(rooted, mains, "block").withColumn("host", host)
+        marked = settle(marked.select(rooted.columns))
+        tiles = covering_tiles(slice_blocks(marked, "doc_id", load, slice_load))
         return connected_components(self._links(tiles, texts).union(roots))
 
+    def _is_early(self, rest: Column) -> Column:
+        """Whether ``rest`` of a set's shingles would do for a link with a set of the same size.
+
+        The smaller set of a similar pair has at least so many left at their first common shingle.
+        """
+        above, below = self.threshold.as_integer_ratio()
+        return rest * (above + below) >= F.col("n_shingles") * 2 * above
+
     def _blocks(self, points: DataFrame) -> DataFrame:
         """The members of each block, with their points.
 
         ``rest`` counts a member's shingles from the first that brought it here to its last. No
-        pair that first meets in this block can share more. The smaller set of a similar pair meets
-        it especially early, and only a shingle that comes so early in some set opens a block.
+        pair that first meets in this block can share more. Only a shingle that comes early in
+        some set opens a block.
         """
-        above, below = self.threshold.as_integer_ratio()
         rest = F.col("n_shingles") - F.col("place")
-        early = rest * (above + below) >= F.col("n_shingles") * 2 * above
+        early = self._is_early(rest)
         probes = points.select("*", F.posexplode("rarest").alias("place", "shingle"))
         openers = (
             probes.groupBy("shingle")
@@ -171,7 +186,9 @@ class _Join:
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Search the tiles' points, and fetch the texts of only those in a surviving pair."""
         candidates = map_groups(tiles, TILE, self._survivors, _CANDIDATE)
-        return map_groups(candidates.join(texts, "doc_id"), TILE, self._verify, _LINK)
+        # Which links span a group depends on the order of rows, so a retried task may choose
+        # others. Storing them keeps the choices of two attempts from being mixed.
+        return settle(map_groups(candidates.join(texts, "doc_id"), TILE, self._verify, _LINK))
 
     def _survivors(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[list]:
         counts = tiles["counts"].flatten().to_numpy().reshape(-1, GROUPS)

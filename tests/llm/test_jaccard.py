@@ -69,6 +69,14 @@ def test_a_block_of_many_slices_loses_no_link(spark):
     assert_exact(spark, writer.numbered(texts), 3, 90, slice_load=25_000)
 
 
+def test_many_texts_that_are_mostly_one_passage_but_not_alike(spark):
+    writer = Writer(10)
+    words = writer.words(102)
+    texts = [" ".join(words[:-2] + writer.words(10)) for _ in range(200)]
+    texts += [" ".join(words), " ".join(words + writer.words(11)), texts[0] + " end"]
+    assert_exact(spark, writer.numbered(texts), 3, 90, slice_load=25_000)
+
+
 def test_a_tie_with_the_threshold_links_and_links_chain(spark):
     words = [f"w{number}" for number in range(12)]
     texts = [(3, words[:10]), (2, words[:9]), (1, words[1:10]), (4, words[:8]), (5, words[2:])]
