@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footwatch.llm.pii.candidates import CUES, HARMLESS_CUES, TRIGGER
 from footwatch.llm.pii.rules import Span, digits_of, iban_remainder, luhn_remainder
-from footwatch.llm.sampling import balanced_sample, with_texts
+from footwatch.llm.sampling import plain_sample, with_texts
 
 Example = tuple[str, Sequence[Span]]
 
@@ -74,9 +74,8 @@ def planted_examples(docs: DataFrame, count: int = 3000, max_docs: int = 300) ->
     Only sentences in which nothing could be found are used, so the planted spans are all there is.
     Without any, the values stand alone.
     """
-    sample = balanced_sample(docs.select("doc_id", F.lit(0).alias("label")), max_docs)
     sentence = F.explode(F.split("text", r"(?<=[.!?])\s|\n")).alias("sentence")
-    sentences = with_texts(sample, docs).select(sentence)
+    sentences = with_texts(plain_sample(docs, max_docs), docs).select(sentence)
     usable = sentences.where(F.length("sentence").between(1, 200))
     usable = usable.where(~F.col("sentence").rlike(TRIGGER))
     carriers = usable.orderBy(F.xxhash64("sentence")).limit(count).collect() or [("",)]

@@ -19,6 +19,12 @@ def in_fold(key: str, fold: int, folds: int) -> Column:
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(fold)
 
 
+def plain_sample(docs: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct values of ``doc_id``, chosen by their hash."""
+    ids = docs.select("doc_id").dropna()
+    return _draw(ids.distinct(), F.lit(ids.count()), max_rows)
+
+
 def balanced_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct (``doc_id``, ``label``), about as many for every label.
 
@@ -27,12 +33,7 @@ def balanced_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     """
     labels = labels.select("doc_id", "label").dropna().distinct()
     sizes = labels.groupBy("label").agg(F.count("*").alias("label_rows"))
-    ranked = join_lookup(labels, sizes, "label").withColumn(
-        "priority", uniform("doc_id", F.lit("sample")) * F.col("label_rows")
-    )
-    # A priority is about the row's rank in its label, so few rows need to reach the final sort.
-    ranked = ranked.where(F.col("priority") < 2 * max_rows + 100)
-    sample = settle(ranked.orderBy("priority", "doc_id", "label").limit(max_rows))
+    sample = _draw(join_lookup(labels, sizes, "label"), F.col("label_rows"), max_rows)
     taken = sample.groupBy("label").agg(F.count("*").alias("taken"))
     weight = F.col("label_rows") / F.col("taken")
     return sample.join(taken, "label").select("doc_id", "label", "priority", weight.alias("weight"))
@@ -43,3 +44,10 @@ def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", "text").join(broadcast_if_small(settle(sample)), "doc_id")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     return settle(found.repartition(tasks, "doc_id").distinct())
+
+
+def _draw(rows: DataFrame, population: Column, max_rows: int) -> DataFrame:
+    """A ``priority`` is about a row's rank in its population, so few need to reach the sort."""
+    ranked = rows.withColumn("priority", uniform("doc_id", F.lit("sample")) * population)
+    likely = ranked.where(F.col("priority") < 2 * max_rows + 100)
+    return settle(likely.orderBy("priority", *rows.columns).limit(max_rows))
