@@ -78,7 +78,7 @@ def jaccard_components(
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     firsts = settle(profiles.where(linkable).groupBy(_SET).agg(F.min("doc_id").alias("node")))
     points = profiles.join(firsts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    roots = join.components(points, docs.dropna(), slice_load)
+    roots = _components(join, points, docs.dropna(), slice_load)
 
     members = join_lookup(profiles.select("doc_id", "n_shingles", *_SET), firsts, _SET, "left")
     component = F.when(linkable, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
@@ -94,8 +94,86 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(docs["*"])
 
 
+def _components(join: _Join, points: DataFrame, texts: DataFrame, slice_load: int) -> DataFrame:
+    """Each linked ``node`` with its ``root``.
+
+    First each slice of a block meets only itself and the next. That completes small blocks and
+    connects the bulk of a large group of copies at linear cost. Any link still missing has an
+    end outside its block's main component, and an end that came to the block early. Whichever
+    of those two kinds is rarer then meets all of the block, so no link is lost.
+    """
+    load = F.col("n_shingles") + DOCUMENT_LOAD
+    members = _blocks(join, points).withColumns({"node": F.col("doc_id"), "host": F.lit(True)})
+    sliced = settle(slice_blocks(members, "doc_id", load, slice_load))
+    around = (F.pmod(F.col("slice") + step, F.col("slices")) for step in (-1, 1))
+    ring = pair_slices(sliced, F.array_distinct(F.array(*around)))
+    roots = settle(connected_components(_links(join, ring, texts)))
+
+    unfinished = sliced.where(F.col("slices") > 3).drop("slice", "host_slices", "slices")
+    if unfinished.isEmpty():
+        return roots
+    rooted = join_lookup(unfinished, roots, "node", "left")
+    rooted = rooted.withColumn("node", F.coalesce("root", "node")).drop("root")
+    early = _is_early(join, F.col("rest"))
+    parts = rooted.groupBy("block", "node").agg(
+        F.count("*").alias("docs"), F.count_if(early).alias("early_docs")
+    )
+    mains = parts.groupBy("block").agg(
+        F.max(F.struct("docs", "node"))["node"].alias("main"),
+        (F.sum("early_docs") < F.sum("docs") - F.max("docs")).alias("few_early"),
+    )
+    host = F.when(F.col("few_early"), early).otherwise(F.col("node") != F.col("main"))
+    marked = join_lookup(rooted, mains, "block").withColumn("host", host)
+    marked = settle(marked.select(rooted.columns))
+    tiles = covering_tiles(slice_blocks(marked, "doc_id", load, slice_load))
+    return connected_components(_links(join, tiles, texts).union(roots))
+
+
+def _is_early(join: _Join, rest: Column) -> Column:
+    """Whether ``rest`` of a set's shingles would do for a link with a set of the same size.
+
+    The smaller set of a similar pair has at least so many left at their first common shingle.
+    """
+    above, below = join.threshold.as_integer_ratio()
+    return rest * (above + below) >= F.col("n_shingles") * 2 * above
+
+
+def _blocks(join: _Join, points: DataFrame) -> DataFrame:
+    """The members of each block, with their points.
+
+    ``rest`` counts a member's shingles from the first that brought it here to its last. No
+    pair that first meets in this block can share more. Only a shingle that comes early in
+    some set opens a block.
+    """
+    rest = F.col("n_shingles") - F.col("place")
+    early = _is_early(join, rest)
+    probes = points.select("*", F.posexplode("rarest").alias("place", "shingle"))
+    openers = (
+        probes.groupBy("shingle")
+        .agg(F.min(F.when(early, F.col("doc_id"))).alias("block"), F.count("*").alias("docs"))
+        .where(F.col("block").isNotNull() & (F.col("docs") > 1))
+    )
+    members = (
+        probes.select("shingle", "doc_id", rest.alias("rest"))
+        .join(settle(openers.select("shingle", "block")), "shingle")
+        .groupBy("block", "doc_id")
+        .agg(F.max("rest").alias("rest"))
+    )
+    return settle(members).join(points.select("doc_id", "n_shingles", "counts"), "doc_id")
+
+
+def _links(join: _Join, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Search the tiles' points, and fetch the texts of only those in a surviving pair."""
+    candidates = map_groups(tiles, TILE, join.survivors, _CANDIDATE)
+    # Which links span a group depends on the order of rows, so a retried task may choose
+    # others. Storing them keeps the choices of two attempts from being mixed.
+    return settle(map_groups(candidates.join(texts, "doc_id"), TILE, join.verify, _LINK))
+
+
 @dataclass(frozen=True)
 class _Join:
+    """The steps that run inside tasks."""
+
     width: int
     threshold: Fraction
 
@@ -118,86 +196,15 @@ class _Join:
         vectors = nest(counts.astype(np.int32), cells // GROUPS, len(piece))
         return piece["doc_id"], sets.sizes, *sums, vectors, rarest
 
-    def components(self, points: DataFrame, texts: DataFrame, slice_load: int) -> DataFrame:
-        """Each linked ``node`` with its ``root``.
-
-        First each slice of a block meets only itself and the next. That completes small blocks and
-        connects the bulk of a large group of copies at linear cost. Any link still missing has an
-        end outside its block's main component, and an end that came to the block early. Whichever
-        of those two kinds is rarer then meets all of the block, so no link is lost.
-        """
-        load = F.col("n_shingles") + DOCUMENT_LOAD
-        members = self._blocks(points).withColumns({"node": F.col("doc_id"), "host": F.lit(True)})
-        sliced = settle(slice_blocks(members, "doc_id", load, slice_load))
-        around = (F.pmod(F.col("slice") + step, F.col("slices")) for step in (-1, 1))
-        ring = pair_slices(sliced, F.array_distinct(F.array(*around)))
-        roots = settle(connected_components(self._links(ring, texts)))
-
-        unfinished = sliced.where(F.col("slices") > 3).drop("slice", "host_slices", "slices")
-        if unfinished.isEmpty():
-            return roots
-        rooted = join_lookup(unfinished, roots, "node", "left")
-        rooted = rooted.withColumn("node", F.coalesce("root", "node")).drop("root")
-        early = self._is_early(F.col("rest"))
-        parts = rooted.groupBy("block", "node").agg(
-            F.count("*").alias("docs"), F.count_if(early).alias("early_docs")
-        )
-        mains = parts.groupBy("block").agg(
-            F.max(F.struct("docs", "node"))["node"].alias("main"),
-            (F.sum("early_docs") < F.sum("docs") - F.max("docs")).alias("few_early"),
-        )
-        host = F.when(F.col("few_early"), early).otherwise(F.col("node") != F.col("main"))
-        marked = join_lookup(rooted, mains, "block").withColumn("host", host)
-        marked = settle(marked.select(rooted.columns))
-        tiles = covering_tiles(slice_blocks(marked, "doc_id", load, slice_load))
-        return connected_components(self._links(tiles, texts).union(roots))
-
-    def _is_early(self, rest: Column) -> Column:
-        """Whether ``rest`` of a set's shingles would do for a link with a set of the same size.
-
-        The smaller set of a similar pair has at least so many left at their first common shingle.
-        """
-        above, below = self.threshold.as_integer_ratio()
-        return rest * (above + below) >= F.col("n_shingles") * 2 * above
-
-    def _blocks(self, points: DataFrame) -> DataFrame:
-        """The members of each block, with their points.
-
-        ``rest`` counts a member's shingles from the first that brought it here to its last. No
-        pair that first meets in this block can share more. Only a shingle that comes early in
-        some set opens a block.
-        """
-        rest = F.col("n_shingles") - F.col("place")
-        early = self._is_early(rest)
-        probes = points.select("*", F.posexplode("rarest").alias("place", "shingle"))
-        openers = (
-            probes.groupBy("shingle")
-            .agg(F.min(F.when(early, F.col("doc_id"))).alias("block"), F.count("*").alias("docs"))
-            .where(F.col("block").isNotNull() & (F.col("docs") > 1))
-        )
-        members = (
-            probes.select("shingle", "doc_id", rest.alias("rest"))
-            .join(settle(openers.select("shingle", "block")), "shingle")
-            .groupBy("block", "doc_id")
-            .agg(F.max("rest").alias("rest"))
-        )
-        return settle(members).join(points.select("doc_id", "n_shingles", "counts"), "doc_id")
-
-    def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        """Search the tiles' points, and fetch the texts of only those in a surviving pair."""
-        candidates = map_groups(tiles, TILE, self._survivors, _CANDIDATE)
-        # Which links span a group depends on the order of rows, so a retried task may choose
-        # others. Storing them keeps the choices of two attempts from being mixed.
-        return settle(map_groups(candidates.join(texts, "doc_id"), TILE, self._verify, _LINK))
-
-    def _survivors(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[list]:
+    def survivors(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[list]:
+        """The rows that are in a pair which the bounds cannot rule out."""
         counts = tiles["counts"].flatten().to_numpy().reshape(-1, GROUPS)
         paired = np.zeros(len(tiles), bool)
         for left, right in self._pairs(tiles, starts, *numbers(tiles, "n_shingles"), counts):
             paired[left] = paired[right] = True
         yield tiles.select(_CANDIDATE.names).filter(paired).columns
 
-    def _verify(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple]:
+    def verify(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple]:
         """Links from each node to the smallest that these tiles connect it with."""
         above, below = self.threshold.as_integer_ratio()
         sets = ShingleSets(tiles["text"], self.width)
