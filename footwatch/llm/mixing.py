@@ -7,6 +7,7 @@ are worked out on that table, and the texts are never shuffled while the table f
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def plan_mix(
     if not values or min(*values, budget, max_rate) < 0 or seeds < 1:
         raise ValueError("a mix needs weights and a seed, and no negative weight, budget or rate")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rates = settle(_rates(sources.withColumn("weight", _weight(weights)), budget, max_rate))
+    rates = _rates(_weighted(sources, weights), budget, max_rate)
 
     rate = F.col("rate")
     misses = [
@@ -82,39 +83,38 @@ def _copies(rate: Column, seed: Column) -> Column:
     return F.floor(rate) + (uniform("doc_id", seed) < rate - F.floor(rate)).cast("long")
 
 
-def _weight(weights: Weights) -> Column:
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    """The sources with their ``weight``, stored."""
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(s), float(w)) for s, w in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        return settle(sources.withColumn("weight", F.coalesce(*named, F.lit(0.0))))
 
+    # Sources are numbered within each range of their order, so that no task has to see them all.
+    # The low 33 bits of an increasing id count the rows of its partition.
+    within = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id() % (1 << 33)}
+    ordered = settle(sources.orderBy(F.col("source").asc_nulls_last()).withColumns(within))
+    counts = dict(ordered.groupBy("part").count().collect())
+    offsets = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0)
+    place = F.get(F.lit(list(offsets)), "part") + F.col("row")
+    pattern = F.lit([float(weight) for weight in weights])
+    return ordered.withColumn("weight", F.get(pattern, (place % len(weights)).cast("int")))
 
-def _rates(sources: DataFrame, budget: float, max_rate: float) -> DataFrame:
-    """Fill the sources like vessels, without iterating.
 
-    In the order in which sources reach their cap, the words per unit of weight that are left for a
-    source and all after it rise as long as sources overflow, and then fall. The peak is the level.
-    """
+def _rates(sources: DataFrame, budget: float, max_rate: float) -> DataFrame:
+    """Raise the words per unit of weight until the sources below their cap take all the rest."""
     size, weight = F.col("source_size"), F.col("weight")
     cap = F.when(weight > 0, size * float(max_rate)).otherwise(0.0)
-    in_order = Window.orderBy(F.try_divide(cap, weight), "source")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def left_over(total: Column, used: Column) -> Column:
-        return total - F.coalesce(F.sum(used).over(before), F.lit(0.0))
-
-    level = F.try_divide(
-        left_over(F.sum(size).over(everything) * float(budget), cap),
-        left_over(F.sum(weight).over(everything), weight),
-    )
-    rate = F.coalesce(F.try_divide("target", size), F.lit(0.0))
-    return (
-        sources.withColumn("level", level)
-        .withColumn("target", F.least(cap, weight * F.max("level").over(everything)))
-        .select("source", "source_size", "target", rate.alias("rate"))
-    )
+    level = 0.0
+    while True:
+        is_full = cap <= weight * level
+        left_over = F.sum(size) * float(budget) - F.sum(F.when(is_full, cap).otherwise(0.0))
+        raised = sources.agg(left_over / F.sum(F.when(~is_full, weight))).first()[0]
+        if raised is None or raised <= level:
+            break
+        level = raised
+    target = F.least(cap, weight * level)
+    rate = F.coalesce(F.try_divide(target, size), F.lit(0.0))
+    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:

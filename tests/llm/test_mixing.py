@@ -9,6 +9,7 @@ import pytest
 
 from footwatch.llm import queries
 from footwatch.llm.mixing import document_sizes, mix_sources, plan_mix
+from footwatch.session import overridden_settings
 from tests.llm.corpora import documents, with_clashing_columns, words_of
 
 
@@ -32,10 +33,11 @@ def corpus(spark, rows):
 
 @pytest.mark.parametrize("budget", [0.5, 1.5, 3])
 def test_targets_equal_plain_resharing(spark, budget):
-    names = [None, "", "B", "a", "src10", "src2", "￿", "😀"]
+    names = [None, "", "B", "a", "src10", "src2", "\uffff", "😀"]
     sizes = dict(zip(names, random.Random(budget).sample([0, 1, 5, 20, 40, 90, 300, 9000], 8)))
     docs = corpus(spark, [(1, "w " * size, source) for source, size in sizes.items()])
-    plan = plan_mix(document_sizes(docs), (3, 1, 2), budget, max_rate=2)
+    with overridden_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(document_sizes(docs), (3, 1, 2), budget, max_rate=2)
     targets = dict(plan.select("source", "target").collect())
     assert targets == pytest.approx(reshared(sizes, budget, 2))
 
