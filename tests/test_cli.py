@@ -61,7 +61,7 @@ def test_misspelled_names_are_refused():
 def test_the_list_describes_every_entry_point(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert len(lines) == len(cli.JOBS) + len(cli.REPORTS) + len(cli.STREAMS)
+    assert len(lines) == sum(map(len, (cli.JOBS, cli.REPORTS, cli.VIEWS, cli.STREAMS)))
     assert "report visit_trend: Daily visits under both feeds and how far they deviate." in lines
 
 
