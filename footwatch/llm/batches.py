@@ -28,7 +28,8 @@ Batches = Iterator[pa.RecordBatch]
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint a frame in the shared folder and free the shuffle files that led to it."""
     with default_settings(rows.sparkSession, _DROP_SHUFFLES):
-        return materialize(rows)
+        # A frame takes this setting when it is made, not when it is run.
+        return materialize(rows.select("*"))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
