@@ -74,11 +74,13 @@ def map_groups(
     keys: Sequence[str],
     compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
     schema: pa.Schema,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Bring together rows with equal integer ``keys`` and process many whole groups at once.
 
     ``compute`` gets a batch and the first row of each group in it, and yields columns of
-    ``schema``. The caller must have bounded the size of a group.
+    ``schema``. The caller must have bounded the size of a group. Given a number of ``tasks``,
+    groups are dealt to them in turn by their first key, which is more even than hashing.
     """
 
     def starts(batch: pa.RecordBatch) -> np.ndarray:
@@ -99,7 +101,11 @@ def map_groups(
             for columns in compute(batch, starts(batch)):
                 yield record_batch(schema, *columns)
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
+    if tasks is None:
+        dealt = rows.repartition(*keys)
+    else:
+        dealt = rows.repartitionById(tasks, F.pmod(keys[0], F.lit(tasks)).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(*keys), apply, schema)
 
 
 def text_pieces(batches: Batches) -> Batches:

@@ -1,7 +1,8 @@
 """Removing repeated byte strings from a corpus with a distributed, sparse suffix array.
 
 1. A sample of the suffixes gives splitters that cut their order into buckets of about equal size.
-2. Every suffix goes to the bucket of its leading bytes, in compressed blocks.
+2. Every suffix goes to the bucket of its leading bytes, in compressed blocks. So that blocks stay
+   large, a task sends to few addresses; a vast number of buckets is reached in several hops.
 3. Each bucket is sorted by multikey quicksort, and neighbours in that order reveal the repeats.
 
 Leading bytes that are frequent enough to flood a bucket are *crowded*. Their suffixes are replaced
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +42,13 @@ from footwatch.llm.tokens import text_bytes
 MAX_SPLITTERS = 1 << 13
 MAX_CROWDED_LEADS = 1 << 18
 SAMPLES_PER_BUCKET = 48
+# The most addresses that one task sends blocks to, and the most tasks that sort.
+FANOUT = 1 << 12
+MAX_SORTING_TASKS = 1 << 17
 
 _SHIPMENT_BYTES = 1 << 23
 _CROWDED_AT_ONCE = 1 << 12
-_BLOCK = pa.schema(
-    {"bucket": pa.int64(), "lane": pa.int64(), "suffixes": pa.binary(), "spans": pa.binary()}
-)
+_BLOCK = pa.schema({"bucket": pa.int64(), "suffixes": pa.binary(), "spans": pa.binary()})
 _SAMPLE = pa.schema([("suffixes", pa.binary()), ("leads", pa.list_(pa.binary()))])
 _KEY = pa.schema([("key", pa.binary())])
 
@@ -70,13 +73,52 @@ def remove_repeated_bytes(
     total = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(math.ceil(total / bucket_bytes), tasks)
-    ranges = _Ranges.sample(corpus, windows, total, n_buckets)
-
-    blocks = map_batches(corpus, ranges.ship, _BLOCK)
-    spans = map_groups(blocks, ["bucket", "lane"], ranges.compare, SPANS)
+    ranges = _sample_ranges(corpus, windows, total, n_buckets)
+
+    # A task settles the copies within each shipment, so a retry has to make the same shipments.
+    strides = ranges.strides()
+    in_order = corpus.sortWithinPartitions("doc_id")
+    blocks = map_batches(in_order, partial(ranges.ship, strides.pop()), _BLOCK)
+    while strides:
+        halfway = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        blocks = map_batches(halfway, partial(_relay, strides.pop()), _BLOCK)
+    sorters = min(ranges.n_buckets, MAX_SORTING_TASKS)
+    spans = map_groups(blocks, ["bucket"], ranges.compare, SPANS, tasks=sorters)
     return cut_spans(docs, spans, bytes, b"".join).withColumnRenamed("n_units", "n_bytes")
 
 
+def _sample_ranges(corpus: DataFrame, windows: Windows, total: int, n_buckets: int) -> _Ranges:
+    """Find crowded leads and splitters in a sample that is drawn from all suffixes."""
+    expected = 2 * total / (windows.length - windows.lead + 2)
+    one_in = max(int(expected / (n_buckets * SAMPLES_PER_BUCKET)), 1)
+
+    def draw(batches: Batches) -> Batches:
+        for suffixes, _ in _shipments(batches, windows):
+            lots = scramble(scramble(suffixes.doc) + suffixes.start.astype(np.uint64))
+            drawn = suffixes.take(lots % np.uint64(one_in) == 0)
+            yield record_batch(_SAMPLE, [drawn.pack()], [windows.leads(drawn).tolist()])
+
+    sample = settle(map_batches(corpus, draw, _SAMPLE))
+    counts = sample.select(F.explode("leads").alias("lead")).groupBy("lead").count()
+    frequent = counts.where(F.col("count") > SAMPLES_PER_BUCKET // 2)
+    leads = frequent.orderBy(F.desc("count"), "lead").limit(MAX_CROWDED_LEADS).collect()
+    unsplit = _Ranges(windows, np.sort(np.array([row.lead for row in leads], f"S{windows.lead}")))
+
+    def keys_of(batches: Batches) -> Batches:
+        for block in (block for batch in batches for block in batch["suffixes"].to_pylist()):
+            for _, keys, _ in unsplit.keyed(Suffixes.unpack(block)):
+                yield record_batch(_KEY, keys.tolist())
+
+    lanes = math.ceil(n_buckets / MAX_SPLITTERS)
+    n_ranges = math.ceil(n_buckets / lanes)
+    keys = map_batches(sample.select("suffixes"), keys_of, _KEY)
+    drawn = keys.orderBy(F.rand(0)).limit(MAX_SPLITTERS * SAMPLES_PER_BUCKET).toArrow()
+    ordered = np.sort(np.array(drawn["key"].to_pylist(), unsplit.key_type))
+    # Crowded suffixes have multiplied, and with them the number of buckets needed.
+    step = min(max(len(ordered) // n_ranges, 1), SAMPLES_PER_BUCKET)
+    return _Ranges(windows, unsplit.crowded, np.unique(ordered[step::step]), lanes)
+
+
 @dataclass(frozen=True)
 class _Ranges:
     """The partition of the suffix order. With too many buckets, each range is dealt into lanes."""
@@ -86,55 +128,30 @@ class _Ranges:
     splitters: np.ndarray | None = None
     lanes: int = 1
 
-    @classmethod
-    def sample(cls, corpus: DataFrame, windows: Windows, total: int, n_buckets: int) -> _Ranges:
-        """Find crowded leads and splitters in a sample that is drawn from all suffixes."""
-        expected = 2 * total / (windows.length - windows.lead + 2)
-        one_in = max(int(expected / (n_buckets * SAMPLES_PER_BUCKET)), 1)
-
-        def draw(batches: Batches) -> Batches:
-            for suffixes, _ in _shipments(batches, windows):
-                lots = scramble(scramble(suffixes.doc) + suffixes.start.astype(np.uint64))
-                drawn = suffixes.take(lots % np.uint64(one_in) == 0)
-                yield record_batch(_SAMPLE, [drawn.pack()], [windows.leads(drawn).tolist()])
-
-        sample = settle(map_batches(corpus, draw, _SAMPLE))
-        counts = sample.select(F.explode("leads").alias("lead")).groupBy("lead").count()
-        frequent = counts.where(F.col("count") > SAMPLES_PER_BUCKET // 2)
-        leads = frequent.orderBy(F.desc("count"), "lead").limit(MAX_CROWDED_LEADS).collect()
-        unsplit = cls(windows, np.sort(np.array([row.lead for row in leads], f"S{windows.lead}")))
-
-        def keys_of(batches: Batches) -> Batches:
-            for block in (block for batch in batches for block in batch["suffixes"].to_pylist()):
-                for _, keys, _ in unsplit._keyed(Suffixes.unpack(block)):
-                    yield record_batch(_KEY, keys.tolist())
-
-        lanes = math.ceil(n_buckets / MAX_SPLITTERS)
-        n_ranges = math.ceil(n_buckets / lanes)
-        keys = map_batches(sample.select("suffixes"), keys_of, _KEY)
-        drawn = keys.orderBy(F.rand(0)).limit(MAX_SPLITTERS * SAMPLES_PER_BUCKET).toArrow()
-        ordered = np.sort(np.array(drawn["key"].to_pylist(), unsplit._key_type))
-        # Crowded suffixes have multiplied, and with them the number of buckets needed.
-        step = min(max(len(ordered) // n_ranges, 1), SAMPLES_PER_BUCKET)
-        return cls(windows, unsplit.crowded, np.unique(ordered[step::step]), lanes)
-
-    def ship(self, batches: Batches) -> Batches:
-        """Blocks of suffixes, addressed to their buckets. Spans found on the way ride along."""
+    @property
+    def n_buckets(self) -> int:
+        return (len(self.splitters) + 1) * self.lanes
+
+    def strides(self) -> list[int]:
+        """How many neighbouring buckets share an address on each hop, from the last hop back."""
+        strides = [1]
+        while strides[-1] * FANOUT < self.n_buckets:
+            strides.append(strides[-1] * FANOUT)
+        return strides
+
+    def ship(self, stride: int, batches: Batches) -> Batches:
+        """Blocks of suffixes, on the way to their buckets. Spans found already ride along."""
         for shipment, spans in _shipments(batches, self.windows):
             if len(spans[0]):
-                anywhere = int(spans[0][0]) % (len(self.splitters) + 1)
-                yield record_batch(_BLOCK, [anywhere], [0], [None], [np.stack(spans).tobytes()])
-            for suffixes, keys, width in self._keyed(shipment):
-                places = np.searchsorted(self.splitters, keys) * self.lanes
+                anywhere = int(spans[0][0]) % self.n_buckets
+                yield record_batch(_BLOCK, [anywhere], [None], [np.stack(spans).tobytes()])
+            for suffixes, keys, width in self.keyed(shipment):
+                buckets = np.searchsorted(self.splitters, keys) * self.lanes
                 if self.lanes > 1:
                     at = suffixes.begin + suffixes.anchor
                     hashes = fingerprints(suffixes.data, at, at + width)
-                    places += hashes.view(np.int64) % self.lanes
-                order = np.argsort(places, kind="stable")
-                firsts = np.flatnonzero(run_starts(places[order]))
-                blocks = [suffixes.take(rows).pack() for rows in np.split(order, firsts)[1:]]
-                addresses = np.divmod(places[order[firsts]], self.lanes)
-                yield record_batch(_BLOCK, *addresses, blocks, [None] * len(blocks))
+                    buckets += hashes.view(np.int64) % self.lanes
+                yield _blocks(suffixes._replace(bucket=buckets), stride)
 
     def compare(self, blocks: pa.RecordBatch, starts: np.ndarray) -> Iterator[Spans]:
         """The repeats within each bucket and across its lower boundary."""
@@ -142,21 +159,21 @@ class _Ranges:
             yield tuple(np.frombuffer(spans, np.int64).reshape(3, -1))
         for first, last in zip(starts, [*starts[1:], len(blocks)]):
             packed = blocks["suffixes"][first:last].drop_null().to_pylist()
-            boundary = self._boundary(blocks["bucket"][first].as_py())
+            boundary = self._boundary(blocks["bucket"][first].as_py() // self.lanes)
             if packed:
                 suffixes = Suffixes.concatenate([*boundary, *map(Suffixes.unpack, packed)])
                 yield self.windows.repeats(suffixes)
 
     @property
-    def _key_type(self) -> str:
+    def key_type(self) -> str:
         """A key holds a window, a byte that marks it as crowded, a document and a position."""
         return f"S{self.windows.length + 17}"
 
-    def _keyed(self, suffixes: Suffixes) -> Iterator[tuple[Suffixes, np.ndarray, int]]:
+    def keyed(self, suffixes: Suffixes) -> Iterator[tuple[Suffixes, np.ndarray, int]]:
         """Suffixes as they are sorted, with their keys and the number of text bytes in those."""
         leads = self.windows.leads(suffixes)
         found = np.searchsorted(self.crowded, leads, "right") > np.searchsorted(self.crowded, leads)
-        yield suffixes.take(~found), leads[~found].astype(self._key_type), self.windows.lead
+        yield suffixes.take(~found), leads[~found].astype(self.key_type), self.windows.lead
 
         rows, length = np.flatnonzero(found), self.windows.length
         for first in range(0, len(rows), _CROWDED_AT_ONCE):
@@ -164,18 +181,36 @@ class _Ranges:
             place = np.column_stack([dense.doc ^ np.int64(-(1 << 63)), dense.start]).astype(">i8")
             marks = np.ones((len(place), 1), np.uint8)
             keys = np.hstack([dense.bytes_from(0, length), marks, place.view(np.uint8)])
-            yield dense, keys.view(self._key_type).ravel(), length
+            yield dense, keys.view(self.key_type).ravel(), length
 
-    def _boundary(self, bucket: int) -> list[Suffixes]:
-        """The last suffix of the bucket before, if its run of equal windows can go on here."""
-        key, length = self.splitters[:bucket][-1:].view(np.uint8), self.windows.length
-        if bucket == 0 or not key[length]:
+    def _boundary(self, number: int) -> list[Suffixes]:
+        """The last suffix of the range before, if its run of equal windows can go on in this."""
+        key, length = self.splitters[:number][-1:].view(np.uint8), self.windows.length
+        if number == 0 or not key[length]:
             return []
         doc, start = key[length + 1 :].view(">i8").astype(np.int64)
-        columns = np.array([[0], [length], [0], [doc ^ np.int64(-(1 << 63))], [start]])
+        columns = np.array([[0], [length], [0], [doc ^ np.int64(-(1 << 63))], [start], [0]])
         return [Suffixes(key[:length], *columns)]
 
 
+def _blocks(suffixes: Suffixes, stride: int) -> pa.RecordBatch:
+    """One block for every ``stride`` buckets in a row that has suffixes."""
+    addresses = suffixes.bucket // stride
+    order = np.argsort(addresses, kind="stable")
+    firsts = np.flatnonzero(run_starts(addresses[order]))
+    blocks = [suffixes.take(rows).pack() for rows in np.split(order, firsts)[1:]]
+    return record_batch(_BLOCK, addresses[order[firsts]], blocks, [None] * len(blocks))
+
+
+def _relay(stride: int, batches: Batches) -> Batches:
+    """Repack blocks for their next hop."""
+    for batch in batches:
+        yield batch.filter(batch["spans"].is_valid())
+        if packed := batch["suffixes"].drop_null().to_pylist():
+            suffixes = Suffixes.concatenate([Suffixes.unpack(block) for block in packed])
+            yield _blocks(suffixes, stride)
+
+
 def _shipments(batches: Batches, windows: Windows) -> Iterator[tuple[Suffixes, Spans]]:
     """A task's suffixes, some megabytes at a time, with the copies among them already settled."""
     waiting: list[tuple[Suffixes, Spans]] = []
@@ -184,8 +219,7 @@ def _shipments(batches: Batches, windows: Windows) -> Iterator[tuple[Suffixes, S
         parts, spans = zip(*waiting)
         waiting.clear()
         suffixes, more = without_copies(Suffixes.concatenate(parts))
-        padded = suffixes._replace(data=np.pad(suffixes.data, (0, 2 * windows.length)))
-        return padded, tuple(map(np.concatenate, zip(more, *spans)))
+        return suffixes, tuple(map(np.concatenate, zip(more, *spans)))
 
     for piece in text_pieces(batches):
         for suffixes in windows.anchored(*numbers(piece, "doc_id"), *text_bytes(piece["text"])):

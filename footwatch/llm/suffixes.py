@@ -34,7 +34,7 @@ _WINDOWS_AT_ONCE = 1 << 18
 class Suffixes(NamedTuple):
     """Contexts ``data[begin:begin + size]``, found at ``start`` of document ``doc``.
 
-    The suffix proper starts ``anchor`` bytes into its context.
+    The suffix proper starts ``anchor`` bytes into its context, and is bound for a ``bucket``.
     """
 
     data: np.ndarray
@@ -43,6 +43,7 @@ class Suffixes(NamedTuple):
     anchor: np.ndarray
     doc: np.ndarray
     start: np.ndarray
+    bucket: np.ndarray
 
     def take(self, rows: np.ndarray | slice) -> Suffixes:
         return Suffixes(self.data, *(column[rows] for column in self[1:]))
@@ -67,11 +68,15 @@ class Suffixes(NamedTuple):
     def unpack(block: bytes) -> Suffixes:
         count, body_size = np.frombuffer(block, "<i8", 2).tolist()
         body = np.frombuffer(pa.decompress(block[16:], body_size, "zstd", asbytes=True), np.uint8)
-        size, *rest = body[: 32 * count].reshape(32, count).T.copy().view("<i8").T
-        return Suffixes(body[32 * count :], np.cumsum(size) - size, size, *rest)
+        planes = 8 * len(Suffixes._fields[2:])
+        size, *rest = body[: planes * count].reshape(planes, count).T.copy().view("<i8").T
+        return Suffixes(body[planes * count :], np.cumsum(size) - size, size, *rest)
 
     @staticmethod
     def concatenate(parts: Sequence[Suffixes]) -> Suffixes:
+        """All parts in one buffer, with room at its end for :meth:`bytes_from` to read into."""
+        room = np.zeros(max(part.size.max(initial=0) for part in parts), np.uint8)
+        parts = [*parts, parts[0].take(slice(0))._replace(data=room)]
         shifts = np.cumsum([0, *(len(part.data) for part in parts)])
         moved = (part._replace(begin=part.begin + shift) for part, shift in zip(parts, shifts))
         return Suffixes(*map(np.concatenate, zip(*moved)))
@@ -98,15 +103,15 @@ class Windows:
             begin = np.maximum(first, offsets[owners] - base)
             size = np.minimum(last + self.length, offsets[owners + 1] - base) - begin
             start = base + begin - offsets[owners]
-            found = Suffixes(part, begin, size, anchors - begin, docs[owners], start)
+            found = Suffixes(part, begin, size, anchors - begin, docs[owners], start, 0 * start)
             yield found.take(size >= self.length)
 
     def one_per_window(self, suffixes: Suffixes) -> Suffixes:
         """The suffix at every window of the contexts, as in a full suffix array."""
         rows, begin = expand(suffixes.begin, suffixes.size - self.length + 1)
         start = suffixes.start[rows] + begin - suffixes.begin[rows]
-        size, anchor = np.full_like(begin, self.length), np.zeros_like(begin)
-        return Suffixes(suffixes.data, begin, size, anchor, suffixes.doc[rows], start)
+        size = np.full_like(begin, self.length)
+        return suffixes.take(rows)._replace(begin=begin, size=size, anchor=0 * begin, start=start)
 
     def leads(self, suffixes: Suffixes) -> np.ndarray:
         """The leading bytes of each suffix, as fixed-width strings."""

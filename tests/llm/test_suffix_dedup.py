@@ -71,9 +71,10 @@ def test_null_empty_periodic_and_very_long_texts(spark):
     assert_exact(spark, writer.numbered(odd), 100)
 
 
-@pytest.mark.parametrize("max_splitters", [suffix_dedup.MAX_SPLITTERS, 3])
-def test_a_passage_in_every_document_spreads_over_buckets(spark, monkeypatch, max_splitters):
-    monkeypatch.setattr(suffix_dedup, "MAX_SPLITTERS", max_splitters)
+@pytest.mark.parametrize("limits", [{}, {"MAX_SPLITTERS": 3, "FANOUT": 4, "MAX_SORTING_TASKS": 5}])
+def test_a_passage_in_every_document_spreads_over_buckets(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(suffix_dedup, name, value)
     writer = Writer(3)
     passage = writer.text(40)[:104]
     texts = [f"{writer.text(6)}{passage}{writer.text(6)}" for _ in range(1500)]
