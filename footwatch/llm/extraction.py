@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, dropwhile, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ from footwatch.llm.markup import Line, Place, strip_markup
 from footwatch.llm.tokens import strings
 
 _BLANK = Line("", 0, Place())
+# The share of the longest stretch that sets the body of an article apart from its byline.
+_SIZEABLE = 0.25
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,11 @@ class LineBlocks:
 
     A block is ``window`` lines. It surges with ``surge_chars`` characters, or with as many as the
     page's fullest block if that has fewer. A line with more than ``max_link_share`` of link text is
-    a menu entry. Beside the longest stretch of text, others are kept if they stand in the same kind
-    of container or have ``min_share`` of its length.
+    a menu entry.
+
+    The main stretch is the first sizeable one from the headline on, since unmarked comments can
+    outgrow an article, or else the longest. Others are kept if they stand in its containers, or
+    beside them with ``min_share`` of its length.
     """
 
     window: int = 3
@@ -43,8 +48,11 @@ class LineBlocks:
         if not stretches:
             return ""
         longest = max(stretches, key=_length)
-        enough, boxes = self.min_share * _length(longest), {line.place.box for line in longest}
-        kept = (s for s in stretches if _length(s) >= enough or s[0].place.box in boxes)
+        headed = list(dropwhile(lambda stretch: not _has_headline(stretch), stretches))
+        sizeable = _SIZEABLE * _length(longest)
+        main = next((stretch for stretch in headed if _length(stretch) >= sizeable), longest)
+        enough = self.min_share * _length(main)
+        kept = (s for s in stretches if s in headed[:1] or _belongs(s, main, _length(s) >= enough))
         return " ".join(line.text for stretch in kept for line in stretch)
 
     def _content(self, lines: list[Line]) -> list[Line]:
@@ -56,7 +64,7 @@ class LineBlocks:
         return marked if len({line.place.article for line in marked}) == 1 else prose
 
     def _is_menu_entry(self, line: Line) -> bool:
-        is_title = line.place.in_content and line.place.in_heading
+        is_title = line.place.in_content and line.place.heading
         return line.link_chars > self.max_link_share * _visible_chars(line) and not is_title
 
     def _lay_out(self, lines: list[Line]) -> list[Line]:
@@ -70,14 +78,15 @@ class LineBlocks:
         return column + gap
 
     def _stretches(self, column: list[Line]) -> Iterator[list[Line]]:
-        """The lines from the foot of each surge to the next dive."""
+        """The lines from the foot of each surge to the next dive. A headline always surges."""
         running = [0, *accumulate(len(line.text) for line in column)]
         blocks = [end - start for start, end in zip(running, running[self.window :])]
         surge = max(min(self.surge_chars, max(blocks)), 1)
         for _, run in groupby(range(len(blocks)), key=lambda first: blocks[first] > 0):
             firsts = list(run)
-            if any(blocks[first] >= surge for first in firsts):
-                yield [column[first] for first in firsts if column[first].text]
+            lines = [column[first] for first in firsts if column[first].text]
+            if _has_headline(lines) or any(blocks[first] >= surge for first in firsts):
+                yield lines
 
 
 def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFrame:
@@ -86,7 +95,7 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
     comments are left out. A page that is null or has no article gets the empty text. Each row is
     handled by itself and without a shuffle, so repeated rows stay repeated. Other columns are kept,
-    except that earlier ``text`` and ``n_chars`` are replaced.
+    except that earlier ``text`` and ``n_chars`` are replaced. No pages give no rows.
     """
 
     def extract(html: pa.Array) -> pa.Array:
@@ -100,6 +109,10 @@ def _length(lines: list[Line]) -> int:
     return sum(len(line.text) for line in lines)
 
 
+def _has_headline(lines: list[Line]) -> bool:
+    return any(line.place.heading == "h1" for line in lines)
+
+
 def _visible_chars(line: Line) -> int:
     """The length of a line without the bars and dots that separate the links of a menu."""
     if not line.link_chars:
@@ -108,7 +121,15 @@ def _visible_chars(line: Line) -> int:
 
 
 def _adjoin(above: Place, below: Place) -> bool:
-    """Whether two lines in a row are in one article, or in equal or directly nested containers."""
+    """Whether two lines are in one article, or in equal or directly nested containers."""
     if above.article or below.article:
         return above.article == below.article
     return above.box in (below.box, below.outer_box) or above.outer_box == below.box
+
+
+def _belongs(stretch: list[Line], main: list[Line], is_long: bool) -> bool:
+    place = stretch[0].place
+    return any(
+        _adjoin(edge.place, place) or (is_long and edge.place.outer_box == place.outer_box)
+        for edge in (main[0], main[-1])
+    )

@@ -74,7 +74,7 @@ class Place(NamedTuple):
     article: int = 0
     in_main: bool = False
     in_link: bool = False
-    in_heading: bool = False
+    heading: str = ""
     furniture: bool = False
     buried: bool = False
 
@@ -95,7 +95,7 @@ class Place(NamedTuple):
             self.article or (number if is_article else 0),
             self.in_main or is_main,
             self.in_link or (tag == "a" and "href" in attributes),
-            self.in_heading or tag in HEADINGS,
+            tag if tag in HEADINGS else self.heading,
             (self.furniture and not is_article and not is_main) or self._surrounds(tag, attributes),
             not is_main and (self.buried or (self.furniture and is_article) or is_nested),
         )

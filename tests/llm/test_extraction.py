@@ -27,6 +27,8 @@ PAGES = {
     f'<div class="sidebar">{C}</div><ol class="comment-list"><li>{C}<li>{C}</ol>',
     "unnamed": f'<div class="x1">{MENU}</div><div class="x2">{BLURB}</div><div class="x3">'
     f'<h1>Title</h1><div>{A}</div><div>{B}</div></div><div class="x4">© Someone</div>',
+    "unnamed comments": f'<div class="x1"><h1>Title</h1></div><div class="x2"><p>{A}<p>{B}</div>'
+    f'<div class="x3">{f"<div><p>{C}</p></div>" * 4}</div>',
     "table": f'<table><tr><td class="l">{MENU}<td class="m"><b>Title</b><br>{A}<br><br>{B}'
     '<td class="r">Weather: fine</table>',
     "hidden": f'<title>{C}</title><script>if (a<b) x="</p>{C}"</script><style>{C}</style>'
