@@ -57,7 +57,8 @@ def find_leaks(
 
     An item shorter than ``window`` is one window. One with fewer than ``min_item_words`` is no
     evidence and matches nothing, nor does a null text or a document without an id. Repeated rows
-    count once, and other columns are ignored.
+    count once, and other columns are ignored. Texts of any length are searched whole, items with
+    equal texts are all reported, and an empty table on either side gives no rows.
     """
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item"))
 

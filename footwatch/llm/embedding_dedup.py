@@ -41,7 +41,8 @@ def embedding_components(
 
     A row links with nothing if its id, label or ``embedding`` is null, or if the vector is empty,
     zero, or has a null or non-finite component. Vectors of different lengths never link. Repeated
-    rows stay repeated and count as links of each other.
+    rows stay repeated and count as links of each other. A tie with the threshold links, and no
+    rows give no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))

@@ -59,13 +59,13 @@ def jaccard_components(
     """Group documents that are linked, directly or not, by a Jaccard similarity of ``threshold``.
 
     A document's set is its distinct shingles of ``width`` words (see :class:`ShingleSets`), and the
-    threshold is compared exactly, as a fraction. A task holds about twice ``slice_load`` shingles
-    at a time; that setting changes no result.
+    threshold is compared exactly, so a tie with it links. Texts of any length are taken whole. A
+    task holds about twice ``slice_load`` shingles at a time; that setting changes no result.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
     in its group. Other columns are ignored. A text that is null or has no words has the empty set
     and links with nothing. A row without an id links with nothing and has no component. Repeated
-    rows stay repeated; an id must not stand for two different texts.
+    rows stay repeated; an id must not stand for two different texts. No rows give no rows.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be in (0, 1] and a shingle needs a word")

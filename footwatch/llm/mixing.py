@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.llm.batches import settle
@@ -20,7 +20,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, ``source`` and ``size`` in words (0 for a null text), stored."""
+    """Each row's ``doc_id``, ``source`` and whole ``size`` in words (0 if null), stored."""
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     return settle(docs.select("doc_id", "source", words.cast("long").alias("size")))
 

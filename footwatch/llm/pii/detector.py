@@ -113,7 +113,11 @@ def fit_detector(examples: Sequence[Example], precision: float = 0.97) -> Detect
 
 
 def fit_on_corpus(docs: DataFrame) -> Detector:
-    """A detector for a corpus without labels, learned from values planted in a bounded sample."""
+    """A detector for a corpus without labels, learned from values planted in a bounded sample.
+
+    Only ``doc_id`` and ``text`` are read. Null and repeated rows add nothing, and without any
+    usable row the planted values stand alone.
+    """
     return fit_detector(planted_examples(docs))
 
 

@@ -70,7 +70,8 @@ def remove_repeated_passages(
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, the maximal removed
     ``spans`` in words, and the kept words as ``text``, joined by one space. Other columns are
     ignored. A null text has no words. A row without an id loses nothing and is no source of
-    repeats. Rows that repeat an id are one document, and each loses the same spans.
+    repeats. Rows that repeat an id are one document, and each loses the same spans. Texts of any
+    length are taken whole, and no rows give no rows.
     """
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
