@@ -112,7 +112,8 @@ def _sample_ranges(corpus: DataFrame, windows: Windows, total: int, n_buckets: i
     lanes = math.ceil(n_buckets / MAX_SPLITTERS)
     n_ranges = math.ceil(n_buckets / lanes)
     keys = map_batches(sample.select("suffixes"), keys_of, _KEY)
-    drawn = keys.orderBy(F.rand(0)).limit(MAX_SPLITTERS * SAMPLES_PER_BUCKET).toArrow()
+    wanted = MAX_SPLITTERS * SAMPLES_PER_BUCKET
+    drawn = keys.sample(wanted / max(keys.count(), wanted), seed=0).limit(2 * wanted).toArrow()
     ordered = np.sort(np.array(drawn["key"].to_pylist(), unsplit.key_type))
     # Crowded suffixes have multiplied, and with them the number of buckets needed.
     step = min(max(len(ordered) // n_ranges, 1), SAMPLES_PER_BUCKET)
