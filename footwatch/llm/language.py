@@ -158,7 +158,9 @@ def _landmark_bits(sample: DataFrame, landmarks: int, spectrum: Spectrum) -> np.
         rows = (row for present in spectrum.presence(texts) for row in present)
         return pa.array([np.packbits(row).tobytes() for row in rows], pa.binary())
 
-    head = sample.orderBy("priority", "text").limit(landmarks)
+    # The head is found by its priorities alone, as sorting whole rows would gather their texts.
+    last = sample.select("priority").orderBy("priority").take(landmarks)[-1].priority
+    head = sample.where(F.col("priority") <= last)
     found = head.select(text_column("text", pack, pa.binary())).collect()
     return np.stack([np.frombuffer(bits, np.uint8) for (bits,) in sorted(found)])
 
