@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footwatch.functions.measures import total
+from footwatch.sources.schemas import quoted
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_TEXT_BYTES = 16 * 1024 * 1024
@@ -50,10 +51,17 @@ def join_lookup(
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
 
     Spark declines to split a skewed join that shares its shuffle with an aggregate or window on
-    the same key, before or after it, which is how most lookups here are made and used. Passing
+    the same key, before or after it, which is how most lookups here are made and used. Comparing
     the keys through an identity that the optimizer keeps gives the join a shuffle of its own.
     A small lookup is still broadcast, and then nothing is shuffled.
+
+    The result starts with the untouched keys of ``rows``, so a later filter on them still reaches
+    their scan. For the same reason ``how`` must be an inner join or one of the left joins.
     """
+    if how != "inner" and not how.startswith("left"):
+        raise ValueError(f"a lookup cannot add rows of its own, as a {how} join would")
     keys = [on] if isinstance(on, str) else list(on)
-    detached = {key: F.greatest(key, key) for key in keys}
-    return rows.join(lookup.withColumns(detached), keys, how).withColumns(detached)
+    twins = {key: f"_lookup_{key}" for key in keys}
+    equal = [F.greatest(key, key) == F.greatest(twin, twin) for key, twin in twins.items()]
+    keys_first = rows.select(*keys, *(quoted(name) for name in rows.columns if name not in keys))
+    return keys_first.join(lookup.withColumnsRenamed(twins), equal, how).drop(*twins.values())

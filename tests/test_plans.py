@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -52,6 +53,28 @@ def test_a_question_about_one_campaign_and_week_reaches_the_feed_scans(spark, fo
         assert "EqualTo(campaign_id,7)" in scan and "OrEqual(visit_date,2024-08-05)" in scan
 
 
+def test_a_filter_after_a_lookup_join_reaches_the_feed_scans(spark, folder):
+    rows = attribution.visits_comparison(spark, folder).where("campaign_id = 7")
+    for (scan,) in (scans(rows, "offline_visits"), scans(rows, "online_visits")):
+        assert "EqualTo(campaign_id,7)" in scan
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_join_equals_the_plain_join(spark, how):
+    values = [("x", 1, "a"), ("x", 1, "a"), ("y", None, "a"), ("z", 2, "b")]
+    rows = spark.createDataFrame(values, "`odd.name` string, number int, letter string")
+    lookup = rows.where("letter = 'a'").groupBy("number", "letter").count()
+    plain = rows.join(lookup, ["letter", "number"], how)
+    joined = joins.join_lookup(rows, lookup, ["letter", "number"], how)
+    assert joined.dtypes == plain.dtypes
+    assert Counter(joined.collect()) == Counter(plain.collect())
+
+
+def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(spark):
+    with pytest.raises(ValueError, match="full"):
+        joins.join_lookup(spark.range(1), spark.range(2), "id", "full")
+
+
 def test_the_lookback_reaches_the_log_scans(spark, folder):
     days = status.probe_days(Sources(spark, folder)["status_log"], status.READINESS, RUN_DATE)
     by_day, by_write_time = scans(days, "status_log")
