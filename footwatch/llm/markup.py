@@ -9,6 +9,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 # HTML elements by the part that they play in a page.
@@ -38,6 +39,10 @@ FURNITURE_NAMES = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+# Words by which a header belongs to the article and not to the site.
+ARTICLE_NAMES = frozenset("article entry post story".split())
+# Furniture that holds the page's only headline and so much prose is a wrapper around the article.
+WRAPPER_CHARS = 300
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
@@ -46,9 +51,10 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*(?:>|\Z)|\Z", re.I) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Names such as "has-sidebar" or "tag-cookies" describe a wrapper or the article itself.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 
 
@@ -66,6 +72,7 @@ class Place(NamedTuple):
     ``box`` identifies the chain of containers by their tags and classes, and ``outer_box`` the same
     chain without the innermost one. ``article`` numbers the enclosing article, or is 0. An article
     is ``buried`` inside page furniture or another article, where it is mostly a teaser or comment.
+    ``furniture`` numbers the innermost element that marks the text as such, or is 0.
     """
 
     tag: str = ""
@@ -74,20 +81,22 @@ class Place(NamedTuple):
     article: int = 0
     in_main: bool = False
     in_link: bool = False
+    in_code: bool = False
     heading: str = ""
-    furniture: bool = False
+    furniture: int = 0
     buried: bool = False
 
     def enter(self, tag: str, markup: str, number: int) -> Place:
         """The place inside an element that starts here, and is the page's ``number``-th tag."""
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(markup.lower())}
-        is_main = tag == "main" or attributes.get("role") == "main"
-        is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
+        is_main = tag == "main" or attributes.get("role", "").lower() == "main"
+        is_article = tag == "article" or attributes.get("itemprop", "").lower() == "articlebody"
         is_nested = tag == "article" and self.article > 0
         box, outer_box = self.box, self.outer_box
         if tag in CONTAINERS:
             name = attributes.get("class") or attributes.get("id", "").rstrip("0123456789")
             box, outer_box = hash((box, tag, name)), box
+        inherited = 0 if is_article or is_main else self.furniture
         return Place(
             tag,
             box,
@@ -95,9 +104,10 @@ class Place(NamedTuple):
             self.article or (number if is_article else 0),
             self.in_main or is_main,
             self.in_link or (tag == "a" and "href" in attributes),
+            self.in_code or tag in ("code", "pre"),
             tag if tag in HEADINGS else self.heading,
-            (self.furniture and not is_article and not is_main) or self._surrounds(tag, attributes),
-            not is_main and (self.buried or (self.furniture and is_article) or is_nested),
+            number if self._surrounds(tag, attributes) else inherited,
+            not is_main and (self.buried or (self.furniture > 0 and is_article) or is_nested),
         )
 
     @property
@@ -111,24 +121,54 @@ class Place(NamedTuple):
             return False
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             return True
+        # In a listing, a class such as "comment" only chooses a colour.
+        if self.in_code and tag == "span":
+            return False
         # The id of a heading is usually made from its words.
         keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(key, "") for key in keys))
-        words = set(re.findall("[a-z]+", names))
-        return bool(words & FURNITURE_NAMES) or ("header" in words and not self.in_content)
+        words = _words_of(" ".join(attributes.get(key, "") for key in keys))
+        heads_site = "header" in words and not self.in_content and not words & ARTICLE_NAMES
+        return heads_site or bool(words & FURNITURE_NAMES)
 
 
 def strip_markup(page: str) -> list[Line]:
     """The page's non-empty blocks outside its furniture, decoded and with single spaces."""
-    lines: list[Line] = []
-    parts: list[tuple[str, Place]] = []
-    places, open_tags = [Place()], Counter()
-
-    def end_line() -> None:
+    fragments = list(_fragments(page))
+    if wrapper := _wrapper(fragments):
+        fragments = list(_fragments(page, wrapper))
+    lines = []
+    visible = (fragment for fragment in fragments if not fragment.place.furniture)
+    for _, block in groupby(visible, key=lambda fragment: fragment.block):
+        parts = [(_decode(fragment.text), fragment.place) for fragment in block]
         if text := " ".join("".join(part for part, _ in parts).split()):
             link_chars = sum(len(part.strip()) for part, place in parts if place.in_link)
             lines.append(Line(text, link_chars, parts[0][1]))
-        parts.clear()
+    return lines
+
+
+class _Fragment(NamedTuple):
+    """The raw text between two tags, and the number of the block that it is part of."""
+
+    text: str
+    block: int
+    place: Place
+
+
+def _wrapper(fragments: list[_Fragment]) -> int:
+    """The element that only looks like furniture, such as a form around the whole page, or 0."""
+    headed = {place.furniture for _, _, place in fragments if place.heading == "h1"}
+    if not headed or 0 in headed:
+        return 0
+    prose = Counter()
+    for text, _, place in fragments:
+        prose[place.furniture] += 0 if place.in_link else len(text.strip())
+    fullest = max(sorted(headed), key=prose.get)
+    return fullest if prose[fullest] > max(prose[0], WRAPPER_CHARS) else 0
+
+
+def _fragments(page: str, wrapper: int = 0) -> Iterator[_Fragment]:
+    """All the text of a page. The element whose tag has the number ``wrapper`` is no furniture."""
+    places, open_tags, block = [Place()], Counter(), 0
 
     def close(tag: str) -> None:
         still_open = open_tags[tag] - 1
@@ -136,10 +176,9 @@ def strip_markup(page: str) -> list[Line]:
             open_tags[places.pop().tag] -= 1
 
     for number, (text, closing, tag, markup) in enumerate(_scan(page), 1):
-        if text and not places[-1].furniture:
-            parts.append((_decode(text), places[-1]))
-        if parts and (tag in PARAGRAPHS or tag in CONTAINERS):
-            end_line()
+        if text:
+            yield _Fragment(text, block, places[-1])
+        block += tag in PARAGRAPHS or tag in CONTAINERS
         if closing:
             close(tag)
         elif tag and tag not in VOID and not markup.endswith(('"/', "'/", " /")) and markup != "/":
@@ -147,10 +186,15 @@ def strip_markup(page: str) -> list[Line]:
                 close("p")
             if tag in SELF_ENDING and places[-1].tag == tag:
                 close(tag)
-            places.append(places[-1].enter(tag, markup, number))
+            inside = places[-1].enter(tag, markup, number)
+            places.append(inside._replace(furniture=0) if number == wrapper else inside)
             open_tags[tag] += 1
-    end_line()
-    return lines
+
+
+def _words_of(names: str) -> set[str]:
+    """The words in classes and ids. "sideBar" counts both as one word and as two."""
+    spellings = f"{names} {_CAMEL_HUMP.sub('-', names)}".lower()
+    return set(re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", spellings)))
 
 
 def _scan(page: str) -> Iterator[tuple[str, bool, str, str]]:

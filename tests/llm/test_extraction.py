@@ -37,6 +37,16 @@ PAGES = {
     "teasers and replies": f'<main><div class="x1">{BLURB}</div><article><h1>Title</h1><p>{A}<p>{B}'
     f'<article>{C}</article></article><article class="x2">{BLURB}</article></main>',
     "wrapped in a form": f"<form>{BLURB}<article><h1>Title</h1><p>{A}<p>{B}</article></form>",
+    "unmarked in a form": f"<form><div>{MENU}</div><div id=x1><h1>Title</h1><p>{A}<p>{B}</div>"
+    f"<label>{BLURB}</label><footer>{BLURB}</footer></form>",
+    "wrapper named for its layout": f'<div class="page sidebar-left"><div class="sidebar">{C}</div>'
+    f'<div><h1>Title</h1><p>{A}<p>{B}</div><div class="comments">{C * 4}</div></div>',
+    "article named for its state": f'<article class="comments-open"><h1>Title</h1><p>{A}<p>{B}',
+    "camel case": f'<div class="hasSidebar"><div class="cookieBanner">{BLURB}</div><h1>Title</h1>'
+    f'<p>{A}<div class="adSlot">{C}</div><p>{B}<div id="sideBar">{C}</div>'
+    f'<div id="userComments">{C}</div></div>',
+    "two headers": f'<div class="site-header"><h1>Site</h1>{BLURB}</div><div class="post">'
+    f'<div class="post-header"><h1>Title</h1></div><p>{A}<p>{B}</div>',
 }
 
 
@@ -45,6 +55,16 @@ def test_only_the_article_is_kept(layout):
     assert main_text(PAGES[layout]) == f"Title {A} {B}"
 
 
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    page = f'<header><h1>Site</h1>{BLURB}</header><div class="comments"><p>{A}<p>{B}</div>'
+    assert main_text(page) == ""
+
+
+def test_the_comments_of_a_listing_are_no_reader_comments():
+    page = f'<p>{A}<pre>x = 1 <span class="token comment"># one</span></pre>'
+    assert main_text(page) == f"{A} x = 1 # one"
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<p> a &amp;lt; \n\t b&#x21; 1 < 2 &eacute;</p><p>&lt;p&gt;</p>"
     assert main_text(page) == "a &lt; b! 1 < 2 é <p>"
