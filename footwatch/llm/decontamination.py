@@ -35,7 +35,8 @@ MAX_FILTER_WORDS = 1 << 22
 _PROBES = (34, 40, 46, 52)
 _WINDOW = pa.schema(
     [
-        *((name, pa.int64()) for name in ("key", "owner", "at", "width", "n_words")),
+        *((name, pa.int64()) for name in ("key", "wording", "owner", "at", "width")),
+        *((name, pa.int64()) for name in ("first_word", "last_word", "n_words")),
         ("slots", pa.list_(pa.int64())),
     ]
 )
@@ -53,7 +54,8 @@ def find_leaks(
     It does so if windows that match word for word, or in a consistent alignment, cover
     ``min_matched_words`` of the item or all of it. Case, punctuation and spacing do not matter. The
     columns are ``doc_id``, ``item_id``, ``matched_words``, the ``coverage`` of the item from 0 to
-    1, and ``verbatim``, which is false if a slot holds another value.
+    1, and ``verbatim``, which is false if a slot holds another value. That value may have more or
+    fewer words, as when "Tom" becomes "Mary Jane" or "3" becomes "twenty-five".
 
     An item shorter than ``window`` is one window. One with fewer than ``min_item_words`` is no
     evidence and matches nothing, nor does a null text or a document without an id. Repeated rows
@@ -62,8 +64,8 @@ def find_leaks(
     """
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item"))
 
-    def fitting(templates: Templates, windows: Windows) -> np.ndarray:
-        return np.minimum(templates.words.counts, window)[windows.owners] == windows.width
+    def fitting(windows: Windows) -> np.ndarray:
+        return np.minimum(windows.template.cells.counts, window)[windows.owners] == windows.width
 
     all_widths = range(min(min_item_words, window), window + 1)
     wanted = _windows(items.select("item", "text").distinct(), all_widths, fitting)
@@ -71,7 +73,7 @@ def find_leaks(
     counts = dict(wanted.groupBy("width").count().collect())
     bloom = _bloom_filter(wanted, sum(counts.values()))
     seen = _windows(
-        identified_texts(docs).dropna(), list(counts), lambda _, found: _may_hold(bloom, found.keys)
+        identified_texts(docs).dropna(), list(counts), lambda found: _may_hold(bloom, found.keys)
     )
 
     # Spark would guess the windows' size from that of the far smaller texts.
@@ -95,7 +97,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _windows(
-    texts: DataFrame, widths: Sequence[int], choose: Callable[[Templates, Windows], np.ndarray]
+    texts: DataFrame, widths: Sequence[int], choose: Callable[[Windows], np.ndarray]
 ) -> DataFrame:
     """The chosen template windows of rows that hold an id and a ``text``."""
 
@@ -103,15 +105,19 @@ def _windows(
         for piece in text_pieces(batches):
             templates = Templates(piece["text"])
             for windows in (found for width in widths for found in templates.windows(width)):
-                _, _, owners, firsts, keys = chosen = windows.take(choose(templates, windows))
+                chosen = windows.take(choose(windows))
+                starts, ends = chosen.word_ranges() - templates.words.bounds[chosen.owners]
                 yield record_batch(
                     _WINDOW,
-                    keys,
-                    piece[0].take(owners),
-                    firsts - templates.words.bounds[owners],
-                    np.full(len(keys), chosen.width),
-                    templates.words.counts[owners],
-                    templates.slots(chosen),
+                    chosen.keys,
+                    templates.wordings(chosen),
+                    piece[0].take(chosen.owners),
+                    templates.positions(chosen),
+                    np.full(len(starts), chosen.width),
+                    starts,
+                    ends - 1,
+                    templates.words.counts[chosen.owners],
+                    chosen.slots(),
                 )
 
     return map_batches(texts, scan, _WINDOW)
@@ -120,12 +126,12 @@ def _windows(
 def _aligned_words(hits: DataFrame) -> DataFrame:
     """Each word of an item that a document matches, and whether it does so word for word.
 
-    An alignment has at most two windows for each word of the item, which bounds its list.
+    An alignment has at most a few windows for each word of the item, which bounds its list.
     """
     pairs = F.arrays_zip(F.col("item.slots").alias("old"), F.col("doc.slots").alias("new"))
     hit = F.struct(
-        F.sequence("item.at", F.col("item.at") + F.col("item.width") - 1).alias("words"),
-        (F.col("doc.slots") == F.col("item.slots")).alias("verbatim"),
+        F.sequence("item.first_word", "item.last_word").alias("words"),
+        (F.col("doc.wording") == F.col("item.wording")).alias("verbatim"),
         pairs.alias("pairs"),
     )
     alignments = hits.groupBy(

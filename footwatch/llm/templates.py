@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ FIXED, NUMBER, UNIT, PRONOUN, NAME = range(5)
 TYPE_BITS = 7
 # A window with fewer fixed words says too little as a template, and has to match word for word.
 MIN_FIXED_WORDS = 3
+# A longer run of capitals or number words is a title or a list, and fills several slots.
+MAX_SLOT_WORDS = 4
 
 # English words by the type of slot that they fill. FIXED words are no names even with a capital.
 LEXICON = {
@@ -36,53 +39,100 @@ LEXICON = {
 }
 
 
+class Template(NamedTuple):
+    """Texts as ``cells``, which are ranges of their words, and the type of each cell."""
+
+    cells: Tokens
+    types: np.ndarray
+
+
 class Windows(NamedTuple):
-    """Runs of ``width`` words: the text and first word of each, and the hash of its template."""
+    """Runs of ``width`` cells: the text and first cell of each, and the hash of its template."""
 
     width: int
-    types: np.ndarray
+    template: Template
     owners: np.ndarray
     firsts: np.ndarray
     keys: np.ndarray
 
     def take(self, rows: np.ndarray) -> Windows:
-        return Windows(self.width, self.types, *(column[rows] for column in self[2:]))
+        return Windows(self.width, self.template, *(column[rows] for column in self[2:]))
+
+    def word_ranges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each window, and the one after its last."""
+        cells = self.template.cells
+        return cells.starts[self.firsts], cells.ends[self.firsts + self.width - 1]
+
+    def slots(self) -> pa.ListArray:
+        """The values in each window's slots, from left to right."""
+        rows, places = expand(self.firsts, np.full(len(self.firsts), self.width))
+        types = self.template.types[places]
+        values = self.template.cells.hashes[places] & ~np.uint64(TYPE_BITS) | types
+        is_slot = types != FIXED
+        return nest(values[is_slot].view(np.int64), rows[is_slot], len(self.firsts))
 
 
 class Templates:
     """The words of a batch of texts, without case or punctuation, and the slot each would fill.
 
     Names are told by their capital, which a copy may have lost or gained. So every text has two
-    templates: one with slots for names and one in which they are fixed words.
+    templates. In the *plain* one each word is a cell and names are fixed words. The *phrased* one
+    has slots for names too, and a slot there takes all of "Mary Jane" or "twenty-five".
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        self.words, digits, capitals = _read(strings(texts))
-        self._uncased = np.where(digits, NUMBER, FIXED).astype(np.uint64)
+        self.words, digits, capitals, attached = _read(strings(texts))
+        uncased = np.where(digits, NUMBER, FIXED).astype(np.uint64)
         rows, places = look_up(self.words.hashes, _KNOWN_WORDS)
-        self._uncased[rows], capitals[rows] = _KNOWN_TYPES[places], False
-        self._cased = np.where(capitals, np.uint64(NAME), self._uncased)
+        uncased[rows], capitals[rows] = _KNOWN_TYPES[places], False
+        each = np.arange(len(uncased))
+        self._plain = Template(replace(self.words, starts=each, ends=each + 1), uncased)
+
+        cased = np.where(capitals, np.uint64(NAME), uncased)
+        goes_on = attached & (cased == np.roll(cased, 1)) & (capitals | (cased == NUMBER) & ~digits)
+        opens = (each - np.maximum.accumulate(each * ~goes_on)) % MAX_SLOT_WORDS == 0
+        self._phrased = _phrased(self.words, cased, opens)
 
     def windows(self, width: int) -> Iterator[Windows]:
         """The windows of both templates. One that is the same in both comes once."""
-        owners, firsts = self.words.windows(width)
-        named = np.flatnonzero(_count(self._cased == NAME, firsts, width))
-        for types, rows in ((self._uncased, slice(None)), (self._cased, named)):
-            starts = firsts[rows]
-            template = np.where(types == FIXED, self.words.hashes, types)
-            keys = fingerprints(template, starts, starts + width)
-            vague = np.flatnonzero(_count(types == FIXED, starts, width) < MIN_FIXED_WORDS)
-            wording = fingerprints(self.words.hashes, starts[vague], starts[vague] + width)
-            keys[vague] += wording
-            yield Windows(width, types, owners[rows], starts, keys.view(np.int64))
-
-    def slots(self, windows: Windows) -> pa.ListArray:
-        """The values in each window's slots, from left to right."""
-        rows, places = expand(windows.firsts, np.full(len(windows.firsts), windows.width))
-        types = windows.types[places]
-        values = self.words.hashes[places] & ~np.uint64(TYPE_BITS) | types
-        is_slot = types != FIXED
-        return nest(values[is_slot].view(np.int64), rows[is_slot], len(windows.firsts))
+        yield self._keyed(self._plain, width, *self.words.windows(width))
+        cells, types = self._phrased
+        owners, firsts = cells.windows(width)
+        differs = _count((types == NAME) | (cells.ends - cells.starts > 1), firsts, width) > 0
+        yield self._keyed(self._phrased, width, owners[differs], firsts[differs])
+
+    def positions(self, windows: Windows) -> np.ndarray:
+        """Where windows start in their texts, such that a longer name or number shifts nothing."""
+        cells = self._phrased.cells
+        holding = np.searchsorted(cells.starts, windows.word_ranges()[0], "right") - 1
+        return holding - cells.bounds[windows.owners]
+
+    def wordings(self, windows: Windows) -> np.ndarray:
+        """A hash of each window's own words."""
+        return fingerprints(self.words.hashes, *windows.word_ranges()).view(np.int64)
+
+    def _keyed(
+        self, template: Template, width: int, owners: np.ndarray, firsts: np.ndarray
+    ) -> Windows:
+        fixed = template.types == FIXED
+        pattern = np.where(fixed, template.cells.hashes, template.types)
+        keys = fingerprints(pattern, firsts, firsts + width).view(np.int64)
+        windows = Windows(width, template, owners, firsts, keys)
+        vague = np.flatnonzero(_count(fixed, firsts, width) < MIN_FIXED_WORDS)
+        windows.keys[vague] += self.wordings(windows.take(vague))
+        return windows
+
+
+def _phrased(words: Tokens, types: np.ndarray, opens: np.ndarray) -> Template:
+    """The template whose cells start at the words that ``opens`` marks.
+
+    A name goes by its last word, since a title or the first word of a sentence may precede it.
+    """
+    starts, ends = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1)) + 1
+    values, types = words.hashes[ends - 1], types[starts]
+    compound = (types == NUMBER) & (ends - starts > 1)
+    values[compound] = fingerprints(words.hashes, starts[compound], ends[compound])
+    return Template(Tokens(starts, ends, values, np.searchsorted(starts, words.bounds)), types)
 
 
 def _count(flags: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
@@ -90,15 +140,21 @@ def _count(flags: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
     return running[firsts + width] - running[firsts]
 
 
-def _read(texts: Sequence[str]) -> tuple[Tokens, np.ndarray, np.ndarray]:
-    """The words, whether each starts with a digit, and whether it starts with a lone capital."""
+def _read(texts: Sequence[str]) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, and three flags for each.
+
+    They say whether it starts with a digit, whether it starts with a lone capital, and whether
+    only one space or hyphen parts it from the word before.
+    """
     characters = Characters([unicodedata.normalize("NFKC", t).replace("ß", "ss") for t in texts])
     letters = characters.translate(folded_letter_or_digit, np.uint32)
     digit, upper = (characters.translate(test, bool) for test in (str.isdecimal, str.isupper))
     in_number = characters.translate(".,".__contains__, bool)
     in_number &= np.roll(digit, 1) & np.roll(digit, -1)
     words = Tokens.of_runs(letters, (letters > 0) | in_number, characters.offsets)
-    return words, digit[words.starts], upper[words.starts] & ~upper[words.starts + 1]
+    attached = np.isin(characters.points[words.starts - 1], [ord(" "), ord("-")])
+    attached &= words.starts - 1 == np.roll(words.ends, 1)
+    return words, digit[words.starts], upper[words.starts] & ~upper[words.starts + 1], attached
 
 
 def _hash_lexicon() -> tuple[np.ndarray, np.ndarray]:

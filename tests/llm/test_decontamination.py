@@ -37,6 +37,26 @@ def test_copies_are_found_whatever_their_case_spacing_and_parameters(spark):
     assert leaks(spark, enumerate(texts), benchmark(spark, ITEM)) == expected
 
 
+def test_a_slot_takes_a_name_or_number_of_several_words(spark):
+    def asked(name: str, again: str, number: str, number_again: str) -> str:
+        values = name, "Raj Patel", number, "two hundred", "km", "her", name, number_again, again
+        return QUESTION.format(*values)
+
+    wordy = asked("Mary Jane", "Mary Jane", "twenty-five", "twenty five")
+    texts = [
+        f"Question {wordy}",
+        ITEM,
+        asked("Mary Jane", "Mary Lou", "twenty-five", "twenty-five"),
+        asked("Mary Jane", "Mary Jane", "twenty-five", "thirty-five"),
+        "How tall is Mount Kenya in feet?",
+    ]
+    items = benchmark(spark, ITEM, wordy, "How tall is Everest in metres?")
+    expected = [(0, 0, False), (0, 1, True), (1, 0, True), (1, 1, False)]
+    # The inconsistent texts are no variants of the first item, but quote much of the second.
+    expected += [(2, 1, True), (3, 1, True), (4, 2, False)]
+    assert leaks(spark, enumerate(texts), items) == expected
+
+
 def test_inconsistent_slots_and_short_overlaps_are_clean(spark):
     texts = [
         QUESTION.format("Mia", "Raj", 5, 4, "km", "her", "Eve", 5, "Lou"),
