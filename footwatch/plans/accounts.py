@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.dates import day_literal
 from footwatch.operators.accounts import enablement
+from footwatch.operators.accounts.remote import delivery_for_spend
 from footwatch.session import side_by_side
 from footwatch.sources.readers import Sources
 from footwatch.sources.tables import Destination, Layout
@@ -53,7 +54,8 @@ class AccountJob:
     def publish_enrolled(self) -> DataFrame:
         """Replace the snapshot of explicitly enrolled accounts."""
         accounts = enablement.enrolled_accounts(
-            *self.sources.tables("account_rollout", "campaign_dim", "ad_delivery"),
+            *self.sources.tables("account_rollout", "campaign_dim"),
+            delivery_for_spend(self.sources),
             self.run_date,
         )
         return self.destination.snapshot(SNAPSHOTS["enrolled"]).replace(accounts)

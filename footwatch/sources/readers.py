@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -32,7 +32,7 @@ class Source(ABC):
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows in the declared schema of ``table``; raises if a column is missing."""
-        return self._conform(self._load(spark, SCHEMAS[table].columns), table)
+        return self._conform(self.load(spark, SCHEMAS[table].columns), table)
 
     def _conform(self, rows: DataFrame, table: str) -> DataFrame:
         if self.columns:
@@ -43,8 +43,8 @@ class Source(ABC):
         return rows
 
     @abstractmethod
-    def _load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
-        """The stored rows."""
+    def load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
+        """The rows under their stored names, read in the ``declared`` types where possible."""
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class FileSource(Source):
         """The folder's files as a stream, oldest first. The folder may still be empty."""
         declared = SCHEMAS[table].columns
         try:
-            schema = self._load(spark, declared).schema
+            schema = self.load(spark, declared).schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -70,7 +70,7 @@ class FileSource(Source):
         path = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
         return self._conform(spark.readStream.load(path, self.format, schema, **options), table)
 
-    def _load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
+    def load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
         # Given only a declared schema, Spark would fill an absent column with nulls. So the files
         # say which columns exist, and the declaration says which types they are read in.
         found = spark.read.load(self.path, self.format)
@@ -91,7 +91,7 @@ class CatalogSource(Source):
     table: str
     discover: bool = False
 
-    def _load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
+    def load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
         if self.discover:
             discover_partitions(spark, self.table)
         spark.catalog.refreshTable(self.table)
@@ -127,13 +127,15 @@ class JdbcSource(Source):
         """The result of a query that the database runs itself."""
         return self._reader(spark).load(query=query)
 
-    def identifiers(self, spark: SparkSession) -> dict[str, str]:
-        """The stored columns, by their names in lower case, as the database wants them quoted."""
+    def stored_names(self, spark: SparkSession, names: Iterable[str]) -> dict[str, str]:
+        """The database's quoted name for each declared column that it stores as it is."""
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        stored = self._reader(spark).load(dbtable=self.relation).columns
-        return {name.lower(): dialect.quoteIdentifier(name) for name in stored}
+        found = self._reader(spark).load(dbtable=self.relation).columns
+        stored = {name.lower(): dialect.quoteIdentifier(name) for name in found}
+        spelled = {name: self.columns.get(name, name).strip("`").lower() for name in names}
+        return {name: stored[own] for name, own in spelled.items() if own in stored}
 
-    def _load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
+    def load(self, spark: SparkSession, declared: dict[str, str]) -> DataFrame:
         types = {name: kind for name, kind in declared.items() if name not in self.columns}
         return self._reader(spark).load(
             dbtable=self.relation, customSchema=ddl(types), **self._ranges(spark)

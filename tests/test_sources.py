@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -13,6 +13,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from footwatch.operators.accounts.enablement import campaign_spend
+from footwatch.operators.accounts.remote import delivery_for_spend
 from footwatch.operators.frames import constant_rows
 from footwatch.operators.freshness.reports import recent_log_counts
 from footwatch.plans.discovery import declare_final_visits, discover_final_days
@@ -102,6 +104,24 @@ def test_database_rows_survive_any_split(spark, lake, database, split_column):
         assert_rows(read, stored.collect())
 
 
+@pytest.mark.parametrize(
+    ("impressions", "split_column", "n_rows"),
+    [("shown", None, 2), ("shown", '"delivery_date"', 2), ("shown + 0", None, 6)],
+)
+def test_a_warehouse_sums_the_delivery_that_it_stores(
+    spark, lake, database, impressions, split_column, n_rows
+):
+    rows = [delivery(1, 10), delivery(1, 10), delivery(3, 2**40), delivery(4, -5)]
+    rows += [delivery(delivery_date=date(2023, 12, 31)), delivery(2, 3, campaign_id=None)]
+    stored = lake.add(ad_delivery=rows)["ad_delivery"]
+    stored.withColumnRenamed("ad_impression", "shown").write.jdbc(database, "ads")
+    columns = {"ad_impression": impressions}
+    source = JdbcSource(database, "ads", split_column=split_column, columns=columns)
+    read = delivery_for_spend(Sources(spark, {"ad_delivery": source}))
+    assert read.count() == n_rows
+    assert_rows(campaign_spend(read), [(1, 2**40 + 20, aug(3)), (None, 3, aug(2))])
+
+
 def test_a_log_database_counts_recent_markers_under_its_own_names(spark, lake, database):
     log = [*markers("us_job", 2), *markers("other", 2), marker("us_job", 2, 1, log_day=32)]
     log += [marker("us_job", 1, 0), marker("us_job", 1, 0, written_at=at(2))]
