@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
@@ -38,6 +39,8 @@ LEXICON = {
     "in is it of on so that the then there this to was we what when where which who why with you",
 }
 
+_DIGIT_BEFORE_UNIT = re.compile(rf"[0-9](?=(?i:{'|'.join(LEXICON[UNIT].split())})\b)")
+
 
 class Template(NamedTuple):
     """Texts as ``cells``, which are ranges of their words, and the type of each cell."""
@@ -140,13 +143,18 @@ def _count(flags: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
     return running[firsts + width] - running[firsts]
 
 
+def _respelled(text: str) -> str:
+    """A text with one spelling for equivalent characters, and with "5km" written as "5 km"."""
+    return _DIGIT_BEFORE_UNIT.sub(r"\g<0> ", unicodedata.normalize("NFKC", text).replace("ß", "ss"))
+
+
 def _read(texts: Sequence[str]) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
     """The words, and three flags for each.
 
     They say whether it starts with a digit, whether it starts with a lone capital, and whether
     only one space or hyphen parts it from the word before.
     """
-    characters = Characters([unicodedata.normalize("NFKC", t).replace("ß", "ss") for t in texts])
+    characters = Characters([_respelled(text) for text in texts])
     letters = characters.translate(folded_letter_or_digit, np.uint32)
     digit, upper = (characters.translate(test, bool) for test in (str.isdecimal, str.isupper))
     in_number = characters.translate(".,".__contains__, bool)

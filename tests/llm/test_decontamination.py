@@ -57,6 +57,17 @@ def test_a_slot_takes_a_name_or_number_of_several_words(spark):
     assert leaks(spark, enumerate(texts), items) == expected
 
 
+def test_a_unit_may_be_written_against_its_number(spark):
+    def joined(number: str, again: str, unit: str) -> str:
+        asked = QUESTION.format("Mia", "Raj", number, 4, unit, "her", "Mia", again, "Mia")
+        return asked.replace(f" {unit} ", f"{unit} ")
+
+    texts = [ITEM.replace(" miles", "miles"), joined("2.5", "2.5", "KM"), joined("5", "8", "km")]
+    texts += ["what is the price of 9 pounds", "what is the price of 9kgx"]
+    items = benchmark(spark, ITEM, "What is the price of 2kg?")
+    assert leaks(spark, enumerate(texts), items) == [(0, 0, True), (1, 0, False), (3, 1, False)]
+
+
 def test_inconsistent_slots_and_short_overlaps_are_clean(spark):
     texts = [
         QUESTION.format("Mia", "Raj", 5, 4, "km", "her", "Eve", 5, "Lou"),
