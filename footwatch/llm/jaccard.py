@@ -9,8 +9,8 @@ No tree could hold a whole corpus, so documents are first dealt into *blocks* su
 similar ones share a block. If all sets are ordered from rare to common, similar sets share a
 shingle among their first few. The documents that have such a shingle form a block, named after the
 smallest of them; that merges the many blocks which the same copies would fill. Large blocks are
-cut into tiles. A task links two documents only if they are not yet connected, so it emits fewer
-links than it has documents, whatever the number of similar pairs.
+cut into tiles. A task links each document only to the smallest that it is connected with, so it
+emits fewer links than it has documents, whatever the number of similar pairs.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footwatch.llm.arrays import expand, scramble
+from footwatch.llm.arrays import expand, scramble, unite
 from footwatch.llm.batches import identified_texts, map_groups, map_texts, nest, numbers, settle
 from footwatch.llm.rtree import Boxes, RTree
-from footwatch.llm.shingles import ShingleSets, commonness
+from footwatch.llm.shingles import ShingleBits, ShingleSets, commonness
 from footwatch.llm.tiles import TILE, covering_tiles, pair_slices, slice_blocks
 from footwatch.operators.fraud.components import connected_components
 from footwatch.operators.joins import broadcast_if_small, join_lookup
@@ -52,6 +52,8 @@ _LINK = pa.schema([("node", pa.int64()), ("other", pa.int64())])
 # The coordinates of a point: its tile, set size, bound by position, and then its counts.
 _TILE, _SIZE, _REST, _COUNTS = 0, 1, 2, slice(3, None)
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, slice_load: int = 600_000
@@ -165,11 +167,21 @@ def _blocks(join: _Join, points: DataFrame) -> DataFrame:
 def _links(join: _Join, tiles: DataFrame, texts: DataFrame) -> DataFrame:
     """Search the tiles' points, and fetch the texts of only those in a surviving pair."""
     candidates = map_groups(tiles, TILE, join.survivors, _CANDIDATE)
-    # Which links span a group depends on the order of rows, so a retried task may choose
+    # Which links span a group depends on which tiles share a batch, so a retried task may choose
     # others. Storing them keeps the choices of two attempts from being mixed.
     return settle(map_groups(candidates.join(texts, "doc_id"), TILE, join.verify, _LINK))
 
 
+def _count_vectors(sets: ShingleSets) -> np.ndarray:
+    cells = sets.owners * GROUPS + sets.cells(GROUPS)
+    counts = np.bincount(cells, minlength=len(sets.sizes) * GROUPS)
+    return counts.astype(np.int32).reshape(-1, GROUPS)
+
+
+def _tile_numbers(tiles: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(starts, np.arange(len(tiles)), "right")
+
+
 @dataclass(frozen=True)
 class _Join:
     """The steps that run inside tasks."""
@@ -184,8 +196,6 @@ class _Join:
         for terms in (sets.hashes, scramble(sets.hashes)):
             running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
             sums.append(np.diff(running[sets.bounds]).view(np.int64))
-        cells = np.arange(len(piece) * GROUPS)
-        counts = np.bincount(sets.owners * GROUPS + sets.cells(GROUPS), minlength=len(cells))
 
         # A similar set lacks at most `spare` of these shingles, so it has one of any `spare + 1`.
         above, below = self.threshold.as_integer_ratio()
@@ -193,7 +203,8 @@ class _Join:
         rare_first = np.argsort(sets.owners << 8 | ranks[sets.cells(len(ranks))], kind="stable")
         owners, places = expand(sets.bounds[:-1], np.minimum(spare + 1, sets.sizes))
         rarest = nest(sets.hashes[rare_first[places]].view(np.int64), owners, len(piece))
-        vectors = nest(counts.astype(np.int32), cells // GROUPS, len(piece))
+        counts = _count_vectors(sets).ravel()
+        vectors = nest(counts, np.arange(len(counts)) // GROUPS, len(piece))
         return piece["doc_id"], sets.sizes, *sums, vectors, rarest
 
     def survivors(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[list]:
@@ -206,31 +217,31 @@ class _Join:
 
     def verify(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple]:
         """Links from each node to the smallest that these tiles connect it with."""
-        above, below = self.threshold.as_integer_ratio()
-        sets = ShingleSets(tiles["text"], self.width)
-        cells = sets.owners * GROUPS + sets.cells(GROUPS)
-        counts = np.bincount(cells, minlength=len(tiles) * GROUPS).reshape(-1, GROUPS)
         nodes, node_of = np.unique(*numbers(tiles, "node"), return_inverse=True)
         roots = np.arange(len(nodes))
-        for left, right in self._pairs(tiles, starts, sets.sizes, counts):
-            apart = roots[node_of[left]] != roots[node_of[right]]
-            for one, other in zip(left[apart].tolist(), right[apart].tolist()):
-                low, high = sorted((roots[node_of[one]], roots[node_of[other]]))
-                needed = above * (sets.sizes[one] + sets.sizes[other])
-                if low != high and (above + below) * sets.overlap(one, other) >= needed:
-                    roots[roots == high] = low
+        for left, right in self._similar(tiles, starts):
+            roots = unite(roots, node_of[left], node_of[right])
         moved = roots != np.arange(len(nodes))
         yield nodes[moved], nodes[roots[moved]]
 
+    def _similar(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[Pairs]:
+        """The pairs of rows within each tile that survive the bounds and reach the threshold."""
+        above, below = self.threshold.as_integer_ratio()
+        sets = ShingleSets(tiles["text"], self.width)
+        bits = ShingleBits(sets, _tile_numbers(tiles, starts))
+        for left, right in self._pairs(tiles, starts, sets.sizes, _count_vectors(sets)):
+            needed = above * (sets.sizes[left] + sets.sizes[right])
+            similar = (above + below) * bits.overlaps(left, right) >= needed
+            yield left[similar], right[similar]
+
     def _pairs(
         self, tiles: pa.RecordBatch, starts: np.ndarray, sizes: np.ndarray, counts: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        tile = np.searchsorted(starts, np.arange(len(tiles)), "right")
-        rest = np.minimum(*numbers(tiles, "rest"), sizes)
+    ) -> Iterator[Pairs]:
+        tile, rest = _tile_numbers(tiles, starts), np.minimum(*numbers(tiles, "rest"), sizes)
         points = np.column_stack([tile, sizes, rest, counts]).astype(np.int32)
         return RTree(points).self_join(self._may_match)
 
-    def _may_match(self, boxes: Boxes, left: np.ndarray, right: np.ndarray) -> tuple:
+    def _may_match(self, boxes: Boxes, left: np.ndarray, right: np.ndarray) -> Pairs:
         """The pairs of boxes whose largest possible overlap would do for their smallest sets."""
         above, below = self.threshold.as_integer_ratio()
         low, high = boxes

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footwatch.llm.arrays import expand, fingerprints, run_starts
+from footwatch.llm.arrays import expand, fingerprints, run_heads, run_starts
 from footwatch.llm.batches import Batches, map_batches, map_groups, record_batch, text_pieces
 from footwatch.llm.tokens import split_words
 
@@ -16,6 +16,7 @@ SKETCH_BITS = 20
 
 _STRIPES, _SALTS = 256, 32
 _SHORTNESS_BITS = 5
+_WORDS_AT_ONCE = 1 << 18
 _STRIPE = pa.schema([("stripe", pa.int64()), ("salt", pa.int64()), ("counts", pa.binary())])
 
 
@@ -51,10 +52,40 @@ class ShingleSets:
         """Each shingle's place among ``count`` hash cells, a power of two."""
         return self.hashes.view(np.int64) & (count - 1)
 
-    def overlap(self, left: int, right: int) -> int:
-        """The number of shingles that two texts share."""
-        ours, theirs = (self.hashes[self.bounds[i] : self.bounds[i + 1]] for i in (left, right))
-        return np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
+
+class ShingleBits:
+    """Sets as rows of bits, to intersect many pairs at once.
+
+    ``groups`` numbers the group of each set. A row has a bit for every shingle that occurs more
+    than once in its group, so near copies need few words however many they are.
+    """
+
+    def __init__(self, sets: ShingleSets, groups: np.ndarray) -> None:
+        order = np.lexsort((sets.hashes, groups[sets.owners]))
+        owners = sets.owners[order]
+        opens = run_starts(groups[owners], sets.hashes[order])
+        shared = ~(opens & np.roll(opens, -1))
+        owners, opens = owners[shared], opens[shared]
+        numbers = np.cumsum(opens)
+        word, bit = np.divmod(numbers - numbers[run_heads(groups[owners])], 64)
+
+        per_group = np.bincount(groups[owners[opens]], minlength=groups.max() + 1)
+        self._widths = per_group[groups] // 64 + 1
+        self._starts = np.cumsum(self._widths) - self._widths
+        self._words = np.zeros(self._widths.sum(), np.uint64)
+        np.add.at(self._words, self._starts[owners] + word, np.uint64(1) << bit.astype(np.uint64))
+
+    def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of shingles that each pair shares. Both its sets must be in one group."""
+        shared = np.empty(len(left), np.int64)
+        step = max(_WORDS_AT_ONCE // self._widths[left].max(initial=1), 1)
+        for first in range(0, len(left), step):
+            ours, theirs = left[first : first + step], right[first : first + step]
+            pairs, places = expand(self._starts[ours], self._widths[ours])
+            opposite = places + (self._starts[theirs] - self._starts[ours])[pairs]
+            both = np.bitwise_count(self._words[places] & self._words[opposite])
+            shared[first : first + step] = np.bincount(pairs, both)
+        return shared
 
 
 def commonness(docs: DataFrame, width: int) -> np.ndarray:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from footwatch.llm import queries
+from footwatch.llm import queries, shingles
 from footwatch.llm.jaccard import drop_near_duplicates, jaccard_components
 from footwatch.llm.rtree import RTree
 from tests.llm.corpora import Texts, Writer, documents, with_clashing_columns, words_of
@@ -48,6 +49,19 @@ def test_the_tree_finds_each_close_pair_once(count):
     assert sorted(found) == np.argwhere(np.triu(close, 1)).tolist()
 
 
+@pytest.mark.parametrize("words_at_once", [1, 1000])
+def test_rows_of_bits_intersect_like_sets(monkeypatch, words_at_once):
+    monkeypatch.setattr(shingles, "_WORDS_AT_ONCE", words_at_once)
+    writer = Writer(5)
+    texts = [writer.text(size) for size in (0, 1, 64, 65, 700, 700, 3000) * 2] + ["x", "y", None]
+    groups = np.arange(len(texts)) // 7
+    left, right = np.nonzero(np.triu(groups[:, None] == groups, 1))
+    bits = shingles.ShingleBits(shingles.ShingleSets(pa.array(texts), 1), groups)
+    sets = [set(words_of(text)) for text in texts]
+    expected = [len(sets[one] & sets[other]) for one, other in zip(left, right)]
+    assert bits.overlaps(left, right).tolist() == expected
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_families_around_the_threshold_and_odd_texts(spark, width, percent):
     writer = Writer(width)
