@@ -49,6 +49,7 @@ _PROFILE = pa.schema(
 _SET = ["set_sum", "set_check"]
 _CANDIDATE = pa.schema([(name, pa.int64()) for name in (*TILE, "doc_id", "node", "rest")])
 _LINK = pa.schema([("node", pa.int64()), ("other", pa.int64())])
+_DEGREE = pa.schema([("node", pa.int64()), ("neighbours", pa.int64())])
 # The coordinates of a point: its tile, set size, bound by position, and then its counts.
 _TILE, _SIZE, _REST, _COUNTS = 0, 1, 2, slice(3, None)
 
@@ -69,11 +70,47 @@ def jaccard_components(
     and links with nothing. A row without an id links with nothing and has no component. Repeated
     rows stay repeated; an id must not stand for two different texts. No rows give no rows.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("the threshold must be in (0, 1] and a shingle needs a word")
-    join = _Join(width, Fraction(threshold).limit_denominator(10_000))
-    docs = identified_texts(docs)
-    ranks = commonness(docs, width)
+    return _members(_Join.of(width, threshold), identified_texts(docs), slice_load).drop("node")
+
+
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, slice_load: int = 600_000
+) -> DataFrame:
+    """The rows of :func:`jaccard_components` with ``n_links``, the other rows linked directly.
+
+    Rows with equal sets, repeated rows included, are links of each other and are counted without
+    being compared. Different sets of one group are compared in tiles and no pair is emitted, but
+    the work grows with the square of their number. Use the groups alone where they will do.
+    """
+    join, docs = _Join.of(width, threshold), identified_texts(docs)
+    members = settle(_members(join, docs, slice_load))
+    nodes = members.dropna().groupBy("node", "n_shingles", F.col("component_id").alias("block"))
+    nodes = settle(nodes.agg(F.count("*").alias("weight")))
+
+    varied = nodes.where(F.col("node") != F.col("block")).select("block").distinct()
+    compared = join_lookup(nodes, varied, "block", "left_semi")
+    compared = compared.withColumns({"host": F.lit(True), "rest": F.col("n_shingles")})
+    texts = docs.dropna().toDF("node", "text").join(compared, "node", "left_semi").distinct()
+    sliced = slice_blocks(compared, "node", _load(), slice_load).join(settle(texts), "node")
+    found = map_groups(covering_tiles(sliced), TILE, join.neighbours, _DEGREE)
+
+    parts = found.union(nodes.select("node", F.col("weight") - 1))
+    degrees = parts.groupBy("node").agg(F.sum("neighbours").alias("n_links"))
+    return join_lookup(members, degrees, "node", "left").select(
+        "doc_id", "n_shingles", "component_id", F.zeroifnull("n_links").alias("n_links")
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows, with all their columns, that have the smallest ``doc_id`` of their group."""
+    groups = jaccard_components(docs, width, threshold)
+    later = settle(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(docs["*"])
+
+
+def _members(join: _Join, docs: DataFrame, slice_load: int) -> DataFrame:
+    """Each row's set size and group, and the ``node`` that stands for its set if it can link."""
+    ranks = commonness(docs, join.width)
     profiles = settle(map_texts(docs, lambda piece: join.profile(piece, ranks), _PROFILE))
 
     # Of documents with equal sets, only the first takes part in the join.
@@ -84,16 +121,14 @@ def jaccard_components(
 
     members = join_lookup(profiles.select("doc_id", "n_shingles", *_SET), firsts, _SET, "left")
     component = F.when(linkable, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
+    node = F.when(linkable, F.col("node"))
     return join_lookup(members, roots, "node", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id")
+        "doc_id", "n_shingles", component.alias("component_id"), node.alias("node")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows, with all their columns, that have the smallest ``doc_id`` of their group."""
-    groups = jaccard_components(docs, width, threshold)
-    later = settle(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(docs["*"])
+def _load() -> Column:
+    return F.col("n_shingles") + DOCUMENT_LOAD
 
 
 def _components(join: _Join, points: DataFrame, texts: DataFrame, slice_load: int) -> DataFrame:
@@ -104,9 +139,8 @@ def _components(join: _Join, points: DataFrame, texts: DataFrame, slice_load: in
     end outside its block's main component, and an end that came to the block early. Whichever
     of those two kinds is rarer then meets all of the block, so no link is lost.
     """
-    load = F.col("n_shingles") + DOCUMENT_LOAD
     members = _blocks(join, points).withColumns({"node": F.col("doc_id"), "host": F.lit(True)})
-    sliced = settle(slice_blocks(members, "doc_id", load, slice_load))
+    sliced = settle(slice_blocks(members, "doc_id", _load(), slice_load))
     around = (F.pmod(F.col("slice") + step, F.col("slices")) for step in (-1, 1))
     ring = pair_slices(sliced, F.array_distinct(F.array(*around)))
     roots = settle(connected_components(_links(join, ring, texts)))
@@ -127,7 +161,7 @@ def _components(join: _Join, points: DataFrame, texts: DataFrame, slice_load: in
     host = F.when(F.col("few_early"), early).otherwise(F.col("node") != F.col("main"))
     marked = join_lookup(rooted, mains, "block").withColumn("host", host)
     marked = settle(marked.select(rooted.columns))
-    tiles = covering_tiles(slice_blocks(marked, "doc_id", load, slice_load))
+    tiles = covering_tiles(slice_blocks(marked, "doc_id", _load(), slice_load))
     return connected_components(_links(join, tiles, texts).union(roots))
 
 
@@ -189,6 +223,12 @@ class _Join:
     width: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, width: int, threshold: float) -> _Join:
+        if not 0 < threshold <= 1 or width < 1:
+            raise ValueError("the threshold must be in (0, 1] and a shingle needs a word")
+        return cls(width, Fraction(threshold).limit_denominator(10_000))
+
     def profile(self, piece: pa.RecordBatch, ranks: np.ndarray) -> tuple:
         """Each set's size, 128-bit fingerprint, count vector and the shingles that need probing."""
         sets = ShingleSets(piece["text"], self.width)
@@ -224,6 +264,16 @@ class _Join:
         moved = roots != np.arange(len(nodes))
         yield nodes[moved], nodes[roots[moved]]
 
+    def neighbours(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple]:
+        """The weight of each node's links in these tiles. A slice's own pairs have one tile."""
+        nodes, weights, slices, low, high = numbers(tiles, "node", "weight", "slice", "low", "high")
+        gained = np.zeros(len(tiles), np.int64)
+        for left, right in self._similar(tiles, starts):
+            counted = (slices[left] != slices[right]) | (low[left] == high[left])
+            np.add.at(gained, left, weights[right] * counted)
+            np.add.at(gained, right, weights[left] * counted)
+        yield nodes[gained > 0], gained[gained > 0]
+
     def _similar(self, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[Pairs]:
         """The pairs of rows within each tile that survive the bounds and reach the threshold."""
         above, below = self.threshold.as_integer_ratio()

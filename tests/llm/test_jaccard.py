@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from footwatch.llm import queries, shingles
-from footwatch.llm.jaccard import drop_near_duplicates, jaccard_components
+from footwatch.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from footwatch.llm.rtree import RTree
 from tests.llm.corpora import Texts, Writer, documents, with_clashing_columns, words_of
 
 
-def brute_force(texts: Texts, width: int, percent: int) -> dict[int, tuple[int, int]]:
+def sets_of(texts: Texts, width: int) -> dict[int, set]:
     sets = {}
     for doc_id, text in texts:
         words = [word.encode().lower() for word in words_of(text)]
         firsts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {tuple(words[first : first + width]) for first in firsts}
-    groups = {doc_id: {doc_id} for doc_id in sets}
+    return sets
+
+
+def links_of(sets: dict[int, set], percent: int) -> Iterator[tuple[int, int]]:
     for one, other in combinations(sets, 2):
         shared = len(sets[one] & sets[other])
         if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
+            yield one, other
+
+
+def brute_force(texts: Texts, width: int, percent: int) -> dict[int, tuple[int, int]]:
+    sets = sets_of(texts, width)
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for one, other in links_of(sets, percent):
+        merged = groups[one] | groups[other]
+        groups.update(dict.fromkeys(merged, merged))
     return {doc_id: (len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets}
 
 
@@ -108,8 +120,28 @@ def test_one_id_of_each_group_stays_with_its_columns_and_repeats(spark):
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 1, 1, 3, 4]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert jaccard_components(documents(spark, [])).collect() == []
+def test_links_are_counted_once_across_tiles_copies_and_odd_rows(spark):
+    writer = Writer(11)
+    texts = [None, "", "a b", "A B", writer.text(110_000), writer.text(40)]
+    texts += [writer.edited(texts[4], 50), f"{texts[5]} more"]
+    template = writer.text(90)
+    texts += [writer.edited(template, writer.random.randint(0, 3)) for _ in range(120)]
+    texts = writer.numbered(texts)
+    repeated = (1, texts[-1][1])
+    # A twin under another id has the links that the repeat of a row has.
+    links = Counter(chain(*links_of(sets_of([*texts, repeated, (2, repeated[1])], 3), 90)))
+    groups = brute_force([*texts, repeated], 3, 90)
+
+    rows = [*texts, repeated, repeated]
+    docs = with_clashing_columns(documents(spark, [*rows, (None, "a b")]))
+    found = jaccard_join(docs, 3, 0.9, slice_load=25_000).collect()
+    expected = [(doc_id, *groups[doc_id], links[doc_id]) for doc_id, _ in rows]
+    assert Counter(map(tuple, found)) == Counter([*expected, (None, 1, None, 0)])
+
+
+@pytest.mark.parametrize("operator", [jaccard_components, jaccard_join])
+def test_an_empty_table_gives_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
