@@ -15,7 +15,7 @@ emits fewer links than it has documents, whatever the number of similar pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -54,6 +54,7 @@ _DEGREE = pa.schema([("node", pa.int64()), ("neighbours", pa.int64())])
 _TILE, _SIZE, _REST, _COUNTS = 0, 1, 2, slice(3, None)
 
 Pairs = tuple[np.ndarray, np.ndarray]
+Store = Callable[[DataFrame], DataFrame]
 
 
 def jaccard_components(
@@ -112,12 +113,17 @@ def _members(join: _Join, docs: DataFrame, slice_load: int) -> DataFrame:
     """Each row's set size and group, and the ``node`` that stands for its set if it can link."""
     ranks = commonness(docs, join.width)
     profiles = settle(map_texts(docs, lambda piece: join.profile(piece, ranks), _PROFILE))
+    tasks = max(profiles.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
+
+    def store(rows: DataFrame) -> DataFrame:
+        """What derives from the profiles is smaller than the texts, and needs no more readers."""
+        return settle(rows).coalesce(tasks)
 
     # Of documents with equal sets, only the first takes part in the join.
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    firsts = settle(profiles.where(linkable).groupBy(_SET).agg(F.min("doc_id").alias("node")))
+    firsts = store(profiles.where(linkable).groupBy(_SET).agg(F.min("doc_id").alias("node")))
     points = profiles.join(firsts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    roots = _components(join, points, docs.dropna(), slice_load)
+    roots = _components(join, points, docs.dropna(), slice_load, store)
 
     members = join_lookup(profiles.select("doc_id", "n_shingles", *_SET), firsts, _SET, "left")
     component = F.when(linkable, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
@@ -131,7 +137,9 @@ def _load() -> Column:
     return F.col("n_shingles") + DOCUMENT_LOAD
 
 
-def _components(join: _Join, points: DataFrame, texts: DataFrame, slice_load: int) -> DataFrame:
+def _components(
+    join: _Join, points: DataFrame, texts: DataFrame, slice_load: int, store: Store
+) -> DataFrame:
     """Each linked ``node`` with its ``root``.
 
     First each slice of a block meets only itself and the next. That completes small blocks and
@@ -139,11 +147,12 @@ def _components(join: _Join, points: DataFrame, texts: DataFrame, slice_load: in
     end outside its block's main component, and an end that came to the block early. Whichever
     of those two kinds is rarer then meets all of the block, so no link is lost.
     """
-    members = _blocks(join, points).withColumns({"node": F.col("doc_id"), "host": F.lit(True)})
-    sliced = settle(slice_blocks(members, "doc_id", _load(), slice_load))
+    members = _blocks(join, points, store)
+    members = members.withColumns({"node": F.col("doc_id"), "host": F.lit(True)})
+    sliced = store(slice_blocks(members, "doc_id", _load(), slice_load))
     around = (F.pmod(F.col("slice") + step, F.col("slices")) for step in (-1, 1))
     ring = pair_slices(sliced, F.array_distinct(F.array(*around)))
-    roots = settle(connected_components(_links(join, ring, texts)))
+    roots = store(connected_components(_links(join, ring, texts, store)))
 
     unfinished = sliced.where(F.col("slices") > 3).drop("slice", "host_slices", "slices")
     if unfinished.isEmpty():
@@ -160,9 +169,10 @@ def _components(join: _Join, points: DataFrame, texts: DataFrame, slice_load: in
     )
     host = F.when(F.col("few_early"), early).otherwise(F.col("node") != F.col("main"))
     marked = join_lookup(rooted, mains, "block").withColumn("host", host)
-    marked = settle(marked.select(rooted.columns))
+    marked = store(marked.select(rooted.columns))
     tiles = covering_tiles(slice_blocks(marked, "doc_id", _load(), slice_load))
-    return connected_components(_links(join, tiles, texts).union(roots))
+    missed = _links(join, tiles, texts, store)
+    return roots if missed.isEmpty() else connected_components(missed.union(roots))
 
 
 def _is_early(join: _Join, rest: Column) -> Column:
@@ -174,7 +184,7 @@ def _is_early(join: _Join, rest: Column) -> Column:
     return rest * (above + below) >= F.col("n_shingles") * 2 * above
 
 
-def _blocks(join: _Join, points: DataFrame) -> DataFrame:
+def _blocks(join: _Join, points: DataFrame, store: Store) -> DataFrame:
     """The members of each block, with their points.
 
     ``rest`` counts a member's shingles from the first that brought it here to its last. No
@@ -191,19 +201,19 @@ def _blocks(join: _Join, points: DataFrame) -> DataFrame:
     )
     members = (
         probes.select("shingle", "doc_id", rest.alias("rest"))
-        .join(settle(openers.select("shingle", "block")), "shingle")
+        .join(store(openers.select("shingle", "block")), "shingle")
         .groupBy("block", "doc_id")
         .agg(F.max("rest").alias("rest"))
     )
-    return settle(members).join(points.select("doc_id", "n_shingles", "counts"), "doc_id")
+    return store(members).join(points.select("doc_id", "n_shingles", "counts"), "doc_id")
 
 
-def _links(join: _Join, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(join: _Join, tiles: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """Search the tiles' points, and fetch the texts of only those in a surviving pair."""
     candidates = map_groups(tiles, TILE, join.survivors, _CANDIDATE)
     # Which links span a group depends on which tiles share a batch, so a retried task may choose
     # others. Storing them keeps the choices of two attempts from being mixed.
-    return settle(map_groups(candidates.join(texts, "doc_id"), TILE, join.verify, _LINK))
+    return store(map_groups(candidates.join(texts, "doc_id"), TILE, join.verify, _LINK))
 
 
 def _count_vectors(sets: ShingleSets) -> np.ndarray:
