Read each batch of stream_true_visits_hourly once

Symptom: stream_true_visits_hourly read each batch's files twice and ran extra stages for results that it already had.
Evidence: On 2,694,390 visit rows, the two sides of the late-row join filled the empty batch cache at the same time, at 8 to 11 CPU seconds each; the merge then cached the hourly sums only to find days that the write before it had returned.
Fix: Set the late rows aside in one pass, which also fills the cache, and hand the written days to merge_batch, which then sums the new visits once.
Effect: at 1 GB of input CPU 1192 -> 1026 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 14.87 -> 6.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4431 -> 3821 s, shuffle 15.93 -> 15.95 GB, spill 0.13 -> 0.00 GB, read 75.50 -> 39.46 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1245 -> 1053 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 13.60 -> 5.92 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,8 +6,9 @@ state store that could never forget a key. A batch rewrites only the days that i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager, nullcontext
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -37,12 +38,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def merge_batch(
-    table: DailyTable, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+    table: DailyTable,
+    changes: DataFrame,
+    batch_id: int,
+    combine: Callable[[DataFrame], DataFrame],
+    days: Collection[date] | None = None,
 ) -> DataFrame:
     """Upsert one batch's partial results and return the new rows of the days that it touched.
 
     ``combine`` receives the changes together with the stored rows of their days, and reduces them
-    to one row per key.
+    to one row per key. A caller that knows all those ``days`` can pass them. The changes are then
+    read at most once, and not cached.
 
     The merged days are staged, and marked with the batch, before the table is changed. A batch
     that is replayed after a crash publishes the staged days again instead of adding itself twice.
@@ -50,9 +56,10 @@ def merge_batch(
     columns = table.layout.columns
     path = f"{table.path}/_stream/staged"
     staging, mark = Folder(table.spark, path), f"_batch_{batch_id}"
-    with cached(changes):
-        # Read even on a replay: stateful operators only commit once their output is consumed.
-        days = distinct_days(changes, table.layout.day_column)
+    with cached(changes) if days is None else nullcontext():
+        if days is None:
+            # Read even on a replay: stateful operators only commit once their output is consumed.
+            days = distinct_days(changes, table.layout.day_column)
         if not staging.find(mark):
             merged = combine(table.read_days(days).unionByName(changes))
             merged.selectExpr(*casts(columns)).write.parquet(path, "overwrite")

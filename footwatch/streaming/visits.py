@@ -69,12 +69,14 @@ def follow_true_visits(
         publishers = sources.reopened()["publisher_dim"]
         stamps = {"load_date": F.to_date("loaded_at"), "batch_id": F.lit(batch_id)}
         with cached(batch):
-            side_output.replace_days(_valid(batch.where(is_late), publishers).withColumns(stamps))
+            # One pass fills the cache. The two scans in _valid would race, each reading the files.
+            late = materialize(batch.where(is_late))
+            side_output.replace_days(_valid(late, publishers).withColumns(stamps))
             on_time = batch.where(~is_late)
             earlier = _in_hours_of(counted, on_time).where(F.col("batch_id") < batch_id)
             new = materialize(_increments(by_listed_publisher(on_time, publishers), earlier))
-        counted.replace_days(new.withColumn("batch_id", F.lit(batch_id)))
-        merge_batch(counts, add_up(new), batch_id, add_up)
+        days = counted.replace_days(new.withColumn("batch_id", F.lit(batch_id)))
+        merge_batch(counts, new.select(*_HOUR, *_COUNTS), batch_id, add_up, days)
 
     return start(shopper_rows(visits), counts, on_batch, every)
 

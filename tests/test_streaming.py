@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from footwatch.plans.jobs import approx_rolling_reach
 from footwatch.sources.tables import DailyTable
-from footwatch.streaming import jobs
+from footwatch.streaming import jobs, sinks
 from footwatch.streaming.delivery import LIVE_CAMPAIGN_MONITOR, follow_delivery
 from footwatch.streaming.feeds import LIVE_FEED_DEVIATION, SPIKE_ALERTS, open_alerts
 from footwatch.streaming.markers import DAY_COMPLETENESS, RELEASED_TRUE_VISITS
 from footwatch.streaming.visits import LATE_VISITS, LIVE_TRUE_VISITS, follow_true_visits
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.rows import (
     PUBLISHERS,
     adgroup,
@@ -53,6 +53,34 @@ def test_a_visit_reported_again_counts_once_but_gains_a_class(arrive, destinatio
     )
 
 
+def test_writing_a_batch_neither_scans_it_again_nor_searches_its_days(arrive, monkeypatch):
+    plans, write = {}, DailyTable.replace_days
+
+    def noting_the_plan(table, rows):
+        plans[table.layout.name] = physical_plan(rows)
+        return write(table, rows)
+
+    def search(*_):
+        raise AssertionError("the days of the new visits are already known")
+
+    monkeypatch.setattr(DailyTable, "replace_days", noting_the_plan)
+    monkeypatch.setattr(sinks, "distinct_days", search)
+    arrive(jobs.true_visits, visits=[visit(), visit(loaded_at=at(20))], publisher_dim=PUBLISHERS)
+    assert "InMemoryTableScan" not in plans[LATE_VISITS.name]
+
+
+def test_odd_rows_and_batches_without_new_visits_keep_the_counts(arrive, destination):
+    odd = [visit(uid=None, poi_hash=None), visit(uid="", poi_hash=""), visit(6)]
+    invalid = [visit(pub_id=None), visit(pub_id=[None]), visit(hour_local=None)]
+    late = [{**row, "loaded_at": at(20)} for row in (odd[0], odd[0], *invalid)]
+    arrive(jobs.true_visits, visits=odd * 2 + invalid, publisher_dim=PUBLISHERS)
+    for rows in (odd + late, [], [visit(6), visit(6, 10)]):
+        arrive(jobs.true_visits, visits=rows)
+    counts = destination.daily(LIVE_TRUE_VISITS).read().select("hour_local", "true_visit_total")
+    assert_rows(counts, [("2024-08-05 09", 2), ("2024-08-06 09", 1), ("2024-08-06 10", 1)])
+    assert_rows(destination.daily(LATE_VISITS).read().select("uid", "poi_hash"), [(None, None)] * 2)
+
+
 def test_files_may_come_in_any_order_one_per_batch(lake, destination):
     files = [
         [visit(28), visit(300, loaded_at=at(1))],
