Remove repeated visits only once in visit_fraud_screening

Symptom: visit_fraud_screening shuffled 828 MB to screen 58 MB of visits.
Evidence: After the visits had been made distinct, the clone and roaming checks each did so again (108 MB each), and the staff check shuffled every short day twice (105 and 73 MB).
Fix: Reduce the sightings once to the hours of each device, place and day. The checks get steps that are already distinct, and the staff check gets only shift-length days. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1096 -> 864 s, shuffle 8.67 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 4580 -> 3047 s, shuffle 53.04 -> 23.48 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.79 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 1098 -> 800 s, shuffle 7.57 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from footwatch.functions.measures import row_count
 from footwatch.operators.fraud.components import connected_components
+from footwatch.operators.fraud.devices import distinct_steps
 from footwatch.operators.joins import broadcast_if_small, join_lookup
-from footwatch.operators.visits.true_visits import identified
 from footwatch.sources.folders import materialize
 
 MIN_TRAIL_STEPS = 3
@@ -54,15 +54,14 @@ def replayed_days(device_days: DataFrame) -> DataFrame:
     return join_lookup(trails, shared, _TRAIL).select("uid", "visit_day", "first_uid")
 
 
-def cloned_device_clusters(sightings: DataFrame) -> DataFrame:
+def cloned_device_clusters(sightings: DataFrame, *, may_repeat: bool = True) -> DataFrame:
     """Clusters of devices connected by chains of shared trails, named by their smallest device.
 
     The devices of one trail are linked to the smallest of them, not each to each.
+    For ``may_repeat``, see :func:`distinct_steps`.
     """
     device_days = (
-        identified(sightings)
-        .select("uid", "poi_hash", "visit_day", "hour")
-        .distinct()
+        distinct_steps(sightings, may_repeat=may_repeat)
         .withColumns(step_summary())
         .groupBy("uid", "visit_day")
         .agg(*merged_summary())

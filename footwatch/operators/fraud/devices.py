@@ -38,9 +38,18 @@ def unflagged_employees(
     )
 
 
-def places_per_hour(sightings: DataFrame) -> DataFrame:
+def distinct_steps(sightings: DataFrame, *, may_repeat: bool = True) -> DataFrame:
+    """One row for each identified device, place and hour.
+
+    A caller whose rows already hold each of them once saves a shuffle with ``may_repeat=False``.
+    """
+    steps = identified(sightings).select("uid", "poi_hash", "visit_day", "hour")
+    return steps.distinct() if may_repeat else steps
+
+
+def places_per_hour(sightings: DataFrame, *, may_repeat: bool = True) -> DataFrame:
     """The number of distinct ``places`` at which each device was seen in each of its hours."""
-    steps = identified(sightings).select("uid", "poi_hash", "visit_day", "hour").distinct()
+    steps = distinct_steps(sightings, may_repeat=may_repeat)
     return steps.groupBy("uid", "visit_day", "hour").agg(row_count("places"))
 
 
